@@ -1,7 +1,7 @@
-"""Combining conditions that come from lists of rules."""
+"""Expressions built from lists of rules or cases."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,6 +26,12 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     return chain.otherwise(default)
 
 
+def each_of(names: Sequence[str], cases: Iterable[Sequence]) -> Column:
+    """Generate a row for each case, whose literals or columns become the columns ``names``."""
+    rows = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, case))) for case in cases)
+    return F.inline(F.array(*rows))
+
+
 def each_match(conditions: Mapping[str, Column]) -> Column:
     """Generate a row for the name of each condition that holds, so that one pass serves all."""
     names = [F.when(condition, F.array(F.lit(name))) for name, condition in conditions.items()]

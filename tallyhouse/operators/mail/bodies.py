@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import each_of
 from tallyhouse.functions.text import (
     ascii_alphanumerics,
     contains_any,
@@ -95,6 +96,6 @@ def _with_probes(rows: DataFrame, name: str, other: str) -> DataFrame:
     return (
         rows.withColumn("core", _core(name))
         .where(core != "")
-        .select("*", F.stack(F.lit(2), F.lit(name), stem, F.lit(other), pieces).alias("stem_of", "piece"))
+        .select("*", each_of(["stem_of", "piece"], [(name, stem), (other, pieces)]))
         .withColumn("piece", F.explode("piece"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import any_of, first_match
+from tallyhouse.functions.conditions import any_of, each_of, first_match
 from tallyhouse.functions.dates import monday_of, week_number
 from tallyhouse.functions.text import contains_any, file_ending, lower_key, or_empty
 from tallyhouse.operators.keyed import greatest_per, least_per, lookup, repeat_per_week
@@ -48,20 +48,16 @@ def submissions(attributed: DataFrame, rules: MailRules = MAIL_RULES) -> DataFra
     ``found_by`` tells which.
     """
     plain, named, by_subject = F.col("plain"), F.col("named"), _subject_amends(rules)
-    offers = F.stack(
-        F.lit(2),
-        F.lit(ORDER),
-        F.when(~by_subject, plain),
-        F.lit(None).cast("string"),
-        F.lit(AMENDMENT),
-        F.nvl(named, F.when(by_subject, plain)),
-        F.when(named.isNotNull(), "name").otherwise("subject"),
-    )
+    found_by = F.when(named.isNotNull(), "name").otherwise("subject")
+    offers = [
+        (ORDER, F.when(~by_subject, plain), None),
+        (AMENDMENT, F.nvl(named, F.when(by_subject, plain)), found_by),
+    ]
     message = (*SENDER_WEEK, "outlet_code", "message_id", "received", "subject")
     return (
         from_outlets(attributed)
         .withColumns({"plain": _spreadsheet(False, rules), "named": _spreadsheet(True, rules)})
-        .select(*message, offers.alias("submission", "attachment", "found_by"))
+        .select(*message, each_of(["submission", "attachment", "found_by"], offers))
         .where(F.isnotnull("attachment"))
         .select(
             *message,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import all_of, each_match
+from tallyhouse.functions.conditions import all_of, each_match, each_of
 from tallyhouse.functions.dates import in_date_range, month_key, week_key
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.keyed import lookup
@@ -164,10 +164,10 @@ def facet_options(
     offers = []
     for facet, (values, _) in facets.items():
         passes_others = all_of(F.col(name) for name in passes if name != f"passes_{facet}")
-        offers += [F.lit(facet), F.when(passes_others, values.cast("array<string>"))]
+        offers.append((facet, F.when(passes_others, values)))
     return (
         described.withColumns(passes)
-        .select(F.stack(F.lit(len(facets)), *offers).alias("facet", "values"))
+        .select(each_of(["facet", "values"], offers))
         .select("facet", F.explode("values").alias("facet_value"))
         .where(F.col("facet_value") != "")
         .distinct()

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import each_of
 from tallyhouse.functions.dates import monday_of, month_key, week_key
 from tallyhouse.functions.numbers import half_even, percentage
 
@@ -29,8 +30,8 @@ def period_start(day: Column | str, mode: str) -> Column:
 
 def in_periods(rows: DataFrame, modes: Sequence[str] = PERIOD_MODES) -> DataFrame:
     """Repeat each row once per mode, with the first day of its ``business_date``'s period."""
-    pairs = [part for mode in modes for part in (F.lit(mode), period_start("business_date", mode))]
-    return rows.select("*", F.stack(F.lit(len(modes)), *pairs).alias(*PERIOD))
+    starts = ((mode, period_start("business_date", mode)) for mode in modes)
+    return rows.select("*", each_of(PERIOD, starts))
 
 
 def label_periods(report: DataFrame) -> DataFrame:
