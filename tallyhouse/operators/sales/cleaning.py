@@ -1,6 +1,6 @@
 """Clean till rows, key them by receipt and remove what was cancelled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_of
@@ -16,7 +16,15 @@ STORE_DAY = ("source_database", "store_name", "business_date")
 
 def trim_text(rows: DataFrame) -> DataFrame:
     """Trim every text column; case and empty strings stay."""
-    return rows.withColumns({name: trimmed(name) for name, kind in rows.dtypes if kind == "string"})
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.nvl(_if_unpadded(name), trimmed(name)) for name in texts})
+
+
+def _if_unpadded(name: str) -> Column:
+    """The text if both its ends are visible ASCII, which is far cheaper to see than to trim."""
+    last_byte = f"substring(binary({name}), -1)"
+    ends = f"{name} >= '!' AND {name} < '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return F.expr(f"if({ends}, {name}, NULL)")
 
 
 def clean(rows: DataFrame) -> DataFrame:

@@ -62,6 +62,12 @@ class Tills:
         """Clean lines without cancelled receipts."""
         return cleaning.drop_cancelled_receipts(self.lines, self.cancellations)
 
+    @cached_property
+    def live_receipts(self) -> DataFrame:
+        """Just the keys of the reported receipts, for which four columns have to be read."""
+        receipts = cleaning.fully_keyed(self.lines.select(*cleaning.RECEIPT_KEY).distinct())
+        return cleaning.drop_cancelled_receipts(receipts, self.cancellations)
+
     @cached_property
     def report_lines(self) -> DataFrame:
         """Live lines with their report net sales."""

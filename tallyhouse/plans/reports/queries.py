@@ -176,12 +176,12 @@ def report_footer_totals(
 
 def active_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stores traded, per brand and overall, in each month and in all of them."""
-    return summaries.active_stores(Tills.in_folder(spark, data_dir).report_lines)
+    return summaries.active_stores(Tills.in_folder(spark, data_dir).live_receipts)
 
 
 def _averaged(report: DataFrame, layout: display.Layout, tills: Tills) -> DataFrame:
-    lines = tills.report_lines
-    return display.per_outlet(display.per_day(report, layout, lines), layout, lines)
+    receipts = tills.live_receipts
+    return display.per_outlet(display.per_day(report, layout, receipts), layout, receipts)
 
 
 def payment_report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
