@@ -12,8 +12,10 @@ from tallyhouse.functions.conditions import first_match
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.numbers import MONEY, or_zero
 from tallyhouse.functions.text import contains_any, matches_whole, or_empty, trimmed
+from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.running import with_running_max
 from tallyhouse.rules import JOURNAL_RULES, JournalRules
+from tallyhouse.sources.workbooks import cell_as_text
 
 # Receipt numbers recur, so a receipt is known by the row that opens it.
 JOURNAL_RECEIPT = ("file_path", "header_row")
@@ -24,30 +26,25 @@ ITEM_COLUMN_COUNT = 10
 def rows_from_cells(cells: DataFrame) -> DataFrame:
     """Fold the first sheet of each workbook into journal rows as wide as the sheet's values.
 
-    Numbers become plain decimals and timestamps text. A file's load date is the day it was saved.
+    A file's load date is the day on which it was saved.
     """
-    text = F.coalesce(
-        "cell_text",
-        F.expr("format_number(cell_number, '0.####################')"),
-        F.col("cell_time").cast("string"),
-    )
     values = (
-        cells.where(F.col("sheet_no") == 1).withColumn("text", text).where(F.isnotnull("text"))
+        cells.where(F.col("sheet_no") == 1)
+        .withColumns({"text": cell_as_text(), "load_date": F.col("saved_at").cast("date")})
+        .where(F.isnotnull("text"))
     )
     widths = values.groupBy("file_path").agg(F.max("col_no").alias("width"))
     cell = F.struct("text", F.isnotnull("cell_number").alias("is_number"))
-    rows = values.groupBy("file_path", "row_no", F.col("saved_at").cast("date").alias("load_date")).agg(
+    rows = values.groupBy("file_path", "row_no", "load_date").agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", cell))).alias("by_column")
     )
-    columns = F.sequence(F.lit(1), "width")
-    return rows.join(widths, "file_path").select(
+    columns, found = F.sequence(F.lit(1), "width"), F.col("by_column")
+    return lookup(rows, widths, ["file_path"]).select(
         "file_path",
         "row_no",
         "load_date",
-        F.transform(columns, lambda n: or_empty(F.col("by_column")[n]["text"])).alias("cells"),
-        F.transform(columns, lambda n: F.col("by_column")[n]["is_number"].eqNullSafe(True)).alias(
-            "is_number"
-        ),
+        F.transform(columns, lambda n: or_empty(found[n]["text"])).alias("cells"),
+        F.transform(columns, lambda n: found[n]["is_number"].eqNullSafe(True)).alias("is_number"),
     )
 
 

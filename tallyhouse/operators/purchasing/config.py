@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_key, non_blank, or_empty, upper_key
 from tallyhouse.operators.keyed import greatest_per, stacked
+from tallyhouse.sources.workbooks import cell_as_text
 
 ALL_OUTLETS = "ALL"
 SCHEDULE_SHEET = "Delivery Schedule"
+SETTING_COLUMNS = ("col_a", "col_b", "col_c")
+# The most rows that a sheet can have.
+SHEET_ROWS = 2**20
 
 
 def coded_outlets(outlets: DataFrame) -> DataFrame:
@@ -82,11 +86,22 @@ def required_outlets(settings: DataFrame) -> DataFrame:
 
 
 def _sheet(settings: DataFrame, name: str) -> DataFrame:
-    texts = (non_blank(column).alias(column) for column in ("col_a", "col_b", "col_c"))
+    texts = (non_blank(column).alias(column) for column in SETTING_COLUMNS)
     rows = settings.where(non_blank("sheet_name") == name).select("row_id", *texts)
     return rows.where(F.isnotnull("col_a"))
 
 
+def settings_from_cells(cells: DataFrame) -> DataFrame:
+    """The rows of a settings workbook from its extracted cells, without each sheet's captions."""
+    row_id = F.col("sheet_no").cast("long") * SHEET_ROWS + F.col("row_no")
+    columns = (
+        F.max(F.when(F.col("col_no") == col_no, cell_as_text())).alias(name)
+        for col_no, name in enumerate(SETTING_COLUMNS, 1)
+    )
+    below_captions = cells.where(F.col("row_no") > 1)
+    return below_captions.groupBy(row_id.alias("row_id"), "sheet_name").agg(*columns)
+
+
 def with_schedule_csv(spark: SparkSession, settings: DataFrame, path: str) -> DataFrame:
     """The settings with their delivery schedule replaced by the one in a CSV file.
 

@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import (
     day_month_near,
     day_month_year,
     iso_date,
+    monday_of,
     serial_date,
 )
 from tallyhouse.functions.numbers import UNSIGNED_DECIMAL, or_zero, plain_decimal
@@ -29,6 +30,7 @@ from tallyhouse.operators.running import with_running_sum
 
 SHEET = ("file_path", "sheet_name")
 SHEET_FACTS = ("folder", "week_start", "saved_at", "sheet_no")
+ORDER_FOLDERS = ("weekly", "late", "amendment")
 # A new workbook's default sheet and a pack's summary, whose grids are nobody's order.
 NON_ORDER_SHEETS = ("Sheet", "Summary")
 
@@ -50,6 +52,19 @@ HIGHLIGHT_FILLS = (
 )
 
 
+def filed_cells(workbook_cells: DataFrame) -> DataFrame:
+    """Extracted cells as form cells, for workbooks filed like ``weekly/2025-01-13/name.xlsx``.
+
+    The path gives the folder and the week. Unreadable files and those filed otherwise are left out.
+    """
+    folder, day = (F.split_part("file_path", F.lit("/"), F.lit(part)) for part in (1, 2))
+    return (
+        workbook_cells.withColumns({"folder": folder, "week_start": monday_of(iso_date(day))})
+        .where(F.col("folder").isin(*ORDER_FOLDERS) & F.isnotnull("week_start") & F.isnull("error"))
+        .drop("error")
+    )
+
+
 def in_folder(cells: DataFrame, folder: str) -> DataFrame:
     """The cells of the files in one drop folder."""
     return cells.where(F.col("folder") == folder)

@@ -9,6 +9,7 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.functions.text import is_blank, trimmed
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.sales.cleaning import STORE_DAY
+from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.periods import with_shares
 from tallyhouse.operators.sales.products import PROMOTION_RATIOS
 
@@ -110,6 +111,17 @@ def apply_changes(changes: DataFrame, stored: DataFrame | None = None) -> DataFr
     )
 
 
+def with_base_filter(campaigns: DataFrame, base: SalesFilter) -> DataFrame:
+    """Fill what each campaign leaves open from a base filter, whose sources replace its brands."""
+    filled = {name: F.nvl(name, F.lit(getattr(base, name))) for name in DATES}
+    for name in ("weekdays", "outlets", "categories", "products", "discounts"):
+        fallback = F.lit(list(getattr(base, name)))
+        filled[name] = F.when(F.size(name) > 0, F.col(name)).otherwise(fallback)
+    if base.sources:
+        filled["brands"] = F.lit(list(base.sources))
+    return campaigns.withColumns(filled)
+
+
 def campaign_results(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every campaign's sales per store and item, or per discount if it only names discounts.
 

@@ -13,7 +13,7 @@ from tallyhouse.jobs.monthly import MonthlyStore
 from tallyhouse.operators.insights.estimates import SOURCE_MONTH
 from tallyhouse.operators.keyed import side_by_side, stacked
 from tallyhouse.operators.sales.tills import Tills
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.inputs import read_table, read_till_table
 from tallyhouse.sources.schemas import DATE_COLUMNS, RECEIPT_TABLES
 from tallyhouse.sources.workspace import new_folder, stage
 
@@ -34,10 +34,7 @@ def _uploaded_before(rows: DataFrame, moment: datetime) -> DataFrame:
 def lake_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the four point-of-sale tables, and compare rows read and stored per source and day."""
     lake = Lake(spark, output_dir or new_folder(spark, "lake"))
-    sources = {
-        name: read_table(spark, data_dir, name, required=[date_column])
-        for name, date_column in DATE_COLUMNS.items()
-    }
+    sources = {name: read_till_table(spark, data_dir, name) for name in DATE_COLUMNS}
     lake.merge_all(sources)
     read = {name: lake_rows(name, rows) for name, rows in sources.items()}
     stored = {name: lake.table(name).read() for name in sources}

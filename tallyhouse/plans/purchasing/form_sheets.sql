@@ -1,5 +1,5 @@
 -- Every order form sheet, hidden or not, with its heading cells and its size.
-SELECT file_path, sheet_name, content_id, folder, week_start, saved_at, sheet_no, is_visible,
+SELECT file_path, sheet_name, folder, week_start, saved_at, sheet_no, is_visible,
        trim(sheet_name, :space) AS supplier,
        trim(split_part(file_name, if(contains(file_name, '_'), '_', '.'), 1), :space) AS outlet,
        regexp_replace(file_name, '\.[^.]*$', '') AS entry_name,

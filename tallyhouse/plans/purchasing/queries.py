@@ -71,7 +71,14 @@ def workbook_cell_extract(
     root = output_dir or new_folder(spark, "workbooks")
     cells = export(extract_cells(files), root, "workbook_cells", "parquet")
     export(unreadable_files(cells), root, "unreadable_files")
-    return cells.withColumn("is_error", F.isnotnull("error")).drop("saved_at", "error")
+    return cells.withColumn("is_error", F.isnotnull("error")).drop("saved_at", "content_id", "error")
+
+
+def workbook_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines of the forms that still lie in the drop folder as spreadsheet files."""
+    files = read_table(spark, data_dir, "workbook_files")
+    order_forms = files.where(F.substring_index("file_path", "/", 1).isin(*forms.ORDER_FOLDERS))
+    return forms.order_lines(stage(forms.filed_cells(extract_cells(order_forms))))
 
 
 def purchasing_config_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,6 +217,11 @@ def order_checklist(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def unknown_outlet_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names typed on packed sheets that match no outlet, for keeping the outlet list."""
+    return checklist.unknown_names(_packed_sheets(spark, data_dir), _outlets(spark, data_dir))
+
+
 def supplier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier and week, how many required outlets ordered and which did not."""
     return checklist.coverage(weekly_checklist(spark, data_dir), _settings(spark, data_dir))

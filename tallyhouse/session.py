@@ -13,7 +13,7 @@ SETTINGS = {
 }
 
 
-def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
+def session_builder(local_cores: int | None = None, local_memory: str = "4g") -> SparkSession.Builder:
     """Return a builder for ``local_cores`` threads, or for the cluster that runs the script.
 
     Results do not depend on any of these settings, so an existing session works as well.
@@ -23,6 +23,7 @@ def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
         return builder
     return builder.master(f"local[{local_cores}]").config(
         map={
+            "spark.driver.memory": local_memory,
             "spark.sql.shuffle.partitions": local_cores,
             # A local disk lists its folders faster than a job with a task per folder starts.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": 4096,

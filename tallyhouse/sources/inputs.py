@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.schemas import INPUT_SCHEMAS
+from tallyhouse.sources.schemas import DATE_COLUMNS, INPUT_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,25 +13,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()
-) -> DataFrame:
-    """Read an input table with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema. Columns that the files lack are null."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-    Columns that the files lack are read as null, unless they are ``required``.
-    """
-    path = table_path(data_dir, name)
-    if required:
-        require_columns(spark.read.parquet(path), required, name)
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
+def read_till_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a point-of-sale table for the lake, refusing it if its files lack the date column."""
+    require_date_column(spark.read.parquet(table_path(data_dir, name)), name)
+    return read_table(spark, data_dir, name)
 
-def require_columns(rows: DataFrame, required: Sequence[str], name: str) -> None:
-    """Refuse the table ``name`` if it lacks a required column."""
-    present = {column.lower() for column in rows.columns}
-    missing = [column for column in required if column not in present]
-    if missing:
-        raise ValueError(f"Table {name} lacks the required column {', '.join(missing)}")
+
+def require_date_column(rows: DataFrame, name: str) -> None:
+    """Refuse a point-of-sale table without its date column, all of which would be undated."""
+    if DATE_COLUMNS[name] not in (column.lower() for column in rows.columns):
+        raise ValueError(f"Table {name} lacks its date column {DATE_COLUMNS[name]}")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

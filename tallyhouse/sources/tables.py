@@ -15,11 +15,15 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions.conditions import all_of, any_of
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.sources.workspace import path_exists
+from tallyhouse.sources.workspace import has_entry
 
 Partition = tuple
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+def _folder_value(folder: Column) -> Column:
+    """The value in a folder name like ``source=a%2Fb``."""
+    escaped = F.nullif(F.substring_index(folder, "=", -1), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,8 @@ class ParquetTable:
     cluster_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return path_exists(self.spark, self.path)
+        """Whether any partition was ever written."""
+        return has_entry(self.spark, self.path, f"{self.partition_by[0]}=")
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. An unwritten table is empty."""
@@ -51,10 +55,12 @@ class ParquetTable:
         """The partitions that hold files. No file is opened, so damaged ones do no harm."""
         if not self.exists():
             return set()
-        listing, fields = StructType.fromDDL(_FILE_LISTING), self._fields()
-        for name in self.partition_by:
-            listing.add(fields[name])
-        return self.partitions_of(self.spark.read.load(self.path, "binaryFile", listing))
+        fields, keys = self._fields(), {}
+        for depth, name in enumerate(reversed(self.partition_by), 2):
+            folder = F.split_part("path", F.lit("/"), F.lit(-depth))
+            keys[name] = _folder_value(folder).cast(fields[name].dataType)
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return self.partitions_of(files.withColumns(keys))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows belong."""
@@ -152,13 +158,18 @@ class ParquetTable:
         return rows.fillna("", texts) if texts else rows
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # With the default attempt number, a job would also commit what a killed one left.
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        }
         # Rebalancing gathers each partition's rows but splits a large partition over many tasks.
         (
             rows.select(*self._fields().names)
             .to(self._fields())
             .hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *self.cluster_by)
-            .write.option("partitionOverwriteMode", "dynamic")
+            .write.options(**options)
             .parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
         )
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,8 +17,8 @@ from tallyhouse.sources.workspace import qualified
 cloudpickle.register_pickle_by_value(xlsx)
 
 CELL_SCHEMA = """
-    file_path string, saved_at timestamp_ntz, sheet_no int, row_no bigint, col_no bigint,
-    sheet_name string, is_visible boolean, cell_text string, cell_number double,
+    file_path string, saved_at timestamp_ntz, content_id string, sheet_no int, row_no bigint,
+    col_no bigint, sheet_name string, is_visible boolean, cell_text string, cell_number double,
     cell_time timestamp_ntz, fill_rgb string, error string
 """
 BATCH_CELLS = 20_000
@@ -41,7 +41,7 @@ def extract_cells(files: DataFrame) -> DataFrame:
     """One row per cell with a value or a solid fill, hidden sheets included.
 
     Lock files and other file types are skipped. An unreadable workbook gives a single row that
-    holds its ``error``, and does not stop the job.
+    holds its ``error``, and does not stop the job. ``content_id`` is the file's SHA-256.
     """
     schema = StructType.fromDDL(CELL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -51,10 +51,10 @@ def extract_cells(files: DataFrame) -> DataFrame:
         return pa.table(columns, arrow_schema).to_batches(BATCH_CELLS) if rows else []
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, no_cell = [], (None,) * (len(arrow_schema) - 3)
+        rows, no_cell = [], (None,) * (len(arrow_schema) - 4)
         for batch in batches:
-            for path, saved_at, content in zip(*batch.columns):
-                file = (path.as_py(), saved_at.as_py())
+            for *about, content in zip(*batch.columns):
+                file = [value.as_py() for value in about]
                 try:
                     rows += [(*file, *cell, None) for cell in xlsx.read_cells(content.as_py())]
                 except MemoryError:
@@ -67,8 +67,17 @@ def extract_cells(files: DataFrame) -> DataFrame:
         yield from to_batches(rows)
 
     name = file_name("file_path")
-    workbooks = files.where(name.endswith(".xlsx") & ~name.startswith("~$"))
-    return _spread(workbooks.select("file_path", "saved_at", "content")).mapInArrow(read_files, schema)
+    return (
+        _spread(files.where(name.endswith(".xlsx") & ~name.startswith("~$")))
+        .select("file_path", "saved_at", F.sha2("content", 256).alias("content_id"), "content")
+        .mapInArrow(read_files, schema)
+    )
+
+
+def cell_as_text() -> Column:
+    """An extracted cell's value as text: numbers as plain decimals, times to the second."""
+    number = F.expr("format_number(cell_number, '0.####################')")
+    return F.coalesce("cell_text", number, F.col("cell_time").cast("string"))
 
 
 def unreadable_files(cells: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+def has_entry(spark: SparkSession, folder: str, prefix: str = "") -> bool:
+    """Whether a folder exists and holds something whose name starts with ``prefix``."""
+    file_system, path = _locate(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return any(entry.getPath().getName().startswith(prefix) for entry in entries)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
