@@ -7,7 +7,7 @@ from tallyhouse.functions.conditions import first_match
 from tallyhouse.functions.numbers import money_sum, or_zero
 from tallyhouse.functions.text import or_empty
 from tallyhouse.operators.journal.rows import JOURNAL_RECEIPT
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, never_broadcast
 
 TOTAL_FIELDS = (
     "service_charge", "total_amount", "tax_amount", "payment_type", "payment_amount", "is_wastage",
@@ -85,7 +85,7 @@ def receipt_totals(rows: DataFrame) -> DataFrame:
 def whole_receipts(rows: DataFrame) -> DataFrame:
     """Headers and totals of every receipt, kept or not."""
     totals = receipt_totals(rows).drop("receipt_no")
-    return receipt_headers(rows).join(totals, list(JOURNAL_RECEIPT))
+    return receipt_headers(rows).join(never_broadcast(totals), list(JOURNAL_RECEIPT))
 
 
 def kept(receipts: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def payment_rows(rows: DataFrame) -> DataFrame:
 
 def receipt_payments(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every payment row with its receipt's date. Payments of dropped receipts stay."""
-    dates = receipts.select(*JOURNAL_RECEIPT, "receipt_date")
+    dates = never_broadcast(receipts.select(*JOURNAL_RECEIPT, "receipt_date"))
     return lookup(payment_rows(rows).drop("receipt_date"), dates, JOURNAL_RECEIPT).select(
         "file_path",
         "row_no",

@@ -7,17 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join shuffle both sides, because they grow with the data.
+
+    Left alone, Spark judges a side by the size of its files, and sales rows and spreadsheet cells
+    compress so well that millions of them can look small enough to broadcast.
+    """
+    return rows.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, in which a key may be hot, to a ``table`` already reduced per key.
 
     Adaptive execution splits a skewed partition only if both sides come straight from the join's
     own shuffles and nothing above relies on their partitioning. A table aggregated on the join
     keys breaks the first condition, and a later aggregation on them the second. Joining on the
-    keys' hash as well restores both. Spark still broadcasts a table that it measures as small.
-    The keys must have the same types on both sides; nulls match nothing.
+    keys' hash as well restores both.
+
+    Spark may broadcast a ``table`` below its size threshold, except in an inner join, where it
+    could as well pick the rows. The keys must have the same types on both sides; nulls match
+    nothing.
     """
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    if how == "inner":
+        right = never_broadcast(right)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 

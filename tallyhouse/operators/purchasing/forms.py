@@ -25,7 +25,7 @@ from tallyhouse.functions.text import (
     or_empty,
     trimmed,
 )
-from tallyhouse.operators.keyed import greatest_per, least_per, lookup
+from tallyhouse.operators.keyed import greatest_per, least_per, lookup, never_broadcast
 from tallyhouse.operators.running import with_running_sum
 
 SHEET = ("file_path", "sheet_name")
@@ -171,7 +171,7 @@ def weekday_orders(cells: DataFrame) -> DataFrame:
     depth = WEEKDAY_FORM_DEPTH
     bands = F.sequence(F.floor((date_row + 1) / depth), F.floor((date_row + depth) / depth))
     return (
-        date_rows.withColumn("band", F.explode(bands))
+        never_broadcast(date_rows.withColumn("band", F.explode(bands)))
         .join(finds.withColumn("band", F.floor(row_no / depth)), [*SHEET, "band"])
         .where((row_no - date_row).between(1, depth))
         .where(F.col("date_columns").bitwiseAND(column_bit) != 0)
@@ -330,7 +330,7 @@ def highlighted_cells(cells: DataFrame) -> DataFrame:
         .where(~is_blank("unit"))
     )
     return (
-        marked.join(products, [*SHEET, "row_no"])
+        marked.join(never_broadcast(products), [*SHEET, "row_no"])
         .join(dated_orders(cells).select(*SHEET, "header_row"), list(SHEET))
         .where((F.col("row_no") - F.col("header_row")).between(1, HIGHLIGHT_DEPTH))
         .select(*SHEET, "row_no", "col_no", "product", "qty", "fill_rgb")

@@ -13,7 +13,7 @@ from tallyhouse.functions.conditions import first_match
 from tallyhouse.functions.dates import SHORT_WEEKDAYS, serial_weekday
 from tallyhouse.functions.numbers import or_zero, plain_decimal
 from tallyhouse.functions.text import trimmed
-from tallyhouse.operators.keyed import greatest_per, lookup
+from tallyhouse.operators.keyed import greatest_per, lookup, never_broadcast
 from tallyhouse.rules import SUPPLIES_TERMS, SuppliesTerms
 
 FILE_OUTLET = ("file_path", "outlet")
@@ -84,7 +84,7 @@ def supplies_lines(
             value.alias("price"),
         )
     )
-    ordered = quantities.join(outlets, list(FILE_OUTLET))
+    ordered = quantities.join(never_broadcast(outlets), list(FILE_OUTLET))
     return lookup(ordered, prices, ["file_path", "supplier", "item_pos"]).withColumns(
         {"item_pos": F.col("item_pos").cast("int"), "amount": or_zero(F.col("qty") * F.col("price"))}
     )

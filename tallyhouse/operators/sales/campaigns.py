@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.functions.text import is_blank, trimmed
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.operators.sales.cleaning import STORE_DAY
+from tallyhouse.operators.sales.cleaning import RECEIPT_KEY, STORE_DAY
 from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.periods import with_shares
 from tallyhouse.operators.sales.products import PROMOTION_RATIOS
@@ -132,11 +132,16 @@ def campaign_results(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
         campaigns.withColumns({name: F.transform(name, lambda v: F.lower(v)) for name in choices}),
         lines.select(*STORE_DAY).distinct(),
     )
-    chosen = all_of(_allows(name, F.lower(column)) for name, column in choices.items())
+    sold = (
+        lines.groupBy(*RECEIPT_KEY, *choices.values())
+        .agg(money_sum("sub_total").alias("sub_total"), money_sum("qty").alias("qty"))
+        .withColumns({f"lower_{column}": F.lower(column) for column in choices.values()})
+    )
+    chosen = all_of(_allows(name, F.col(f"lower_{column}")) for name, column in choices.items())
     by_discount = (F.size("discounts") > 0) & (F.size("products") == 0)
     store = ("campaign_id", "source_database", "store_name")
     results = (
-        lookup(lines, running.select(*STORE_DAY, "campaign_id", *choices), STORE_DAY, "inner")
+        lookup(sold, running.select(*STORE_DAY, "campaign_id", *choices), STORE_DAY, "inner")
         .withColumn("label", F.when(by_discount, F.col("disc_name")).otherwise(F.col("item_name")))
         .where(chosen & (F.col("label") != ""))
         .groupBy(*store, "label")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import all_of, each_match, each_of
 from tallyhouse.functions.dates import in_date_range, month_key, week_key
 from tallyhouse.functions.numbers import money_sum
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, never_broadcast
 from tallyhouse.operators.sales.cleaning import RECEIPT_KEY
-from tallyhouse.operators.sales.detail import tenders_of
+from tallyhouse.operators.sales.detail import on_receipts_of
 from tallyhouse.operators.sales.lookups import ITEM_KEY
 
 
@@ -98,8 +98,8 @@ def filter_sales(
     """
     lines, tenders = lines.where(selection.on_lines()), tenders.where(selection.on_tenders())
     if selection.payments:
-        lines = lookup(lines, tenders.select(*RECEIPT_KEY).distinct(), RECEIPT_KEY, "left_semi")
-    return lines, tenders_of(tenders, lines)
+        lines = on_receipts_of(lines, tenders)
+    return lines, on_receipts_of(tenders, lines)
 
 
 def filtered_receipts(
@@ -125,7 +125,7 @@ def filtered_receipts(
     )
     by_payment = [name for name, chosen in selections.items() if chosen.payments]
     return (
-        line_totals.join(tender_totals, key, "left")
+        line_totals.join(never_broadcast(tender_totals), key, "left")
         .where(F.isnotnull("tender_count") | ~F.col("filter_name").isin(*by_payment))
         .fillna(0, ["tender_count", "tender_amt"])
     )
@@ -146,7 +146,7 @@ def facet_options(
         .agg(F.collect_set("payment_name").alias("payments"))
     )
     described = lookup(lines.where(selection.on_partitions()), categories, ITEM_KEY)
-    described = lookup(described, payments, RECEIPT_KEY)
+    described = lookup(described, never_broadcast(payments), RECEIPT_KEY)
     facets = {
         "outlet": (F.array("store_name"), selection.outlets),
         "month": (F.array(month_key("business_date")), selection.months),

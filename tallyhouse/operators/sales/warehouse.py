@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, fraction, money_sum, or_zero
+from tallyhouse.operators.keyed import never_broadcast
 from tallyhouse.operators.sales.cleaning import (
     RECEIPT_ITEM_KEY,
     RECEIPT_KEY,
@@ -81,7 +82,7 @@ def payment_facts(receipts: DataFrame, tenders: DataFrame) -> DataFrame:
     )
     rest = F.greatest(F.col("net_sales") - or_zero("paid"), F.lit(0)).cast(MONEY)
     cash = F.struct(F.lit(CASH).alias("payment_name"), rest.alias("allocated_amt"))
-    return receipts.join(non_cash, list(RECEIPT_KEY), "left").select(
+    return receipts.join(never_broadcast(non_cash), list(RECEIPT_KEY), "left").select(
         *RECEIPT_KEY,
         F.inline(F.concat(F.nvl("payments", F.array()), F.array(cash))),
         F.col("net_sales").alias("receipt_net"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import least_per, lookup
+from tallyhouse.operators.keyed import least_per, lookup, never_broadcast
 
 
 def find_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def find_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
         .select("_digest", F.substr("text", "_start", "_width").alias("needle"))
     )
     found = lookup(pieces, needles, ["needle"], "left_semi").distinct()
-    return found.join(texts, "_digest").select("text", "needle")
+    return found.join(never_broadcast(texts), "_digest").select("text", "needle")
 
 
 def find_all_parts(texts: DataFrame, rules: DataFrame) -> DataFrame:

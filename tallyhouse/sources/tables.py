@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions.conditions import all_of, any_of
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, never_broadcast
 from tallyhouse.sources.workspace import has_entry
 
 Partition = tuple
@@ -90,7 +90,7 @@ class ParquetTable:
             return fresh
         stored = self.read(self.partitions_of(rows)).alias("stored")
         same = F.expr(" AND ".join(f"fresh.{key} <=> stored.{key}" for key in keys))
-        return fresh.alias("fresh").join(stored, same, "left_anti")
+        return fresh.alias("fresh").join(never_broadcast(stored), same, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows in new files."""
