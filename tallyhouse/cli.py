@@ -14,7 +14,7 @@ from tallyhouse.jobs.facts import FactStore
 from tallyhouse.jobs.journal import JournalStore
 from tallyhouse.jobs.lake import Lake
 from tallyhouse.operators.journal.stock import stock_master
-from tallyhouse.operators.sales.bundle import DisplayOptions, Feed, ReportBundle
+from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tallyhouse.operators.sales.display import LAYOUTS
 from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.periods import PERIOD_MODES
@@ -90,8 +90,7 @@ def run_reports(spark: SparkSession, args: Arguments) -> None:
         for kind in (SalesFilter, DisplayOptions)
     )
     if args.lake:
-        tills = Lake(spark, args.lake).tills()
-        bundle = ReportBundle([Feed(tills.detail, tills.tenders)], selection)
+        bundle = ReportBundle([Lake(spark, args.lake).tills().within(selection).feed()], selection)
     else:
         bundle = all_sources(spark, args.data, selection)
     export_reports(bundle, args.to, args.reports, options, args.format, args.percent_text)

@@ -39,6 +39,11 @@ def weekly_sheets(cells: DataFrame) -> DataFrame:
     return with_pack_name(latest_sheets(forms.with_supplier_and_outlet(ordering)))
 
 
+def weekly_forms(cells: DataFrame) -> DataFrame:
+    """The :func:`weekly_sheets` with what was typed above their grids."""
+    return forms.with_headings(weekly_sheets(cells), forms.in_folder(cells, "weekly"))
+
+
 def late_sheets(cells: DataFrame) -> DataFrame:
     """Each outlet's latest sheet that came after the cut-off, per supplier and week."""
     dated = forms.late_orders(forms.in_folder(cells, "late"))

@@ -55,14 +55,19 @@ def drop_cancelled_items(lines: DataFrame, cancellations: DataFrame) -> DataFram
 
 def compare_cancellation_policies(lines: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Per store and day, the lines and sales left by cancelling items or whole receipts."""
-    flagged = with_match_flag(lines, cancellations, RECEIPT_ITEM_KEY, "item_cancelled")
+    items = lines.groupBy(*RECEIPT_ITEM_KEY).agg(
+        F.count("*").alias("lines"), money_sum("sub_total").alias("sales")
+    )
+    flagged = with_match_flag(items, cancellations, RECEIPT_ITEM_KEY, "item_cancelled")
     flagged = with_match_flag(flagged, cancellations, RECEIPT_KEY, "receipt_cancelled")
-    item_kept, receipt_kept = ~F.col("item_cancelled"), ~F.col("receipt_cancelled")
-    return flagged.groupBy(*STORE_DAY).agg(
-        F.count("*").alias("all_lines"),
-        F.count_if(item_kept).alias("item_policy_lines"),
-        F.count_if(receipt_kept).alias("receipt_policy_lines"),
-        money_sum("sub_total").alias("all_sales"),
-        money_sum("sub_total", item_kept).alias("item_policy_sales"),
-        money_sum("sub_total", receipt_kept).alias("receipt_policy_sales"),
+    keeps = {
+        "all": F.lit(True),
+        "item_policy": ~F.col("item_cancelled"),
+        "receipt_policy": ~F.col("receipt_cancelled"),
+    }
+    counts = (
+        F.sum(F.when(kept, F.col("lines")).otherwise(0)).alias(f"{policy}_lines")
+        for policy, kept in keeps.items()
     )
+    sales = (money_sum("sales", kept).alias(f"{policy}_sales") for policy, kept in keeps.items())
+    return flagged.groupBy(*STORE_DAY).agg(*counts, *sales)

@@ -7,6 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.sales import cleaning, detail
+from tallyhouse.operators.sales.bundle import Feed
+from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.rules import SALES_RULES, SalesRules
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.schemas import RECEIPT_TABLES
@@ -37,6 +39,19 @@ class Tills:
         """Views over the raw tables of a data folder."""
         return cls.from_raw(partial(read_table, spark, data_dir), rules)
 
+    def within(self, selection: SalesFilter) -> "Tills":
+        """Views over the selected sources, stores and days alone, cut down at every scan."""
+
+        def read_selected(name: str) -> DataFrame:
+            rows = self.read(name)
+            return rows.where(selection.on_receipts()) if name in RECEIPT_TABLES else rows
+
+        return Tills(read_selected, self.rules)
+
+    def feed(self) -> Feed:
+        """The detail and tenders as input for reports."""
+        return Feed(self.detail, self.tenders)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Clean sales lines, cancelled or not."""
@@ -62,11 +77,15 @@ class Tills:
         """Clean lines without cancelled receipts."""
         return cleaning.drop_cancelled_receipts(self.lines, self.cancellations)
 
+    def live_values(self, *columns: str) -> DataFrame:
+        """Each live receipt's distinct values of some columns, for which no others are read."""
+        values = self.lines.select(*cleaning.RECEIPT_KEY, *columns).distinct()
+        return cleaning.drop_cancelled_receipts(values, self.cancellations)
+
     @cached_property
     def live_receipts(self) -> DataFrame:
-        """Just the keys of the reported receipts, for which four columns have to be read."""
-        receipts = cleaning.fully_keyed(self.lines.select(*cleaning.RECEIPT_KEY).distinct())
-        return cleaning.drop_cancelled_receipts(receipts, self.cancellations)
+        """Just the keys of the receipts that reports count."""
+        return cleaning.fully_keyed(self.live_values())
 
     @cached_property
     def report_lines(self) -> DataFrame:

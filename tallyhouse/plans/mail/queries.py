@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs.intake import IntakeLedger
 from tallyhouse.operators.mail import bodies, intake
 from tallyhouse.operators.mail.attribution import attribute_messages
-from tallyhouse.plans.purchasing.queries import weekly_checklist
+from tallyhouse.operators.purchasing.checklist import build_checklist
+from tallyhouse.operators.purchasing.packs import weekly_forms
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.workspace import new_folder
 
@@ -72,4 +73,9 @@ def mail_latest_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_claim_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each supplier that an outlet lists in its mail has that outlet's form."""
     claims = bodies.listed_claims(mail_latest_bodies(spark, data_dir))
-    return bodies.reconcile_claims(claims, weekly_checklist(spark, data_dir))
+    checklist = build_checklist(
+        weekly_forms(read_table(spark, data_dir, "form_cells")),
+        read_table(spark, data_dir, "outlets"),
+        read_table(spark, data_dir, "supplier_config"),
+    )
+    return bodies.reconcile_claims(claims, checklist)

@@ -45,18 +45,6 @@ def _typed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.form_headings(_cells(spark, data_dir)).select(*SHEET, "typed_name")
 
 
-def _packed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = forms.in_folder(_cells(spark, data_dir), "weekly")
-    return forms.with_headings(packs.weekly_sheets(cells), cells)
-
-
-def weekly_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`order_checklist`, for queries that need no export of them."""
-    return checklist.build_checklist(
-        _packed_sheets(spark, data_dir), _outlets(spark, data_dir), _settings(spark, data_dir)
-    )
-
-
 def workbook_cell_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
 ) -> DataFrame:
@@ -210,7 +198,7 @@ def amended_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_checklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export and return which outlets each supplier's weekly pack covers or lacks."""
     return purchasing.export_checklist(
-        stage(_packed_sheets(spark, data_dir)),
+        stage(packs.weekly_forms(_cells(spark, data_dir))),
         _outlets(spark, data_dir),
         _settings(spark, data_dir),
         output_dir or new_folder(spark, "checklist"),
@@ -219,12 +207,14 @@ def order_checklist(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def unknown_outlet_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names typed on packed sheets that match no outlet, for keeping the outlet list."""
-    return checklist.unknown_names(_packed_sheets(spark, data_dir), _outlets(spark, data_dir))
+    return checklist.unknown_names(packs.weekly_forms(_cells(spark, data_dir)), _outlets(spark, data_dir))
 
 
 def supplier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier and week, how many required outlets ordered and which did not."""
-    return checklist.coverage(weekly_checklist(spark, data_dir), _settings(spark, data_dir))
+    sheets, settings = packs.weekly_forms(_cells(spark, data_dir)), _settings(spark, data_dir)
+    rows = checklist.build_checklist(sheets, _outlets(spark, data_dir), settings)
+    return checklist.coverage(rows, settings)
 
 
 def supplier_file_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tallyhouse.operators.sales import (
     products,
     summaries,
 )
-from tallyhouse.operators.sales.bundle import DisplayOptions, Feed, ReportBundle
+from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tallyhouse.operators.sales.cleaning import RECEIPT_KEY
 from tallyhouse.operators.sales.detail import receipt_totals, rounded_detail
 from tallyhouse.operators.sales.filters import SalesFilter
@@ -139,7 +139,8 @@ def filter_facets(
 ) -> DataFrame:
     """The choices left in each report filter, given all the others."""
     tills = Tills.in_folder(spark, data_dir)
-    return filters.facet_options(tills.live_lines, tills.tenders, tills.items, selection)
+    lines = tills.live_values("item_name", "disc_name")
+    return filters.facet_options(lines, tills.tenders, tills.items, selection)
 
 
 def date_preset_sales(
@@ -211,8 +212,7 @@ def discount_report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export detail, payments, discounts and products as CSV, and total the files per mode."""
-    tills = Tills.in_folder(spark, data_dir)
-    bundle = ReportBundle([Feed(tills.detail, tills.tenders)])
+    bundle = ReportBundle([Tills.in_folder(spark, data_dir).feed()])
     files = export_reports(bundle, output_dir or new_folder(spark, "export"))
     figures = stacked(display.in_shared_columns(rows, name) for name, rows in files.items())
     amount, ratio = (F.sum(F.col(name).cast(MONEY)) for name in ("amount", "amount_ratio"))
@@ -241,11 +241,11 @@ def all_sources(
     spark: SparkSession, data_dir: str, selection: SalesFilter = SalesFilter()
 ) -> ReportBundle:
     """The reports of one selection over the till databases and the journals together."""
-    tills = Tills.in_folder(spark, data_dir)
+    tills = Tills.in_folder(spark, data_dir).within(selection)
     stock = stock_master(read_table(spark, data_dir, "stock_sheet"))
     journal = parse_journal(read_table(spark, data_dir, "journal_rows"), stock)
     journals = journal_feed(journal, stock, read_table(spark, data_dir, "outlets"))
-    return ReportBundle([Feed(tills.detail, tills.tenders), journals], selection)
+    return ReportBundle([tills.feed(), journals], selection)
 
 
 def campaign_store_merge(

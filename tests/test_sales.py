@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sales import campaigns, cleaning, display, payments, warehouse
-from tallyhouse.operators.sales.bundle import DisplayOptions, Feed, ReportBundle
+from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tallyhouse.operators.sales.detail import receipt_totals, with_category
 from tallyhouse.operators.sales.filters import SalesFilter, filter_sales
 from tallyhouse.plans.reports.queries import all_source_report_bundle
@@ -143,7 +143,7 @@ def ten_day_bundle(spark):
     ]
     tills = tills_of(spark, rows, rows)
     selection = SalesFilter(date(2025, 1, 1), date(2025, 1, 10))
-    return ReportBundle([Feed(tills.detail, tills.tenders)], selection)
+    return ReportBundle([tills.feed()], selection)
 
 
 @pytest.mark.parametrize(

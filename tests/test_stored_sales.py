@@ -10,7 +10,7 @@ from tallyhouse.jobs.campaigns import CampaignStore
 from tallyhouse.jobs.exports import export_reports
 from tallyhouse.jobs.facts import FactStore
 from tallyhouse.jobs.monthly import MonthlyStore
-from tallyhouse.operators.sales.bundle import DisplayOptions, Feed, ReportBundle
+from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tests.helpers import data_files, frame, rows_of, till_row, tills_of
 
 NOVEMBER, DECEMBER, JANUARY = (
@@ -60,7 +60,7 @@ def bundle(spark):
     ]
     tenders = [till_row(payment_name="VISA", tender_amt=7), till_row(payment_name="AMEX", tender_amt=1)]
     tills = tills_of(spark, lines[::-1], tenders)
-    return ReportBundle([Feed(tills.detail, tills.tenders)])
+    return ReportBundle([tills.feed()])
 
 
 def exported(folder, *columns):
