@@ -21,6 +21,12 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def wall_clock(instant: Column, zone: str) -> Column:
+    """What a clock in the zone shows at an instant, whatever the session's time zone."""
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), local_time(datetime(1970, 1, 1)))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def in_date_range(day: Column, first: date | None, last: date | None) -> Column:
     """Whether the day lies between two inclusive bounds, each of which may be open."""
     bounds = []
@@ -36,6 +42,15 @@ def monday_of(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def within_week(day: Column, week_start: Column) -> Column:
+    """The day if it is one of the seven from ``week_start``, else null.
+
+    Looking the offset up evaluates ``day``, often a costly parse, once instead of three times.
+    """
+    offsets = F.sequence(F.lit(0), F.lit(6))
+    return F.date_add(week_start, F.get(offsets, F.datediff(day, week_start)))
+
+
 def month_key(day: Column | str) -> Column:
     """The day's month, as ``2024-12``."""
     return F.date_format(day, "yyyy-MM")

@@ -1,15 +1,18 @@
 """Money and ratios.
 
-Amounts are summed as decimals, so totals do not depend on the order of rows. Shares are
+Amounts are summed exactly, so totals do not depend on the order of rows. Shares are
 doubles, and are only ever divided by such exact totals.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import matches_whole, trimmed
 
 MONEY = "decimal(18,4)"
+UNITS_PER_ONE = 10_000
 UNSIGNED_DECIMAL = r"[0-9]+(?:\.[0-9]*)?|\.[0-9]+"
 
 
@@ -19,9 +22,15 @@ def or_zero(number: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str, where: Column | None = None) -> Column:
-    """The exact sum of the amounts, optionally only ``where`` a condition holds; 0 if none."""
+    """The exact sum of the amounts, optionally only ``where`` a condition holds; 0 if none.
+
+    It adds whole ten-thousandths. A decimal sum outgrows 18 digits, where Spark switches to big
+    integers and every addition costs about three times as much.
+    """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return or_zero(F.sum(amount if where is None else F.when(where, amount))).cast(MONEY)
+    units = (amount * UNITS_PER_ONE).cast("long")
+    total = or_zero(F.sum(units if where is None else F.when(where, units)))
+    return (total * (1 / Decimal(UNITS_PER_ONE))).cast(MONEY)
 
 
 def fraction(part: Column, whole: Column) -> Column:

@@ -1,5 +1,6 @@
 """Text clean-up. "White space" always means all Unicode white space, not only the blank."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -67,6 +68,12 @@ def contains_any(text: Column, needles: Iterable[str]) -> Column:
     return any_of(text.contains(needle) for needle in needles)
 
 
+def contains_word(text: Column, phrases: Iterable[str]) -> Column:
+    """Whether the text has one of the phrases with no letter, digit or underscore next to it."""
+    edge = r"[\p{L}\p{N}_]"
+    return any_of(text.rlike(f"(?<!{edge}){re.escape(phrase)}(?!{edge})") for phrase in phrases)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether all of the text fits ``pattern``; unlike with ``$``, a final line break counts."""
     return text.rlike(rf"\A(?:{pattern})\z")

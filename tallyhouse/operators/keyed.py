@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,15 @@ def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name
     return lookup(rows, present, keys).withColumn(name, F.col(name).isNotNull())
 
 
+def window_per(*keys: str) -> WindowSpec:
+    """A window over each key's rows, which the caller has aggregated down to a bounded number.
+
+    Spark sorts by an eight-byte prefix of the first key and compares whole rows on ties. Leading
+    with the keys' hash avoids those ties, which a source or a file path would cause on every row.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def greatest_per(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
     """Keep each key's row with the greatest ``by`` values, nulls ranking lowest.
 

@@ -15,6 +15,7 @@ from tallyhouse.functions.dates import (
     iso_date,
     monday_of,
     serial_date,
+    within_week,
 )
 from tallyhouse.functions.numbers import UNSIGNED_DECIMAL, or_zero, plain_decimal
 from tallyhouse.functions.text import (
@@ -129,14 +130,13 @@ def _in_day_column() -> Column:
 
 def _date_in_week(times: bool = True, serials: bool = True) -> Column:
     """The cell's date if it lies in the file's week. Text like ``8-Jan`` always counts as one."""
-    start = F.col("week_start")
-    readings = [day_month_near(trimmed("cell_text"), start)]
+    start, text = F.col("week_start"), F.col("cell_text")
+    readings = [F.when(text.contains("-"), day_month_near(trimmed(text), start))]
     if times:
         readings.append(F.col("cell_time").cast("date"))
     if serials:
         readings.append(serial_date(F.col("cell_number")))
-    day = F.coalesce(*readings)
-    return F.when(day.between(start, F.date_add(start, 6)), day)
+    return within_week(F.coalesce(*readings), start)
 
 
 def weekday_orders(cells: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Report periods, date presets, and the steps that all period reports share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import each_of
 from tallyhouse.functions.dates import monday_of, month_key, week_key
 from tallyhouse.functions.numbers import half_even, percentage
+from tallyhouse.operators.keyed import window_per
 
 PERIOD_MODES = ("Daily", "Weekly", "Monthly", "Period")
 # Until a report is finished, a period is known by its first day, which is cheap to group by.
@@ -69,18 +70,24 @@ def with_brand_rows(stores: DataFrame, measures: Sequence[str]) -> DataFrame:
     return as_store_rows(stores).unionByName(as_brand_rows(stores.groupBy(*keys).agg(*sums)))
 
 
-def with_shares(rows: DataFrame, within: Sequence[str], ratios: Mapping[str, str]) -> DataFrame:
+def with_shares(
+    rows: DataFrame, within: Sequence[str], ratios: Mapping[str, str], **wholes: Column
+) -> DataFrame:
     """Add each ratio as its measure's percentage of the total ``within`` a group.
 
-    This is for aggregated rows, where a group has a row per item, discount or payment type.
+    ``wholes`` names the ratios whose total is of something other than the measure. This is for
+    aggregated rows, where a group has a row per item or discount.
     """
-    group = Window.partitionBy(*within)
+    group = window_per(*within)
     return rows.withColumns(
-        {name: percentage(F.col(part), F.sum(part).over(group)) for name, part in ratios.items()}
+        {
+            name: percentage(F.col(part), F.sum(wholes.get(name, part)).over(group))
+            for name, part in ratios.items()
+        }
     )
 
 
-def round_report(rows: DataFrame, amounts: Sequence[str], ratios: Sequence[str]) -> DataFrame:
+def round_report(rows: DataFrame, amounts: Iterable[str], ratios: Iterable[str]) -> DataFrame:
     """Round amounts to 1 decimal and ratios to 2, half-even."""
     places = {**dict.fromkeys(amounts, 1), **dict.fromkeys(ratios, 2)}
     return rows.withColumns({name: half_even(F.col(name), n) for name, n in places.items()})

@@ -4,11 +4,11 @@ Warehouse net sales are ``sub_total - pro_disc_amt + svc_amt - tax``. Named disc
 subtracted, which is the main reason why these figures differ from the reports'.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, fraction, money_sum, or_zero
-from tallyhouse.operators.keyed import never_broadcast
+from tallyhouse.operators.keyed import never_broadcast, window_per
 from tallyhouse.operators.sales.cleaning import (
     RECEIPT_ITEM_KEY,
     RECEIPT_KEY,
@@ -109,7 +109,7 @@ def item_facts(lines: DataFrame, rules: SalesRules = SALES_RULES) -> DataFrame:
             money_sum(_line_tax(rules)).alias("tax"),
         )
     )
-    receipt = Window.partitionBy(*RECEIPT_KEY)
+    receipt = window_per(*RECEIPT_KEY)
     weight = F.col("weight")
     taxed_weight = F.when(_deducts_all_tax(rules) | F.col("is_takeaway"), weight).otherwise(0)
     receipt_weight = F.sum(weight).over(receipt)

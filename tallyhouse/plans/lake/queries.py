@@ -62,7 +62,7 @@ def lake_incremental_sync(
     before = {name: lake.table(name).read() for name in sources}
     fetched = lake.sync_all(sources)
     after = {name: lake.table(name).read() for name in sources}
-    missed = {name: lake_rows(name, rows).subtract(after[name]) for name, rows in sources.items()}
+    missed = {name: lake.table(name).not_stored(lake_rows(name, sources[name])) for name in sources}
     marks = stacked(
         rows.groupBy(F.lit(name).alias("table_name"), *by).agg(
             F.max("c_date").alias("high_water"), F.count("*").alias("rows_before")

@@ -25,7 +25,7 @@ from tallyhouse.operators.sales import (
 )
 from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tallyhouse.operators.sales.cleaning import RECEIPT_KEY
-from tallyhouse.operators.sales.detail import receipt_totals, rounded_detail
+from tallyhouse.operators.sales.detail import receipt_totals, rounded_detail, with_payment_methods
 from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.periods import OUTLET, PERIOD, PERIOD_MODES
 from tallyhouse.operators.sales.tills import Tills
@@ -155,13 +155,16 @@ def detail_search_kpis(
     spark: SparkSession, data_dir: str, searches: Sequence[str] = SAVED_SEARCHES
 ) -> DataFrame:
     """Rows, paying receipts and net sales that each free-text search finds in the detail."""
-    return display.search_kpis(sales_detail(spark, data_dir), searches)
+    tills = Tills.in_folder(spark, data_dir)
+    return display.search_kpis(tills.categorised_lines, tills.tenders, searches)
 
 
 def detail_sorted_preview(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
     """The first page of the displayed detail, largest net sales first."""
-    detail = rounded_detail(sales_detail(spark, data_dir))
-    return display.first_page(detail, display.DETAIL, size, [F.desc("net_sales")]).select(
+    tills = Tills.in_folder(spark, data_dir)
+    lines = rounded_detail(tills.categorised_lines)
+    page = display.first_page(lines, display.DETAIL, size, [F.desc("net_sales")])
+    return with_payment_methods(page, tills.tenders).orderBy("row_pos").limit(size).select(
         "row_pos", *RECEIPT_KEY, "payment_methods", "item_name", "category_code", "qty",
         "sub_total", "disc_name", "discount", "net_sales",
     )

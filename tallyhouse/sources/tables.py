@@ -88,9 +88,11 @@ class ParquetTable:
         fresh = rows.dropDuplicates(keys)
         if not self.exists():
             return fresh
-        stored = self.read(self.partitions_of(rows)).alias("stored")
-        same = F.expr(" AND ".join(f"fresh.{key} <=> stored.{key}" for key in keys))
-        return fresh.alias("fresh").join(never_broadcast(stored), same, "left_anti")
+        # As one struct the keys compare null-safely, and sort by their hash instead of one by one.
+        key, others = F.struct(*keys).alias("_key"), rows.drop(*keys).columns
+        stored = never_broadcast(self.read(self.partitions_of(rows)).select(key))
+        unmatched = lookup(fresh.select(key, *others), stored, ["_key"], "left_anti")
+        return unmatched.select("_key.*", *others)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows in new files."""

@@ -14,6 +14,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": 2,
+        # No result may depend on the time zone, so the tests run in one far from UTC.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = session_builder(local_cores=4, local_memory="3g").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
