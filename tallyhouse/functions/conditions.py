@@ -28,7 +28,9 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
 
 def each_of(names: Sequence[str], cases: Iterable[Sequence]) -> Column:
     """Generate a row for each case, whose literals or columns become the columns ``names``."""
-    rows = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, case))) for case in cases)
+    rows = (
+        F.struct(*(F.lit(value).alias(name) for name, value in zip(names, case))) for case in cases
+    )
     return F.inline(F.array(*rows))
 
 

@@ -1,12 +1,18 @@
 """The stored table of saved campaigns."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.concurrency import run_together
-from tallyhouse.operators.sales.campaigns import apply_changes, parse_changes
+from tallyhouse.operators.sales.campaigns import (
+    FILTER_LISTS,
+    apply_changes,
+    parse_changes,
+    with_base_filter,
+)
+from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.sources.schemas import CAMPAIGN_LOG
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.workspace import stage
@@ -38,6 +44,20 @@ class CampaignStore:
         """The changes that were set aside, each with its ``rejection`` reason."""
         return self._rejected.read()
 
+    def selection(self, campaign_id: str, base: SalesFilter = SalesFilter()) -> SalesFilter:
+        """One campaign as a report filter, with what it leaves open taken from ``base``."""
+        chosen = self.campaigns().where(F.col("campaign_id") == campaign_id)
+        campaign = with_base_filter(chosen, base).first()
+        if campaign is None:
+            raise KeyError(f"No campaign is saved as {campaign_id!r}")
+        return replace(
+            base,
+            date_from=campaign.date_from,
+            date_to=campaign.date_to,
+            sources=tuple(campaign.brands),
+            **{name: tuple(campaign[name]) for name in FILTER_LISTS},
+        )
+
     def apply(self, batch: DataFrame) -> None:
         """Apply the next batch of the change log. Applying the last batch again changes nothing."""
         changes = stage(parse_changes(batch))

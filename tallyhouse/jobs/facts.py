@@ -15,20 +15,20 @@ from tallyhouse.operators.sales.tills import Tills
 from tallyhouse.sources.tables import ParquetTable, Partition
 from tallyhouse.sources.workspace import cached
 
-RECEIPT_KEY_SCHEMA = "source_database string, store_name string, sales_no string, business_date date"
+_RECEIPT = "source_database string, store_name string, sales_no string, business_date date"
 FACT_SCHEMAS = {
     "receipts": f"""
-        {RECEIPT_KEY_SCHEMA}, sub_total decimal(18,4), item_sub_total decimal(18,4),
+        {_RECEIPT}, sub_total decimal(18,4), item_sub_total decimal(18,4),
         pro_disc_amt decimal(18,4), svc_amt decimal(18,4), qty decimal(18,4), tax_all decimal(18,4),
         tax_takeaway decimal(18,4), any_takeaway boolean, net_rule string,
         tax_deducted decimal(18,4), net_sales decimal(18,4)
     """,
     "payments": f"""
-        {RECEIPT_KEY_SCHEMA}, payment_name string, allocated_amt decimal(18,4),
+        {_RECEIPT}, payment_name string, allocated_amt decimal(18,4),
         receipt_net decimal(18,4)
     """,
     "items": f"""
-        {RECEIPT_KEY_SCHEMA}, item_name string, qty decimal(18,4), disc_amt decimal(18,4),
+        {_RECEIPT}, item_name string, qty decimal(18,4), disc_amt decimal(18,4),
         disc_name string, order_datetime timestamp_ntz, is_takeaway boolean,
         item_sub_total decimal(18,4), item_share double, item_net double
     """,
@@ -45,7 +45,9 @@ class FactStore:
     def table(self, name: str) -> ParquetTable:
         """The ``receipts``, ``payments`` or ``items``."""
         day = ("source_database", "business_date")
-        return ParquetTable(self.spark, f"{self.root}/{name}", FACT_SCHEMAS[name], day, ("store_name",))
+        return ParquetTable(
+            self.spark, f"{self.root}/{name}", FACT_SCHEMAS[name], day, ("store_name",)
+        )
 
     def build(self, tills: Tills) -> None:
         """Replace all facts by those of the tills."""
@@ -85,6 +87,8 @@ class FactStore:
             run_together(
                 self.spark,
                 lambda: store(self.table("receipts"), receipts),
-                lambda: store(self.table("payments"), warehouse.payment_facts(receipts, tills.tenders)),
+                lambda: store(
+                    self.table("payments"), warehouse.payment_facts(receipts, tills.tenders)
+                ),
                 lambda: store(self.table("items"), warehouse.item_facts(lines, tills.rules)),
             )

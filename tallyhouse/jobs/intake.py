@@ -54,7 +54,8 @@ class IntakeLedger:
 
         The newest is chosen before the ledger is consulted, so a rerun never takes an older one.
         """
-        picks = stage(newest_picks(attribute_messages(messages, outlets), self.submission, self.rules))
+        attributed = attribute_messages(messages, outlets)
+        picks = stage(newest_picks(attributed, self.submission, self.rules))
         fresh = self.table.not_stored(picks, LEDGER_KEY)
         picked = fresh.count()
         if picked:

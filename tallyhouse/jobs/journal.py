@@ -21,7 +21,9 @@ from tallyhouse.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
-_RECEIPT = "header_row bigint, receipt_no string, store_code string, receipt_date date, receipt_time string"
+_RECEIPT = """
+    header_row bigint, receipt_no string, store_code string, receipt_date date, receipt_time string
+"""
 JOURNAL_SCHEMAS = {
     "loads": "journal_rows bigint",
     "receipts": f"""
@@ -54,17 +56,26 @@ class JournalStore:
     def table(self, name: str) -> ParquetTable:
         """The ``loads``, ``receipts``, ``lines``, ``payments`` or ``wastage``."""
         schema = f"file_path string, load_date date, {JOURNAL_SCHEMAS[name]}"
-        return ParquetTable(self.spark, f"{self.root}/{name}", schema, ("load_date",), ("file_path",))
+        return ParquetTable(
+            self.spark, f"{self.root}/{name}", schema, ("load_date",), ("file_path",)
+        )
 
     def read(self) -> Journal:
         """All stored loads."""
         return Journal(*(self.table(name).read() for name in ("receipts", "lines", "payments")))
 
     def load(self, journal_rows: DataFrame, stock: DataFrame | None = None) -> ParsedJournal:
-        """Parse and store journal files. Without a stock list, lines get no categories."""
+        """Parse and store journal files. Without a stock list, lines get no categories.
+
+        Lines and payments never hold null text or amounts: blank cells read as empty or 0.
+        """
         if stock is None:
-            stock = literal_table(self.spark, [], "stock_code string, category string, order_type string")
-        files = journal_rows.groupBy("file_path", "load_date").agg(F.count("*").alias("journal_rows"))
+            stock = literal_table(
+                self.spark, [], "stock_code string, category string, order_type string"
+            )
+        files = journal_rows.groupBy("file_path", "load_date").agg(
+            F.count("*").alias("journal_rows")
+        )
         journal, loads = run_together(
             self.spark, lambda: parse_journal(journal_rows, stock, self.rules), lambda: stage(files)
         )
@@ -87,7 +98,9 @@ class JournalStore:
         cells = stage(extract_cells(files))
         failures = export(unreadable_files(cells), self.root, "unreadable_files").count()
         if failures:
-            log.warning("%d journal files are unreadable; see %s/unreadable_files", failures, self.root)
+            log.warning(
+                "%d journal files are unreadable; see %s/unreadable_files", failures, self.root
+            )
         return self.load(stage(rows_from_cells(cells)), stock)
 
     def profile(self) -> DataFrame:

@@ -6,6 +6,7 @@ those would mean ever more tiny files as the chain grows.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,9 @@ class _Packs:
     root: str
 
     def _table(self, name: str, schema: str, order: Sequence[str]) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/{name}", schema, ("week_start",), tuple(order))
+        return ParquetTable(
+            self.spark, f"{self.root}/{name}", schema, ("week_start",), tuple(order)
+        )
 
 
 class SupplierPacks(_Packs):
@@ -68,14 +71,19 @@ class SupplierPacks(_Packs):
         """Merge the late folder's orders into the packs."""
         self.put(stage(packs.late_sheets(cells)), forms.in_folder(cells, "late"))
 
+    def pack_of(self, week: date, supplier: str) -> DataFrame:
+        """The cells of one pack, for which most of the week's folder is skipped."""
+        return self.cells.read([(week,)]).where(F.col("supplier") == supplier)
+
     def sheets(self, weeks: Collection[Partition] | None = None) -> DataFrame:
         """The stored sheets, each with its ``cell_count``."""
         sheet = (*ORDER, "pack_name", *SHEET, *(name for name in SHEET_FACTS if name not in ORDER))
         return self.cells.read(weeks).groupBy(*sheet).agg(_cell_count())
 
-    def outlets(self) -> DataFrame:
-        """Which outlets order from each supplier in each week, one to a row."""
-        return self.cells.read().select(*ORDER).distinct()
+    def list_outlets(self) -> DataFrame:
+        """Write the report ``supplier_outlets``: each pack's outlets, with their sheets."""
+        listing = self.sheets().select(*ORDER, "pack_name", *SHEET, "cell_count")
+        return export(listing, self.root, "supplier_outlets", "parquet")
 
     def summarise(self, weeks: Collection[Partition] | None = None) -> None:
         """Replace the picking summaries of some weeks, or all, by those of the stored packs."""
@@ -108,7 +116,9 @@ class OutletPacks(_Packs):
         bad_dates = rejected.select(
             *sheet, "day_status", "typed_date", "order_date", _day_names().alias("allowed_days")
         )
-        bad_addresses = sheets.where("address_error").select(*sheet, "form_address", "listed_address")
+        bad_addresses = sheets.where("address_error").select(
+            *sheet, "form_address", "listed_address"
+        )
         run_together(
             self.spark,
             lambda: self.cells.upsert(contents, OUTLET_PACK, replaced=sheets),

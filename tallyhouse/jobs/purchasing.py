@@ -61,7 +61,8 @@ def export_manifest(
     sheets: DataFrame, settings: DataFrame, root: str, rules: MailRules = MAIL_RULES
 ) -> DataFrame:
     """Write the ``dispatch_manifest`` of the packs that the sheets form. No mail is sent."""
-    return export(dispatch_manifest(sheets, settings, rules=rules), root, "dispatch_manifest", "parquet")
+    manifest = dispatch_manifest(sheets, settings, rules=rules)
+    return export(manifest, root, "dispatch_manifest", "parquet")
 
 
 def run_weekly_purchasing(
@@ -111,9 +112,8 @@ def run_weekly_purchasing(
 
 def supplies_orders(spark: SparkSession, root: str) -> ParquetTable:
     """The stored supplies orders below ``root``, by supplier and month."""
-    return ParquetTable(
-        spark, f"{root}/supplies_orders", SUPPLIES_ORDER_SCHEMA, ("supplier", "order_month"), ("outlet",)
-    )
+    path, folders = f"{root}/supplies_orders", ("supplier", "order_month")
+    return ParquetTable(spark, path, SUPPLIES_ORDER_SCHEMA, folders, ("outlet",))
 
 
 def run_monthly_supplies(
@@ -136,7 +136,9 @@ def run_monthly_supplies(
         cells.sparkSession,
         write_orders,
         lambda: export(supplies.check_minimums(lines, outlets, terms), root, "minimum_check"),
-        lambda: export(supplies.files_without_outlets(workbooks, outlets), root, "files_without_outlets"),
+        lambda: export(
+            supplies.files_without_outlets(workbooks, outlets), root, "files_without_outlets"
+        ),
     )
     if not unusable.isEmpty():
         log.warning("Some supplies workbooks list no outlet; see %s/files_without_outlets", root)

@@ -25,7 +25,9 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
     """
     store, receipts, expected = Window.partitionBy(*STORE), F.col("receipts"), F.col("expected")
     daily_mean = F.sum(receipts).over(store) / F.sum("open_days").over(store)
-    weekdays = _weekday_history(daily, start).withColumn("expected", daily_mean * F.col("open_days"))
+    weekdays = _weekday_history(daily, start).withColumn(
+        "expected", daily_mean * F.col("open_days")
+    )
     brands = weekdays.groupBy("source_database", "days_ahead").agg(
         ((F.sum(receipts) + PRIOR_RECEIPTS) / (F.sum(expected) + PRIOR_RECEIPTS)).alias("usual")
     )

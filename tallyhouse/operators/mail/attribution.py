@@ -19,7 +19,8 @@ def with_listed_code(
     codes = coded_outlets(outlets).groupBy(lower_key(listed).alias("_sender")).agg(
         F.max_by("code", "row_id").alias(name)
     )
-    return lookup(messages.withColumn("_sender", lower_key(field)), codes, ["_sender"]).drop("_sender")
+    keyed = messages.withColumn("_sender", lower_key(field))
+    return lookup(keyed, codes, ["_sender"]).drop("_sender")
 
 
 def attribute_messages(messages: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def latest_bodies(attributed: DataFrame, rules: MailRules = MAIL_RULES) -> DataF
 
 
 def listed_claims(bodies: DataFrame) -> DataFrame:
-    """The numbered lines of each body, such as ``1. Acme``: the suppliers it says it ordered from."""
+    """The suppliers that each body says were ordered from, on numbered lines like ``1. Acme``."""
     texts = F.transform(
         F.split("clean_body", "\n"),
         lambda line: trimmed(F.regexp_extract(trimmed(line), r"(?s)\A\d+\.(.*)", 1)),

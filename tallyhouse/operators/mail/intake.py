@@ -69,7 +69,9 @@ def submissions(attributed: DataFrame, rules: MailRules = MAIL_RULES) -> DataFra
     )
 
 
-def newest_picks(attributed: DataFrame, submission: str, rules: MailRules = MAIL_RULES) -> DataFrame:
+def newest_picks(
+    attributed: DataFrame, submission: str, rules: MailRules = MAIL_RULES
+) -> DataFrame:
     """Each sender's newest order, or amendment, per intake week, with the name to save it under."""
     offered = submissions(attributed, rules).where(F.col("submission") == submission)
     saved_name = F.concat(

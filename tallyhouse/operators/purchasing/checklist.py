@@ -92,7 +92,7 @@ def coverage(checklist: DataFrame, settings: DataFrame) -> DataFrame:
     found = checklist.select(*order, (F.col("status") == "covered").alias("is_found"))
     required = _required(checklist.select(*SUPPLIER_WEEK).distinct(), settings)
     is_found, is_required = F.col("is_found"), F.col("is_required")
-    is_missing = is_required & ~is_found
+    missing_outlet = F.when(is_required & ~is_found, F.col("outlet"))
     return (
         found.unionByName(required.withColumn("is_required", F.lit(True)), allowMissingColumns=True)
         .fillna(False)
@@ -103,8 +103,8 @@ def coverage(checklist: DataFrame, settings: DataFrame) -> DataFrame:
             F.count_if(is_required).alias("required_count"),
             F.count_if(is_found).alias("found_count"),
             F.count_if(is_required & is_found).alias("covered_count"),
-            F.count_if(is_missing).alias("missing_count"),
-            F.sort_array(F.collect_list(F.when(is_missing, F.col("outlet")))).alias("missing_outlets"),
+            F.count(missing_outlet).alias("missing_count"),
+            F.sort_array(F.collect_list(missing_outlet)).alias("missing_outlets"),
         )
     )
 

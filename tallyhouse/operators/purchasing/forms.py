@@ -101,7 +101,10 @@ def with_headings(sheets: DataFrame, cells: DataFrame) -> DataFrame:
 
     text, time, number = F.col("cell_text"), F.col("cell_time"), F.col("cell_number")
     day = F.coalesce(
-        time.cast("date"), serial_date(number), iso_date(trimmed(text)), day_month_year(trimmed(text))
+        time.cast("date"),
+        serial_date(number),
+        iso_date(trimmed(text)),
+        day_month_year(trimmed(text)),
     )
     typed = F.coalesce(text, time.cast("string"), number.cast("string"))
     headings = (
@@ -154,7 +157,8 @@ def weekday_orders(cells: DataFrame) -> DataFrame:
     date_rows = (
         grid.withColumns({"day_number": day_number, "is_date": _date_in_week().isNotNull()})
         .where(is_day_name | F.col("is_date"))
-        .groupBy(*SHEET, *SHEET_FACTS, F.when(is_day_name, row_no + 1).otherwise(row_no).alias("date_row"))
+        .withColumn("date_row", F.when(is_day_name, row_no + 1).otherwise(row_no))
+        .groupBy(*SHEET, *SHEET_FACTS, "date_row")
         .agg(
             F.bit_or(F.when(is_day_name, F.expr("shiftleft(1, day_number)"))).alias("day_names"),
             F.bool_or(F.col("day_number") == 1).alias("has_monday"),
@@ -309,7 +313,9 @@ def _named_rows(cells: DataFrame) -> DataFrame:
 def highlighted_cells(cells: DataFrame) -> DataFrame:
     """The non-zero quantities in any yellowish shade, on product rows below a sheet's dates."""
     text, fill = F.col("cell_text"), F.upper("fill_rgb")
-    red, green, blue = (F.conv(F.substring(fill, at, 2), 16, 10).try_cast("int") for at in (3, 5, 7))
+    red, green, blue = (
+        F.conv(F.substring(fill, at, 2), 16, 10).try_cast("int") for at in (3, 5, 7)
+    )
     yellowish = fill.isin(*HIGHLIGHT_FILLS) | (
         matches_whole(fill, "FF[0-9A-F]{6}") & (red > 200) & (green > 200) & (blue < 100)
     )

@@ -77,7 +77,9 @@ def match_loose(rows: DataFrame, outlets: DataFrame) -> DataFrame:
         "text", F.lit("loose").alias("kind"), "listing"
     )
 
-    best = least_per(within_text.unionByName(by_word), ["text"], [F.col("kind") != "exact", "listing"])
+    best = least_per(
+        within_text.unionByName(by_word), ["text"], [F.col("kind") != "exact", "listing"]
+    )
     return lookup(typed, best, ["text"]).select(
         *rows.columns, _outlet_code(F.col("listing.code")), _match_kind(F.col("kind"))
     )

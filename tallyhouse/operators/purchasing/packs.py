@@ -52,9 +52,9 @@ def late_sheets(cells: DataFrame) -> DataFrame:
 
 def amendment_sheets(cells: DataFrame) -> DataFrame:
     """Every amendment sheet marked in yellow, with its file's name as ``entry_name``."""
-    marked = forms.with_supplier_and_outlet(forms.yellow_sheets(forms.in_folder(cells, "amendment")))
+    marked = forms.yellow_sheets(forms.in_folder(cells, "amendment"))
     named = marked.withColumn("entry_name", file_stem(file_name("file_path")))
-    return with_pack_name(named, "Amendment")
+    return with_pack_name(forms.with_supplier_and_outlet(named), "Amendment")
 
 
 def validated_sheets(cells: DataFrame, outlets: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -78,7 +78,9 @@ def validated_sheets(cells: DataFrame, outlets: DataFrame, schedules: DataFrame)
 def submitted_files(picks: DataFrame, cells: DataFrame) -> DataFrame:
     """Each outlet's latest workbook per delivery week, among the attachments picked from mail."""
     files = cells.groupBy("content_id", "week_start").agg(F.max("file_path").alias("file_path"))
-    sent = picks.select("content_id", F.col("outlet_code").alias("outlet"), "received", "message_id")
+    sent = picks.select(
+        "content_id", F.col("outlet_code").alias("outlet"), "received", "message_id"
+    )
     latest = greatest_per(
         lookup(sent, files, ["content_id"], "inner"),
         ["week_start", "outlet"],
@@ -145,7 +147,9 @@ def amendment_changes(packed: DataFrame, amendments: DataFrame, lines: DataFrame
     """The quantities in which each order's latest amendment differs from its packed sheet."""
     new = latest_sheets(amendments).select(*ORDER, *SHEET)
     old = packed.select(*new.columns).join(new, list(ORDER), "left_semi")
-    sheets = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sheets = old.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True))
+    )
     line, is_new, qty = [*ORDER, *PRODUCT, "delivery_date"], F.col("is_new"), F.col("qty")
     quantities = packed_lines(sheets, lines).select(
         *line, F.when(~is_new, qty).alias("old_qty"), F.when(is_new, qty).alias("new_qty")

@@ -62,13 +62,14 @@ def supplies_lines(
     row_no = F.col("row_no")
     value = F.nvl("cell_number", plain_decimal("cell_text"))
     bands = [(row_no.between(term.first_row, term.last_row), term) for term in terms]
+    first_row = first_match((band, term.first_row) for band, term in bands)
     quantities = (
         cells.where((F.col("col_no") == QUANTITY_COLUMN) & (value != 0))
         .select(
             "file_path",
             F.col("sheet_name").alias("outlet"),
             first_match((band, term.supplier) for band, term in bands).alias("supplier"),
-            first_match((band, row_no - term.first_row + 1) for band, term in bands).alias("item_pos"),
+            (row_no - first_row + 1).alias("item_pos"),
             value.alias("qty"),
             F.isnotnull("cell_number").alias("is_number"),
         )
@@ -86,7 +87,10 @@ def supplies_lines(
     )
     ordered = quantities.join(never_broadcast(outlets), list(FILE_OUTLET))
     return lookup(ordered, prices, ["file_path", "supplier", "item_pos"]).withColumns(
-        {"item_pos": F.col("item_pos").cast("int"), "amount": or_zero(F.col("qty") * F.col("price"))}
+        {
+            "item_pos": F.col("item_pos").cast("int"),
+            "amount": or_zero(F.col("qty") * F.col("price")),
+        }
     )
 
 
@@ -104,7 +108,9 @@ def check_minimums(
     )
 
     def conditions(term: SuppliesTerms) -> Column:
-        by_brand = ((F.col("brand") == brand, least) for brand, least in term.brand_minimums.items())
+        by_brand = (
+            (F.col("brand") == brand, least) for brand, least in term.brand_minimums.items()
+        )
         return F.struct(
             F.lit(term.supplier).alias("supplier"),
             first_match(by_brand, term.minimum).cast("int").alias("minimum"),

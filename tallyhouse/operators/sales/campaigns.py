@@ -28,6 +28,8 @@ PAYLOAD_FIELDS = {
     "promotion_types": "array<string>",
 }
 LISTS = tuple(name for name, kind in PAYLOAD_FIELDS.items() if kind.startswith("array"))
+# The lists that mean the same in a campaign and in a report filter.
+FILTER_LISTS = ("weekdays", "outlets", "categories", "products", "discounts")
 DATES = ("date_from", "date_to")
 SETTINGS = ("name", *DATES, *LISTS)
 
@@ -114,7 +116,7 @@ def apply_changes(changes: DataFrame, stored: DataFrame | None = None) -> DataFr
 def with_base_filter(campaigns: DataFrame, base: SalesFilter) -> DataFrame:
     """Fill what each campaign leaves open from a base filter, whose sources replace its brands."""
     filled = {name: F.nvl(name, F.lit(getattr(base, name))) for name in DATES}
-    for name in ("weekdays", "outlets", "categories", "products", "discounts"):
+    for name in FILTER_LISTS:
         fallback = F.lit(list(getattr(base, name)))
         filled[name] = F.when(F.size(name) > 0, F.col(name)).otherwise(fallback)
     if base.sources:
@@ -155,17 +157,22 @@ def campaign_results(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _running_campaigns(campaigns: DataFrame, store_days: DataFrame) -> DataFrame:
-    """Pair campaigns with the trading days of the stores that they name or cover by brand."""
-    by_brand = campaigns.withColumn("source_database", F.explode(F.array_distinct("brands")))
-    everywhere = by_brand.where(F.size("outlets") == 0).drop("outlets")
-    named = by_brand.withColumn("store_name", F.explode(F.array_distinct("outlets"))).drop("outlets")
-    day = F.col("business_date")
-    return (
-        lookup(store_days, named, ["source_database", "store_name"], "inner")
-        .unionByName(lookup(store_days, everywhere, ["source_database"], "inner"))
-        .where(day.between(F.nvl("date_from", day), F.nvl("date_to", day)))
-        .where(_allows("weekdays", F.weekday(day)))
+    """A row for each trading day and store, named or covered by brand, on which a campaign runs."""
+
+    def runs_on(day: Column) -> Column:
+        in_dates = day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))
+        return in_dates & _allows("weekdays", F.weekday(day))
+
+    brand_days = (
+        campaigns.withColumn("calendar", store_days.agg(F.collect_set("business_date")).scalar())
+        .withColumn("business_date", F.explode(F.filter("calendar", runs_on)))
+        .withColumn("source_database", F.explode(F.array_distinct("brands")))
+        .drop("calendar")
     )
+    named = brand_days.withColumn("store_name", F.explode(F.array_distinct("outlets")))
+    everywhere = brand_days.where(F.size("outlets") == 0)
+    covered = lookup(store_days, everywhere, ["source_database", "business_date"], "inner")
+    return named.unionByName(covered)
 
 
 def _allows(choices: str, value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Report filters over lines and tenders, and the choices that each filter has left."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from tallyhouse.operators.keyed import lookup, never_broadcast
 from tallyhouse.operators.sales.cleaning import RECEIPT_KEY
 from tallyhouse.operators.sales.detail import on_receipts_of
 from tallyhouse.operators.sales.lookups import ITEM_KEY
+from tallyhouse.operators.sales.periods import date_presets
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,11 @@ class SalesFilter:
         if self.date_from and self.date_to and self.date_from > self.date_to:
             raise ValueError(f"date_from {self.date_from} is after date_to {self.date_to}")
 
+    def during(self, preset: str, as_of: date) -> "SalesFilter":
+        """This selection over a named date range, such as ``last_month``, as seen on ``as_of``."""
+        date_from, date_to = date_presets(as_of)[preset]
+        return replace(self, date_from=date_from, date_to=date_to)
+
     @property
     def day_count(self) -> int | None:
         """The number of days between the dates, or None if the range is open."""
@@ -86,7 +92,7 @@ def _among(value: Column, chosen: Sequence) -> Column:
 
 
 def _among_any_case(column: str, chosen: Sequence[str]) -> Column:
-    return _among(F.lower(column), [name.lower() for name in chosen])
+    return _among(F.lower(column), [name and name.lower() for name in chosen])
 
 
 def filter_sales(

@@ -35,7 +35,9 @@ class Tills:
         return cls(read_clean, rules)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str, rules: SalesRules = SALES_RULES) -> "Tills":
+    def in_folder(
+        cls, spark: SparkSession, data_dir: str, rules: SalesRules = SALES_RULES
+    ) -> "Tills":
         """Views over the raw tables of a data folder."""
         return cls.from_raw(partial(read_table, spark, data_dir), rules)
 

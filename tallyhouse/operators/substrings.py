@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import least_per, lookup, never_broadcast
 
+# Finding a character by position means scanning to it, so a text is first cut into overlapping
+# sections with this many starting positions each.
+STRIDE = 256
+
 
 def find_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
     """Return the distinct ``(text, needle)`` pairs in which the text contains the needle.
@@ -22,6 +26,8 @@ def find_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
         texts.withColumn("_width", widths)
         .withColumn("_width", F.explode("_width"))
         .where(last_start >= 1)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start, F.lit(STRIDE))))
+        .withColumn("text", F.substr("text", "_start", F.col("_width") + STRIDE - 1))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .select("_digest", F.substr("text", "_start", "_width").alias("needle"))
     )

@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.monthly import MonthlyStore
 from tallyhouse.operators.insights import categories, estimates, forecast, identity
+from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.operators.sales.tills import Tills
-from tallyhouse.plans.warehouse.queries import daily_store_sales
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.workspace import new_folder, stage
 
@@ -35,7 +36,9 @@ def store_sales_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2025, 1, 25)
 ) -> DataFrame:
     """Each store's forecast receipts for the week from ``start``, beside the actual ones."""
-    return forecast.backtest_week(stage(daily_store_sales(spark, data_dir).drop("net_sales")), start)
+    receipts = Tills.in_folder(spark, data_dir).live_values()
+    daily = receipts.groupBy(*STORE_DAY).agg(F.count("*").alias("receipts"))
+    return forecast.backtest_week(stage(daily), start)
 
 
 def item_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.operators.journal.rows import JOURNAL_RECEIPT, parse_rows
 from tallyhouse.operators.journal.stock import stock_master
 from tallyhouse.operators.journal.tables import parse_journal
 from tallyhouse.operators.sales.tills import Tills
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.inputs import has_table, read_table
 from tallyhouse.sources.workspace import new_folder, stage
 
 
@@ -62,7 +62,9 @@ def journal_current_receipts(
     """The newest copy of each kept receipt among the complete loads, or only the latest ones."""
     rows = stage(_rows(spark, data_dir))
     screened = receipts.whole_receipts(rows)
-    return receipts.current_receipts(receipts.kept(screened), receipts.payment_rows(rows), newest_only)
+    return receipts.current_receipts(
+        receipts.kept(screened), receipts.payment_rows(rows), newest_only
+    )
 
 
 def journal_top_stores(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -112,7 +114,9 @@ def all_source_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def journal_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the journals' receipts, lines, payments and wastage, and profile each file."""
     store = JournalStore(spark, output_dir or new_folder(spark, "journal"))
-    store.load(read_table(spark, data_dir, "journal_rows"), stock_master_load(spark, data_dir))
+    has_stock = has_table(spark, data_dir, "stock_sheet")
+    stock = stock_master_load(spark, data_dir) if has_stock else None
+    store.load(read_table(spark, data_dir, "journal_rows"), stock)
     return store.profile()
 
 

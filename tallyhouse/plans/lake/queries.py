@@ -31,7 +31,9 @@ def _uploaded_before(rows: DataFrame, moment: datetime) -> DataFrame:
     return rows.where(F.col("uploaded_at") < local_time(moment))
 
 
-def lake_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_initial_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the four point-of-sale tables, and compare rows read and stored per source and day."""
     lake = Lake(spark, output_dir or new_folder(spark, "lake"))
     sources = {name: read_till_table(spark, data_dir, name) for name in DATE_COLUMNS}
@@ -114,7 +116,7 @@ def monthly_detail_refresh(
     first: date = date(2025, 1, 2),
     last: date = date(2025, 1, 31),
 ) -> DataFrame:
-    """Build the monthly store as of ``built_at``, refresh it for some days, and total each month."""
+    """Build the monthly store as of ``built_at``, refresh some days, and total each month."""
     store = MonthlyStore(spark, output_dir or new_folder(spark, "monthly"))
     store.refresh(
         Tills.from_raw(lambda name: _uploaded_before(read_table(spark, data_dir, name), built_at))

@@ -46,7 +46,10 @@ def _typed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_cell_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """The typed cells of the files in ``workbook_files``, or in ``drop_folder`` if one is given.
 
@@ -59,7 +62,9 @@ def workbook_cell_extract(
     root = output_dir or new_folder(spark, "workbooks")
     cells = export(extract_cells(files), root, "workbook_cells", "parquet")
     export(unreadable_files(cells), root, "unreadable_files")
-    return cells.withColumn("is_error", F.isnotnull("error")).drop("saved_at", "content_id", "error")
+    return cells.withColumn("is_error", F.isnotnull("error")).drop(
+        "saved_at", "content_id", "error"
+    )
 
 
 def workbook_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,18 +145,26 @@ def form_address_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address on each form of a listed outlet is the listed one."""
     listed = _identified_forms(spark, data_dir).where(outlets.is_listed())
     return checks.check_addresses(listed, _outlets(spark, data_dir)).select(
-        *SHEET, "outlet_code", "form_address", "listed_address", F.col("address_status").alias("status")
+        *SHEET,
+        "outlet_code",
+        "form_address",
+        "listed_address",
+        F.col("address_status").alias("status"),
     )
 
 
-def supplier_order_packs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def supplier_order_packs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pack the weekly orders per supplier and week, and list the stored sheets."""
     store = SupplierPacks(spark, output_dir or new_folder(spark, "packs"))
     store.pack_weekly(_cells(spark, data_dir))
-    return store.sheets().select(*ORDER, "pack_name", *SHEET, "cell_count")
+    return store.list_outlets()
 
 
-def late_order_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def late_order_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pack the weekly orders, merge in the late ones, and tell where each stored sheet is from."""
     store = SupplierPacks(spark, output_dir or new_folder(spark, "packs"))
     cells = _cells(spark, data_dir)
@@ -165,7 +178,9 @@ def late_order_append(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def supplier_week_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def supplier_week_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pack the weekly orders, and store and return each supplier's picking summary."""
     store = SupplierPacks(spark, output_dir or new_folder(spark, "packs"))
     store.pack_weekly(_cells(spark, data_dir))
@@ -173,7 +188,9 @@ def supplier_week_summary(spark: SparkSession, data_dir: str, output_dir: str |
     return store.summaries.read()
 
 
-def outlet_order_packs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def outlet_order_packs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate the weekly orders, pack them per outlet and week, and summarise each pack."""
     store = OutletPacks(spark, output_dir or new_folder(spark, "packs"))
     schedules = config.delivery_schedules(_settings(spark, data_dir))
@@ -207,7 +224,9 @@ def order_checklist(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def unknown_outlet_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names typed on packed sheets that match no outlet, for keeping the outlet list."""
-    return checklist.unknown_names(packs.weekly_forms(_cells(spark, data_dir)), _outlets(spark, data_dir))
+    return checklist.unknown_names(
+        packs.weekly_forms(_cells(spark, data_dir)), _outlets(spark, data_dir)
+    )
 
 
 def supplier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +251,9 @@ def supplier_dispatch_manifest(
     return purchasing.export_manifest(sheets, _settings(spark, data_dir), root)
 
 
-def weekly_purchasing_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_purchasing_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the weekly cycle from the mailbox on, and return each supplier's demand."""
     return purchasing.run_weekly_purchasing(
         read_table(spark, data_dir, "mail_messages"),

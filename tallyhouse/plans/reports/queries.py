@@ -213,7 +213,9 @@ def discount_report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_report_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export detail, payments, discounts and products as CSV, and total the files per mode."""
     bundle = ReportBundle([Tills.in_folder(spark, data_dir).feed()])
     files = export_reports(bundle, output_dir or new_folder(spark, "export"))

@@ -52,7 +52,9 @@ def daily_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_item(item_net_allocation(spark, data_dir))
 
 
-def daily_facts_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_facts_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the three fact tables, register their SQL views, and total them per store and day."""
     facts = FactStore(spark, output_dir or new_folder(spark, "facts"))
     facts.build(Tills.in_folder(spark, data_dir))

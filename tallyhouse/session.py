@@ -13,7 +13,9 @@ SETTINGS = {
 }
 
 
-def session_builder(local_cores: int | None = None, local_memory: str = "4g") -> SparkSession.Builder:
+def session_builder(
+    local_cores: int | None = None, local_memory: str = "4g"
+) -> SparkSession.Builder:
     """Return a builder for ``local_cores`` threads, or for the cluster that runs the script.
 
     Results do not depend on any of these settings, so an existing session works as well.

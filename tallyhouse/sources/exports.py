@@ -4,6 +4,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.sources.workspace import entry_names
+
 FileFormat = Literal["csv", "parquet"]
 
 # Quotes are doubled, as spreadsheets expect, and text is neither trimmed nor split at line breaks.
@@ -21,10 +23,13 @@ def export(rows: DataFrame, folder: str, name: str, file_format: FileFormat = "c
     """Write the report ``name`` into the folder in place of an earlier one, and read it back.
 
     A large report has several files, which hold sorted rows in the order of their names. CSV
-    cannot tell empty text from null.
+    cannot tell empty text from null. A place that holds anything but a report is refused.
     """
     if file_format not in ("csv", "parquet"):
         raise ValueError(f"Unknown file format {file_format!r}; choose csv or parquet")
     path, options = f"{folder}/{name}", CSV_OPTIONS if file_format == "csv" else {}
+    for entry in entry_names(rows.sparkSession, path):
+        if not entry.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{path} holds {entry}, which is not part of an earlier export")
     rows.write.save(path, file_format, mode="overwrite", **options)
     return rows.sparkSession.read.load(path, file_format, rows.schema, **options)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import DATE_COLUMNS, INPUT_SCHEMAS
+from tallyhouse.sources.workspace import entry_names
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has the table at all."""
+    return any(entry_names(spark, table_path(data_dir, name)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. Columns that the files lack are null."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions.conditions import all_of, any_of
 from tallyhouse.operators.keyed import lookup, never_broadcast
-from tallyhouse.sources.workspace import has_entry
+from tallyhouse.sources.workspace import entry_names
 
 Partition = tuple
 
@@ -42,7 +42,8 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether any partition was ever written."""
-        return has_entry(self.spark, self.path, f"{self.partition_by[0]}=")
+        prefix = f"{self.partition_by[0]}="
+        return any(name.startswith(prefix) for name in entry_names(self.spark, self.path))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. An unwritten table is empty."""

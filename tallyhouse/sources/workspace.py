@@ -29,11 +29,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def has_entry(spark: SparkSession, folder: str, prefix: str = "") -> bool:
-    """Whether a folder exists and holds something whose name starts with ``prefix``."""
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, on any file system that Spark can read; none if it is missing."""
     file_system, path = _locate(spark, folder)
     entries = file_system.listStatus(path) if file_system.exists(path) else ()
-    return any(entry.getPath().getName().startswith(prefix) for entry in entries)
+    return (entry.getPath().getName() for entry in entries)
 
 
 def qualified(spark: SparkSession, location: str) -> str:

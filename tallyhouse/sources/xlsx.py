@@ -10,6 +10,7 @@ from xml.etree.ElementTree import Element
 from zipfile import ZipFile
 
 SERIAL_EPOCH = datetime(1899, 12, 30)
+FIRST_SERIAL, LAST_SERIAL = ((end - SERIAL_EPOCH).days for end in (datetime.min, datetime.max))
 # The built-in number formats that show a date or time, East Asian ones included.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # What a number format prints as is: quoted and escaped text, padding, colours and conditions.
@@ -26,7 +27,7 @@ def read_cells(content: bytes) -> Iterator[tuple]:
     with ZipFile(io.BytesIO(content)) as archive:
         book_path = _part_of_kind(_relations(archive, ""), "officeDocument")
         parts = _relations(archive, book_path)
-        strings = [_rich_text(item) for item in _parse(archive, _part_of_kind(parts, "sharedStrings"))]
+        strings = list(map(_rich_text, _parse(archive, _part_of_kind(parts, "sharedStrings"))))
         styles = _styles(_parse(archive, _part_of_kind(parts, "styles")))
         for sheet_no, sheet in enumerate(_parse(archive, book_path).iterfind("{*}sheets/*"), 1):
             relation = next(value for key, value in sheet.items() if key.endswith("}id"))
@@ -115,6 +116,6 @@ def _value(cell: Element, strings: list[str], is_date: bool) -> tuple:
     if kind != "n":
         return stored, None, None
     number = float(stored)
-    if is_date and (datetime.min - SERIAL_EPOCH).days <= number <= (datetime.max - SERIAL_EPOCH).days:
+    if is_date and FIRST_SERIAL <= number <= LAST_SERIAL:
         return None, None, SERIAL_EPOCH + timedelta(seconds=round(number * 86_400))
     return None, number, None

@@ -12,16 +12,21 @@ from tallyhouse.operators.running import BLOCK_ROWS
 
 SOURCES = ["alpha", "alpha", "beta", "beta", "gamma", " alpha", " ", "a/b=1%"]
 STORES = ["GRAND QUILLON", "GRAND QUILLON", "GRAND QUILLON　", "Café", "alpha All", "", None]
-DAYS = [date(2024, 12, day) for day in (2, 20, 21, 30)] + [date(2025, 1, day) for day in (3, 9, 10, 24)]
+DAYS = [date(2024, 12, day) for day in (2, 20, 21, 30)]
+DAYS += [date(2025, 1, day) for day in (3, 9, 10, 24)]
 ITEMS = ["Plum Tea", "PLUM TEA", "\tPlum Tea", 'Ginger Prawn,\r\n6" No.2', "Açaí\u0085", "", None]
 DISCOUNTS = ["MEMBER 10%", "member 10%", "STUDENT 15% ", "", None]
-PAYMENTS = ["CASH", "cash", "VISA", " VISA", "Cash Voucher", "wastage", "STAFF MEALS", "TOTAL", "", None]
+PAYMENTS = [
+    "CASH", "cash", "VISA", " VISA", "Cash Voucher", "wastage", "STAFF MEALS", "TOTAL", "", None
+]
 CATEGORIES = ["DRINKS", "drinks", "BOWLS ", "NOODLES", "", None]
 AMOUNTS = [None, 0, 0, 0.05, 0.25, 1, 2.35, 10, 10, -10, -2.35]
 
 WEEKS = [date(2024, 12, 23), date(2024, 12, 30)]
 CODES = ["AB1", "ab1 ", "CD2", "EF3", "X", "ALL", " ", None]
-NAMES = ["Diner North Mall", "diner  north mall", "Kiosk @ North Mall", "Diner 海港", "A B", " ", None]
+NAMES = [
+    "Diner North Mall", "diner  north mall", "Kiosk @ North Mall", "Diner 海港", "A B", " ", None
+]
 SUPPLIERS = ["Acme", "Acme ", "ACME", "Acme (Frozen)", "Ac me", "Bo", "Co. Dairy", "(.)", "Summary"]
 ADDRESSES = ["1 High St.", "1  high st", "1 High Street", "", " ", None]
 EMAILS = ["a@shop.example", " A@shop.example", "b@shop.example", "OPS@chain.example", "", None]
@@ -49,13 +54,14 @@ def _draw(random: Random, **choices: list) -> dict:
 
 
 def _till_tables(random: Random) -> dict[str, list[dict]]:
+    moments = [datetime.combine(day, at) for day in DAYS for at in (time(), time.max)]
     receipts = [
         _draw(
             random,
             source_database=SOURCES,
             store_name=STORES,
             sales_no=["1", "2", "3", " 3", "4", None],
-            c_date=[datetime.combine(day, at) for day in DAYS for at in (time(), time.max)] + [None],
+            c_date=[*moments, None],
         )
         for _ in range(400)
     ]
@@ -68,7 +74,9 @@ def _till_tables(random: Random) -> dict[str, list[dict]]:
             drawn.append({**receipt, "uploaded_at": uploaded_at, **_draw(random, **choices)})
         return drawn + drawn[: count // 10]
 
-    amounts = ("qty", "sub_total", "item_sub_total", "disc_amt", "pro_disc_amt", "svc_amt", "tax_amt")
+    amounts = (
+        "qty", "sub_total", "item_sub_total", "disc_amt", "pro_disc_amt", "svc_amt", "tax_amt"
+    )
     versions = [None, datetime(2024, 12, 15), datetime(2025, 1, 15, 23, 59, 59, 999999)]
     return {
         "pos_lines": rows(
@@ -82,7 +90,13 @@ def _till_tables(random: Random) -> dict[str, list[dict]]:
         "pos_tenders": rows(800, payment_name=PAYMENTS, tender_amt=AMOUNTS),
         "pos_cancellations": rows(40, item_name=ITEMS, qty=AMOUNTS),
         "item_master": [
-            _draw(random, source_database=SOURCES, item_name=ITEMS, category_code=CATEGORIES, m_date=versions)
+            _draw(
+                random,
+                source_database=SOURCES,
+                item_name=ITEMS,
+                category_code=CATEGORIES,
+                m_date=versions,
+            )
             for _ in range(50)
         ],
     }
@@ -116,7 +130,16 @@ def _journal_file(random: Random, number: int) -> list[dict]:
     """Row numbers start just below a block boundary, and now and then skip one."""
     values = [0, 1, 2, 7.5, 12, -3, "$1,200.50", "1.2.3", "-", "", "5 off"]
     headings = [
-        "2025-01-02 9:05:00", " 01/02/2025", "2025-02-30", "t004", "xT0012", "T002", "123", 456, "", None,
+        "2025-01-02 9:05:00",
+        " 01/02/2025",
+        "2025-02-30",
+        "t004",
+        "xT0012",
+        "T002",
+        "123",
+        456,
+        "",
+        None,
     ]
     shapes = [
         {"A": ["2001-A1", "3001-A01 copy", "41-T0001", " 2001-A1"], "B": headings, "D": headings},
@@ -174,7 +197,9 @@ def _outlet(random: Random, row_id: int) -> dict:
 
 def _setting(random: Random, row_id: int) -> dict:
     sheets = {
-        "Suppliers": (SUPPLIERS + ["Nobody", " "], ["TO", "to ", "cc", "CC", "", None, "BCC"], EMAILS),
+        "Suppliers": (
+            SUPPLIERS + ["Nobody", " "], ["TO", "to ", "cc", "CC", "", None, "BCC"], EMAILS
+        ),
         "Delivery Schedule": (SUPPLIERS, CODES, ["mon, Tuesday,星期三,mon", "Thu/Fri", "Sun,", None]),
         "Supplier Requirements": (SUPPLIERS, ["ab1，CD2\r\nEF3,,AB1", "X, ZZ9", None], [None]),
         "Email Templates": (
@@ -217,7 +242,9 @@ def _order_workbook(random: Random, number: int) -> list[dict]:
     )
     cells = []
     for sheet_no, sheet_name in enumerate(random.sample(SUPPLIERS, 3), 1):
-        sheet = {"sheet_name": sheet_name, "sheet_no": sheet_no, "is_visible": random.random() < 0.9}
+        sheet = {
+            "sheet_name": sheet_name, "sheet_no": sheet_no, "is_visible": random.random() < 0.9
+        }
         cells += _sheet_cells(random, {**file, **sheet}, _order_grid(random, file["week_start"]))
     return cells
 
@@ -226,13 +253,19 @@ def _order_grid(random: Random, week: date) -> dict[tuple[int, int], object]:
     def some_date() -> object:
         day = week + timedelta(days=random.randint(-1, 8))
         texts = [f"{day.day}-{day:%b}", f" {day:%d-%b}".upper(), f"{day:%d-%B}"]
-        return random.choice([datetime.combine(day, time(8)), (day - SERIAL_EPOCH).days + 0.5, *texts])
+        return random.choice(
+            [datetime.combine(day, time(8)), (day - SERIAL_EPOCH).days + 0.5, *texts]
+        )
 
-    typed = NAMES + CODES + ["Team (MON,WED,FRI,SAT) ", "mall, north", "the old quay", "é-9x!", "??"]
+    typed = NAMES + CODES + [
+        "Team (MON,WED,FRI,SAT) ", "mall, north", "the old quay", "é-9x!", "??"
+    ]
     grid = {
         (5, 6): random.choice(typed),
         (6, 6): random.choice(ADDRESSES),
-        (8, 6): random.choice([some_date(), some_date(), " 2024-12-31", "1-JAN-2025", 0.5, "", None]),
+        (8, 6): random.choice(
+            [some_date(), some_date(), " 2024-12-31", "1-JAN-2025", 0.5, "", None]
+        ),
     }
     labels = ["Rice", "Rice", "Rice ", "Oil", "Salt", "Sub-Total", " =A1", " ", None, 5]
     quantities = [None, None, None, 0, 3, 2.7, -0.5, -2, " 1.5", "+4", "4.", "1e3", "2 kg"]
@@ -288,7 +321,9 @@ def _supplies_workbook(random: Random, number: int) -> list[dict]:
 
 
 def _message(random: Random, number: int) -> dict:
-    names = ["order.XLSX", "Order Form.xls", "Amendment.xlsx", "adment.pdf", "ordering", "a.xlsx\n", None]
+    names = [
+        "order.XLSX", "Order Form.xls", "Amendment.xlsx", "adment.pdf", "ordering", "a.xlsx\n", None
+    ]
     attachments = [
         _draw(random, name=names, content_id=[f"w{n}" for n in range(45)] + [None])
         for _ in range(random.randint(0, 3))

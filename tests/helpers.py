@@ -66,7 +66,9 @@ def tills_of(
     return Tills.from_raw(lambda name: frame(spark, name, tables[name]))
 
 
-def mail(number: int, file: str, received: datetime = NOON, sender: str = "north@shop.example") -> tuple:
+def mail(
+    number: int, file: str, received: datetime = NOON, sender: str = "north@shop.example"
+) -> tuple:
     """A message, made up for the tests, with one attachment whose content id is its name."""
     return number, sender, None, "Forms", "", received, [{"name": file, "content_id": file}]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.keyed import greatest_per, side_by_side
 from tallyhouse.operators.running import BLOCK_ROWS, with_running_max, with_running_sum
-from tallyhouse.operators.substrings import find_all_parts, find_substrings
+from tallyhouse.operators.substrings import STRIDE, find_all_parts, find_substrings
 from tests.helpers import frame, rows_of
 
 
@@ -31,7 +31,9 @@ def test_running_aggregates_carry_across_blocks_and_gaps(spark):
 
 def test_substring_join_finds_exactly_the_contained_needles(spark):
     random = Random(2)
-    texts = random_texts(random, 60, 12) | {"x" * 20_000 + "far end"}
+    texts = random_texts(random, 60, 12) | {
+        "x" * length + "far end" for length in (*range(STRIDE - 8, STRIDE + 2), 20_000)
+    }
     needles = random_texts(random, 60, 5) | {"far end"}
     found = find_substrings(
         frame(spark, "text string", [(text,) for text in [*texts, None]]),

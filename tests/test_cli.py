@@ -12,7 +12,8 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 
 def test_a_query_writes_its_result_and_keeps_its_tables(spark, awkward_dir, tmp_path):
-    main(f"query amendment_packs --data {awkward_dir} --store {tmp_path}/kept --to {tmp_path}".split())
+    folders = f"--data {awkward_dir} --store {tmp_path}/kept --to {tmp_path}"
+    main(f"query amendment_packs {folders}".split())
     entries = rows_of(spark.read.parquet(f"{tmp_path}/amendment_packs"), "cell_count")
     cells = spark.read.parquet(f"{tmp_path}/kept/amendment_packs")
     assert sum(count for (count,) in entries) == cells.count() > 0

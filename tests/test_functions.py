@@ -65,7 +65,9 @@ def test_dates_without_a_year_fit_a_week_across_new_year(spark):
 
 
 def test_serial_numbers_are_whole_days(spark):
-    assert_maps(spark, "double", dates.serial_date, {45658.9: date(2025, 1, 1), 0.5: None, 1e30: None})
+    assert_maps(
+        spark, "double", dates.serial_date, {45658.9: date(2025, 1, 1), 0.5: None, 1e30: None}
+    )
     assert_maps(spark, "double", dates.serial_weekday, {45658.9: 2, 0.0: 5, -0.5: 4})
 
 

@@ -23,7 +23,9 @@ def test_sketched_receipt_counts_are_close_to_exact_ones(spark, sample_dir):
         for level, label in {"item": item, "category": category, "brand": "All"}.items():
             exact[source, f"{day:%Y-%m}", level, label].append((store, number, day))
     estimated = rows_of(queries.approx_item_receipt_counts(spark, sample_dir))
-    assert [row[:5] for row in estimated] == sorted((*key, len(hits)) for key, hits in exact.items())
+    assert [row[:5] for row in estimated] == sorted(
+        (*key, len(hits)) for key, hits in exact.items()
+    )
     for *key, _, receipts in estimated:
         assert receipts == pytest.approx(len(set(exact[tuple(key)])), rel=0.05, abs=2)
 

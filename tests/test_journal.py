@@ -77,7 +77,9 @@ def test_incomplete_loads_are_ignored_and_old_ones_on_request(spark, stock):
         ("unfinished", WEDNESDAY, receipt(payment=None)),
     )
     parsed, columns = parse_journal(rows, stock), ("receipt_no", "file_path")
-    assert rows_of(parsed.current_receipts(), *columns) == [("901-A0001", "new"), ("901-A0002", "old")]
+    assert rows_of(parsed.current_receipts(), *columns) == [
+        ("901-A0001", "new"), ("901-A0002", "old")
+    ]
     assert rows_of(parsed.current_receipts(newest_only=True), *columns) == [("901-A0001", "new")]
 
 

@@ -48,7 +48,9 @@ def sheet(path, name, grid, fill=None, saved_at=NOON):
 def form(path, supplier="Acme", products=("Rice",), outlet="Diner North", fill=None):
     """An order of two of each product for the week's Monday."""
     grid = {(5, 6): outlet, (6, 6): "1 High St", (8, 6): "2025-01-06"}
-    grid |= {(10, 6): "Mon", (10, 7): "Tue", (10, 8): "Wed", (11, 2): "Description", (11, 6): "6-Jan"}
+    grid |= {
+        (10, 6): "Mon", (10, 7): "Tue", (10, 8): "Wed", (11, 2): "Description", (11, 6): "6-Jan"
+    }
     for row_no, product in enumerate(products, 12):
         grid |= {(row_no, 2): product, (row_no, 6): 2.0}
     return sheet(path, supplier, grid, fill)
@@ -70,21 +72,30 @@ def test_a_late_sheet_replaces_only_its_outlets_cells(spark, tmp_path):
     store.summarise()
     for _ in range(2):
         store.append_late(forms)
-        assert rows_of(store.cells.read(), *forms.columns) == rows_of(cells(spark, other, late))
-    assert rows_of(store.outlets()) == [(WEEK, "Acme", "AB1"), (WEEK, "Acme", "CD2")]
+        packed = rows_of(store.pack_of(WEEK, "Acme"), *forms.columns)
+        assert packed == rows_of(cells(spark, other, late))
+    assert rows_of(store.list_outlets(), "supplier", "outlet") == [("Acme", "AB1"), ("Acme", "CD2")]
     store.summarise()
     totals = store.summaries.read().where("is_total")
-    assert rows_of(totals, "product", "qty_mon", "qty_tue") == [("Rice", 2, None), ("Salt", 2, None)]
+    assert rows_of(totals, "product", "qty_mon", "qty_tue") == [
+        ("Rice", 2, None), ("Salt", 2, None)
+    ]
 
 
-def test_an_outlets_pack_is_replaced_and_its_faults_are_reported(spark, outlets, settings, tmp_path):
+def test_an_outlets_pack_is_replaced_and_its_faults_are_reported(
+    spark, outlets, settings, tmp_path
+):
     store, schedules = OutletPacks(spark, str(tmp_path)), config.delivery_schedules(settings)
     first = [form("weekly/a.xlsx"), form("weekly/b.xlsx", "Old", outlet="Diner South")]
     store.pack(cells(spark, *first), outlets, schedules)
     again = [form("weekly/c.xlsx", supplier, outlet="Diner South") for supplier in ("Acme", "Bo")]
     store.pack(cells(spark, *again), outlets, schedules)
-    assert rows_of(store.contents(), "outlet_code", "suppliers") == [("AB1", ["Acme"]), ("CD2", ["Acme"])]
-    rejected = report(spark, tmp_path / "rejected_sheets", "sheet_name", "order_date", "allowed_days")
+    assert rows_of(store.contents(), "outlet_code", "suppliers") == [
+        ("AB1", ["Acme"]), ("CD2", ["Acme"])
+    ]
+    rejected = report(
+        spark, tmp_path / "rejected_sheets", "sheet_name", "order_date", "allowed_days"
+    )
     assert rejected == [("Bo", "2025-01-06", "Tue, Fri")]
     mismatches = report(spark, tmp_path / "address_mismatches", "form_address", "listed_address")
     assert set(mismatches) == {("1 High St", "2 Low St")}
@@ -93,7 +104,9 @@ def test_an_outlets_pack_is_replaced_and_its_faults_are_reported(spark, outlets,
 def test_packing_an_amendment_again_replaces_its_entry(spark, tmp_path):
     store = AmendmentPacks(spark, str(tmp_path))
     store.pack(cells(spark, *(form(f"amendment/{name}.xlsx", fill="FFFF00") for name in "abc")))
-    store.pack(cells(spark, form("amendment/a.xlsx", "Bo", fill="ffff00"), form("amendment/b.xlsx")))
+    store.pack(
+        cells(spark, form("amendment/a.xlsx", "Bo", fill="ffff00"), form("amendment/b.xlsx"))
+    )
     assert rows_of(store.entries(), "entry_name", "pack_name", "yellow_cells") == [
         ("a", "Bo_Amendment_2", 10),
         ("c", "Acme_Amendment_2", 10),
@@ -144,7 +157,9 @@ def test_the_weekly_run_follows_a_resent_workbook(spark, outlets, settings, tmp_
     statuses = [("Acme", "AB1", "covered"), ("Acme", "CD2", "missing"), ("Bo", "-", "no_file")]
     assert report(spark, tmp_path / "checklist", "supplier", "outlet", "status") == statuses
     assert report(spark, tmp_path / "unknown_outlet_names", "typed_name") == [("Dinner Nrth",)]
-    assert rows_of(search_checklist(run.checklist, "c-d 2", ("outlet",)), "status") == [("missing",)]
+    assert rows_of(search_checklist(run.checklist, "c-d 2", ("outlet",)), "status") == [
+        ("missing",)
+    ]
     assert rows_of(run.manifest, "attachment", "subject") == [("Acme_Week_2", "January - Week 1")]
     assert rows_of(run.missing_workbooks, "outlet_code") == [("CD2",)]
 
@@ -157,7 +172,9 @@ def test_a_supplies_run_replaces_its_month_and_keeps_the_others(spark, tmp_path)
         return [sheet(path, name, grid, saved_at=saved_at) for name, grid in grids.items()]
 
     december, january = datetime(2023, 12, 15), datetime(2024, 1, 15)
-    run_monthly_supplies(cells(spark, *district(47, december), *district(41, january)), str(tmp_path))
+    run_monthly_supplies(
+        cells(spark, *district(47, december), *district(41, january)), str(tmp_path)
+    )
     unusable = sheet("supplies/blank.xlsx", "Data", {(1, 2): "Brand"})
     run = run_monthly_supplies(cells(spark, *district(4, january), unusable), str(tmp_path))
     assert rows_of(run.orders, "supplier", "delivery_date") == [
@@ -172,7 +189,9 @@ def test_a_supplies_run_replaces_its_month_and_keeps_the_others(spark, tmp_path)
 def test_the_schedule_may_come_as_csv_and_sheets_may_be_missing(spark, outlets, settings, tmp_path):
     path = tmp_path / "schedule.csv"
     path.write_text('supplier,outlet_code,delivery_days\nacme,,"Mon,Wed"\n')
-    loaded = config.PurchasingConfig.load(outlets, config.with_schedule_csv(spark, settings, str(path)))
+    loaded = config.PurchasingConfig.load(
+        outlets, config.with_schedule_csv(spark, settings, str(path))
+    )
     assert rows_of(loaded.schedules) == [(1, "ACME", "ALL", "Mon,Wed")]
     assert loaded.templates.isEmpty()
     assert rows_of(loaded.counts()) == [(2, 2)]

@@ -88,7 +88,11 @@ def test_period_ratios_are_plain_means_of_daily_ratios(spark):
     bills = [(2, "VISA", 10), (2, "CASH", 90), (3, "VISA", 450), (3, "CASH", 450)]
     rows = [
         till_row(
-            sales_no=name, c_date=datetime(2025, 1, day), payment_name=name, sub_total=n, tender_amt=n
+            sales_no=name,
+            c_date=datetime(2025, 1, day),
+            payment_name=name,
+            sub_total=n,
+            tender_amt=n,
         )
         for day, name, n in bills
     ]
@@ -103,7 +107,10 @@ def two_receipts(spark):
     """Receipts that share their number and differ in everything that can be filtered."""
     first = till_row(item_name="Tea", disc_name="Member", payment_name="Visa")
     second = till_row(
-        source_database="beta", store_name="Park", c_date=datetime(2024, 12, 20), payment_name="CASH"
+        source_database="beta",
+        store_name="Park",
+        c_date=datetime(2024, 12, 20),
+        payment_name="CASH",
     )
     tills = tills_of(spark, [first, second], [first, second], items=[("alpha", "Tea", "Drinks")])
     return tills.categorised_lines, tills.tenders
@@ -142,7 +149,7 @@ def ten_day_bundle(spark):
         for store, item, amount in [("Quay", "Tea", 100), ("Park", "Tea", 300), ("Park", "Bun", 80)]
     ]
     tills = tills_of(spark, rows, rows)
-    selection = SalesFilter(date(2025, 1, 1), date(2025, 1, 10))
+    selection = SalesFilter().during("month_to_date", as_of=date(2025, 1, 10))
     return ReportBundle([tills.feed()], selection)
 
 

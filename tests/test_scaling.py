@@ -86,7 +86,9 @@ def test_a_date_filter_reaches_the_scans_of_all_raw_tables(spark, awkward_dir):
     with settings(spark, maxMetadataStringLength=10_000):
         plan = plan_of(Tills.in_folder(spark, awkward_dir).within(JANUARY_ALPHA).detail)
     for name in RECEIPT_TABLES:
-        assert all("GreaterThanOrEqual(c_date,2025-01-01T00:00)" in scan for scan in scans(plan, name))
+        assert all(
+            "GreaterThanOrEqual(c_date,2025-01-01T00:00)" in scan for scan in scans(plan, name)
+        )
 
 
 def test_a_filter_prunes_the_folders_of_all_lake_tables(spark, tmp_path):

@@ -11,6 +11,7 @@ from tallyhouse.jobs.exports import export_reports
 from tallyhouse.jobs.facts import FactStore
 from tallyhouse.jobs.monthly import MonthlyStore
 from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
+from tallyhouse.operators.sales.filters import SalesFilter
 from tests.helpers import data_files, frame, rows_of, till_row, tills_of
 
 NOVEMBER, DECEMBER, JANUARY = (
@@ -58,7 +59,9 @@ def bundle(spark):
         till_row(item_name=name, disc_name=name, sub_total=10, disc_amt=5 - n)
         for n, name in enumerate(ODD_NAMES)
     ]
-    tenders = [till_row(payment_name="VISA", tender_amt=7), till_row(payment_name="AMEX", tender_amt=1)]
+    tenders = [
+        till_row(payment_name="VISA", tender_amt=7), till_row(payment_name="AMEX", tender_amt=1)
+    ]
     tills = tills_of(spark, lines[::-1], tenders)
     return ReportBundle([tills.feed()])
 
@@ -85,10 +88,21 @@ def test_exports_are_ordered_and_keep_their_text(bundle, tmp_path):
 def test_an_export_replaces_the_earlier_one_in_any_format(bundle, tmp_path):
     export_reports(bundle, str(tmp_path), ["payment"], WHOLE_PERIOD)
     written = export_reports(bundle, str(tmp_path), ["payment"], WHOLE_PERIOD, "parquet", True)
-    assert set(rows_of(written["payment"], "sales_ratio")) == {("12.50%",), ("87.50%",), ("100.00%",)}
+    assert set(rows_of(written["payment"], "sales_ratio")) == {
+        ("12.50%",), ("87.50%",), ("100.00%",)
+    }
     assert not list(tmp_path.rglob("*.csv"))
 
 
+def test_an_export_never_replaces_other_peoples_files(bundle, tmp_path):
+    notes = tmp_path / "payment" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_reports(bundle, str(tmp_path), ["payment"])
+    assert notes.exists()
+
+
 def change(change_id, campaign_id, kind="save", **fields):
     payload = json.dumps({"name": f"v{change_id}", "brands": ["alpha"], **fields})
     return change_id, campaign_id, kind, datetime(2025, 1, change_id), payload
@@ -96,7 +110,9 @@ def change(change_id, campaign_id, kind="save", **fields):
 
 def test_campaigns_are_upserted_and_deleted_batch_by_batch(spark, tmp_path):
     store = CampaignStore(spark, str(tmp_path))
-    store.apply(frame(spark, "campaign_log", [change(1, "kept"), change(2, "gone"), change(3, "back")]))
+    store.apply(
+        frame(spark, "campaign_log", [change(1, "kept"), change(2, "gone"), change(3, "back")])
+    )
     second = [
         change(4, "kept"),
         change(5, "kept", date_from="2025-02-01", date_to="2025-01-01"),
@@ -113,3 +129,16 @@ def test_campaigns_are_upserted_and_deleted_batch_by_batch(spark, tmp_path):
         ]
         rejected = rows_of(store.rejected(), "change_id", "rejection")
         assert rejected == [(5, "reversed_dates"), (9, "no_brand")]
+
+
+def test_a_saved_campaign_becomes_a_report_filter(spark, tmp_path):
+    store = CampaignStore(spark, str(tmp_path))
+    saved = change(1, "members", date_to="2025-01-31", discounts=["Member"])
+    store.apply(frame(spark, "campaign_log", [saved]))
+    selection = store.selection("members", SalesFilter(discounts=("Staff",), payments=("VISA",)))
+    assert selection == SalesFilter(
+        date_to=date(2025, 1, 31), sources=("alpha",), discounts=("Member",), payments=("VISA",)
+    )
+    assert selection.promotion_grouping == "discount"
+    with pytest.raises(KeyError, match="nobody"):
+        store.selection("nobody")

@@ -19,7 +19,7 @@ DAY = timedelta(days=1)
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add rows to the tables' inboxes, then run a job from its checkpoint until it has caught up."""
+    """Add rows to the tables' inboxes, and run a job from its checkpoint until it catches up."""
 
     def run(job, **tables):
         for name, rows in tables.items():

@@ -35,7 +35,9 @@ def test_every_kind_of_cell():
 
 
 def test_a_drop_folder_is_read_past_its_broken_files(spark, tmp_path):
-    good = workbook({"First": sheet_of([["a"]]), "Second": sheet_of([[None, 2]])}, hidden=["Second"])
+    good = workbook(
+        {"First": sheet_of([["a"]]), "Second": sheet_of([[None, 2]])}, hidden=["Second"]
+    )
     # The damage is made up for the test.
     files = {
         "good 100%.xlsx": good,

@@ -51,8 +51,9 @@ def workbook(sheets: Mapping[str, str], shared: str = "", hidden: Sequence[str]
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     numbers = {name: len(sheets) - position for position, name in enumerate(sheets)}
+    states = dict.fromkeys(hidden, "veryHidden")
     tabs = "".join(
-        f'<sheet name="{name}" r:id="s{n}" state="{"veryHidden" if name in hidden else "visible"}"/>'
+        f'<sheet name="{name}" r:id="s{n}" state="{states.get(name, "visible")}"/>'
         for name, n in numbers.items()
     )
     parts = {
