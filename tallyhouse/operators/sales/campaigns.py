@@ -124,15 +124,16 @@ def with_base_filter(campaigns: DataFrame, base: SalesFilter) -> DataFrame:
     return campaigns.withColumns(filled)
 
 
-def campaign_results(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
+def campaign_results(lines: DataFrame, store_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every campaign's sales per store and item, or per discount if it only names discounts.
 
-    A line is only ever compared with the campaigns that run in its store on its day.
+    Campaigns are spelled out over ``store_days``, the distinct stores and days with sales, so that
+    a line is only ever compared with those that run in its store on its day.
     """
     choices = {"categories": "category_code", "products": "item_name", "discounts": "disc_name"}
     running = _running_campaigns(
         campaigns.withColumns({name: F.transform(name, lambda v: F.lower(v)) for name in choices}),
-        lines.select(*STORE_DAY).distinct(),
+        store_days,
     )
     sold = (
         lines.groupBy(*RECEIPT_KEY, *choices.values())

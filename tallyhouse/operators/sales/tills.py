@@ -74,6 +74,11 @@ class Tills:
         """Clean versions of the item master."""
         return self.read("item_master")
 
+    @cached_property
+    def store_days(self) -> DataFrame:
+        """The stores and days that have any line."""
+        return self.lines.select(*cleaning.STORE_DAY).distinct()
+
     @cached_property
     def live_lines(self) -> DataFrame:
         """Clean lines without cancelled receipts."""

@@ -265,5 +265,5 @@ def campaign_store_merge(
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of every saved campaign, per store and item or discount."""
     changes = stage(campaigns.parse_changes(read_table(spark, data_dir, "campaign_log")))
-    lines = Tills.in_folder(spark, data_dir).categorised_lines
-    return campaigns.campaign_results(lines, campaigns.apply_changes(changes))
+    tills, saved = Tills.in_folder(spark, data_dir), campaigns.apply_changes(changes)
+    return campaigns.campaign_results(tills.categorised_lines, tills.store_days, saved)

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The fast first-level map only pays off with few groups; here there is about one per receipt.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
