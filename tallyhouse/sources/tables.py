@@ -45,6 +45,10 @@ class ParquetTable:
         prefix = f"{self.partition_by[0]}="
         return any(name.startswith(prefix) for name in entry_names(self.spark, self.path))
 
+    def was_interrupted(self) -> bool:
+        """Whether the last write was killed, so that only some of its files may have arrived."""
+        return "_temporary" in entry_names(self.spark, self.path)
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. An unwritten table is empty."""
         if not self.exists():
