@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyhouse.operators.sales import warehouse
 from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.operators.sales.tills import Tills
 from tallyhouse.sources.tables import ParquetTable, Partition
-from tallyhouse.sources.workspace import cached
+from tallyhouse.sources.workspace import stage
 
 _RECEIPT = "source_database string, store_name string, sales_no string, business_date date"
 FACT_SCHEMAS = {
@@ -50,12 +51,14 @@ class FactStore:
         )
 
     def build(self, tills: Tills) -> None:
-        """Replace all facts by those of the tills."""
-        self._write(tills, ParquetTable.overwrite)
+        """Replace all facts by those of the tills, whose lines are cleaned once for all three."""
+        lines = stage(tills.live_lines.drop("item_no", "c_date", "uploaded_at"))
+        self._write(lines, tills, ParquetTable.overwrite)
 
     def rebuild_days(self, tills: Tills, days: Collection[Partition]) -> None:
         """Replace some days' facts by those of tills that hold just these days."""
-        self._write(tills, lambda table, rows: table.replace_partitions(rows, days))
+        replace_days = partial(ParquetTable.replace_partitions, partitions=days)
+        self._write(tills.live_lines, tills, replace_days)
 
     def register_views(self) -> None:
         """Offer ``daily_store``, ``daily_payment`` and ``daily_item`` to the session's SQL users.
@@ -81,14 +84,14 @@ class FactStore:
         receipts = warehouse.daily_store(self.table("receipts").read())
         return side_by_side(STORE_DAY, receipts, payments, items)
 
-    def _write(self, tills: Tills, store: Callable[[ParquetTable, DataFrame], None]) -> None:
-        with cached(tills.live_lines.drop("item_no", "c_date", "uploaded_at")) as lines:
-            receipts = warehouse.receipt_facts(lines, tills.rules)
-            run_together(
-                self.spark,
-                lambda: store(self.table("receipts"), receipts),
-                lambda: store(
-                    self.table("payments"), warehouse.payment_facts(receipts, tills.tenders)
-                ),
-                lambda: store(self.table("items"), warehouse.item_facts(lines, tills.rules)),
-            )
+    def _write(
+        self, lines: DataFrame, tills: Tills, store: Callable[[ParquetTable, DataFrame], None]
+    ) -> None:
+        receipts = warehouse.receipt_facts(lines, tills.rules)
+        facts = {
+            "receipts": receipts,
+            "payments": warehouse.payment_facts(receipts, tills.tenders),
+            "items": warehouse.item_facts(lines, tills.rules),
+        }
+        writes = (partial(store, self.table(name), rows) for name, rows in facts.items())
+        run_together(self.spark, *writes)

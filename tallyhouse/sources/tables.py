@@ -8,30 +8,32 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from tallyhouse.functions.conditions import all_of, any_of
 from tallyhouse.operators.keyed import lookup, never_broadcast
-from tallyhouse.sources.workspace import entry_names
+from tallyhouse.sources.workspace import entry_names, literal_path
 
+# The values of a table's partition columns, in their order.
 Partition = tuple
 
-
-def _folder_value(folder: Column) -> Column:
-    """The value in a folder name like ``source=a%2Fb``."""
-    escaped = F.nullif(F.substring_index(folder, "=", -1), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FROM_TEXT = {StringType(): str, IntegerType(): int, DateType(): date.fromisoformat}
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A table at ``path``, in one folder per ``partition_by`` value.
+    """A table at ``path``, in one folder per value of the text, int or date ``partition_by``.
 
-    Files are sorted by ``cluster_by``, so that readers can skip most of a partition by those
-    columns without the table needing a folder for each of their values.
+    Folder names cannot tell empty text from null, so text keys read both as empty. Files are
+    sorted by ``cluster_by``, so that readers can skip most of a partition by those columns
+    without the table needing a folder for each of their values.
     """
 
     spark: SparkSession
@@ -49,23 +51,9 @@ class ParquetTable:
         """Whether the last write was killed, so that only some of its files may have arrived."""
         return "_temporary" in entry_names(self.spark, self.path)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions. An unwritten table is empty."""
-        if not self.exists():
-            return self._no_rows()
-        rows = self._with_plain_keys(self._scan().select(*self._fields().names))
-        return rows if partitions is None else rows.where(self.is_in(partitions))
-
     def partitions(self) -> set[Partition]:
-        """The partitions that hold files. No file is opened, so damaged ones do no harm."""
-        if not self.exists():
-            return set()
-        fields, keys = self._fields(), {}
-        for depth, name in enumerate(reversed(self.partition_by), 2):
-            folder = F.split_part("path", F.lit("/"), F.lit(-depth))
-            keys[name] = _folder_value(folder).cast(fields[name].dataType)
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return self.partitions_of(files.withColumns(keys))
+        """The stored partitions. No file is opened, so damaged ones do no harm."""
+        return set(self._folders())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows belong."""
@@ -84,12 +72,25 @@ class ParquetTable:
             for prefix, values in grouped.items()
         )
 
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions, for which no others are even listed.
+
+        An unwritten table is empty.
+        """
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = list(self._folders(partitions).values())
+        if not folders:
+            return self._no_rows()
+        return self._with_plain_keys(self._scan(folders).select(*self._fields.names))
+
     def not_stored(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """One row for each value of ``keys``, by default all columns, that is not stored yet.
 
         Nulls are equal. Only the partitions in which the rows belong are read.
         """
-        keys = list(keys or self._fields().names)
+        keys = list(keys or self._fields.names)
         fresh = rows.dropDuplicates(keys)
         if not self.exists():
             return fresh
@@ -116,13 +117,13 @@ class ParquetTable:
         Spark swaps partitions in only after all rows were written, so a job that fails before
         that leaves the old ones in place.
         """
-        if not self.exists():
-            self.append(rows)
-            return
-        emptied = set(partitions) - self.partitions_of(rows) if partitions else set()
-        self._write(rows, "overwrite")
-        if emptied:
-            self._overwrite_with_no_rows(emptied & self.partitions())
+        folders = self._folders(partitions)
+        old_files = {partition: self._some_file(folder) for partition, folder in folders.items()}
+        self._write(rows, "overwrite" if self.exists() else "append")
+        # Dynamic overwrite passes over partitions that get no rows; they still have their files.
+        for partition, folder in folders.items():
+            if old_files[partition] in entry_names(self.spark, folder):
+                self._overwrite_with_no_rows(partition)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -148,20 +149,35 @@ class ParquetTable:
         kept = lookup(self.read(touched), outgoing, keys, "left_anti")
         self.replace_partitions(kept.unionByName(rows.select(*kept.columns)), touched)
 
+    @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _folders(self, among: Collection[Partition] | None = None) -> dict[Partition, str]:
+        folders = {(): self.path}
+        for column in self.partition_by:
+            folders = {
+                (*outer, _folder_value(name, self._fields[column])): f"{parent}/{name}"
+                for outer, parent in folders.items()
+                for name in entry_names(self.spark, parent)
+                if name.startswith(f"{column}=")
+            }
+        return folders if among is None else {key: folders[key] for key in among if key in folders}
+
+    def _some_file(self, folder: str) -> str | None:
+        names = entry_names(self.spark, folder)
+        return next((name for name in names if not name.startswith(("_", "."))), None)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(literal_path, folders))
 
     def _no_rows(self) -> DataFrame:
         nulls = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
         return self.spark.range(0).select(nulls).select("row.*").limit(0)
 
     def _with_plain_keys(self, rows: DataFrame) -> DataFrame:
-        """Folder names cannot tell empty text from null, so text keys read both as empty."""
-        fields = self._fields()
-        texts = [name for name in self.partition_by if fields[name].dataType == StringType()]
+        texts = [name for name in self.partition_by if self._fields[name].dataType == StringType()]
         return rows.fillna("", texts) if texts else rows
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -172,23 +188,31 @@ class ParquetTable:
         }
         # Rebalancing gathers each partition's rows but splits a large partition over many tasks.
         (
-            rows.select(*self._fields().names)
-            .to(self._fields())
+            rows.select(*self._fields.names)
+            .to(self._fields)
             .hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *self.cluster_by)
             .write.options(**options)
             .parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
         )
 
-    def _overwrite_with_no_rows(self, partitions: Collection[Partition]) -> None:
-        """Dynamic overwrite passes over partitions that get no rows, so these are named."""
+    def _overwrite_with_no_rows(self, partition: Partition) -> None:
         view = f"table_{uuid.uuid4().hex}"
         named = ", ".join(f"{name} = :{name}" for name in self.partition_by)
-        for partition in partitions:
-            self._scan().createOrReplaceTempView(view)
+        self._scan([self.path]).createTempView(view)
+        try:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({named}) SELECT * FROM {{no_rows}}",
                 args=dict(zip(self.partition_by, partition)),
                 no_rows=self._no_rows().drop(*self.partition_by),
             )
+        finally:
             self.spark.catalog.dropTempView(view)
+
+
+def _folder_value(name: str, field: StructField) -> object:
+    """The value in a folder name like ``source=a%2Fb``."""
+    text = unquote(name.partition("=")[2])
+    if text == NULL_FOLDER:
+        return "" if field.dataType == StringType() else None
+    return _FROM_TEXT[field.dataType](text)

@@ -1,9 +1,9 @@
 """Working space for intermediate results, in the folder that the whole cluster shares."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +36,11 @@ def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in entries)
 
 
+def literal_path(location: str) -> str:
+    """A location with the characters escaped that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as Spark reports it in file listings: absolute, and with its scheme."""
     file_system, path = _locate(spark, location)
@@ -53,15 +58,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the actions in a ``with`` block; lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,7 +8,6 @@ from tallyhouse.operators.mail.attribution import NEWEST, attribute_messages
 from tallyhouse.operators.mail.intake import submissions
 from tallyhouse.rules import MAIL_RULES, MailRules
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.sources.workspace import cached
 
 SUBMISSION = ("intake_start", "outlet_code", "submission")
 SUBMISSION_SCHEMA = """
@@ -37,11 +36,9 @@ def track_submissions(
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with cached(submissions(attribute_messages(batch, outlets), rules)) as arrived:
-            weeks = table.partitions_of(arrived)
-            if weeks:
-                stored = table.read(weeks)
-                candidates = stored.unionByName(arrived.select(*stored.columns))
-                table.replace_partitions(greatest_per(candidates, SUBMISSION, NEWEST))
+        arrived = submissions(attribute_messages(batch, outlets), rules)
+        stored = table.read(table.partitions_of(arrived))
+        candidates = stored.unionByName(arrived.select(*stored.columns))
+        table.replace_partitions(greatest_per(candidates, SUBMISSION, NEWEST))
 
     return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
