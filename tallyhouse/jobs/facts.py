@@ -36,6 +36,31 @@ FACT_SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Facts:
+    """The three fact tables, with the files that they had when they were read."""
+
+    receipts: DataFrame
+    payments: DataFrame
+    items: DataFrame
+
+    def register_views(self) -> None:
+        """Offer ``daily_store``, ``daily_payment`` and ``daily_item`` to the session's SQL."""
+        warehouse.daily_store(self.receipts).createOrReplaceTempView("daily_store")
+        warehouse.daily_payment(self.payments).createOrReplaceTempView("daily_payment")
+        warehouse.daily_item(self.items).createOrReplaceTempView("daily_item")
+
+    def summary(self) -> DataFrame:
+        """Per store and day, the rows and totals of the three tables side by side."""
+        payments = self.payments.groupBy(*STORE_DAY).agg(
+            F.count("*").alias("payment_rows"), money_sum("allocated_amt").alias("allocated_amt")
+        )
+        items = self.items.groupBy(*STORE_DAY).agg(
+            F.count("*").alias("item_rows"), F.sum("item_net").alias("item_net")
+        )
+        return side_by_side(STORE_DAY, warehouse.daily_store(self.receipts), payments, items)
+
+
 @dataclass(frozen=True)
 class FactStore:
     """The fact tables below ``root``."""
@@ -50,6 +75,10 @@ class FactStore:
             self.spark, f"{self.root}/{name}", FACT_SCHEMAS[name], day, ("store_name",)
         )
 
+    def read(self) -> Facts:
+        """The stored facts."""
+        return Facts(*run_together(self.spark, *(self.table(name).read for name in FACT_SCHEMAS)))
+
     def build(self, tills: Tills) -> None:
         """Replace all facts by those of the tills, whose lines are cleaned once for all three."""
         lines = stage(tills.live_lines.drop("item_no", "c_date", "uploaded_at"))
@@ -60,30 +89,6 @@ class FactStore:
         replace_days = partial(ParquetTable.replace_partitions, partitions=days)
         self._write(tills.live_lines, tills, replace_days)
 
-    def register_views(self) -> None:
-        """Offer ``daily_store``, ``daily_payment`` and ``daily_item`` to the session's SQL users.
-
-        A view shows the files that were stored when it was registered.
-        """
-        views = {
-            "daily_store": warehouse.daily_store(self.table("receipts").read()),
-            "daily_payment": warehouse.daily_payment(self.table("payments").read()),
-            "daily_item": warehouse.daily_item(self.table("items").read()),
-        }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-
-    def summary(self) -> DataFrame:
-        """Per store and day, the rows and totals of the three tables side by side."""
-        payments = self.table("payments").read().groupBy(*STORE_DAY).agg(
-            F.count("*").alias("payment_rows"), money_sum("allocated_amt").alias("allocated_amt")
-        )
-        items = self.table("items").read().groupBy(*STORE_DAY).agg(
-            F.count("*").alias("item_rows"), F.sum("item_net").alias("item_net")
-        )
-        receipts = warehouse.daily_store(self.table("receipts").read())
-        return side_by_side(STORE_DAY, receipts, payments, items)
-
     def _write(
         self, lines: DataFrame, tills: Tills, store: Callable[[ParquetTable, DataFrame], None]
     ) -> None:

@@ -25,9 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys' hash as well restores both.
 
     Spark may broadcast a ``table`` below its size threshold, except in an inner join, where it
-    could as well pick the rows. The keys must have the same types on both sides; nulls match
-    nothing.
+    could as well pick the rows. Null keys match nothing.
     """
+    ours, theirs = ([dict(side.dtypes)[key] for key in keys] for side in (rows, table))
+    if ours != theirs:
+        raise TypeError(f"The keys {list(keys)} are {ours} in the rows but {theirs} in the table")
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     if how == "inner":

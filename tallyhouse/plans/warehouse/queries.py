@@ -56,8 +56,9 @@ def daily_facts_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the three fact tables, register their SQL views, and total them per store and day."""
-    facts = FactStore(spark, output_dir or new_folder(spark, "facts"))
-    facts.build(Tills.in_folder(spark, data_dir))
+    store = FactStore(spark, output_dir or new_folder(spark, "facts"))
+    store.build(Tills.in_folder(spark, data_dir))
+    facts = store.read()
     facts.register_views()
     return facts.summary()
 

@@ -3,10 +3,11 @@
 from itertools import accumulate, pairwise
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.keyed import greatest_per, side_by_side
+from tallyhouse.operators.keyed import greatest_per, lookup, side_by_side
 from tallyhouse.operators.running import BLOCK_ROWS, with_running_max, with_running_sum
 from tallyhouse.operators.substrings import STRIDE, find_all_parts, find_substrings
 from tests.helpers import frame, rows_of
@@ -62,6 +63,11 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert rows_of(roots) == expected
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="bigint"):
+        lookup(frame(spark, "key int", []), frame(spark, "key bigint", []), ["key"])
+
+
 def test_null_ranks_lowest_but_can_still_win(spark):
     rows = frame(spark, "key string, rank int", [("a", None), ("a", -5), ("b", None)])
     assert rows_of(greatest_per(rows, ["key"], ["rank"])) == [("a", -5), ("b", None)]

@@ -26,7 +26,7 @@ def test_from_raw_tables_through_the_lake_to_facts_and_reports(spark, tmp_path):
     write_tables(tmp_path, {"pos_lines": [sale, sale, till_row(item_name="Bun", sub_total=3)]})
     main(f"backfill --data {tmp_path} {lake} --date-from 2025-01-02 --date-to 2025-01-02".split())
     main(f"facts {lake} --store {tmp_path}/facts".split())
-    assert rows_of(FactStore(spark, f"{tmp_path}/facts").summary(), "net_sales") == [(8,)]
+    assert rows_of(FactStore(spark, f"{tmp_path}/facts").read().summary(), "net_sales") == [(8,)]
     options = "--reports product --modes Monthly --products tea --weekdays 3 --totals-only"
     main(f"reports {lake} --to {tmp_path}/out {options}".split())
     report = spark.read.csv(f"{tmp_path}/out/product", header=True)
@@ -37,7 +37,7 @@ def test_the_stream_catches_up_and_ends(spark, tmp_path):
     for name, rows in zip(RECEIPT_TABLES, ([till_row(sub_total=5)], [], [])):
         frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}")
     main(f"stream --inbox {tmp_path} --lake {tmp_path}/lake --store {tmp_path}/facts".split())
-    assert rows_of(FactStore(spark, f"{tmp_path}/facts").summary(), "net_sales") == [(5,)]
+    assert rows_of(FactStore(spark, f"{tmp_path}/facts").read().summary(), "net_sales") == [(5,)]
 
 
 def test_journals_are_imported_without_a_stock_list(spark, tmp_path):

@@ -10,6 +10,7 @@ from tallyhouse.operators.sales import campaigns, cleaning, display, payments, w
 from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tallyhouse.operators.sales.detail import receipt_totals, with_category
 from tallyhouse.operators.sales.filters import SalesFilter, filter_sales
+from tallyhouse.operators.sales.products import product_report
 from tallyhouse.plans.reports.queries import all_source_report_bundle
 from tallyhouse.plans.statements import self_contained
 from tallyhouse.rules import SalesRules
@@ -102,6 +103,12 @@ def test_period_ratios_are_plain_means_of_daily_ratios(spark):
     assert rows_of(visa, "payment_sales", "sales_ratio") == [(460, 30)]
 
 
+def test_bill_sales_of_an_enormous_receipt_may_outgrow_the_money_type(spark):
+    tills = tills_of(spark, [till_row(item_no=str(n), sub_total=10**10) for n in range(1000)])
+    report = product_report(tills.categorised_lines, tills.tenders, ["Period"])
+    assert rows_of(report, "gross_sales", "bill_sales", "bill_ratio") == [(1e13, 1e16, 100)] * 2
+
+
 @pytest.fixture(scope="module")
 def two_receipts(spark):
     """Receipts that share their number and differ in everything that can be filtered."""

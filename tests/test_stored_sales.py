@@ -24,7 +24,7 @@ def test_a_fact_build_replaces_the_earlier_one_and_serves_sql(spark, tmp_path):
     facts = FactStore(spark, str(tmp_path))
     facts.build(tills_of(spark, [DECEMBER, JANUARY]))
     facts.build(tills_of(spark, [DECEMBER, {**JANUARY, "sub_total": 25}], cancellations=[DECEMBER]))
-    facts.register_views()
+    facts.read().register_views()
     views = {"daily_store": "net_sales", "daily_payment": "allocated_amt", "daily_item": "item_net"}
     for view, amount in views.items():
         found = spark.sql(f"SELECT business_date, {amount} FROM {view}")

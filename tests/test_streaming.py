@@ -53,10 +53,10 @@ def test_facts_follow_cancellations_that_come_early_or_late(spark, deliver, tmp_
     job = partial(maintain_facts, lake=Lake(spark, str(tmp_path / "lake")), facts=facts)
     kept, retracted, stillborn = (till_row(c_date=NOON + n * DAY, sub_total=n) for n in (1, 2, 3))
     deliver(job, pos_lines=[kept, retracted], pos_tenders=[], pos_cancellations=[stillborn])
-    assert rows_of(facts.summary(), "net_sales") == [(1,), (2,)]
+    assert rows_of(facts.read().summary(), "net_sales") == [(1,), (2,)]
     untouched = {name for name in data_files(facts.root) if "2025-01-03" in name}
     deliver(job, pos_lines=[stillborn], pos_tenders=[], pos_cancellations=[retracted])
-    assert rows_of(facts.summary(), "net_sales", "allocated_amt", "item_net") == [(1, 1, 1)]
+    assert rows_of(facts.read().summary(), "net_sales", "allocated_amt", "item_net") == [(1, 1, 1)]
     assert data_files(facts.root) == untouched
 
 
@@ -71,7 +71,7 @@ def test_a_batch_that_failed_halfway_is_completed_without_doubles(spark, deliver
     with pytest.raises(Exception, match="storage went away"):
         deliver(failing, **nothing | {"pos_lines": [till_row(sub_total=5)]})
     deliver(partial(maintain_facts, lake=lake, facts=FactStore(spark, root)), **nothing)
-    assert rows_of(FactStore(spark, root).summary(), "receipts", "net_sales") == [(1, 5)]
+    assert rows_of(FactStore(spark, root).read().summary(), "receipts", "net_sales") == [(1, 5)]
 
 
 def test_mail_filed_late_counts_in_its_week_and_displaces_nothing_newer(spark, deliver, tmp_path):
