@@ -88,8 +88,8 @@ class SupplierPacks(_Packs):
     def summarise(self, weeks: Collection[Partition] | None = None) -> None:
         """Replace the picking summaries of some weeks, or all, by those of the stored packs."""
         cells = self.cells.read(weeks)
-        sheets = forms.with_headings(self.sheets(weeks), cells)
-        summary = packs.picking_summary(packs.packed_lines(sheets, forms.order_lines(cells)))
+        sheets = stage(forms.with_headings(self.sheets(weeks), cells))
+        summary = packs.picking_summary(packs.packed_lines(sheets, cells))
         stored = self.summaries.partitions()
         self.summaries.replace_partitions(summary, stored if weeks is None else stored & set(weeks))
 

@@ -95,7 +95,7 @@ def run_weekly_purchasing(
         store.summarise(store.cells.partitions_of(files))
 
     def write_demand() -> DataFrame:
-        lines = packs.packed_lines(sheets, forms.order_lines(submitted))
+        lines = packs.packed_lines(sheets, cells)
         demand = packs.supplier_demand(lines, config.supplier_names(settings))
         return export(demand, root, "supplier_demand", "parquet")
 

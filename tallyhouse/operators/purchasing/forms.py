@@ -28,6 +28,7 @@ from tallyhouse.functions.text import (
 )
 from tallyhouse.operators.keyed import greatest_per, least_per, lookup, never_broadcast
 from tallyhouse.operators.running import with_running_sum
+from tallyhouse.sources.workspace import stage
 
 SHEET = ("file_path", "sheet_name")
 SHEET_FACTS = ("folder", "week_start", "saved_at", "sheet_no")
@@ -259,9 +260,8 @@ def order_lines(cells: DataFrame) -> DataFrame:
     label = F.lower("product")
     # Row number minus a running count stays constant until a row is missing or holds a formula.
     continues = (~trimmed("product").startswith("=")).cast("long")
-    rows = with_running_sum(_named_rows(cells), "counted", continues, SHEET).withColumn(
-        "run", F.col("row_no") - F.col("counted")
-    )
+    counted = with_running_sum(stage(_named_rows(cells)), "counted", continues, SHEET)
+    rows = counted.withColumn("run", F.col("row_no") - F.col("counted"))
     captions = rows.where(label.contains("description") & F.array_max("days").isNotNull())
     headers = least_per(
         captions.select(*run, F.col("row_no").alias("header_row"), "days"), run, ["header_row"]

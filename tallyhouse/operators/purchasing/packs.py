@@ -5,7 +5,7 @@ A pack is the set of order sheets that one supplier, or one outlet, gets for a d
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import first_match
@@ -15,6 +15,7 @@ from tallyhouse.operators.keyed import greatest_per, lookup, side_by_side, with_
 from tallyhouse.operators.purchasing import checks, forms
 from tallyhouse.operators.purchasing.forms import SHEET, SHEET_FACTS
 from tallyhouse.operators.purchasing.outlets import is_listed, match_cascade
+from tallyhouse.sources.workspace import stage
 
 ORDER = ("week_start", "supplier", "outlet")
 OUTLET_PACK = ("week_start", "outlet_code")
@@ -100,8 +101,9 @@ def pack_cells(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup(cells, sheets.drop(*SHEET_FACTS), SHEET, "inner")
 
 
-def packed_lines(sheets: DataFrame, lines: DataFrame) -> DataFrame:
+def packed_lines(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     """The order lines of the sheets, with each sheet's supplier and outlet."""
+    lines = forms.order_lines(lookup(cells, sheets.select(*SHEET), SHEET, "left_semi"))
     return lookup(lines, sheets.drop(*SHEET_FACTS), SHEET, "inner")
 
 
@@ -143,24 +145,15 @@ def supplier_demand(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     return flagged.select(*demand.columns, "is_listed")
 
 
-def amendment_changes(packed: DataFrame, amendments: DataFrame, lines: DataFrame) -> DataFrame:
+def amendment_changes(packed: DataFrame, amendments: DataFrame, cells: DataFrame) -> DataFrame:
     """The quantities in which each order's latest amendment differs from its packed sheet."""
-    new = latest_sheets(amendments).select(*ORDER, *SHEET)
-    old = packed.select(*new.columns).join(new, list(ORDER), "left_semi")
-    sheets = old.withColumn("is_new", F.lit(False)).unionByName(
-        new.withColumn("is_new", F.lit(True))
-    )
+    new = latest_sheets(amendments).select(*ORDER, *SHEET, F.lit(True).alias("is_new"))
+    old = packed.select(*ORDER, *SHEET, F.lit(False).alias("is_new"))
+    sheets = stage(old.join(new, list(ORDER), "left_semi").unionByName(new))
     line, is_new, qty = [*ORDER, *PRODUCT, "delivery_date"], F.col("is_new"), F.col("qty")
-    quantities = packed_lines(sheets, lines).select(
+    quantities = packed_lines(sheets, cells).select(
         *line, F.when(~is_new, qty).alias("old_qty"), F.when(is_new, qty).alias("new_qty")
     )
-    return (
-        side_by_side(line, quantities)
-        .where(F.col("old_qty") != F.col("new_qty"))
-        .withColumn("change_kind", _change_kind())
-    )
-
-
-def _change_kind() -> Column:
-    cases = [(F.col("old_qty") == 0, "added"), (F.col("new_qty") == 0, "removed")]
-    return first_match(cases, "changed")
+    old_qty, new_qty = F.col("old_qty"), F.col("new_qty")
+    kind = first_match([(old_qty == 0, "added"), (new_qty == 0, "removed")], "changed")
+    return side_by_side(line, quantities).where(old_qty != new_qty).withColumn("change_kind", kind)

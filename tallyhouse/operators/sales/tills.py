@@ -6,6 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.conditions import any_of
 from tallyhouse.operators.sales import cleaning, detail
 from tallyhouse.operators.sales.bundle import Feed
 from tallyhouse.operators.sales.filters import SalesFilter
@@ -41,12 +42,13 @@ class Tills:
         """Views over the raw tables of a data folder."""
         return cls.from_raw(partial(read_table, spark, data_dir), rules)
 
-    def within(self, selection: SalesFilter) -> "Tills":
-        """Views over the selected sources, stores and days alone, cut down at every scan."""
+    def within(self, *selections: SalesFilter) -> "Tills":
+        """Views over the sources, stores and days of any selection, cut down at every scan."""
+        is_selected = any_of(selection.on_receipts() for selection in selections)
 
         def read_selected(name: str) -> DataFrame:
             rows = self.read(name)
-            return rows.where(selection.on_receipts()) if name in RECEIPT_TABLES else rows
+            return rows.where(is_selected) if name in RECEIPT_TABLES else rows
 
         return Tills(read_selected, self.rules)
 

@@ -71,7 +71,7 @@ def workbook_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of the forms that still lie in the drop folder as spreadsheet files."""
     files = read_table(spark, data_dir, "workbook_files")
     order_forms = files.where(F.substring_index("file_path", "/", 1).isin(*forms.ORDER_FOLDERS))
-    return forms.order_lines(stage(forms.filed_cells(extract_cells(order_forms))))
+    return forms.order_lines(forms.filed_cells(extract_cells(order_forms)))
 
 
 def purchasing_config_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +207,7 @@ def amendment_packs(spark: SparkSession, data_dir: str, output_dir: str | None =
 def amended_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantities that each amendment adds, removes or changes against the weekly order."""
     cells = _cells(spark, data_dir).where(F.col("folder").isin("weekly", "amendment"))
-    return packs.amendment_changes(
-        packs.weekly_sheets(cells), packs.amendment_sheets(cells), forms.order_lines(cells)
-    )
+    return packs.amendment_changes(packs.weekly_sheets(cells), packs.amendment_sheets(cells), cells)
 
 
 def order_checklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

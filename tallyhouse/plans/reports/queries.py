@@ -130,7 +130,7 @@ def filtered_receipt_totals(
     spark: SparkSession, data_dir: str, selections: Mapping[str, SalesFilter] = SAVED_FILTERS
 ) -> DataFrame:
     """The lines and tenders that each named filter leaves of each receipt."""
-    tills = Tills.in_folder(spark, data_dir)
+    tills = Tills.in_folder(spark, data_dir).within(*selections.values())
     return filters.filtered_receipts(tills.categorised_lines, tills.tenders, selections)
 
 
