@@ -14,6 +14,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": 2,
+        # A heap that grows and shrinks all the time slows the tests down badly on virtual machines.
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC",
         # No result may depend on the time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
