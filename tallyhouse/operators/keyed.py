@@ -17,7 +17,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join ``rows``, in which a key may be hot, to a ``table`` already reduced per key.
+    """Equi-join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     Adaptive execution splits a skewed partition only if both sides come straight from the join's
     own shuffles and nothing above relies on their partitioning. A table aggregated on the join

@@ -77,10 +77,8 @@ def newest_picks(
     saved_name = F.concat(
         "outlet_code", F.lit(f"_{SAVED_AS[submission]}_"), _intake_week_number(), F.lit(".xlsx")
     )
-    return (
-        greatest_per(offered.drop("submission"), SENDER_WEEK, NEWEST)
-        .withColumn("saved_name", saved_name)
-    )
+    newest = greatest_per(offered.drop("submission"), SENDER_WEEK, NEWEST)
+    return newest.withColumn("saved_name", saved_name)
 
 
 def submission_status(
@@ -92,14 +90,11 @@ def submission_status(
     """
     is_outlet, sender = F.col("is_outlet"), ["intake_start", "is_outlet", "sender"]
     has_form = _spreadsheet(False, rules).isNotNull() & ~_subject_amends(rules)
-    heard = (
-        attributed.groupBy(
-            *SENDER_WEEK,
-            F.isnotnull("outlet_code").alias("is_outlet"),
-            F.nvl("outlet_code", or_empty(lower_key("sender_email"))).alias("sender"),
-        )
-        .agg(F.count("*").alias("messages"), F.bool_or(has_form).alias("has_form"))
-    )
+    heard = attributed.groupBy(
+        *SENDER_WEEK,
+        F.isnotnull("outlet_code").alias("is_outlet"),
+        F.nvl("outlet_code", or_empty(lower_key("sender_email"))).alias("sender"),
+    ).agg(F.count("*").alias("messages"), F.bool_or(has_form).alias("has_form"))
     listed = coded_outlets(outlets).select(
         F.lit(True).alias("is_outlet"), F.col("code").alias("sender"), F.lit(0).alias("messages")
     )

@@ -151,22 +151,6 @@ def weekday_orders(cells: DataFrame) -> DataFrame:
     """
     grid = order_form_cells(cells).where(_in_day_column())
     row_no, date_row = F.col("row_no"), F.col("date_row")
-    column_bit = F.expr("shiftleft(1, int(col_no))")
-    day_number = F.find_in_set(trimmed("cell_text"), F.lit(",".join(SHORT_WEEKDAYS)))
-    is_day_name = F.col("day_number") > 0
-    # Day names are counted with the row below them, so that one aggregation finds the date rows.
-    date_rows = (
-        grid.withColumns({"day_number": day_number, "is_date": _date_in_week().isNotNull()})
-        .where(is_day_name | F.col("is_date"))
-        .withColumn("date_row", F.when(is_day_name, row_no + 1).otherwise(row_no))
-        .groupBy(*SHEET, *SHEET_FACTS, "date_row")
-        .agg(
-            F.bit_or(F.when(is_day_name, F.expr("shiftleft(1, day_number)"))).alias("day_names"),
-            F.bool_or(F.col("day_number") == 1).alias("has_monday"),
-            F.bit_or(F.when(F.col("is_date"), column_bit)).alias("date_columns"),
-        )
-        .where(F.col("has_monday") & (F.bit_count("day_names") >= 3) & F.isnotnull("date_columns"))
-    )
     is_quantity = F.col("cell_number") > 0
     is_later_date = F.col("cell_time").cast("date") > F.date_add("week_start", 6)
     finds = grid.where(is_quantity | is_later_date).select(
@@ -176,10 +160,10 @@ def weekday_orders(cells: DataFrame) -> DataFrame:
     depth = WEEKDAY_FORM_DEPTH
     bands = F.sequence(F.floor((date_row + 1) / depth), F.floor((date_row + depth) / depth))
     return (
-        never_broadcast(date_rows.withColumn("band", F.explode(bands)))
+        never_broadcast(_date_rows(grid).withColumn("band", F.explode(bands)))
         .join(finds.withColumn("band", F.floor(row_no / depth)), [*SHEET, "band"])
         .where((row_no - date_row).between(1, depth))
-        .where(F.col("date_columns").bitwiseAND(column_bit) != 0)
+        .where(F.getbit("date_columns", "col_no") == 1)
         .groupBy(*SHEET, *SHEET_FACTS, "date_row")
         .agg(F.min_by("is_quantity", row_no * DAY_COLUMNS.stop + F.col("col_no")).alias("ordered"))
         .where("ordered")
@@ -187,6 +171,30 @@ def weekday_orders(cells: DataFrame) -> DataFrame:
     )
 
 
+def _date_rows(grid: DataFrame) -> DataFrame:
+    """The rows below day names, with a bit in ``date_columns`` for each in-week date."""
+    row_no, is_day_name, is_date = F.col("row_no"), F.col("day_number") > 0, F.col("is_date")
+    day_number = F.find_in_set(trimmed("cell_text"), F.lit(",".join(SHORT_WEEKDAYS)))
+    # Day names are counted with the row below them, so that one aggregation sees both rows.
+    return (
+        grid.withColumns({"day_number": day_number, "is_date": _date_in_week().isNotNull()})
+        .where(is_day_name | is_date)
+        .withColumn("date_row", F.when(is_day_name, row_no + 1).otherwise(row_no))
+        .groupBy(*SHEET, *SHEET_FACTS, "date_row")
+        .agg(
+            F.bit_count(_bit_set("day_number", is_day_name)).alias("distinct_days"),
+            F.bool_or(F.col("day_number") == 1).alias("has_monday"),
+            _bit_set("col_no", is_date).alias("date_columns"),
+        )
+        .where(F.col("has_monday") & (F.col("distinct_days") >= 3) & F.isnotnull("date_columns"))
+    )
+
+
+def _bit_set(name: str, where: Column) -> Column:
+    """Aggregate small numbers to a set, held in the bits of one integer."""
+    return F.bit_or(F.when(where, F.expr(f"shiftleft(1, int({name}))")))
+
+
 def dated_orders(cells: DataFrame) -> DataFrame:
     """The sheets with a quantity under an in-week date, and the first such date's ``header_row``.
 

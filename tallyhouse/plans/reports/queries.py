@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.jobs.campaigns import CampaignStore
 from tallyhouse.jobs.exports import export_reports
 from tallyhouse.operators.journal.stock import stock_master
-from tallyhouse.operators.journal.stores import journal_feed
+from tallyhouse.operators.journal.stores import including_journals, journal_feed
 from tallyhouse.operators.journal.tables import parse_journal
 from tallyhouse.operators.keyed import stacked
 from tallyhouse.operators.sales import (
@@ -250,7 +250,7 @@ def all_sources(
     stock = stock_master(read_table(spark, data_dir, "stock_sheet"))
     journal = parse_journal(read_table(spark, data_dir, "journal_rows"), stock)
     journals = journal_feed(journal, stock, read_table(spark, data_dir, "outlets"))
-    return ReportBundle([tills.feed(), journals], selection)
+    return ReportBundle([tills.feed(), journals], including_journals(selection))
 
 
 def campaign_store_merge(

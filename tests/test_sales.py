@@ -11,7 +11,7 @@ from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tallyhouse.operators.sales.detail import receipt_totals, with_category
 from tallyhouse.operators.sales.filters import SalesFilter, filter_sales
 from tallyhouse.operators.sales.products import product_report
-from tallyhouse.plans.reports.queries import all_source_report_bundle
+from tallyhouse.plans.reports.queries import all_source_report_bundle, all_sources
 from tallyhouse.plans.statements import self_contained
 from tallyhouse.rules import SalesRules
 from tests.helpers import frame, rows_of, run_sql, till_row, tills_of
@@ -198,6 +198,11 @@ def test_the_bundle_reports_tills_and_journals_in_every_mode(spark, awkward_dir)
     assert {row[2:] for row in found if row[0] == "payment"} == set(receipts)
 
 
+def test_choosing_a_brand_covers_its_tills_and_its_journals(spark, awkward_dir):
+    detail = all_sources(spark, awkward_dir, SalesFilter(sources=["gamma"])).report("detail")
+    assert set(rows_of(detail, "source_database")) == {("gamma",), ("gamma journal",)}
+
+
 def test_a_base_filter_fills_only_what_a_campaign_leaves_open(spark):
     payload = json.dumps({"name": "Tea week", "brands": ["alpha"], "products": ["Tea"]})
     log = frame(spark, "campaign_log", [(1, "c", "save", datetime(2025, 1, 1), payload)])
