@@ -1,21 +1,29 @@
 """Quality rules under weak supervision, in built-in functions only.
 
-Each rule votes for a document, against it, or abstains. How often each is right is estimated from
-their agreement alone, by expectation-maximisation, and a document is judged by its probability of
-being good given all votes. The model is from Ratner et al., "Data Programming" (NeurIPS 2016).
+Each rule votes for a document, against it, or abstains. How accurate each is on good and on bad
+documents is estimated from their agreement alone, by expectation-maximisation, and a document is
+judged by its probability of being good given all votes. The model is from Dawid and Skene, "Maximum
+Likelihood Estimation of Observer Error-Rates Using the EM Algorithm" (1979).
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import first_match
 from tallyhouse.llm.documents import WORD, document_key, keyed_rows, let, text_of
 from tallyhouse.llm.staging import materialize
 from tallyhouse.operators.keyed import lookup
 
+log = logging.getLogger(__name__)
+
+AGAINST, ABSTAIN, IN_FAVOUR = -1, 0, 1
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -26,8 +34,9 @@ class Rule:
     in_favour: str = "false"
 
     def vote(self) -> Column:
-        """-1, 0 or 1."""
-        return F.when(F.expr(self.against), -1).when(F.expr(self.in_favour), 1).otherwise(0)
+        """The rule's vote on a row of signals."""
+        cases = [(F.expr(self.against), AGAINST), (F.expr(self.in_favour), IN_FAVOUR)]
+        return first_match(cases, ABSTAIN)
 
 
 RULES = (
@@ -38,7 +47,7 @@ RULES = (
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
     Rule("phrases", "n_repeat_words > 0.4 * n_words", "n_repeat_words < 0.2 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
-    Rule("vocabulary", "n_distinct_words < 3 * sqrt(n_words)"),
+    Rule("vocabulary", "n_distinct_words < least(3 * sqrt(n_words), 0.4 * n_words)"),
     Rule("line_ends", "n_closed_lines < 0.3 * n_lines", "n_closed_lines >= 0.75 * n_lines"),
 )
 SYMBOL = "[#*$%&|<>]"
@@ -53,47 +62,66 @@ PHRASE_WORDS = 3
 
 # The model is fitted to the count of each pattern of votes, of which there are 3 ** rules at most.
 MAX_RULES = 12
-# Before seeing any votes, every rule is taken to have been right in 8 of 10 cases.
-ASSUMED_ACCURACY, ASSUMED_VOTES = 0.8, 10
+# The fit starts from these rates of the three votes, and counts them as so many documents.
+ASSUMED_IF_GOOD, ASSUMED_IF_BAD = (0.02, 0.49, 0.49), (0.3, 0.35, 0.35)
+ASSUMED_DOCUMENTS = 10
 MAX_ITERATIONS, TOLERANCE = 500, 1e-9
 
+Pattern = tuple[int, ...]
+# For each rule, how often it votes against, abstains and votes in favour.
+Rates = tuple[tuple[float, ...], ...]
+
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule the share of its votes that are right."""
+    """The share of good documents, and how each rule votes on good and on bad ones."""
 
     good_share: float
-    accuracies: tuple[float, ...]
+    if_good: Rates
+    if_bad: Rates
 
     @classmethod
-    def fit(cls, patterns: Mapping[tuple[int, ...], int], n_rules: int) -> "LabelModel":
+    def fit(cls, patterns: Mapping[Pattern, int], n_rules: int) -> "LabelModel":
         """Estimate the model from how many documents got each pattern of votes."""
-        model = cls(0.5, (ASSUMED_ACCURACY,) * n_rules)
+        patterns = dict(sorted(patterns.items()))
+        model, good = cls(0.5, (ASSUMED_IF_GOOD,) * n_rules, (ASSUMED_IF_BAD,) * n_rules), patterns
+        total = sum(patterns.values())
         for _ in range(MAX_ITERATIONS):
-            previous, model = model, model._improved(patterns)
-            if math.dist(*((each.good_share, *each.accuracies) for each in (previous, model))) < TOLERANCE:
+            before = good
+            good = {votes: n / (1 + math.exp(-model.log_odds(votes))) for votes, n in patterns.items()}
+            bad = {votes: n - good[votes] for votes, n in patterns.items()}
+            model = cls(
+                (sum(good.values()) + 1) / (total + 2),
+                _rates(good, ASSUMED_IF_GOOD, n_rules),
+                _rates(bad, ASSUMED_IF_BAD, n_rules),
+            )
+            if math.dist(good.values(), before.values()) <= TOLERANCE * total:
                 break
         return model
 
-    def log_odds(self, votes: Sequence[int] | Sequence[Column]) -> float | Column:
+    @property
+    def accuracies(self) -> list[float]:
+        """For each rule, the share of its votes that are right."""
+        odds = self.good_share / (1 - self.good_share)
+        return [
+            (odds * good[-1] + bad[0]) / (odds * (good[0] + good[-1]) + bad[0] + bad[-1])
+            for good, bad in zip(self.if_good, self.if_bad)
+        ]
+
+    def log_odds(self, votes: Pattern) -> float:
         """The log-odds that a document with these votes is good."""
-        weighed = (vote * _logit(accuracy) for vote, accuracy in zip(votes, self.accuracies))
-        return sum(weighed, _logit(self.good_share))
-
-    def _improved(self, patterns: Mapping[tuple[int, ...], int]) -> "LabelModel":
-        """One step. No rule may count as worse than chance, which would turn its votes round."""
-        good = 0.0
-        right = [ASSUMED_ACCURACY * ASSUMED_VOTES] * len(self.accuracies)
-        cast = [ASSUMED_VOTES] * len(self.accuracies)
-        for votes, documents in sorted(patterns.items()):
-            chance = 1 / (1 + math.exp(-self.log_odds(votes)))
-            good += documents * chance
-            for rule, vote in enumerate(votes):
-                if vote:
-                    right[rule] += documents * (chance if vote > 0 else 1 - chance)
-                    cast[rule] += documents
-        accuracies = tuple(max(hits / votes, 0.5) for hits, votes in zip(right, cast))
-        return LabelModel((good + 1) / (sum(patterns.values()) + 2), accuracies)
+        evidence = (weights[vote - AGAINST] for vote, weights in zip(votes, self._weights))
+        return sum(evidence, _logit(self.good_share))
+
+    def probability(self, votes: Sequence[Column]) -> Column:
+        """The probability that a row with these votes is good."""
+        evidence = (F.lit(weights)[vote - AGAINST] for vote, weights in zip(votes, self._weights))
+        return 1 / (1 + F.exp(-sum(evidence, _logit(self.good_share))))
+
+    @cached_property
+    def _weights(self) -> list[list[float]]:
+        rules = zip(self.if_good, self.if_bad)
+        return [[math.log(good / bad) for good, bad in zip(*rates)] for rates in rules]
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
@@ -110,8 +138,10 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     votes = [rule.vote().alias(rule.name) for rule in rules]
     counted = signals.groupBy(F.array(*votes).alias("votes")).count().collect()
     model = LabelModel.fit({tuple(pattern): count for pattern, count in counted}, len(rules))
+    for rule, accuracy in zip(rules, model.accuracies):
+        log.info("The rule %s is right in about %.0f%% of its votes", rule.name, 100 * accuracy)
 
-    quality = 1 / (1 + F.exp(-model.log_odds(votes)))
+    quality = model.probability(votes)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
     return signals.withColumns(
@@ -203,5 +233,13 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(items), twins)
 
 
+def _rates(documents: Mapping[Pattern, float], assumed: Sequence[float], n_rules: int) -> Rates:
+    counts = [[rate * ASSUMED_DOCUMENTS for rate in assumed] for _ in range(n_rules)]
+    for votes, weight in documents.items():
+        for rule, vote in enumerate(votes):
+            counts[rule][vote - AGAINST] += weight
+    return tuple(tuple(count / sum(own) for count in own) for own in counts)
+
+
 def _logit(share: float) -> float:
     return math.log(share / (1 - share))
