@@ -65,7 +65,9 @@ def eight_byte_words(data: bytes | np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(len(data) - 7, f"{order}u8", data, strides=(1,))
 
 
-def flat_values(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def flat_values(
+    column: pa.Array | pa.ChunkedArray, dtype=np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a text or binary column without nulls, read as ``dtype``."""
     column = column.cast(pa.large_binary())
     if isinstance(column, pa.ChunkedArray):

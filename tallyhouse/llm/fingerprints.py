@@ -54,7 +54,9 @@ def entropy_ranks(docs: DataFrame) -> list[int]:
     return np.argsort(order).tolist()
 
 
-def with_fingerprints(rows: DataFrame, ranks: Sequence[int], texts: Mapping[str, Column | str]) -> DataFrame:
+def with_fingerprints(
+    rows: DataFrame, ranks: Sequence[int], texts: Mapping[str, Column | str]
+) -> DataFrame:
     """Add or replace a column per entry of ``texts``, with the fingerprint of that text.
 
     A fingerprint is its chain of filters in Base64, about 340 characters per 4 kB of text. It
@@ -67,7 +69,8 @@ def with_fingerprints(rows: DataFrame, ranks: Sequence[int], texts: Mapping[str,
     @F.arrow_udf("array<string>")
     def fingerprint_each(lists: pa.Array) -> pa.Array:
         distinct = lists.flatten().dictionary_encode()
-        chains = [chain for run in _runs(distinct.dictionary) for chain in _chains(*run, precedence)]
+        runs = _runs(distinct.dictionary)
+        chains = [chain for run in runs for chain in _chains(*run, precedence)]
         prints = pa.array(map(base64.b64encode, chains), pa.string()).take(distinct.indices)
         return pa.ListArray.from_arrays(bounds_of(lists.value_lengths().to_numpy()), prints)
 
@@ -120,12 +123,15 @@ def _entropies(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _features(data: np.ndarray, bounds: np.ndarray, precedence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(
+    data: np.ndarray, bounds: np.ndarray, precedence: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct features in the order of the text, and their texts.
 
     Windows that span texts rank last and lie 31 in a row, so no run of 32 joins two texts.
     """
-    ranks = np.pad(precedence[_entropies(data, bounds)], WINDOW - 1, constant_values=ENTROPY_CLASSES)
+    ranks = precedence[_entropies(data, bounds)]
+    ranks = np.pad(ranks, WINDOW - 1, constant_values=ENTROPY_CLASSES)
     winners = sliding_minimum(ranks << 32 | np.arange(len(ranks)), WINDOW)
     reigns = run_starts(winners)
     popular = reigns[np.diff(reigns, append=len(winners)) >= MIN_POPULARITY]

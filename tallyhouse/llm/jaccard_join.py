@@ -72,15 +72,14 @@ def _linked(docs: DataFrame, width: int, threshold: float, block_shingles: int)
     sets = materialize(_sets(docs, classes.where("may_link"), width))
     forests = materialize(_join_groups(sets, _groups(sets, least), least, block_shingles))
 
-    roots = connected_components(forests.select(F.col("set_id").alias("a"), F.col("tree").alias("b")))
+    roots = connected_components(forests.selectExpr("set_id AS a", "tree AS b"))
     links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
     members = materialize(
         classes.join(links, "set_id", "left")
         .where("copies > 1 OR links > 0")
         .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .selectExpr(
-            "digest", "doc", "coalesce(root, set_id) AS root", "copies - 1 + nvl(links, 0) AS n_links"
-        )
+        .withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)"))
+        .select("digest", "doc", F.coalesce("root", "set_id").alias("root"), "n_links")
     )
     firsts = members.groupBy("root").agg(F.min("doc").alias("first"))
     verdicts = lookup(members, firsts, ["root"]).select("digest", "first", "n_links")
@@ -154,7 +153,8 @@ def _sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     chosen = texts.join(never_broadcast(classes), "doc").select(
         "set_id", "copies", "n_shingles", text_of("row.text").alias("text")
     )
-    return map_batches(chosen, shingle, "set_id long, copies long, n_shingles long, shingles array<long>")
+    schema = "set_id long, copies long, n_shingles long, shingles array<long>"
+    return map_batches(chosen, shingle, schema)
 
 
 def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -165,7 +165,8 @@ def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     many shingles that near copies share send them to only a few groups.
     """
     shingles = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    holders = F.count("*").alias("holders")
+    shared = shingles.groupBy("shingle").agg(holders).where("holders > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     prefix_length = F.greatest(F.count("*") - _least_overlap(threshold) + 1, F.lit(0))
     prefixes = materialize(
@@ -174,7 +175,7 @@ def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.slice(rarest_first, 1, prefix_length.cast("int")).alias("prefix"))
         .select("set_id", F.explode("prefix").alias("shingle"))
     )
-    named = prefixes.groupBy("shingle").agg(F.min("set_id").alias("group"), F.count("*").alias("holders"))
+    named = prefixes.groupBy("shingle").agg(F.min("set_id").alias("group"), holders)
     return materialize(
         lookup(prefixes, named.where("holders > 1"), ["shingle"], "inner")
         .groupBy("set_id")
@@ -182,7 +183,9 @@ def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _join_groups(sets: DataFrame, groups: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+def _join_groups(
+    sets: DataFrame, groups: DataFrame, threshold: Fraction, block_shingles: int
+) -> DataFrame:
     """Join each group with itself, in one task for each of its blocks and each two of them."""
     members = sets.join(never_broadcast(groups), "set_id").select(
         *sets.columns, "groups", F.posexplode("groups").alias("n_earlier", "group")
@@ -205,7 +208,8 @@ def _join_groups(sets: DataFrame, groups: DataFrame, threshold: Fraction, block_
         )
         .groupBy("group", "left_block", "right_block")
     )
-    return map_groups(tiles, lambda tile: _join_tile(tile, threshold), "set_id long, tree long, links long")
+    schema = "set_id long, tree long, links long"
+    return map_groups(tiles, lambda tile: _join_tile(tile, threshold), schema)
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> Columns:
@@ -223,7 +227,7 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> Columns:
 
     ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for ours, theirs in similar_pairs(sets, left, right, threshold) if len(left) and len(right) else ():
+    for ours, theirs in similar_pairs(sets, left, right, threshold):
         is_new = earlier_groups.overlaps(ours, theirs) == 0
         ours, theirs = ours[is_new], theirs[is_new]
         np.add.at(links, ours, copies[theirs])

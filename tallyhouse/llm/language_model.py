@@ -2,7 +2,7 @@
 
 The model is from Ron, Singer and Tishby, "The Power of Amnesia" (1996). Contexts of any length up
 to a maximum are candidates if they are probable enough. A candidate is retained if what follows it
-diverges from what follows its suffix, and each token is predicted from its longest retained context.
+diverges from what follows its suffix. Each token is predicted from its longest retained context.
 
 The vocabulary and the counts of what follows each context grow with the corpus, and stay in Spark
 tables. Only the candidates are broadcast: at most ``1 / min_probability`` of each length. Texts
@@ -47,6 +47,13 @@ END_TOKEN = ""
 MAX_SYMBOL_BYTES = 64
 TOKENS_PER_SHARD = 2_000_000
 
+BLOCK_SCHEMA = """
+    n_symbols long, symbols binary, doc_ids array<long>, place array<int>, word array<string>
+"""
+SUMS_SCHEMA = """
+    block long, place int, doc_id long, n_tokens long, known long, log_counts double, lift double
+"""
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,10 +83,11 @@ class LanguageModel:
         """
         blocks = materialize(_blocks(docs, self.alphabet))
         rare = blocks.select("block", F.inline(F.arrays_zip("place", "word")))
+        log_count = F.log10(F.col("count") + 1)
         rare_sums = (
             lookup(rare, self.vocabulary, ["word"], "inner")
             .groupBy("block", "place")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
+            .agg(F.count("*").alias("rare_known"), F.sum(log_count).alias("rare_log"))
         )
         log_counts = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
         base = log_counts - F.col("n_tokens") * math.log10(self.n_tokens + self.n_types + 1)
@@ -100,7 +108,8 @@ class LanguageModel:
 
         A block asks the shards for its distinct transitions, and meets their answers again.
         """
-        shared, n_shards, strength = share(blocks.sparkSession, self.tree), self.n_shards, self.strength
+        shared = share(blocks.sparkSession, self.tree)
+        n_shards, strength = self.n_shards, self.strength
 
         def from_states(symbols: np.ndarray) -> np.ndarray:
             tree = shared.value
@@ -118,8 +127,9 @@ class LanguageModel:
             distributions = _distributions(tree, strength, seen)
             for asked in questions["asked"]:
                 contexts, symbols = tree.parts(_unpack_sorted(asked.as_py()))
-                ratio = distributions.probability(contexts, symbols) / tree.root_probability[symbols]
-                lifts.append(compress(np.log10(ratio).astype(np.float32)))
+                probability = distributions.probability(contexts, symbols)
+                lift = np.log10(probability / tree.root_probability[symbols])
+                lifts.append(compress(lift.astype(np.float32)))
             return {"block": questions["block"], "shard": questions["shard"], "lifts": lifts}
 
         def add_up(block: pa.Table, answers: pa.Table) -> Columns:
@@ -141,10 +151,11 @@ class LanguageModel:
                 "lift": np.add.reduceat(lifts[uses], starts),
             }
 
-        questions = map_partitions(blocks.drop("doc_ids"), ask, "block long, shard long, asked binary")
-        answers = map_cogroups(self._beside_shards(questions, blocks), answer, "block long, shard long, lifts binary")
-        schema = "block long, place int, doc_id long, n_tokens long, known long, log_counts double, lift double"
-        return map_cogroups(blocks.groupBy("block").cogroup(answers.groupBy("block")), add_up, schema)
+        schema = "block long, shard long, asked binary"
+        questions = self._beside_shards(map_partitions(blocks.drop("doc_ids"), ask, schema), blocks)
+        answers = map_cogroups(questions, answer, "block long, shard long, lifts binary")
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return map_cogroups(answered, add_up, SUMS_SCHEMA)
 
     def _beside_shards(self, questions: DataFrame, blocks: DataFrame) -> PandasCogroupedOps:
         """Pair questions with their shard. More text than the model saw is shared among copies."""
@@ -196,8 +207,9 @@ def fit_language_model(
     own_counts = _per_node(tree, transitions, F.col("count") - 1)
     tree = replace(tree, backoff=1 - own_counts / (tree.count + strength))
     passed = tree.count * _divergences(tree, transitions, strength) >= min_divergence
+    tree = tree.pruned(passed)
     return LanguageModel(
-        n_tokens, n_types, vocabulary, alphabet, tree.pruned(passed), transitions, n_shards, strength
+        n_tokens, n_types, vocabulary, alphabet, tree, transitions, n_shards, strength
     )
 
 
@@ -213,7 +225,9 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _symbols(vocabulary: DataFrame, is_frequent: Column, n_tokens: int, n_types: int) -> tuple[pa.Array, SuffixTree]:
+def _symbols(
+    vocabulary: DataFrame, is_frequent: Column, n_tokens: int, n_types: int
+) -> tuple[pa.Array, SuffixTree]:
     """The words that are symbols, and the tree of depth 1."""
     is_symbol = is_frequent & F.octet_length("word").between(1, MAX_SYMBOL_BYTES)
     words = vocabulary.where(is_symbol).toArrow().sort_by("word")
@@ -247,8 +261,7 @@ def _blocks(docs: DataFrame, alphabet: pa.Array) -> DataFrame:
             **{name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()},
         }
 
-    schema = "n_symbols long, symbols binary, doc_ids array<long>, place array<int>, word array<string>"
-    blocks = map_batches(ids_and_texts(docs), encode, schema)
+    blocks = map_batches(ids_and_texts(docs), encode, BLOCK_SCHEMA)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
@@ -260,8 +273,8 @@ def _count_transitions(blocks: DataFrame, tree: SuffixTree, n_shards: int) -> Da
         tree = shared.value
         for _, symbols in _each_block(batches):
             contexts = tree.longest_contexts(symbols)
-            deepest = tree.depth[contexts] == tree.depth[-1]
-            seen, counts = np.unique(tree.transition(contexts, symbols)[deepest], return_counts=True)
+            deepest = tree.transition(contexts, symbols)[tree.depth[contexts] == tree.depth[-1]]
+            seen, counts = np.unique(deepest, return_counts=True)
             shards, parts = _by_shard(tree, seen, n_shards)
             yield {
                 "shard": shards,
@@ -293,7 +306,8 @@ def _divergences(tree: SuffixTree, transitions: DataFrame, strength: float) -> n
     shared = share(transitions.sparkSession, tree)
 
     def differences(seen: pa.Table) -> Columns:
-        tree, contexts, symbols = shared.value, seen["context"].to_numpy(), seen["symbol"].to_numpy()
+        tree = shared.value
+        contexts, symbols = seen["context"].to_numpy(), seen["symbol"].to_numpy()
         distributions, backoff = _distributions(tree, strength, seen), tree.backoff[contexts]
         own = distributions.probability(contexts, symbols)
         inherited = distributions.probability(tree.parent[contexts], symbols)
@@ -320,7 +334,9 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.nda
             yield block.as_py(), decompress(symbols.as_py(), np.int32)
 
 
-def _by_shard(tree: SuffixTree, transitions: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _by_shard(
+    tree: SuffixTree, transitions: np.ndarray, n_shards: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """The shards that these transitions belong to, ascending, and the positions of each one's."""
     shards = tree.shard(transitions, n_shards)
     order = np.argsort(shards, kind="stable")

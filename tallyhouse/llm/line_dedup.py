@@ -18,7 +18,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, cut_one_in: int = 2
     A document that loses all of its lines is left out.
     """
     cleaned = _cleaned(docs, window, cut_one_in).where("n_removed < n_lines")
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def dedup_lines(docs: DataFrame, window: int = 2, cut_one_in: int = 2) -> DataFrame:
@@ -44,7 +44,8 @@ def line_chunks(lines: Column, window: int, cut_one_in: int) -> Column:
 
     def marked(hashes: Column) -> Column:
         def rolling(_: Column, at: Column) -> Column:
-            covered = F.slice(hashes, F.greatest(at + 2 - window, F.lit(1)), F.least(at + 1, F.lit(window)))
+            length = F.least(at + 1, F.lit(window))
+            covered = F.slice(hashes, at + 2 - length, length)
             return F.pmod(F.xxhash64(covered), cut_one_in) == 0
 
         return F.transform(hashes, rolling)
@@ -83,13 +84,11 @@ def _cleaned(docs: DataFrame, window: int, cut_one_in: int) -> DataFrame:
 
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), gap_before))
     text = F.when(F.size(removed) == 0, F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    n_removed = F.aggregate(removed["length"], F.lit(0), lambda total, length: total + length)
+    n_removed = F.aggregate(removed["length"], F.lit(0).cast("long"), lambda a, b: a + b)
     return (
         lookup(rows, repeats, ["doc"])
         .withColumns({"lines": _lines("row.text"), "removed": F.coalesce(removed, F.array())})
-        .withColumns(
-            {"text": text, "n_lines": F.size(lines).cast("long"), "n_removed": n_removed.cast("long")}
-        )
+        .withColumns({"text": text, "n_lines": F.size(lines).cast("long"), "n_removed": n_removed})
     )
 
 

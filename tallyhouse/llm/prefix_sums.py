@@ -9,7 +9,10 @@ from tallyhouse.llm.staging import materialize
 
 
 def with_sums_before(
-    rows: DataFrame, sums: Mapping[str, Column], order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame,
+    sums: Mapping[str, Column],
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add each of ``sums`` over the rows that come earlier in ``order``, per group ``within``.
 
@@ -27,14 +30,15 @@ def with_sums_before(
 
     across = Window.partitionBy(*(f"_block.{name}" for name in within)).orderBy("_block.range")
     inside = Window.partitionBy("_block").orderBy(*order)
+    carry = F.struct(*(before(name, across).alias(name) for name in sums))
     carried = (
         blocked.groupBy("_block")
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select("_block", F.struct(*(before(name, across).alias(name) for name in sums)).alias("_in"))
+        .select("_block", carry.alias("_carry"))
     )
     return (
         blocked.withColumns({name: before(value, inside) for name, value in sums.items()})
         .join(carried, "_block")
-        .withColumns({name: F.col(name) + F.col("_in")[name] for name in sums})
-        .drop("_block", "_in")
+        .withColumns({name: F.col(name) + F.col("_carry")[name] for name in sums})
+        .drop("_block", "_carry")
     )

@@ -132,7 +132,9 @@ class _Examples:
         return [side / count for side, count in zip(sums, self.counts)]
 
 
-def _minimise(examples: _Examples, loss: Loss, risk: Risk, weights: np.ndarray, max_steps: int) -> np.ndarray:
+def _minimise(
+    examples: _Examples, loss: Loss, risk: Risk, weights: np.ndarray, max_steps: int
+) -> np.ndarray:
     """Descend by Newton-like steps. One pass over the examples tries several lengths of a step."""
     candidates, lowest = weights[None], np.inf
     for _ in range(max_steps):

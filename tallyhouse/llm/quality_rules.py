@@ -88,7 +88,7 @@ class LabelModel:
         total = sum(patterns.values())
         for _ in range(MAX_ITERATIONS):
             before = good
-            good = {votes: n / (1 + math.exp(-model.log_odds(votes))) for votes, n in patterns.items()}
+            good = {votes: n * _expit(model.log_odds(votes)) for votes, n in patterns.items()}
             bad = {votes: n - good[votes] for votes, n in patterns.items()}
             model = cls(
                 (sum(good.values()) + 1) / (total + 2),
@@ -124,7 +124,9 @@ class LabelModel:
         return [[math.log(good / bad) for good, bad in zip(*rates)] for rates in rules]
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> DataFrame:
     """The :func:`text_signals` of every row, with ``votes``, ``quality`` and the verdict ``kept``.
 
     ``quality`` is the probability of being good, and ``kept`` needs ``min_probability``. A text
@@ -154,9 +156,12 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     )
 
 
-def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`judge_quality` keeps."""
-    rejected = judge_quality(docs, rules, min_probability).where("NOT kept").select("doc").distinct()
+    verdicts = judge_quality(docs, rules, min_probability)
+    rejected = verdicts.where("NOT kept").select("doc").distinct()
     return lookup(keyed_rows(docs), rejected, ["doc"], "left_anti").select("row.*")
 
 
@@ -194,11 +199,9 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "words": F.regexp_extract_all(text, F.lit(WORD), 0),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
     }
-    return (
-        docs.select(document_key(), text_of().alias("text"))
-        .withColumns(parts)
-        .select("doc", "doc.doc_id", *(value.cast("long").alias(name) for name, value in signals.items()))
-    )
+    texts = docs.select(document_key(), text_of().alias("text")).withColumns(parts)
+    counts = (value.cast("long").alias(name) for name, value in signals.items())
+    return texts.select("doc", "doc.doc_id", *counts)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -243,3 +246,7 @@ def _rates(documents: Mapping[Pattern, float], assumed: Sequence[float], n_rules
 
 def _logit(share: float) -> float:
     return math.log(share / (1 - share))
+
+
+def _expit(log_odds: float) -> float:
+    return 1 / (1 + math.exp(-log_odds))

@@ -87,6 +87,8 @@ def candidate_pairs(
     sets: Sets, left: np.ndarray, right: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of leaves that the walk cannot rule out; see :func:`similar_pairs`."""
+    if not (len(left) and len(right)):
+        return
     leaves = _leaves(sets)
     levels = [(leaves.nodes(left), leaves.nodes(right))]
     while max(len(side.bitmap) for side in levels[-1]) > 1:

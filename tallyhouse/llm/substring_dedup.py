@@ -51,7 +51,9 @@ class _Dealing(NamedTuple):
     group_windows: int
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = 200, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, window: int = 200, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """Remove each byte that lies in a string of ``window`` bytes which also starts elsewhere.
 
     All occurrences go, in other rows or the same one, overlapping or not, so repeated rows remove
@@ -73,7 +75,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 200, group_bytes:
         .withColumns({"digest": _digest(), "copies": F.lit(1).cast("long")})
     )
     dealings = _Dealing((window + 1) // 2, SLICE_WINDOWS), _Dealing(window, FINE_WINDOWS)
-    repeated = _repeated_windows(slices.select("digest", "data", "copies"), window, dealings, group_bytes)
+    repeated = _repeated_windows(slices, window, dealings, group_bytes)
     spans = _placed(slices, repeated, "doc").groupBy("doc").agg(
         F.collect_set(F.struct("start", (F.col("end") + window - 1).alias("end"))).alias("spans")
     )
@@ -90,20 +92,22 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 200, group_bytes:
     )
 
 
-def _repeated_windows(strings: DataFrame, window: int, dealings: Sequence[_Dealing], group_bytes: int) -> DataFrame:
+def _repeated_windows(
+    strings: DataFrame, window: int, dealings: Sequence[_Dealing], group_bytes: int
+) -> DataFrame:
     """For each ``digest`` among the strings, the runs of windows that occur more than once.
 
-    A row of ``strings`` stands for ``copies`` of its ``data``. A run is given as ``start``, ``end``.
+    A row of ``strings`` stands for ``copies`` of its ``data``. A run has a ``start`` and ``end``.
     """
     dealing, *finer = dealings
     occurrences = materialize(_passages(strings, window, dealing))
     passages = _distinct(occurrences, "group")
     if finer:
-        loads = occurrences.select("group", "digest", "size").distinct().groupBy("group").sum("size")
-        crowded = loads.where(F.col("sum(size)") > group_bytes)
+        sizes = occurrences.select("group", "digest", "size").distinct()
+        crowded = sizes.groupBy("group").sum("size").where(F.col("sum(size)") > group_bytes)
         passages = materialize(with_match_flag(passages, crowded, ["group"], "is_crowded"))
         found = _merge_bundles(passages.where("NOT is_crowded"), window)
-        left_over = passages.where("is_crowded").select("digest", "data", "copies")
+        left_over = passages.where("is_crowded")
         if not left_over.isEmpty():
             found = found.unionByName(_repeated_windows(left_over, window, finer, group_bytes))
     else:
@@ -115,7 +119,7 @@ def _passages(strings: DataFrame, window: int, dealing: _Dealing) -> DataFrame:
     """The parts of each ``parent`` string whose windows have a repeated anchor, by ``group``."""
 
     def find_anchors(batch: pa.RecordBatch) -> Columns:
-        found = [_anchor_runs(data, window, dealing.anchor_bytes) for data in batch["data"].to_pylist()]
+        found = [_anchor_runs(data.as_py(), window, dealing.anchor_bytes) for data in batch["data"]]
         anchors, starts, ends, places = map(np.concatenate, zip(*found))
         owners = owners_of(bounds_of([len(runs[0]) for runs in found]))
         return {
@@ -127,9 +131,11 @@ def _passages(strings: DataFrame, window: int, dealing: _Dealing) -> DataFrame:
         }
 
     schema = "digest binary, anchor long, start int, end int, occurrences long"
+    strings = strings.select("digest", "data", "copies")
     runs = materialize(map_batches(strings, find_anchors, schema))
-    home = F.shiftleft(F.xxhash64("digest"), POSITION_BITS) + F.expr(f"start div {dealing.group_windows}")
-    groups = runs.groupBy("anchor").agg(F.min(home).alias("group"), F.sum("occurrences").alias("total"))
+    stretch = F.expr(f"start div {dealing.group_windows}")
+    group = F.min(F.shiftleft(F.xxhash64("digest"), POSITION_BITS) + stretch)
+    groups = runs.groupBy("anchor").agg(group.alias("group"), F.sum("occurrences").alias("total"))
     spans = materialize(
         lookup(runs, groups.where("total > 1"), ["anchor"], "inner")
         .groupBy("digest")
@@ -158,8 +164,8 @@ def _anchor_runs(data: bytes, window: int, anchor_bytes: int) -> tuple[np.ndarra
     hashes, covered = np.frombuffer(data, np.uint8).astype(np.uint64), 1
     while covered < anchor_bytes:
         shift = min(covered, anchor_bytes - covered)
-        earlier = hashes[:-shift]
-        hashes = ((earlier ^ earlier >> 29) * 0x9E3779B97F4A7C15 + hashes[shift:]) * 0xBF58476D1CE4E5B9
+        earlier = (hashes[:-shift] ^ hashes[:-shift] >> 29) * 0x9E3779B97F4A7C15
+        hashes = (earlier + hashes[shift:]) * 0xBF58476D1CE4E5B9
         covered += shift
     ranked = hashes >> POSITION_BITS << POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     least = sliding_minimum(ranked, window - anchor_bytes + 1)
@@ -197,8 +203,8 @@ def _merge_bundles(passages: DataFrame, window: int) -> DataFrame:
         digest array<binary>, size array<long>, copies array<long>
     """
     bundles = map_groups(shards, transform, schema).groupBy("bundle")
-    runs = map_groups(bundles, lambda bundle: _merge(bundle, window), "digest binary, start int, end int")
-    return materialize(runs)
+    schema = "digest binary, start int, end int"
+    return materialize(map_groups(bundles, lambda bundle: _merge(bundle, window), schema))
 
 
 def _merge(bundle: pa.Table, window: int) -> Columns:
@@ -209,7 +215,7 @@ def _merge(bundle: pa.Table, window: int) -> Columns:
             for symbols, rows in zip(bundle["symbols"], bundle["sampled_rows"])
         ]
     )
-    digests, sizes, copies = (pc.list_flatten(bundle[name]) for name in ("digest", "size", "copies"))
+    digests, sizes, copies = map(pc.list_flatten, bundle.select(["digest", "size", "copies"]))
     order, common = merger.interleave(window)
     intervals = np.empty_like(order)
     intervals[order] = np.cumsum(common < window)
@@ -220,8 +226,8 @@ def _merge(bundle: pa.Table, window: int) -> Columns:
     is_repeated = np.bincount(own_interval, copies.to_numpy()[owners])[own_interval] > 1
     edges = np.append(run_starts(2 * owners + is_repeated), len(owners))
     starts, ends = (side[is_repeated[edges[:-1]]] for side in (edges[:-1], edges[1:]))
-    owners = owners[starts]
-    return {"digest": digests.take(owners), "start": starts - bounds[owners], "end": ends - bounds[owners]}
+    firsts = bounds[owners[starts]]
+    return {"digest": digests.take(owners[starts]), "start": starts - firsts, "end": ends - firsts}
 
 
 def _digest() -> Column:
@@ -246,7 +252,8 @@ def _joined_up(spans: Column, kind: Callable[[Column], Column] = lambda _: F.lit
     def join_up(ordered: Column) -> Column:
         def breaks_before(at: Column) -> Column:
             left, right = F.get(ordered, at - 1), F.get(ordered, at)
-            return F.coalesce((left["end"] < right["start"]) | (kind(left) != kind(right)), F.lit(True))
+            continues = (left["end"] >= right["start"]) & (kind(left) == kind(right))
+            return ~continues.eqNullSafe(True)
 
         firsts = F.filter(ordered, lambda _, at: breaks_before(at))
         lasts = F.filter(ordered, lambda _, at: breaks_before(at + 1))

@@ -46,7 +46,9 @@ class SuffixTree:
             count=np.append(counts.sum(), counts),
         )
 
-    def deepened(self, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> "SuffixTree":
+    def deepened(
+        self, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray
+    ) -> "SuffixTree":
         """The tree with one more level: these transitions from its deepest nodes, as contexts."""
         names = self.transition(contexts, symbols)
         parents = self.names.get_indexer(self.transition(self.parent[contexts], symbols))

@@ -58,10 +58,11 @@ def apply_edits(index: DataFrame, edits: Column, tokenizer_path: str | None = No
         return F.struct(*numbers, text_of(edit["replacement"]).alias("replacement"))
 
     def update(batch: pa.RecordBatch) -> Columns:
-        documents = [
-            _Document(row["text"], SegmentTree(row["tree_chars"], row["tree_tokens"]), 0, row["edits"])
-            for row in batch.to_pylist()
-        ]
+        texts, chars, tokens, edits = (
+            batch[name].to_pylist() for name in ("text", "tree_chars", "tree_tokens", "edits")
+        )
+        trees = map(SegmentTree, chars, tokens)
+        documents = [_Document(text, tree, 0, own) for text, tree, own in zip(texts, trees, edits)]
         _edit_all(documents, encoder.value)
         return _index_columns(batch["doc_id"], documents, batch["n_tokens"].to_numpy())
 
@@ -70,7 +71,9 @@ def apply_edits(index: DataFrame, edits: Column, tokenizer_path: str | None = No
     return map_batches(rows, update, INDEX_SCHEMA)
 
 
-def apply_edit_log(index: DataFrame, log: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def apply_edit_log(
+    index: DataFrame, log: DataFrame, tokenizer_path: str | None = None
+) -> DataFrame:
     """:func:`apply_edits` for a table with a row per edit, which adds ``doc_id`` and ``edit_no``.
 
     A document's edits apply by ``edit_no``, ties by start. A repeated row applies once, and edits
@@ -78,7 +81,8 @@ def apply_edit_log(index: DataFrame, log: DataFrame, tokenizer_path: str | None
     """
     edit = F.struct("edit_no", "start", "length", "replacement")
     lists = log.groupBy(doc_id()).agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    return apply_edits(lookup(index.drop("edits"), lists, ["doc_id"]), F.col("edits"), tokenizer_path)
+    pending = lookup(index.drop("edits"), lists, ["doc_id"])
+    return apply_edits(pending, F.col("edits"), tokenizer_path)
 
 
 @dataclass
