@@ -16,16 +16,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tallyhouse.llm.arrays import binary_column, bounds_of, flat_values, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MEMORY_BYTES = 64 << 20
 BYTES_PER_ENTRY = 120
-WORDS_PER_CALL = 4096
 
 # The second last byte of each white space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# Byte-level vocabularies spell a byte as its Latin-1 character, and these as U+0100 and onwards.
+UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+BYTE_SPELLINGS = [
+    chr(0x100 + UNPRINTABLE_BYTES.index(byte) if byte in UNPRINTABLE_BYTES else byte)
+    for byte in range(0x100)
+]
 
 
 class Encoder:
@@ -77,20 +83,26 @@ class Encoder:
         if self._known_bytes > MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
         encoded = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            some = missing[first : first + WORDS_PER_CALL]
-            texts = [words[at].decode() for at in some]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, result in zip(some, results):
-                encoded[at] = self._known[words[at]] = array("I", result.ids).tobytes()
-                self._known_bytes += BYTES_PER_ENTRY + len(words[at]) + len(encoded[at])
+        for at in [at for at, ids in enumerate(encoded) if ids is None]:
+            word = words[at]
+            encoded[at] = self._known[word] = ids = array("I", self._ids(word)).tobytes()
+            self._known_bytes += BYTES_PER_ENTRY + len(word) + len(ids)
         return encoded
 
+    def _ids(self, word: bytes) -> list[int]:
+        text = word.decode()
+        # Letters after at most one space are one pre-token, and can skip the splitting.
+        if self._may_cut and text.removeprefix(" ").isalpha():
+            spelled = word.decode("latin-1").translate(BYTE_SPELLINGS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -110,8 +122,8 @@ def _certain_ends(data: np.ndarray) -> np.ndarray:
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    tokens_reach_over_cuts = any(
-        re.search(r"[ \n.,]", token["content"]) or token["rstrip"] or token["single_word"]
+    added_tokens_interfere = any(
+        re.search(r"[ \n.,]|^\w+$", token["content"]) or token["rstrip"] or token["single_word"]
         for token in definition.get("added_tokens", ())
     )
     return (
@@ -119,5 +131,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not tokens_reach_over_cuts
+        and not added_tokens_interfere
     )
