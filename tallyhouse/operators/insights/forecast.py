@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
@@ -11,7 +11,6 @@ from tallyhouse.operators.sales.cleaning import STORE_DAY
 
 STORE = ("source_database", "store_name")
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
 # A day this old counts half as much as yesterday towards the level.
 HALF_LIFE_DAYS = 2 * WEEK
 # A store needs this many receipts on a weekday before its own pattern outweighs its brand's.
@@ -19,7 +18,7 @@ PRIOR_RECEIPTS = 30.0
 
 
 def forecast_week(daily: DataFrame, start: date) -> DataFrame:
-    """``predicted_receipts`` for the seven days from ``start``, learned from earlier days only.
+    """``predicted_receipts`` for the seven days from ``start``, learned from all earlier days.
 
     Stores that did not trade in the week before are taken to have closed.
     """
@@ -41,33 +40,44 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
 
 
 def _weekday_history(daily: DataFrame, start: date) -> DataFrame:
-    """Seven rows per trading store. Days without sales count as 0 from the store's first sale."""
-    age = F.col("age")
-    series = (
-        daily.withColumn("age", F.datediff(F.lit(start), "business_date"))
-        .where(age.between(1, HISTORY_DAYS) & F.isnotnull("store_name"))
+    """Seven rows per trading store. Days without sales count as 0 from the store's first sale.
+
+    Such days need no rows: a weekday's open days are a week apart, so their weights are a
+    geometric series.
+    """
+    age, days_ahead = F.datediff(F.lit(start), "business_date"), F.col("days_ahead")
+    sums = F.struct(
+        F.sum("receipts").alias("receipts"),
+        F.sum(_weight(age) * F.col("receipts")).alias("recent_receipts"),
+    )
+    stores = (
+        daily.where((F.col("business_date") < start) & F.isnotnull("store_name"))
+        .groupBy(*STORE, F.pmod(-age, F.lit(WEEK)).alias("days_ahead"))
+        .agg(sums.alias("sums"), F.min(age).alias("last_sale"), F.max(age).alias("first_sale"))
         .groupBy(*STORE)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("age", "receipts"))).alias("by_age"),
-            F.min(age).alias("last_sale"),
-            F.max(age).alias("first_sale"),
+            F.map_from_entries(F.collect_list(F.struct("days_ahead", "sums"))).alias("by_weekday"),
+            F.min("last_sale").alias("last_sale"),
+            F.max("first_sale").alias("first_sale"),
         )
         .where(F.col("last_sale") <= WEEK)
     )
-    receipts, is_open = or_zero(F.col("by_age")[age]), age <= F.col("first_sale")
-    recency = F.when(is_open, F.pow(0.5, age / HALF_LIFE_DAYS)).otherwise(0.0)
-    return (
-        series.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(HISTORY_DAYS))))
-        .groupBy(*STORE, F.pmod(-age, F.lit(WEEK)).alias("days_ahead"))
-        .agg(
-            F.sum(receipts).alias("receipts"),
-            F.count_if(is_open).alias("open_days"),
-            F.sum(recency * receipts).alias("recent_receipts"),
-            F.sum(recency).alias("recency"),
-        )
+    open_days = F.floor((F.col("first_sale") + days_ahead) / WEEK)
+    series = (1 - _weight(WEEK * open_days)) / (1 - _weight(F.lit(WEEK)))
+    sold = F.col("by_weekday")[days_ahead]
+    return stores.withColumn("days_ahead", F.explode(F.lit(list(range(WEEK))))).select(
+        *STORE,
+        "days_ahead",
+        *(or_zero(sold[name]).alias(name) for name in ("receipts", "recent_receipts")),
+        open_days.alias("open_days"),
+        (_weight(WEEK - days_ahead) * series).alias("recency"),
     )
 
 
+def _weight(age: Column) -> Column:
+    return F.pow(0.5, age / HALF_LIFE_DAYS)
+
+
 def backtest_week(daily: DataFrame, start: date) -> DataFrame:
     """The forecast from ``start`` beside what happened, and beside the same days a week earlier."""
     actual = daily.select(*STORE_DAY, F.col("receipts").alias("actual_receipts"))

@@ -79,6 +79,17 @@ def test_the_forecast_never_sees_its_own_week(spark):
     assert all(math.isclose(row[3], {"new": 4, "steady": 10}[row[1]]) for row in blind)
 
 
+def test_days_over_a_year_old_shape_the_weekday_pattern_but_hardly_the_level(spark):
+    def receipts(age):
+        return 100 if age > 400 and age % 7 == 0 else 10
+
+    past = [("alpha", "old", START - timedelta(days=age), receipts(age)) for age in range(1, 800)]
+    week = rows_of(forecast.forecast_week(frame(spark, DAILY, past), START))
+    busy_day, *others = (predicted for *_, predicted in week)
+    assert busy_day > 4 * max(others)
+    assert busy_day + sum(others) == pytest.approx(70, rel=0.1)
+
+
 def test_most_listed_items_get_their_own_category(spark, sample_dir):
     predictions = rows_of(queries.item_category_prediction(spark, sample_dir))
     listed = [(known, predicted) for _, known, predicted in predictions if known]
