@@ -37,6 +37,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose keys one of the ``others`` has or, by ``left_anti``, none. Nulls are equal."""
+    key = F.struct(*keys).alias("_key")
+    return lookup(rows.select("*", key), others.select(key), ["_key"], how).drop("_key")
+
+
 def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: whether some row of ``other`` has the same keys."""
     present = other.select(*keys).distinct().withColumn(name, F.lit(True))

@@ -4,7 +4,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.workspace import entry_names
+from tallyhouse.sources.workspace import entry_names, literal_path
 
 FileFormat = Literal["csv", "parquet"]
 
@@ -32,4 +32,4 @@ def export(rows: DataFrame, folder: str, name: str, file_format: FileFormat = "c
         if not entry.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
             raise FileExistsError(f"{path} holds {entry}, which is not part of an earlier export")
     rows.write.save(path, file_format, mode="overwrite", **options)
-    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+    return rows.sparkSession.read.load(literal_path(path), file_format, rows.schema, **options)

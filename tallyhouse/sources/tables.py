@@ -4,6 +4,7 @@ The folders are plain Hive-style Parquet that any engine can read. A table has o
 time. Only partition values, never rows, leave the cluster.
 """
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from tallyhouse.functions.conditions import all_of, any_of
-from tallyhouse.operators.keyed import lookup, never_broadcast
-from tallyhouse.sources.workspace import entry_names, literal_path
+from tallyhouse.operators.keyed import lookup, matching, never_broadcast
+from tallyhouse.sources.workspace import entry_names, exists, literal_path, scanned_files
 
 # The values of a table's partition columns, in their order.
 Partition = tuple
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark writes as percent codes in folder names.
+_ESCAPED = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 _FROM_TEXT = {StringType(): str, IntegerType(): int, DateType(): date.fromisoformat}
 
 
@@ -55,6 +58,17 @@ class ParquetTable:
         """The stored partitions. No file is opened, so damaged ones do no harm."""
         return set(self._folders())
 
+    def files(self) -> DataFrame:
+        """The ``uri`` and partition of every data file. None is opened."""
+
+        def value(name: str) -> Column:
+            folder = F.regexp_extract("uri", f".*/{name}(?:=|%3D)([^/]*)/", 1)
+            text = F.nullif(_unescaped(_unescaped(folder)), F.lit(NULL_FOLDER))
+            return text.cast(self._fields[name].dataType).alias(name)
+
+        listing = scanned_files(self.read()).select("uri", *map(value, self.partition_by))
+        return self._with_plain_keys(listing)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows belong."""
         keys = self._with_plain_keys(rows.select(*self.partition_by))
@@ -72,10 +86,10 @@ class ParquetTable:
             for prefix, values in grouped.items()
         )
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None, **options: object) -> DataFrame:
         """The stored rows, or those of some partitions, for which no others are even listed.
 
-        An unwritten table is empty.
+        An unwritten table is empty. The ``options`` go to Spark's Parquet reader.
         """
         if partitions is None:
             folders = [self.path] if self.exists() else []
@@ -83,7 +97,7 @@ class ParquetTable:
             folders = list(self._folders(partitions).values())
         if not folders:
             return self._no_rows()
-        return self._with_plain_keys(self._scan(folders).select(*self._fields.names))
+        return self._with_plain_keys(self._scan(folders, **options).select(*self._fields.names))
 
     def not_stored(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """One row for each value of ``keys``, by default all columns, that is not stored yet.
@@ -111,15 +125,18 @@ class ParquetTable:
         """
         self.append(self.not_stored(rows, keys))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition] = (), file_no: Column | None = None
+    ) -> None:
         """Replace the partitions that the rows fall in, and empty the other named ``partitions``.
 
         Spark swaps partitions in only after all rows were written, so a job that fails before
-        that leaves the old ones in place.
+        that leaves the old ones in place. A partition's rows with one ``file_no``, if that is
+        given, go into one file.
         """
         folders = self._folders(partitions)
         old_files = {partition: self._some_file(folder) for partition, folder in folders.items()}
-        self._write(rows, "overwrite" if self.exists() else "append")
+        self._write(rows, "overwrite" if self.exists() else "append", file_no)
         # Dynamic overwrite passes over partitions that get no rows; they still have their files.
         for partition, folder in folders.items():
             if old_files[partition] in entry_names(self.spark, folder):
@@ -130,23 +147,28 @@ class ParquetTable:
         self.replace_partitions(rows, self.partitions())
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        replaced: DataFrame | None = None,
+        touched: Collection[Partition] | None = None,
     ) -> None:
-        """Store the rows in place of all stored rows with the same non-null ``keys``.
+        """Store the rows in place of all stored rows with the same ``keys``; nulls are equal.
 
         ``replaced`` lists the outgoing keys where some of them get no new rows. Only partitions
-        that lose or gain rows are rewritten.
+        that lose or gain rows are rewritten. A caller who knows these names them as ``touched``,
+        and no others are read.
         """
         if not self.exists():
             self.append(rows)
             return
         outgoing = (rows if replaced is None else replaced).select(*keys).distinct()
-        if set(self.partition_by) <= set(keys):
+        if touched is None and set(self.partition_by) <= set(keys):
             touched = self.partitions_of(outgoing)
-        else:
-            losing = lookup(self.read(), outgoing, keys, "left_semi")
+        elif touched is None:
+            losing = matching(self.read(), outgoing, keys)
             touched = self.partitions_of(losing) | self.partitions_of(rows)
-        kept = lookup(self.read(touched), outgoing, keys, "left_anti")
+        kept = matching(self.read(touched), outgoing, keys, "left_anti")
         self.replace_partitions(kept.unionByName(rows.select(*kept.columns)), touched)
 
     @cached_property
@@ -154,6 +176,9 @@ class ParquetTable:
         return StructType.fromDDL(self.schema)
 
     def _folders(self, among: Collection[Partition] | None = None) -> dict[Partition, str]:
+        if among is not None:
+            named = {partition: self._folder_of(partition) for partition in among}
+            return {key: folder for key, folder in named.items() if exists(self.spark, folder)}
         folders = {(): self.path}
         for column in self.partition_by:
             folders = {
@@ -162,14 +187,17 @@ class ParquetTable:
                 for name in entry_names(self.spark, parent)
                 if name.startswith(f"{column}=")
             }
-        return folders if among is None else {key: folders[key] for key in among if key in folders}
+        return folders
+
+    def _folder_of(self, partition: Partition) -> str:
+        return "/".join([self.path, *map(_folder_name, self.partition_by, partition)])
 
     def _some_file(self, folder: str) -> str | None:
         names = entry_names(self.spark, folder)
         return next((name for name in names if not name.startswith(("_", "."))), None)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+    def _scan(self, folders: Sequence[str], **options: object) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **options)
         return reader.parquet(*map(literal_path, folders))
 
     def _no_rows(self) -> DataFrame:
@@ -180,17 +208,19 @@ class ParquetTable:
         texts = [name for name in self.partition_by if self._fields[name].dataType == StringType()]
         return rows.fillna("", texts) if texts else rows
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, file_no: Column | None = None) -> None:
         options = {
             "partitionOverwriteMode": "dynamic",
             # With the default attempt number, a job would also commit what a killed one left.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
         }
-        # Rebalancing gathers each partition's rows but splits a large partition over many tasks.
+        if file_no is None:
+            # Rebalancing gathers each partition's rows, but splits a large one over many tasks.
+            gathered = rows.select(*self._fields.names).hint("rebalance", *self.partition_by)
+        else:
+            gathered = rows.repartition(*self.partition_by, file_no).select(*self._fields.names)
         (
-            rows.select(*self._fields.names)
-            .to(self._fields)
-            .hint("rebalance", *self.partition_by)
+            gathered.to(self._fields)
             .sortWithinPartitions(*self.partition_by, *self.cluster_by)
             .write.options(**options)
             .parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
@@ -210,6 +240,17 @@ class ParquetTable:
             self.spark.catalog.dropTempView(view)
 
 
+def _unescaped(text: Column) -> Column:
+    """The text with its percent codes resolved. A plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_name(column: str, value: object) -> str:
+    """The inverse of :func:`_folder_value`."""
+    text = NULL_FOLDER if value is None or value == "" else str(value)
+    return f"{column}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", text)
+
+
 def _folder_value(name: str, field: StructField) -> object:
     """The value in a folder name like ``source=a%2Fb``."""
     text = unquote(name.partition("=")[2])

@@ -1,13 +1,23 @@
-"""Working space for intermediate results, in the folder that the whole cluster shares."""
+"""Files on any file system that Spark can read, and working space that the whole cluster shares."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's full path, its size in bytes, and when it was changed, in epoch milliseconds."""
+
+    path: str
+    size: int
+    changed_at: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext
@@ -36,6 +46,51 @@ def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in entries)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def list_files(spark: SparkSession, location: str) -> Iterator[StoredFile]:
+    """Every file at or below a location, including those that Spark's readers pass over."""
+    file_system, path = _locate(spark, location)
+    folders = [path]
+    while folders:
+        for entry in file_system.listStatus(folders.pop()):
+            path = entry.getPath()
+            if entry.isDirectory():
+                folders.append(path)
+            else:
+                yield StoredFile(path.toString(), entry.getLen(), entry.getModificationTime())
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a scan has listed, empty ones too. None of them is opened."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    texts = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, texts).toDF(), spark).toDF("uri")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, damaged or not, to a place where there is none yet."""
+    file_system, path = _locate(spark, source)
+    if file_system.getUri().getScheme() == "file":
+        # The usual local file system refuses to read a file that no longer fits its checksum.
+        file_system = file_system.getLocal(file_system.getConf()).getRaw()
+    delete_source = overwrite = False
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        file_system,
+        path,
+        *_locate(spark, target),
+        delete_source,
+        overwrite,
+        spark._jsc.hadoopConfiguration(),
+    )
+
+
 def literal_path(location: str) -> str:
     """A location with the characters escaped that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
@@ -52,10 +107,24 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The copy outlives lost executors, cuts the lineage, and tells Spark its true size.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'stage')}/rows"
+    return _stored(rows, f"{new_folder(rows.sparkSession, 'stage')}/rows")
+
+
+@contextmanager
+def passing_stage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`stage` whose copies go when the block ends, for jobs that never do."""
+    folder = new_folder(spark, "stage")
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -21,7 +22,8 @@ from tallyhouse.sources.schemas import DATE_COLUMNS, INPUT_SCHEMAS
 NOON = datetime(2025, 1, 2, 12)
 
 
-def _arrow_table(rows: Iterable[Mapping], schema: pa.Schema) -> pa.Table:
+def _arrow_table(rows: Iterable[Mapping | tuple], schema: pa.Schema) -> pa.Table:
+    rows = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     money = {field.name for field in schema if pa.types.is_decimal(field.type)}
     exact = [
         {
@@ -36,11 +38,10 @@ def _arrow_table(rows: Iterable[Mapping], schema: pa.Schema) -> pa.Table:
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows with a DDL schema or that of a named input table. Columns left out are null."""
     fields = StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(_arrow_table(named, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(_arrow_table(rows, to_arrow_schema(fields)), fields)
 
 
-def write_tables(folder: Path, tables: Mapping[str, list[Mapping]]) -> str:
+def write_tables(folder: Path, tables: Mapping[str, list[Mapping | tuple]]) -> str:
     """Write a data folder with the sample data's schemas. Tables left out have no rows."""
     for name in INPUT_SCHEMAS:
         schema = pq.read_schema(table_path(f"{os.environ['TEST_DATA_DIR']}/sf0.001", name))
@@ -83,11 +84,42 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, final once the rows were collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, **values: object) -> Iterator[None]:
+    """Set some ``spark.sql`` settings for a while. Underscores stand for dots."""
+    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def data_files(folder: Path | str) -> set[str]:
     """The Parquet files below a folder. Spark names each anew, so equal sets mean no rewrite."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def unreadable(folder: Path | str, names: Iterable[str]) -> Iterator[None]:
+    """Damage some files for a while, so that any job that opens them fails."""
+    contents = {Path(folder, name): Path(folder, name).read_bytes() for name in names}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"damage made up for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, and the rows, of a statement over a data folder's tables."""
     with duckdb.connect() as connection:
