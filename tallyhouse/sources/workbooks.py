@@ -1,6 +1,9 @@
 """Spreadsheet files as one long table of typed cells, read in parallel across files."""
 
-from collections.abc import Iterator
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,7 +14,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import file_name
 from tallyhouse.sources import xlsx
-from tallyhouse.sources.workspace import qualified
+from tallyhouse.sources.workspace import (
+    StoredFile,
+    copy_file,
+    list_files,
+    literal_path,
+    new_folder,
+    qualified,
+)
 
 # The reader travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -22,19 +32,33 @@ CELL_SCHEMA = """
     cell_time timestamp_ntz, fill_rgb string, error string
 """
 BATCH_CELLS = 20_000
+# The paths that Spark's readers may take for bookkeeping or for unfinished copies.
+HIDDEN_PATH = r"(^|/)[_.]|\._COPYING_(/|$)"
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder, as ``file_path`` within it, ``saved_at`` and ``content``.
+    """Every file below a folder, as ``file_path`` within it, ``saved_at`` and ``content``.
 
-    Like every Spark file source, this passes over files of zero length.
+    Spark's file source passes over empty files and hidden names, so a listing supplies those.
     """
-    prefix = qualified(spark, folder).rstrip("/") + "/"
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
-        "content",
-    )
+    start = len(qualified(spark, folder).rstrip("/")) + 1
+    listing = list_files(spark, folder)
+    passed_over = [f for f in listing if not f.size or re.search(HIDDEN_PATH, f.path[start:])]
+    scan = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    seen = _as_files(scan.where("length > 0"), start).where(~F.col("file_path").rlike(HIDDEN_PATH))
+    return seen.unionByName(_as_files(_read_copies(spark, passed_over), start))
+
+
+def read_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """One file, whatever its size or name, in the form of :func:`read_drop_folder`."""
+    start = qualified(spark, path).rindex("/") + 1
+    return _as_files(_read_copies(spark, list(list_files(spark, path))), start)
+
+
+def is_workbook() -> Column:
+    """Whether a ``file_path`` names a workbook, rather than a lock file or another type."""
+    name = file_name("file_path")
+    return name.endswith(".xlsx") & ~name.startswith("~$")
 
 
 def extract_cells(files: DataFrame) -> DataFrame:
@@ -45,30 +69,37 @@ def extract_cells(files: DataFrame) -> DataFrame:
     """
     schema = StructType.fromDDL(CELL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
-
-    def to_batches(rows: list[tuple]) -> list[pa.RecordBatch]:
-        columns = dict(zip(arrow_schema.names, zip(*rows)))
-        return pa.table(columns, arrow_schema).to_batches(BATCH_CELLS) if rows else []
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, no_cell = [], (None,) * (len(arrow_schema) - 4)
+    no_cell = (None,) * (len(arrow_schema) - 4)
+
+    def cells_or_error(content: bytes) -> Iterable[tuple]:
+        """No cell may leave before the file has proved sound, so a long file is read twice."""
+        try:
+            reader = xlsx.read_cells(content)
+            cells = list(islice(reader, BATCH_CELLS))
+            if deque(reader, maxlen=1):
+                cells = xlsx.read_cells(content)
+        except MemoryError:
+            raise
+        except Exception as error:
+            return [(*no_cell, f"{type(error).__name__}: {error}")]
+        return ((*cell, None) for cell in cells)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for *about, content in zip(*batch.columns):
                 file = [value.as_py() for value in about]
-                try:
-                    rows += [(*file, *cell, None) for cell in xlsx.read_cells(content.as_py())]
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    rows.append((*file, *no_cell, f"{type(error).__name__}: {error}"))
-                if len(rows) >= BATCH_CELLS:
-                    yield from to_batches(rows)
-                    rows = []
-        yield from to_batches(rows)
+                yield from ((*file, *found) for found in cells_or_error(content.as_py()))
 
-    name = file_name("file_path")
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = rows_of(batches)
+        while some := list(islice(rows, BATCH_CELLS)):
+            columns = dict(zip(arrow_schema.names, zip(*some)))
+            yield from pa.table(columns, arrow_schema).to_batches()
+
+    # Zipped XML is far more work per byte than Spark assumes when it sizes a scan's tasks.
     return (
-        _spread(files.where(name.endswith(".xlsx") & ~name.startswith("~$")))
+        files.where(is_workbook())
+        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
         .select("file_path", "saved_at", F.sha2("content", 256).alias("content_id"), "content")
         .mapInArrow(read_files, schema)
     )
@@ -85,7 +116,30 @@ def unreadable_files(cells: DataFrame) -> DataFrame:
     return cells.where(F.isnotnull("error")).select("file_path", "error")
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Zipped XML is far more work per byte than Spark assumes when it sizes a scan's tasks."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
+def _read_copies(spark: SparkSession, files: list[StoredFile]) -> DataFrame:
+    """Files as Spark's file source would give them, read from copies under names that it takes."""
+    copies = new_folder(spark, "files")
+    for number, file in enumerate(files):
+        if file.size:
+            copy_file(spark, file.path, f"{copies}/{number}")
+    listing = {
+        "number": pa.array(map(str, range(len(files))), pa.string()),
+        "path": pa.array((file.path for file in files), pa.string()),
+        "changed_at": pa.array((file.changed_at for file in files), pa.int64()),
+    }
+    contents = spark.read.load(literal_path(copies), "binaryFile").select(
+        file_name("path").alias("number"), "content"
+    )
+    return spark.createDataFrame(pa.table(listing)).join(contents, "number", "left").select(
+        "path",
+        F.timestamp_millis("changed_at").alias("modificationTime"),
+        F.nvl("content", F.lit(b"")).alias("content"),
+    )
+
+
+def _as_files(scan: DataFrame, start: int) -> DataFrame:
+    return scan.select(
+        F.substr("path", F.lit(start + 1)).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
+        "content",
+    )
