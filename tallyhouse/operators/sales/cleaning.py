@@ -47,6 +47,15 @@ def drop_cancelled_receipts(lines: DataFrame, cancellations: DataFrame) -> DataF
     return lookup(lines, cancellations.select(*RECEIPT_KEY).distinct(), RECEIPT_KEY, "left_anti")
 
 
+def uncancelled(receipts: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """:func:`drop_cancelled_receipts` for rows that were just aggregated to one per receipt.
+
+    No key is hot by then, so the join can reuse the aggregation's shuffle.
+    """
+    cancelled = cancellations.select(*RECEIPT_KEY).distinct()
+    return receipts.join(cancelled, list(RECEIPT_KEY), "left_anti")
+
+
 def drop_cancelled_items(lines: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Remove only the lines of the items that cancellations name, whatever the quantity."""
     cancelled = cancellations.select(*RECEIPT_ITEM_KEY).distinct()

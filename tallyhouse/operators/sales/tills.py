@@ -1,13 +1,14 @@
 """The point-of-sale tables at each stage on their way from raw rows to the sales detail."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.conditions import any_of
-from tallyhouse.operators.sales import cleaning, detail
+from tallyhouse.operators.sales import cleaning, detail, warehouse
 from tallyhouse.operators.sales.bundle import Feed
 from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.rules import SALES_RULES, SalesRules
@@ -19,11 +20,13 @@ from tallyhouse.sources.schemas import RECEIPT_TABLES
 class Tills:
     """Lazy views over the clean, keyed tables that ``read`` returns by name.
 
-    A table is only read, and a join only planned, by the views that need it.
+    A table is only read, and a join only planned, by the views that need it. A store that knows
+    its sources and days without reading any line offers them as ``listed_days``.
     """
 
     read: Callable[[str], DataFrame]
     rules: SalesRules = SALES_RULES
+    listed_days: Callable[[], Collection[tuple[str, date | None]]] | None = None
 
     @classmethod
     def from_raw(cls, read: Callable[[str], DataFrame], rules: SalesRules = SALES_RULES) -> "Tills":
@@ -45,12 +48,16 @@ class Tills:
     def within(self, *selections: SalesFilter) -> "Tills":
         """Views over the sources, stores and days of any selection, cut down at every scan."""
         is_selected = any_of(selection.on_receipts() for selection in selections)
+        return self.narrowed(lambda rows: rows.where(is_selected))
 
-        def read_selected(name: str) -> DataFrame:
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> "Tills":
+        """Views over the lines, tenders and cancellations that are chosen by their receipt key."""
+
+        def read_chosen(name: str) -> DataFrame:
             rows = self.read(name)
-            return rows.where(is_selected) if name in RECEIPT_TABLES else rows
+            return choose(rows) if name in RECEIPT_TABLES else rows
 
-        return Tills(read_selected, self.rules)
+        return Tills(read_chosen, self.rules)
 
     def feed(self) -> Feed:
         """The detail and tenders as input for reports."""
@@ -76,11 +83,6 @@ class Tills:
         """Clean versions of the item master."""
         return self.read("item_master")
 
-    @cached_property
-    def store_days(self) -> DataFrame:
-        """The stores and days that have any line."""
-        return self.lines.select(*cleaning.STORE_DAY).distinct()
-
     @cached_property
     def live_lines(self) -> DataFrame:
         """Clean lines without cancelled receipts."""
@@ -89,7 +91,14 @@ class Tills:
     def live_values(self, *columns: str) -> DataFrame:
         """Each live receipt's distinct values of some columns, for which no others are read."""
         values = self.lines.select(*cleaning.RECEIPT_KEY, *columns).distinct()
-        return cleaning.drop_cancelled_receipts(values, self.cancellations)
+        drop = cleaning.drop_cancelled_receipts if columns else cleaning.uncancelled
+        return drop(values, self.cancellations)
+
+    @cached_property
+    def receipt_facts(self) -> DataFrame:
+        """The warehouse totals of each live receipt."""
+        receipts = warehouse.receipt_facts(self.lines, self.rules)
+        return cleaning.uncancelled(receipts, self.cancellations)
 
     @cached_property
     def live_receipts(self) -> DataFrame:

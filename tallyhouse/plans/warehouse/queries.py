@@ -23,13 +23,13 @@ def item_level_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live receipt's totals and warehouse net sales."""
-    return warehouse.receipt_facts(Tills.in_folder(spark, data_dir).live_lines)
+    return Tills.in_folder(spark, data_dir).receipt_facts
 
 
 def payment_cash_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt's warehouse net by payment type, with cash as the remainder."""
     tills = Tills.in_folder(spark, data_dir)
-    return warehouse.payment_facts(warehouse.receipt_facts(tills.live_lines), tills.tenders)
+    return warehouse.payment_facts(tills.receipt_facts, tills.tenders)
 
 
 def item_net_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
