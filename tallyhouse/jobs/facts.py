@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.jobs.concurrency import run_together
-from tallyhouse.operators.keyed import side_by_side
+from tallyhouse.operators.keyed import matching, side_by_side
 from tallyhouse.operators.sales import warehouse
 from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.operators.sales.tills import Tills
 from tallyhouse.sources.tables import ParquetTable, Partition
-from tallyhouse.sources.workspace import stage
+from tallyhouse.sources.workspace import passing_stage
 
 _RECEIPT = "source_database string, store_name string, sales_no string, business_date date"
 FACT_SCHEMAS = {
@@ -80,23 +80,30 @@ class FactStore:
         return Facts(*run_together(self.spark, *(self.table(name).read for name in FACT_SCHEMAS)))
 
     def build(self, tills: Tills) -> None:
-        """Replace all facts by those of the tills, whose lines are cleaned once for all three."""
-        lines = stage(tills.live_lines.drop("item_no", "c_date", "uploaded_at"))
-        self._write(lines, tills, ParquetTable.overwrite)
+        """Replace all facts by those of the tills."""
+        self._write(tills, ParquetTable.overwrite)
 
     def rebuild_days(self, tills: Tills, days: Collection[Partition]) -> None:
         """Replace some days' facts by those of tills that hold just these days."""
-        replace_days = partial(ParquetTable.replace_partitions, partitions=days)
-        self._write(tills.live_lines, tills, replace_days)
+        self._write(tills, partial(ParquetTable.replace_partitions, partitions=days))
 
-    def _write(
-        self, lines: DataFrame, tills: Tills, store: Callable[[ParquetTable, DataFrame], None]
+    def rebuild_store_days(
+        self, tills: Tills, store_days: DataFrame, days: Collection[Partition]
     ) -> None:
-        receipts = warehouse.receipt_facts(lines, tills.rules)
-        facts = {
-            "receipts": receipts,
-            "payments": warehouse.payment_facts(receipts, tills.tenders),
-            "items": warehouse.item_facts(lines, tills.rules),
-        }
-        writes = (partial(store, self.table(name), rows) for name, rows in facts.items())
-        run_together(self.spark, *writes)
+        """Compute only some stores' facts again, on ``days``. Other stores keep theirs."""
+        chosen = tills.narrowed(lambda rows: matching(rows, store_days, STORE_DAY))
+        upsert = partial(ParquetTable.upsert, keys=STORE_DAY, replaced=store_days, touched=days)
+        self._write(chosen, upsert)
+
+    def _write(self, tills: Tills, store: Callable[[ParquetTable, DataFrame], None]) -> None:
+        """Live lines and receipts are computed once for all three tables."""
+        with passing_stage(self.spark) as stage:
+            lines = stage(tills.live_lines.drop("item_no", "c_date", "uploaded_at"))
+            receipts = stage(warehouse.receipt_facts(lines, tills.rules))
+            facts = {
+                "receipts": receipts,
+                "payments": warehouse.payment_facts(receipts, tills.tenders),
+                "items": warehouse.item_facts(lines, tills.rules),
+            }
+            writes = (partial(store, self.table(name), rows) for name, rows in facts.items())
+            run_together(self.spark, *writes)

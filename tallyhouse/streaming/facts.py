@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.jobs.facts import FactStore
-from tallyhouse.jobs.lake import Lake, lake_rows
+from tallyhouse.jobs.lake import Lake
 from tallyhouse.operators.keyed import stacked
+from tallyhouse.operators.sales.cleaning import STORE_DAY, trim_text, with_business_date
 from tallyhouse.rules import SALES_RULES, SalesRules
 from tallyhouse.sources.schemas import RECEIPT_TABLES
+from tallyhouse.sources.workspace import passing_stage
 
 
 def maintain_facts(
@@ -20,19 +22,23 @@ def maintain_facts(
     checkpoint: str,
     rules: SalesRules = SALES_RULES,
 ) -> DataStreamWriter:
-    """Land three streams in the lake, and rebuild the facts of the days that a batch touches.
+    """Land three streams in the lake, and rebuild the facts of each batch's stores and days.
 
     A cancellation retracts a receipt however late it comes, so days are rebuilt, not added to.
     The streams run as one query, which makes it the only writer of the facts.
     """
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        # The tables share source and closing time, so one look at the batch finds all its days.
-        days = lake.table("pos_lines").partitions_of(lake_rows("pos_lines", batch))
-        if not days:
-            return
-        lake.merge_all({name: batch.where(F.col("table_name") == name) for name in RECEIPT_TABLES})
-        facts.rebuild_days(lake.tills(days, rules), days)
+        with passing_stage(lake.spark) as stage:
+            arrived = stage(batch)
+            # The tables share the receipt key, so one look at the batch finds all that it touches.
+            keyed = with_business_date(trim_text(arrived))
+            store_days = stage(keyed.select(*STORE_DAY).distinct())
+            days = facts.table("receipts").partitions_of(store_days)
+            if days:
+                origin = F.col("table_name")
+                lake.merge_all({name: arrived.where(origin == name) for name in RECEIPT_TABLES})
+                facts.rebuild_store_days(lake.tills(days, rules), store_days, days)
 
     changes = stacked(
         stream.withColumn("table_name", F.lit(name))

@@ -62,7 +62,7 @@ def test_facts_follow_cancellations_that_come_early_or_late(spark, deliver, tmp_
 
 def test_a_batch_that_failed_halfway_is_completed_without_doubles(spark, deliver, tmp_path):
     class UnreachableFacts(FactStore):
-        def rebuild_days(self, tills, days):
+        def rebuild_store_days(self, tills, store_days, days):
             raise OSError("storage went away")
 
     lake, root = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "facts")
