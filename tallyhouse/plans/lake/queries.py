@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import local_time
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.jobs.lake import LAKE_DAY, Lake, lake_rows
-from tallyhouse.jobs.monthly import MonthlyStore
+from tallyhouse.jobs.monthly import MonthlyStore, months_with_lines
 from tallyhouse.operators.insights.estimates import SOURCE_MONTH
 from tallyhouse.operators.keyed import side_by_side, stacked
+from tallyhouse.operators.sales.display import in_shared_columns
+from tallyhouse.operators.sales.filters import SalesFilter
+from tallyhouse.operators.sales.periods import OUTLET, PERIOD
 from tallyhouse.operators.sales.tills import Tills
 from tallyhouse.sources.inputs import read_table, read_till_table
 from tallyhouse.sources.schemas import DATE_COLUMNS, RECEIPT_TABLES
 from tallyhouse.sources.workspace import new_folder, stage
 
+REPORT_REQUEST = SalesFilter(date(2024, 12, 9), date(2025, 1, 26), weekdays=(1, 2, 3, 4, 5, 6))
+
 
 def count_rows(tables: Mapping[str, DataFrame], by: Sequence[str], name: str) -> DataFrame:
     """The rows of several tables, counted as ``name`` per ``table_name`` and the ``by`` columns."""
@@ -24,13 +29,17 @@ def count_rows(tables: Mapping[str, DataFrame], by: Sequence[str], name: str) ->
     return stacked(named).groupBy("table_name", *by).agg(F.count("*").alias(name))
 
 
-def _uploaded_before(rows: DataFrame, moment: datetime) -> DataFrame:
+def uploaded_before(rows: DataFrame, moment: datetime) -> DataFrame:
     """A till table as it stood at an earlier moment. The item master has no upload times."""
     if "uploaded_at" not in rows.columns:
         return rows
     return rows.where(F.col("uploaded_at") < local_time(moment))
 
 
+def _tills_at(spark: SparkSession, data_dir: str, moment: datetime) -> Tills:
+    return Tills.from_raw(lambda name: uploaded_before(read_table(spark, data_dir, name), moment))
+
+
 def lake_initial_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,7 +68,7 @@ def lake_incremental_sync(
     """
     lake, by = Lake(spark, output_dir or new_folder(spark, "lake")), ["source_database"]
     sources = {name: read_table(spark, data_dir, name) for name in RECEIPT_TABLES}
-    lake.sync_all({name: _uploaded_before(rows, first_sync) for name, rows in sources.items()})
+    lake.sync_all({name: uploaded_before(rows, first_sync) for name, rows in sources.items()})
     # A sync only adds files, so these keep showing the lake as it is now.
     before = {name: lake.table(name).read() for name in sources}
     fetched = lake.sync_all(sources)
@@ -92,7 +101,7 @@ def lake_backfill_days(
     """Load the sales lines as they stood at ``loaded_at``, rebuild some days, and compare."""
     lake = Lake(spark, output_dir or new_folder(spark, "lake"))
     source, table = read_table(spark, data_dir, "pos_lines"), lake.table("pos_lines")
-    lake.merge("pos_lines", _uploaded_before(source, loaded_at))
+    lake.merge("pos_lines", uploaded_before(source, loaded_at))
     before = stage(table.read().groupBy(*LAKE_DAY).agg(F.count("*").alias("rows_before")))
     lake.backfill("pos_lines", source, first, last)
     after = table.read().groupBy(*LAKE_DAY).agg(
@@ -118,9 +127,7 @@ def monthly_detail_refresh(
 ) -> DataFrame:
     """Build the monthly store as of ``built_at``, refresh some days, and total each month."""
     store = MonthlyStore(spark, output_dir or new_folder(spark, "monthly"))
-    store.refresh(
-        Tills.from_raw(lambda name: _uploaded_before(read_table(spark, data_dir, name), built_at))
-    )
+    store.refresh(_tills_at(spark, data_dir, built_at))
     rebuilt = store.refresh(Tills.in_folder(spark, data_dir), first, last)
     detail = store.detail.read().groupBy(*SOURCE_MONTH).agg(
         F.count("*").alias("detail_rows"), money_sum("net_sales").alias("net_sales")
@@ -136,3 +143,34 @@ def monthly_detail_refresh(
         "tender_rows",
         "tender_amt",
     )
+
+
+def monthly_store_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: SalesFilter = REPORT_REQUEST,
+    built_at: datetime = datetime(2025, 1, 3),
+) -> DataFrame:
+    """The four period reports of a selection from the monthly store, in one table.
+
+    A new store starts with the month before ``built_at``, as the tills had it then.
+    """
+    store = MonthlyStore(spark, output_dir or new_folder(spark, "monthly"))
+    if not store.months():
+        earlier = _tills_at(spark, data_dir, built_at)
+        last_month = SalesFilter().during("last_month", built_at.date())
+        store.build(earlier, months_with_lines(earlier, last_month))
+    bundle = store.reports(Tills.in_folder(spark, data_dir), selection)
+    reports = stacked(
+        in_shared_columns(bundle.report(name), name, ["category_code", "wastage"])
+        for name in ("payment", "discount", "product", "promotion")
+    )
+    own_columns = {
+        "is_total": F.when(F.col("report") == "payment", F.col("is_total")),
+        "transactions": F.col("transactions").cast("long"),
+    }
+    return reports.withColumns(own_columns).select(
+        "report", *PERIOD, *OUTLET, "label", "category_code", "is_total", "amount",
+        "transactions", "quantity", "wastage", "bill_sales", "amount_ratio",
+    )
