@@ -9,10 +9,14 @@ import pytest
 from tallyhouse.jobs.campaigns import CampaignStore
 from tallyhouse.jobs.exports import export_reports
 from tallyhouse.jobs.facts import FactStore
+from tallyhouse.jobs.lake import Lake
 from tallyhouse.jobs.monthly import MonthlyStore
+from tallyhouse.jobs.sync import SalesStores
 from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
+from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.operators.sales.filters import SalesFilter
-from tests.helpers import data_files, frame, rows_of, till_row, tills_of
+from tallyhouse.sources.exports import export
+from tests.helpers import data_files, frame, rows_of, till_row, tills_of, unreadable
 
 NOVEMBER, DECEMBER, JANUARY = (
     till_row(c_date=datetime(year, month, 5), sub_total=10, tender_amt=10, item_name="Tea")
@@ -49,6 +53,69 @@ def test_a_refresh_builds_missing_and_touched_months_only(spark, tmp_path):
     assert rows_of(store.detail.read(), "net_sales") == [(10,), (99,)]
 
 
+def test_a_month_that_came_out_empty_stays_built_and_is_not_read_again(spark, tmp_path):
+    lake, store = Lake(spark, str(tmp_path / "lake")), MonthlyStore(spark, str(tmp_path / "months"))
+    tables = {"pos_lines": [NOVEMBER, DECEMBER, JANUARY], "pos_cancellations": [NOVEMBER]}
+    lake.merge_all({name: frame(spark, name, rows) for name, rows in tables.items()})
+    store.refresh(lake.tills())
+    with unreadable(lake.root, (name for name in data_files(lake.root) if "2024-12" not in name)):
+        rebuilt = store.refresh(lake.tills(), date(2024, 12, 9), date(2024, 12, 9))
+    assert rebuilt == {("alpha", "2024-12")}
+
+
+def test_reports_build_only_the_missing_months_that_they_need(spark, tmp_path):
+    store = MonthlyStore(spark, str(tmp_path))
+    store.refresh(tills_of(spark, [DECEMBER]))
+    end_of_january = {**JANUARY, "c_date": datetime(2025, 1, 30)}
+    tills = tills_of(spark, [NOVEMBER, {**DECEMBER, "sub_total": 99}, JANUARY, end_of_january])
+    request = SalesFilter(date(2024, 12, 2), date(2025, 1, 9))
+    report = store.reports(tills, request).report("product", DisplayOptions(["Monthly"], True))
+    assert rows_of(report, "period", "gross_sales") == [("2024-12", 10), ("2025-01", 10)]
+    assert rows_of(store.detail.read(), "sales_month") == [("2024-12",), *[("2025-01",)] * 2]
+    files = data_files(tmp_path)
+    store.reports(tills, request)
+    assert data_files(tmp_path) == files
+
+
+def test_only_the_named_stores_get_new_facts(spark, tmp_path):
+    facts, day = FactStore(spark, str(tmp_path)), JANUARY["c_date"].date()
+    stores = [{**JANUARY, "store_name": name} for name in (None, "Pier", "Quay")]
+    facts.build(tills_of(spark, stores))
+    later = tills_of(spark, [{**row, "sub_total": 25} for row in stores], cancellations=stores[2:])
+    touched = later.lines.where("store_name IS DISTINCT FROM 'Pier'").select(*STORE_DAY)
+    facts.rebuild_store_days(later, touched, {("alpha", day)})
+    assert rows_of(facts.read().receipts, "store_name", "net_sales") == [(None, 25), ("Pier", 10)]
+
+
+def test_the_routine_run_carries_on_past_a_source_that_is_down(spark, tmp_path, monkeypatch):
+    stores, attempts = SalesStores(spark, str(tmp_path)), []
+
+    def source(lines, category):
+        items = [{"item_name": "Tea", "category_code": category}]
+        tables = {"pos_lines": lines, "item_master": items}
+        return lambda name: frame(spark, name, tables.get(name, []))
+
+    def down(*asked):
+        attempts.append(asked)
+        raise ConnectionError("no answer")
+
+    def beta_and_combined():
+        return {name for name in data_files(tmp_path) if "=beta" in name or "combined" in name}
+
+    stores.sync(dict.fromkeys(["alpha", "beta"], source([DECEMBER], "HOT")))
+    untouched, grown = beta_and_combined(), source([DECEMBER, JANUARY], "ICED")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(MonthlyStore, "build", lambda *_: 1 / 0)
+        stores.sync({"alpha": grown, "beta": down})
+    assert len(attempts) == 3
+    assert stores.sync({"alpha": grown, "beta": down}) == (["alpha"], {"beta": "no answer"})
+    assert beta_and_combined() == untouched
+    assert rows_of(stores.monthly.detail.read(), "source_database", "category_code") == [
+        ("alpha", "ICED"), ("alpha", "ICED"), ("beta", "HOT")
+    ]
+    assert (stores.facts.read().receipts.count(), stores.combined.tills().lines.count()) == (3, 2)
+
+
 ODD_NAMES = ['6" Roll, hot', "Two\nlines", "Two\r\nlines", "back\\slash", "海鮮 Açaí"]
 WHOLE_PERIOD = DisplayOptions(modes=["Period"])
 
@@ -94,6 +161,10 @@ def test_an_export_replaces_the_earlier_one_in_any_format(bundle, tmp_path):
     assert not list(tmp_path.rglob("*.csv"))
 
 
+def test_a_folder_name_is_never_taken_for_a_pattern(spark, tmp_path):
+    assert rows_of(export(spark.range(1), str(tmp_path / "out [1]"), "{ids}")) == [(0,)]
+
+
 def test_an_export_never_replaces_other_peoples_files(bundle, tmp_path):
     notes = tmp_path / "payment" / "notes.txt"
     notes.parent.mkdir()
