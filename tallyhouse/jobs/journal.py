@@ -11,16 +11,17 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators.journal.rows import rows_from_cells
 from tallyhouse.operators.journal.tables import Journal, ParsedJournal, parse_journal
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, side_by_side
 from tallyhouse.rules import JOURNAL_RULES, JournalRules
 from tallyhouse.sources.exports import export
 from tallyhouse.sources.inputs import literal_table
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.sources.workbooks import extract_cells, unreadable_files
+from tallyhouse.sources.workbooks import extract_cells, is_workbook, unreadable_files
 from tallyhouse.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
+LOAD = ("file_path", "load_date")
 _RECEIPT = """
     header_row bigint, receipt_no string, store_code string, receipt_date date, receipt_time string
 """
@@ -64,44 +65,61 @@ class JournalStore:
         """All stored loads."""
         return Journal(*(self.table(name).read() for name in ("receipts", "lines", "payments")))
 
-    def load(self, journal_rows: DataFrame, stock: DataFrame | None = None) -> ParsedJournal:
+    def load(
+        self,
+        journal_rows: DataFrame,
+        stock: DataFrame | None = None,
+        files: DataFrame | None = None,
+    ) -> ParsedJournal:
         """Parse and store journal files. Without a stock list, lines get no categories.
 
         Lines and payments never hold null text or amounts: blank cells read as empty or 0.
+        ``files`` lists the ``file_path`` and ``load_date`` of the loads, if some have no rows.
         """
         if stock is None:
             stock = literal_table(
                 self.spark, [], "stock_code string, category string, order_type string"
             )
-        files = journal_rows.groupBy("file_path", "load_date").agg(
-            F.count("*").alias("journal_rows")
-        )
-        journal, loads = run_together(
-            self.spark, lambda: parse_journal(journal_rows, stock, self.rules), lambda: stage(files)
-        )
+        counts = journal_rows.groupBy(*LOAD).agg(F.count("*").alias("journal_rows"))
+        if files is not None:
+            counts = side_by_side(LOAD, counts, files.select(*LOAD))
+        parse = partial(parse_journal, journal_rows, stock, self.rules)
+        journal, loads = run_together(self.spark, parse, partial(stage, counts))
         contents = {
-            "loads": loads,
             "receipts": journal.receipts,
             "lines": lookup(journal.lines, loads, ["file_path"]),
             "payments": lookup(journal.payments, loads, ["file_path"]),
             "wastage": lookup(journal.wastage(), loads, ["file_path"]),
         }
-        writes = (
-            partial(self.table(name).upsert, rows, ["file_path"], replaced=loads)
-            for name, rows in contents.items()
-        )
-        run_together(self.spark, *writes)
+        register = self.table("loads")
+        earlier = lookup(register.read(), loads.select("file_path"), ["file_path"], "left_semi")
+        dates = register.partitions_of(earlier.unionByName(loads))
+
+        def replace(name: str, rows: DataFrame) -> None:
+            self.table(name).upsert(rows, ["file_path"], replaced=loads, touched=dates)
+
+        run_together(self.spark, *(partial(replace, *table) for table in contents.items()))
+        # The loads tell a rerun where a file's earlier rows lie, so they change last.
+        replace("loads", loads)
         return journal
 
     def import_workbooks(self, files: DataFrame, stock: DataFrame | None = None) -> ParsedJournal:
-        """Load spreadsheet files. Unreadable ones go to the report ``unreadable_files``."""
+        """Load spreadsheet files. A readable one replaces its earlier rows even if it has none.
+
+        An unreadable one replaces nothing, and goes to the report ``unreadable_files``.
+        """
         cells = stage(extract_cells(files))
         failures = export(unreadable_files(cells), self.root, "unreadable_files").count()
         if failures:
             log.warning(
                 "%d journal files are unreadable; see %s/unreadable_files", failures, self.root
             )
-        return self.load(stage(rows_from_cells(cells)), stock)
+        readable = (
+            files.where(is_workbook())
+            .select("file_path", F.col("saved_at").cast("date").alias("load_date"))
+            .join(unreadable_files(cells), "file_path", "left_anti")
+        )
+        return self.load(stage(rows_from_cells(cells)), stock, readable)
 
     def profile(self) -> DataFrame:
         """Per loaded file: what is stored of it, its stores and dates, and its payment mix."""

@@ -14,6 +14,16 @@ TOTAL_FIELDS = (
 )
 
 
+def is_heading() -> Column:
+    """Whether a parsed row is one of the two that tell of their receipt as a whole."""
+    return F.col("row_no") - F.col("header_row") <= 1
+
+
+def is_payment() -> Column:
+    """Whether a parsed row records a payment."""
+    return F.col("role") == "payment"
+
+
 def receipt_headers(rows: DataFrame) -> DataFrame:
     """Each receipt's number, store, date, time, terminal and cashier.
 
@@ -29,7 +39,7 @@ def receipt_headers(rows: DataFrame) -> DataFrame:
     number = F.max(F.when(is_opening, F.col("receipt_no")))
     midnight = F.when(first_seen("receipt_date").isNotNull(), "00:00:00").otherwise("")
     return (
-        rows.where(row_no - header_row <= 1)
+        rows.where(is_heading())
         .withColumn("header_row", F.explode(read_by))
         .groupBy(*JOURNAL_RECEIPT)
         .agg(
@@ -95,7 +105,7 @@ def kept(receipts: DataFrame) -> DataFrame:
 
 def payment_rows(rows: DataFrame) -> DataFrame:
     """The parsed rows that record a payment."""
-    return rows.where(F.col("role") == "payment")
+    return rows.where(is_payment())
 
 
 def receipt_payments(rows: DataFrame, receipts: DataFrame) -> DataFrame:

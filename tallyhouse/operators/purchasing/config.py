@@ -1,17 +1,22 @@
 """The hand-kept purchasing settings as clean dimensions. A missing sheet gives an empty one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_key, non_blank, or_empty, upper_key
 from tallyhouse.operators.keyed import greatest_per, stacked
+from tallyhouse.sources.drift import conform
+from tallyhouse.sources.schemas import OUTLETS
 from tallyhouse.sources.workbooks import cell_as_text
 
 ALL_OUTLETS = "ALL"
 SCHEDULE_SHEET = "Delivery Schedule"
 SETTING_COLUMNS = ("col_a", "col_b", "col_c")
+OUTLET_SHEET = "Outlets"
+OUTLET_COLUMNS = ("outlet_code", "full_name", "email", "address", "delivery_day", "brand")
 # The most rows that a sheet can have.
 SHEET_ROWS = 2**20
 
@@ -93,10 +98,25 @@ def _sheet(settings: DataFrame, name: str) -> DataFrame:
 
 def settings_from_cells(cells: DataFrame) -> DataFrame:
     """The rows of a settings workbook from its extracted cells, without each sheet's captions."""
+    return _rows_from_cells(cells.where(non_blank("sheet_name") != OUTLET_SHEET), SETTING_COLUMNS)
+
+
+def outlets_from_cells(cells: DataFrame) -> DataFrame:
+    """The outlet list of a settings workbook. What its sheet has no column for is null."""
+    listed = _rows_from_cells(cells.where(non_blank("sheet_name") == OUTLET_SHEET), OUTLET_COLUMNS)
+    return conform(listed, OUTLETS)
+
+
+def sheet_row() -> Column:
+    """The number within its sheet of a row that was read from a workbook."""
+    return (F.col("row_id") - 1) % SHEET_ROWS + 1
+
+
+def _rows_from_cells(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     row_id = F.col("sheet_no").cast("long") * SHEET_ROWS + F.col("row_no")
     columns = (
         F.max(F.when(F.col("col_no") == col_no, cell_as_text())).alias(name)
-        for col_no, name in enumerate(SETTING_COLUMNS, 1)
+        for col_no, name in enumerate(names, 1)
     )
     below_captions = cells.where(F.col("row_no") > 1)
     return below_captions.groupBy(row_id.alias("row_id"), "sheet_name").agg(*columns)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.journal import JournalStore
+from tallyhouse.jobs.masters import usable_stock
 from tallyhouse.operators.journal import lines, receipts, stores
 from tallyhouse.operators.journal.lines import JOURNAL_LINE
 from tallyhouse.operators.journal.rows import JOURNAL_RECEIPT, parse_rows
 from tallyhouse.operators.journal.stock import stock_master
 from tallyhouse.operators.journal.tables import parse_journal
 from tallyhouse.operators.sales.tills import Tills
-from tallyhouse.sources.inputs import has_table, read_table
+from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.workspace import new_folder, stage
 
 
@@ -35,7 +36,7 @@ def journal_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of all journal receipts."""
-    rows = _rows(spark, data_dir)
+    rows = stage(_rows(spark, data_dir).where(receipts.is_heading() | receipts.is_payment()))
     return receipts.receipt_payments(rows, receipts.receipt_headers(rows))
 
 
@@ -114,9 +115,7 @@ def all_source_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def journal_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the journals' receipts, lines, payments and wastage, and profile each file."""
     store = JournalStore(spark, output_dir or new_folder(spark, "journal"))
-    has_stock = has_table(spark, data_dir, "stock_sheet")
-    stock = stock_master_load(spark, data_dir) if has_stock else None
-    store.load(read_table(spark, data_dir, "journal_rows"), stock)
+    store.load(read_table(spark, data_dir, "journal_rows"), usable_stock(spark, data_dir))
     return store.profile()
 
 

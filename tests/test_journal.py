@@ -5,10 +5,18 @@ import pytest
 from tallyhouse.jobs.journal import JournalStore
 from tallyhouse.operators.journal.stock import stock_master
 from tallyhouse.operators.journal.tables import parse_journal
-from tallyhouse.plans.journal.queries import journal_workbook_import
+from tallyhouse.plans.journal.queries import journal_load, journal_workbook_import
 from tallyhouse.plans.statements import self_contained
 from tests.awkward import awkward_tables
-from tests.helpers import NOON, assert_equals_sql, data_files, frame, rows_of, write_tables
+from tests.helpers import (
+    NOON,
+    assert_equals_sql,
+    data_files,
+    frame,
+    rows_of,
+    unreadable,
+    write_tables,
+)
 from tests.workbook_builder import sheet_of, workbook
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
@@ -89,7 +97,8 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, stock, tmp_path):
     store.load(journal(spark, *((path, day, receipt()) for path, day in days.items())), stock)
     untouched = {name for name in data_files(tmp_path) if str(TUESDAY) in name}
     again = [("moved", WEDNESDAY, receipt(payment="CASH") * 2), ("emptied", MONDAY, [["No sales"]])]
-    store.load(journal(spark, *again), stock)
+    with unreadable(tmp_path, untouched - {name for name in untouched if "loads" in name}):
+        store.load(journal(spark, *again), stock)
     assert rows_of(store.profile(), "file_path", "load_date", "line_count", "payment_types") == [
         ("apart", TUESDAY, 5, "VISA=1"),
         ("beside", MONDAY, 5, "VISA=1"),
@@ -119,6 +128,19 @@ def test_importing_a_workbook_again_replaces_it_and_reports_broken_ones(spark, s
     report = spark.read.csv(str(tmp_path / "unreadable_files"), header=True)
     assert rows_of(report, "file_path") == [("empty.xlsx",)]
 
+    emptied = [("a.xlsx", NOON, workbook({"Journal": ""}))]
+    store.import_workbooks(frame(spark, "workbook_files", emptied), stock)
+    counts = rows_of(store.profile(), "file_path", "receipts", "line_count", "payment_count")
+    assert counts == [("a.xlsx", 0, 0, 0)]
+
+
+def test_a_damaged_stock_file_only_costs_the_categories(spark, tmp_path, caplog):
+    rows = journal(spark, ("a", MONDAY, receipt())).toArrow().to_pylist()
+    folder = write_tables(tmp_path, {"journal_rows": rows})
+    (tmp_path / "stock_sheet.parquet").write_bytes(b"damage made up for the test")
+    assert rows_of(journal_load(spark, folder), "receipts", "line_count") == [(1, 5)]
+    assert "stock list cannot be read" in caplog.text
+
 
 def test_workbooks_give_the_receipts_of_the_rows_they_were_made_from(spark, tmp_path):
     rows, sheets = awkward_tables(seed=2)["journal_rows"], {}
