@@ -1,5 +1,7 @@
 """Saved campaigns: validating and folding their changes, and measuring all of them at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.functions.text import is_blank, trimmed
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.operators.sales.cleaning import RECEIPT_KEY, STORE_DAY
-from tallyhouse.operators.sales.filters import SalesFilter
-from tallyhouse.operators.sales.periods import with_shares
-from tallyhouse.operators.sales.products import PROMOTION_RATIOS
+from tallyhouse.operators.sales.filters import SalesFilter, filter_sales
+from tallyhouse.operators.sales.periods import PERIOD_MODES, with_shares
+from tallyhouse.operators.sales.products import PROMOTION_RATIOS, labelled_promotions
+from tallyhouse.sources.workspace import stage
 
 # The fields of a saved campaign. The payload's own id and created_at are not trusted.
 PAYLOAD_FIELDS = {
@@ -30,6 +33,9 @@ PAYLOAD_FIELDS = {
 LISTS = tuple(name for name, kind in PAYLOAD_FIELDS.items() if kind.startswith("array"))
 # The lists that mean the same in a campaign and in a report filter.
 FILTER_LISTS = ("weekdays", "outlets", "categories", "products", "discounts")
+# The lists that choose among a store's lines, most selective first, with the column of each.
+LINE_LISTS = {"products": "item_name", "discounts": "disc_name", "categories": "category_code"}
+ANY_LINE = "any"
 DATES = ("date_from", "date_to")
 SETTINGS = ("name", *DATES, *LISTS)
 
@@ -124,55 +130,109 @@ def with_base_filter(campaigns: DataFrame, base: SalesFilter) -> DataFrame:
     return campaigns.withColumns(filled)
 
 
-def campaign_results(lines: DataFrame, store_days: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Every campaign's sales per store and item, or per discount if it only names discounts.
+def campaign_lines(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The sales that each campaign selects, each once, by receipt, ``grouped_by`` and ``label``.
+
+    The label is the discount if the campaign only names discounts, and else the item.
 
-    Campaigns are spelled out over ``store_days``, the distinct stores and days with sales, so that
-    a line is only ever compared with those that run in its store on its day.
+    Campaigns are spelled out over the stores and days with sales, and over the entries of their
+    most selective list. A line therefore only meets campaigns that run where and when it was sold
+    and that name its product, discount or category, or none of these.
     """
-    choices = {"categories": "category_code", "products": "item_name", "discounts": "disc_name"}
-    running = _running_campaigns(
-        campaigns.withColumns({name: F.transform(name, lambda v: F.lower(v)) for name in choices}),
-        store_days,
+    sold = stage(lines.select(*RECEIPT_KEY, *LINE_LISTS.values(), "sub_total", "qty"))
+    store_days = stage(sold.select(*STORE_DAY).distinct())
+    lowered = {name: F.transform(name, lambda value: F.lower(value)) for name in LINE_LISTS}
+    hooked = campaigns.withColumns(lowered).withColumn("hooks", _campaign_hooks())
+    running = _running_campaigns(hooked, store_days).select(
+        *STORE_DAY, "campaign_id", *LINE_LISTS, F.explode("hooks").alias("hook")
     )
-    sold = (
-        lines.groupBy(*RECEIPT_KEY, *choices.values())
-        .agg(money_sum("sub_total").alias("sub_total"), money_sum("qty").alias("qty"))
-        .withColumns({f"lower_{column}": F.lower(column) for column in choices.values()})
-    )
-    chosen = all_of(_allows(name, F.col(f"lower_{column}")) for name, column in choices.items())
+    hooks = (_hook(name, F.lower(column)) for name, column in LINE_LISTS.items())
+    offered = sold.withColumn("hook", F.explode(F.array(F.lit(ANY_LINE), *hooks)))
+
+    chosen = all_of(_allows(name, F.lower(column)) for name, column in LINE_LISTS.items())
     by_discount = (F.size("discounts") > 0) & (F.size("products") == 0)
-    store = ("campaign_id", "source_database", "store_name")
-    results = (
-        lookup(sold, running.select(*STORE_DAY, "campaign_id", *choices), STORE_DAY, "inner")
-        .withColumn("label", F.when(by_discount, F.col("disc_name")).otherwise(F.col("item_name")))
-        .where(chosen & (F.col("label") != ""))
-        .groupBy(*store, "label")
-        .agg(
-            money_sum("sub_total").alias("gross_sales"),
-            F.count_distinct("sales_no").alias("transactions"),
-            money_sum("qty").alias("quantity"),
+    label = F.when(by_discount, F.col("disc_name")).otherwise(F.col("item_name"))
+    return (
+        lookup(offered, running, [*STORE_DAY, "hook"], "inner")
+        .where(chosen & (label != ""))
+        .select(
+            "campaign_id",
+            *RECEIPT_KEY,
+            F.when(by_discount, "discount").otherwise("item").alias("grouped_by"),
+            label.alias("label"),
+            "sub_total",
+            "qty",
         )
     )
+
+
+def campaign_results(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Every campaign's sales per store and label, each with its share of the store's."""
+    store = ("campaign_id", "source_database", "store_name")
+    results = campaign_lines(lines, campaigns).groupBy(*store, "label").agg(
+        money_sum("sub_total").alias("gross_sales"),
+        F.count_distinct("sales_no").alias("transactions"),
+        money_sum("qty").alias("quantity"),
+    )
     return with_shares(results, store, PROMOTION_RATIOS)
 
 
+def campaign_promotions(
+    lines: DataFrame,
+    tenders: DataFrame,
+    campaigns: DataFrame,
+    base: SalesFilter,
+    modes: Sequence[str] = PERIOD_MODES,
+) -> DataFrame:
+    """Every campaign's promotion report, with what the campaign leaves open taken from ``base``.
+
+    What a campaign sets replaces the base's setting, even if it is wider. The base alone decides
+    the sources, payments, months and weeks.
+    """
+    fixed = SalesFilter(
+        sources=base.sources, months=base.months, weeks=base.weeks, payments=base.payments
+    )
+    lines, _ = filter_sales(lines, tenders, fixed)
+    merged = with_base_filter(campaigns, base).withColumn("brands", F.array().cast("array<string>"))
+    return labelled_promotions(campaign_lines(lines, merged), modes, per=["campaign_id"])
+
+
+def _hook(name: str, value: Column) -> Column:
+    """The join key of one list's entry. Empty values have none: most lines have no discount."""
+    return F.when(value != "", F.concat(F.lit(f"{name}:"), value))
+
+
+def _campaign_hooks() -> Column:
+    """The hooks of a campaign's first list that has entries and no empty one."""
+
+    def case(name: str) -> tuple[Column, Column]:
+        is_selective = (F.size(name) > 0) & ~F.exists(name, lambda value: value.eqNullSafe(""))
+        return is_selective, F.array_distinct(F.transform(name, lambda value: _hook(name, value)))
+
+    return first_match(map(case, LINE_LISTS), F.lit([ANY_LINE]))
+
+
 def _running_campaigns(campaigns: DataFrame, store_days: DataFrame) -> DataFrame:
-    """A row for each trading day and store, named or covered by brand, on which a campaign runs."""
+    """A row for each trading day and store, named or covered by brand, on which a campaign runs.
 
-    def runs_on(day: Column) -> Column:
-        in_dates = day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))
-        return in_dates & _allows("weekdays", F.weekday(day))
+    The trading days travel as one array, which the brands and the calendar bound.
+    """
+
+    def runs_on(trading: Column) -> Column:
+        day = trading["business_date"]
+        return (
+            day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))
+            & _allows("weekdays", F.weekday(day))
+            & _allows("brands", trading["source_database"])
+        )
 
-    brand_days = (
-        campaigns.withColumn("calendar", store_days.agg(F.collect_set("business_date")).scalar())
-        .withColumn("business_date", F.explode(F.filter("calendar", runs_on)))
-        .withColumn("source_database", F.explode(F.array_distinct("brands")))
-        .drop("calendar")
+    brand_day = ["source_database", "business_date"]
+    calendar = store_days.agg(F.collect_set(F.struct(*brand_day))).scalar()
+    brand_days = campaigns.withColumn("calendar", calendar).select(
+        *campaigns.columns, F.inline(F.filter("calendar", runs_on))
     )
     named = brand_days.withColumn("store_name", F.explode(F.array_distinct("outlets")))
-    everywhere = brand_days.where(F.size("outlets") == 0)
-    covered = lookup(store_days, everywhere, ["source_database", "business_date"], "inner")
+    covered = lookup(store_days, brand_days.where(F.size("outlets") == 0), brand_day, "inner")
     return named.unionByName(covered)
 
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.jobs.campaigns import CampaignStore
 from tallyhouse.jobs.exports import export_reports
 from tallyhouse.operators.journal.stock import stock_master
-from tallyhouse.operators.journal.stores import including_journals, journal_feed
+from tallyhouse.operators.journal.stores import including_journals, journal_facets, journal_feed
 from tallyhouse.operators.journal.tables import parse_journal
 from tallyhouse.operators.keyed import stacked
 from tallyhouse.operators.sales import (
@@ -24,7 +24,7 @@ from tallyhouse.operators.sales import (
     summaries,
 )
 from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
-from tallyhouse.operators.sales.cleaning import RECEIPT_KEY
+from tallyhouse.operators.sales.cleaning import RECEIPT_KEY, STORE_DAY
 from tallyhouse.operators.sales.detail import receipt_totals, rounded_detail, with_payment_methods
 from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.periods import OUTLET, PERIOD, PERIOD_MODES
@@ -58,6 +58,15 @@ FACET_SELECTION = SalesFilter(
     discounts=("MEMBER 10%", "STUDENT 15%"),
     payments=("VISA", "CASH"),
 )
+FACET_REQUESTS = {"narrowed": FACET_SELECTION, "open": SalesFilter()}
+CAMPAIGN_BASE = SalesFilter(
+    date_from=date(2024, 12, 9),
+    date_to=date(2025, 1, 26),
+    sources=("alpha", "beta"),
+    weekdays=(1, 2, 3, 4, 5, 6),
+    categories=("DRINKS", "BOWLS", "NOODLES", "GRILL"),
+    payments=("VISA", "MASTER", "NETS", "CASH"),
+)
 SAVED_SEARCHES = ("", "ginger VISA", "quillon 2025-01 tea", "10%", "no.2", "AÇAÍ")
 
 
@@ -143,6 +152,31 @@ def filter_facets(
     return filters.facet_options(lines, tills.tenders, tills.items, selection)
 
 
+def all_source_filter_facets(
+    spark: SparkSession, data_dir: str, requests: Mapping[str, SalesFilter] = FACET_REQUESTS
+) -> DataFrame:
+    """The choices in each report filter, and whether the tills or the journals offer them.
+
+    The tills' choices depend on the request's other filters. The journals' do not.
+    """
+    tills = Tills.in_folder(spark, data_dir)
+    stock = stock_master(read_table(spark, data_dir, "stock_sheet"))
+    journal = parse_journal(read_table(spark, data_dir, "journal_rows"), stock)
+    in_journals = stage(journal_facets(journal, read_table(spark, data_dir, "outlets")))
+    lines = stage(tills.live_values("item_name", "disc_name"))
+    offers = stacked(
+        values.withColumns({"request": F.lit(request), "is_till": F.lit(is_till)})
+        for request, selection in requests.items()
+        for is_till, values in (
+            (True, filters.facet_options(lines, tills.tenders, tills.items, selection)),
+            (False, in_journals),
+        )
+    )
+    return offers.groupBy("request", "facet", "facet_value").agg(
+        F.bool_or("is_till").alias("in_pos"), F.bool_or(~F.col("is_till")).alias("in_journal")
+    )
+
+
 def date_preset_sales(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 10)
 ) -> DataFrame:
@@ -163,8 +197,11 @@ def detail_sorted_preview(spark: SparkSession, data_dir: str, size: int = 1000)
     """The first page of the displayed detail, largest net sales first."""
     tills = Tills.in_folder(spark, data_dir)
     lines = rounded_detail(tills.categorised_lines)
-    page = display.first_page(lines, display.DETAIL, size, [F.desc("net_sales")])
-    return with_payment_methods(page, tills.tenders).orderBy("row_pos").limit(size).select(
+    page = stage(display.first_page(lines, display.DETAIL, size, [F.desc("net_sales")]))
+    # The page bounds its receipts, and only their tenders are cleaned and shuffled.
+    receipts = F.broadcast(page.select(*RECEIPT_KEY))
+    tenders = tills.tenders.join(receipts, list(RECEIPT_KEY), "left_semi")
+    return with_payment_methods(page, tenders).orderBy("row_pos").limit(size).select(
         "row_pos", *RECEIPT_KEY, "payment_methods", "item_name", "category_code", "qty",
         "sub_total", "disc_name", "discount", "net_sales",
     )
@@ -184,8 +221,8 @@ def active_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _averaged(report: DataFrame, layout: display.Layout, tills: Tills) -> DataFrame:
-    receipts = tills.live_receipts
-    return display.per_outlet(display.per_day(report, layout, receipts), layout, receipts)
+    store_days = stage(tills.live_receipts.select(*STORE_DAY).distinct())
+    return display.per_outlet(display.per_day(report, layout, store_days), layout, store_days)
 
 
 def payment_report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +301,25 @@ def campaign_store_merge(
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of every saved campaign, per store and item or discount."""
+    lines = Tills.in_folder(spark, data_dir).categorised_lines
+    return campaigns.campaign_results(lines, _saved_campaigns(spark, data_dir))
+
+
+def campaign_period_report(
+    spark: SparkSession,
+    data_dir: str,
+    base: SalesFilter = CAMPAIGN_BASE,
+    modes: Sequence[str] = PERIOD_MODES,
+) -> DataFrame:
+    """Every saved campaign's promotion report, with what it leaves open taken from ``base``."""
+    tills, saved = Tills.in_folder(spark, data_dir), _saved_campaigns(spark, data_dir)
+    lines, tenders = tills.categorised_lines, tills.tenders
+    return campaigns.campaign_promotions(lines, tenders, saved, base, modes).select(
+        "campaign_id", *PERIOD, *OUTLET, "label", "grouped_by",
+        *products.PROMOTION_MEASURES, *products.PROMOTION_RATIOS,
+    )
+
+
+def _saved_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = stage(campaigns.parse_changes(read_table(spark, data_dir, "campaign_log")))
-    tills, saved = Tills.in_folder(spark, data_dir), campaigns.apply_changes(changes)
-    return campaigns.campaign_results(tills.categorised_lines, tills.store_days, saved)
+    return stage(campaigns.apply_changes(changes))

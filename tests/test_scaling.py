@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether they hold up on large and skewed data."""
 
 import re
-from contextlib import contextmanager
 from datetime import date
 from types import SimpleNamespace
 
@@ -14,16 +13,12 @@ from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.tills import Tills
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.sources.schemas import RECEIPT_TABLES
-from tallyhouse.sources.workspace import shared_folder, stage
-from tests.helpers import frame, till_row
+from tallyhouse.sources.workspace import exists, passing_stage, shared_folder, stage
+from tests.helpers import frame, plan_of, settings, till_row
 
 JANUARY_ALPHA = SalesFilter(date_from=date(2025, 1, 1), sources=["alpha"])
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def scans(plan, table):
     """The location and filters of each scan of a table, of which there must be some."""
     found = re.findall(rf"Location: [^\]]*/{table}\b.*?ReadSchema", plan, re.DOTALL)
@@ -31,19 +26,6 @@ def scans(plan, table):
     return found
 
 
-@contextmanager
-def settings(spark, **values):
-    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    before = {name: spark.conf.get(name) for name in names}
-    try:
-        for name, value in names.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
@@ -106,6 +88,42 @@ def test_counting_stores_reads_only_the_receipt_key(spark, awkward_dir):
         assert "sub_total" not in plan_of(all_queries()["active_store_counts"](spark, awkward_dir))
 
 
+def shuffle_keys(plan):
+    """The columns and expressions by which each hash shuffle deals its rows."""
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\),", re.sub(r"#\d+L?", "", plan))
+
+
+@pytest.mark.parametrize(
+    ("name", "line_scans", "shuffles"),
+    [
+        ("daily_store_sales", 1, 4),
+        ("campaign_performance", 0, 7),
+        ("detail_sorted_preview", 0, 3),
+        ("discount_report_averages", 1, 14),
+    ],
+)
+def test_scans_and_shuffles_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward_dir, name, line_scans, shuffles
+):
+    with settings(spark, autoBroadcastJoinThreshold=-1, maxMetadataStringLength=10_000):
+        plan = plan_of(all_queries()[name](spark, awkward_dir))
+    assert (plan.count("/pos_lines.parquet"), len(shuffle_keys(plan))) == (line_scans, shuffles)
+
+
+@pytest.mark.parametrize("name", ["product_report", "promotion_report"])
+def test_a_constant_receipt_number_does_not_gather_a_stores_history(spark, awkward_dir, name):
+    keys = shuffle_keys(plan_of(all_queries()[name](spark, awkward_dir)))
+    by_number = [key for key in keys if "sales_no" in key]
+    assert by_number and all(re.search("_date|item_name|label", key) for key in by_number)
+
+
+def test_a_passing_stage_leaves_nothing_behind(spark):
+    with passing_stage(spark) as keep:
+        file, *_ = keep(spark.range(1)).inputFiles()
+        assert exists(spark, file)
+    assert not exists(spark, file)
+
+
 def test_staged_results_lie_in_the_checkpoint_folder(spark):
     files = stage(spark.range(1)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
