@@ -4,6 +4,7 @@ Packs have a folder per week and are sorted by supplier or outlet within it. A f
 those would mean ever more tiny files as the chain grows.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,20 +15,36 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import SHORT_WEEKDAYS
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.jobs.concurrency import run_together
+from tallyhouse.operators.keyed import stacked, with_match_flag
 from tallyhouse.operators.purchasing import forms, packs
 from tallyhouse.operators.purchasing.forms import SHEET, SHEET_FACTS
 from tallyhouse.operators.purchasing.packs import DAY_QUANTITIES, ORDER, OUTLET_PACK
 from tallyhouse.sources.exports import export
 from tallyhouse.sources.schemas import FORM_CELLS
 from tallyhouse.sources.tables import ParquetTable, Partition
+from tallyhouse.sources.workbooks import extract_cells
 from tallyhouse.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = f"""
     week_start date, supplier string, product string, product_alt string, outlet string,
     is_total boolean, full_name string, {", ".join(f"{day} double" for day in DAY_QUANTITIES)}
 """
 
 
+def read_order_files(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The form cells of spreadsheet files, and the files that gave none, with the reason.
+
+    Those are also written to the report ``skipped_files``, since each may be an outlet's order.
+    """
+    cells = stage(extract_cells(files))
+    skipped = stage(forms.skipped_files(files, cells))
+    if count := export(skipped, root, "skipped_files").count():
+        log.warning("%d files were skipped; see %s/skipped_files", count, root)
+    return forms.filed_cells(cells), skipped
+
+
 def _cell_count() -> Column:
     return F.count("*").alias("cell_count")
 
@@ -67,6 +84,32 @@ class SupplierPacks(_Packs):
         self.put(sheets, forms.in_folder(cells, "weekly"))
         return sheets
 
+    def pack_workbooks(self, files: DataFrame) -> DataFrame:
+        """Pack the spreadsheet files below ``weekly/``, and account for every one of them.
+
+        A ``packed`` sheet has a row with what it orders. A file without one has a single row,
+        whose ``status`` tells why: it was skipped, its orders were ``superseded`` by those of
+        another file, or it has ``no_order``.
+        """
+        weekly = files.where(F.col("file_path").startswith("weekly/"))
+        cells, skipped = read_order_files(weekly, self.root)
+        orders = stage(forms.with_supplier_and_outlet(forms.weekday_orders(cells)))
+        sheets = stage(packs.with_pack_name(packs.latest_sheets(orders)))
+        self.put(sheets, cells)
+        ordered = packs.order_totals(sheets, packs.packed_lines(sheets, cells), SHEET)
+        packed = self.list_outlets().join(ordered, list(SHEET))
+
+        others = weekly.select("file_path").join(sheets, "file_path", "left_anti")
+        unused = F.when(F.col("has_order"), "superseded").otherwise("no_order")
+        unpacked = (
+            with_match_flag(others, orders, ["file_path"], "has_order")
+            .join(skipped, "file_path", "left")
+            .select("file_path", F.nvl("status", unused).alias("status"))
+        )
+        return stacked([packed.withColumn("status", F.lit("packed")), unpacked]).select(
+            *SHEET, "status", *ORDER, "pack_name", "cell_count", "ordered_lines", "qty"
+        )
+
     def append_late(self, cells: DataFrame) -> None:
         """Merge the late folder's orders into the packs."""
         self.put(stage(packs.late_sheets(cells)), forms.in_folder(cells, "late"))

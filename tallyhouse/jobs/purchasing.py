@@ -3,8 +3,11 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.jobs.intake import IntakeLedger
@@ -19,6 +22,22 @@ from tallyhouse.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
+WEEKLY_SCHEMAS = {
+    "orders": "supplier string, outlet string, file_path string, ordered_lines bigint, qty double",
+    "supplier_demand": """
+        supplier string, product string, product_alt string, delivery_date date, qty double,
+        outlet_count bigint, is_listed boolean
+    """,
+    "checklist": """
+        supplier string, outlet string, file_path string, sheet_name string, status string,
+        name_mismatch boolean, bad_date boolean
+    """,
+    "unknown_outlet_names": "typed_name string, sheets bigint",
+    "dispatch_manifest": """
+        supplier string, attachment string, to_list array<string>, cc_list array<string>,
+        subject string, body string, is_ready boolean
+    """,
+}
 SUPPLIES_ORDER_SCHEMA = """
     file_path string, outlet string, supplier string, item_pos int, order_month date,
     delivery_date date, full_name string, address string, qty double, amount double
@@ -27,7 +46,7 @@ SUPPLIES_ORDER_SCHEMA = """
 
 @dataclass(frozen=True)
 class WeeklyRun:
-    """The reports of a weekly run, as written."""
+    """The reports of a weekly run, as written, for the weeks that it covered."""
 
     demand: DataFrame
     checklist: DataFrame
@@ -65,6 +84,12 @@ def export_manifest(
     return export(manifest, root, "dispatch_manifest", "parquet")
 
 
+def weekly_table(spark: SparkSession, root: str, name: str) -> ParquetTable:
+    """One of the ``WEEKLY_SCHEMAS`` below ``root``, kept by delivery week."""
+    schema = f"week_start date, {WEEKLY_SCHEMAS[name]}"
+    return ParquetTable(spark, f"{root}/{name}", schema, ("week_start",))
+
+
 def run_weekly_purchasing(
     messages: DataFrame,
     cells: DataFrame,
@@ -72,40 +97,55 @@ def run_weekly_purchasing(
     settings: DataFrame,
     root: str,
     rules: MailRules = MAIL_RULES,
+    week: date | None = None,
 ) -> WeeklyRun:
     """Take order forms from the mail, pack them by supplier and write all that follows from that.
 
-    ``root`` receives the intake ledger, the packs with their summaries, the checklist, the
-    dispatch manifest, each supplier's demand, and the picks whose workbook has no cells.
+    ``root`` receives the intake ledger, the picks whose workbook has no cells and, by delivery
+    week, the packs with their summaries and the :func:`weekly_table` reports. Given the Monday of a
+    ``week``, only that week's forms are parsed and only its files are written.
     """
+    if week and week.weekday():
+        raise ValueError(f"A week is named by its Monday, but {week} is a {week:%A}")
     spark = messages.sparkSession
     ledger, store = IntakeLedger(spark, root, rules=rules), SupplierPacks(spark, root)
     ledger.take_in(messages, outlets)
     picks = ledger.current()
     missing = lookup(picks, cells.select("content_id").distinct(), ["content_id"], "left_anti")
+    if week:
+        cells = cells.where(F.col("week_start") == week)
     files = stage(packs.submitted_files(picks, cells))
+    weeks = {(week,)} if week else store.cells.partitions_of(files)
     submitted = lookup(cells, files.select("file_path"), ["file_path"], "left_semi")
     sheets = stage(forms.with_headings(packs.submitted_sheets(files, submitted), submitted))
     packed = packs.latest_sheets(sheets)
 
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        table = weekly_table(spark, root, name)
+        table.replace_partitions(rows, weeks)
+        return table.read(weeks)
+
     def write_packs() -> None:
-        # A workbook sent again replaces all of the outlet's sheets, also those it no longer has.
-        contents = packs.pack_cells(packed, cells)
-        store.cells.upsert(contents, ["week_start", "outlet"], replaced=files)
-        store.summarise(store.cells.partitions_of(files))
+        store.cells.replace_partitions(packs.pack_cells(packed, cells), weeks)
+        store.summarise(weeks)
 
     def write_demand() -> DataFrame:
-        lines = packs.packed_lines(sheets, cells)
-        demand = packs.supplier_demand(lines, config.supplier_names(settings))
-        return export(demand, root, "supplier_demand", "parquet")
+        lines = stage(packs.packed_lines(sheets, cells).where("qty > 0"))
+        write("orders", packs.order_totals(sheets, lines, [*packs.ORDER, "file_path"]))
+        listed = config.supplier_names(settings)
+        return write("supplier_demand", packs.supplier_demand(lines, listed))
+
+    def write_checklist() -> DataFrame:
+        write("unknown_outlet_names", checklist.unknown_names(packed, outlets, ["week_start"]))
+        return write("checklist", checklist.build_checklist(packed, outlets, settings))
 
     _, *reports = run_together(
         spark,
         write_packs,
         write_demand,
-        lambda: export_checklist(packed, outlets, settings, root),
-        lambda: export_manifest(packed, settings, root, rules),
-        lambda: export(missing, root, "missing_workbooks"),
+        write_checklist,
+        lambda: write("dispatch_manifest", dispatch_manifest(packed, settings, rules=rules)),
+        partial(export, missing, root, "missing_workbooks"),
     )
     return WeeklyRun(*reports)
 

@@ -1,10 +1,12 @@
 """Did every outlet that must order from a supplier end up in the supplier's pack?"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import any_of
-from tallyhouse.functions.text import ascii_alphanumerics, squeezed_key
+from tallyhouse.functions.conditions import all_of, any_of, first_match
+from tallyhouse.functions.text import ascii_alphanumerics, or_empty, squeezed_key
 from tallyhouse.operators.keyed import lookup, repeat_per_week
 from tallyhouse.operators.purchasing import config
 from tallyhouse.operators.purchasing.checks import BAD_DATE_STATUSES, check_delivery_days
@@ -15,6 +17,14 @@ from tallyhouse.sources.workspace import stage
 SUPPLIER_WEEK = ("week_start", "supplier")
 FLAGS = ("name_mismatch", "bad_date")
 CHECKLIST_COLUMNS = (*SUPPLIER_WEEK, "outlet", *SHEET, "status", *FLAGS)
+# What the checklist says about a row, by its status and, if it is covered, by its flags.
+STATUS_REMARKS = {
+    "no_file": "Supplier file not found",
+    "missing": "Missing outlet",
+    "unidentified": "F5 error",
+    "misfiled": "Short name mismatch",
+}
+FLAG_REMARKS = {"bad_date": "Invalid delivery date", "name_mismatch": "Short name mismatch"}
 
 
 def build_checklist(sheets: DataFrame, outlets: DataFrame, settings: DataFrame) -> DataFrame:
@@ -109,21 +119,41 @@ def coverage(checklist: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def unknown_names(sheets: DataFrame, outlets: DataFrame) -> DataFrame:
+def unknown_names(sheets: DataFrame, outlets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The distinct typed names that match no outlet, and on how many sheets each stands."""
     return (
         match_exact(sheets, outlets)
         .where(F.col("match_kind") == "unknown")
-        .groupBy("typed_name")
+        .groupBy(*per, "typed_name")
         .agg(F.count("*").alias("sheets"))
     )
 
 
 def search_checklist(
-    checklist: DataFrame, text: str, columns: tuple[str, ...] = ("supplier", "outlet", "status")
+    checklist: DataFrame,
+    keyword: str = "",
+    scope: str = "all",
+    supplier: str | None = None,
+    outlet: str | None = None,
 ) -> DataFrame:
-    """The rows in which one of the columns contains the text, comparing letters and digits only."""
-    needle = ascii_alphanumerics(F.lower(F.lit(text)))
-    return checklist.where(
-        any_of(ascii_alphanumerics(F.lower(name)).contains(needle) for name in columns)
+    """The rows in which the keyword occurs, each with a ``remark`` that says what is wrong with it.
+
+    The ``scope`` is ``supplier``, ``outlet``, or ``all`` for both and the remark. Of the keyword
+    and the names only ASCII letters and digits count, in any case. A chosen ``supplier`` or
+    ``outlet`` must be the row's exactly.
+    """
+    scopes = {name: [_reduced(or_empty(name))] for name in ("supplier", "outlet")}
+    scopes["all"] = [*scopes["supplier"], *scopes["outlet"], F.lower("remark")]
+    if scope not in scopes:
+        raise ValueError(f"Unknown scope {scope!r}; choose from {', '.join(scopes)}")
+    flags = F.concat_ws("; ", *(F.when(F.col(flag), text) for flag, text in FLAG_REMARKS.items()))
+    statuses = ((F.col("status") == status, text) for status, text in STATUS_REMARKS.items())
+    chosen = {"supplier": supplier, "outlet": outlet}
+    return checklist.withColumn("remark", first_match(statuses, flags)).where(
+        any_of(text.contains(_reduced(F.lit(keyword))) for text in scopes[scope])
+        & all_of(F.col(name) == value for name, value in chosen.items() if value is not None)
     )
+
+
+def _reduced(text: Column) -> Column:
+    return F.lower(ascii_alphanumerics(text))

@@ -8,12 +8,12 @@ rows with names in B and C, the unit in E and quantities under the dates.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import first_match
 from tallyhouse.functions.dates import (
     SHORT_WEEKDAYS,
     day_month_near,
     day_month_year,
     iso_date,
-    monday_of,
     serial_date,
     within_week,
 )
@@ -28,6 +28,7 @@ from tallyhouse.functions.text import (
 )
 from tallyhouse.operators.keyed import greatest_per, least_per, lookup, never_broadcast
 from tallyhouse.operators.running import with_running_sum
+from tallyhouse.sources.workbooks import is_workbook, unreadable_files
 from tallyhouse.sources.workspace import stage
 
 SHEET = ("file_path", "sheet_name")
@@ -54,16 +55,39 @@ HIGHLIGHT_FILLS = (
 )
 
 
+def with_filing(rows: DataFrame) -> DataFrame:
+    """Add the ``folder`` and ``week_start`` of a ``file_path`` like ``weekly/2025-01-13/a.xlsx``.
+
+    The week is null unless the path has these three parts and the date is a Monday.
+    """
+    parts = F.split("file_path", "/")
+    day = iso_date(F.get(parts, 1))
+    week = F.when((F.size(parts) == 3) & (F.weekday(day) == 0), day)
+    return rows.withColumns({"folder": parts[0], "week_start": week})
+
+
 def filed_cells(workbook_cells: DataFrame) -> DataFrame:
-    """Extracted cells as form cells, for workbooks filed like ``weekly/2025-01-13/name.xlsx``.
+    """Extracted cells as form cells, but for those of the :func:`skipped_files`."""
+    is_usable = F.isnotnull("week_start") & F.isnull("error")
+    return with_filing(workbook_cells).where(is_usable).drop("error")
+
+
+def skipped_files(files: DataFrame, workbook_cells: DataFrame) -> DataFrame:
+    """The files that give no form cells, with the first ``status`` that applies, and any ``error``.
 
-    The path gives the folder and the week. Unreadable files and those filed otherwise are left out.
+    A file is ``ignored`` if its name is no workbook's, ``misfiled`` if its path tells no week, or
+    else ``unreadable``.
     """
-    folder, day = (F.split_part("file_path", F.lit("/"), F.lit(part)) for part in (1, 2))
+    reasons = [
+        (~is_workbook(), "ignored"),
+        (F.isnull("week_start"), "misfiled"),
+        (F.isnotnull("error"), "unreadable"),
+    ]
     return (
-        workbook_cells.withColumns({"folder": folder, "week_start": monday_of(iso_date(day))})
-        .where(F.col("folder").isin(*ORDER_FOLDERS) & F.isnotnull("week_start") & F.isnull("error"))
-        .drop("error")
+        with_filing(files.select("file_path"))
+        .join(unreadable_files(workbook_cells), "file_path", "left")
+        .select("file_path", first_match(reasons).alias("status"), "error")
+        .where(F.isnotnull("status"))
     )
 
 

@@ -107,6 +107,29 @@ def packed_lines(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup(lines, sheets.drop(*SHEET_FACTS), SHEET, "inner")
 
 
+def order_totals(sheets: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key of the sheets, its ``ordered_lines`` above 0 and their ``qty``; 0 if none."""
+    totals = lines.where(F.col("qty") > 0).groupBy(*keys).agg(
+        F.count("*").alias("ordered_lines"), F.sum("qty").alias("qty")
+    )
+    return side_by_side(keys, sheets.select(*keys), totals)
+
+
+def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare each outlet's order with a supplier, as ``file_path`` and ``qty``, at two times."""
+    old, new = (
+        orders.selectExpr(*ORDER, f"file_path AS {age}_file", f"qty AS {age}_qty")
+        for age, orders in (("old", before), ("new", after))
+    )
+    kinds = [
+        (F.isnull("old_file"), "added"),
+        (F.isnull("new_file"), "removed"),
+        (F.col("old_file") != F.col("new_file"), "replaced"),
+    ]
+    compared = old.join(new, list(ORDER), "full").fillna(0, ["old_qty", "new_qty"])
+    return compared.withColumn("change_kind", first_match(kinds, "same"))
+
+
 def picking_summary(lines: DataFrame) -> DataFrame:
     """Per supplier and product, a grid of outlets by weekday with a TOTAL row.
 

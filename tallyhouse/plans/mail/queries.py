@@ -25,7 +25,7 @@ def _ledger_after(
     ledger = IntakeLedger(spark, output_dir or new_folder(spark, "intake"), submission)
     for _ in range(runs):
         ledger.take_in(*_mail_and_outlets(spark, data_dir))
-    return ledger.table.read().drop("subject")
+    return ledger.current().drop("subject")
 
 
 def mail_outlet_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +38,14 @@ def mail_outlet_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_order_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """The order ledger after checking the mailbox ``runs`` times; each form is picked once."""
+    """Each sender's newest order after checking the mailbox ``runs`` times; it is picked once."""
     return _ledger_after(runs, intake.ORDER, spark, data_dir, output_dir).drop("found_by")
 
 
 def amendment_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """The amendment ledger after checking the mailbox ``runs`` times; each is picked once."""
+    """Each sender's newest amendment after checking the mailbox ``runs`` times, picked once."""
     return _ledger_after(runs, intake.AMENDMENT, spark, data_dir, output_dir)
 
 

@@ -1,14 +1,17 @@
 """From order forms to packs, checks and supplier orders."""
 
 import logging
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import first_match
+from tallyhouse.functions.dates import local_time
 from tallyhouse.jobs import purchasing
-from tallyhouse.jobs.packs import AmendmentPacks, OutletPacks, SupplierPacks
-from tallyhouse.operators.keyed import with_match_flag
+from tallyhouse.jobs.packs import AmendmentPacks, OutletPacks, SupplierPacks, read_order_files
+from tallyhouse.operators.keyed import stacked, with_match_flag
 from tallyhouse.operators.purchasing import (
     checklist,
     checks,
@@ -21,6 +24,7 @@ from tallyhouse.operators.purchasing import (
 )
 from tallyhouse.operators.purchasing.forms import SHEET
 from tallyhouse.operators.purchasing.packs import ORDER
+from tallyhouse.operators.sales.periods import date_presets
 from tallyhouse.sources.exports import export
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.workbooks import extract_cells, read_drop_folder, unreadable_files
@@ -28,6 +32,22 @@ from tallyhouse.sources.workspace import new_folder, stage
 
 log = logging.getLogger(__name__)
 
+# The checklist searches that are run unless others are given.
+SAVED_SEARCHES = (
+    {"keyword": "foods-FROZEN", "scope": "supplier"},
+    {"keyword": "1-2", "scope": "outlet"},
+    {"keyword": "Mismatch"},
+    {"keyword": "mi"},
+    {"keyword": "missing", "supplier": "Orvessa Foods"},
+    {"keyword": "分店", "outlet": "DB10"},
+)
+
+
+def _files(spark: SparkSession, data_dir: str, drop_folder: str | None) -> DataFrame:
+    if drop_folder:
+        return read_drop_folder(spark, drop_folder)
+    return read_table(spark, data_dir, "workbook_files")
+
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "form_cells")
@@ -55,11 +75,7 @@ def workbook_cell_extract(
 
     An unreadable workbook has one row with ``is_error``, and its error in ``unreadable_files``.
     """
-    if drop_folder:
-        files = read_drop_folder(spark, drop_folder)
-    else:
-        files = read_table(spark, data_dir, "workbook_files")
-    root = output_dir or new_folder(spark, "workbooks")
+    files, root = _files(spark, data_dir, drop_folder), output_dir or new_folder(spark, "workbooks")
     cells = export(extract_cells(files), root, "workbook_cells", "parquet")
     export(unreadable_files(cells), root, "unreadable_files")
     return cells.withColumn("is_error", F.isnotnull("error")).drop(
@@ -67,11 +83,31 @@ def workbook_cell_extract(
     )
 
 
-def workbook_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines of the forms that still lie in the drop folder as spreadsheet files."""
-    files = read_table(spark, data_dir, "workbook_files")
+def workbook_order_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
+) -> DataFrame:
+    """The order lines of the forms that still lie in the drop folder as spreadsheet files.
+
+    The report ``skipped_files`` lists the files in the order folders that could not be used.
+    """
+    files = _files(spark, data_dir, drop_folder)
     order_forms = files.where(F.substring_index("file_path", "/", 1).isin(*forms.ORDER_FOLDERS))
-    return forms.order_lines(forms.filed_cells(extract_cells(order_forms)))
+    cells, _ = read_order_files(order_forms, output_dir or new_folder(spark, "workbooks"))
+    return forms.order_lines(cells)
+
+
+def workbook_supplier_packs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
+) -> DataFrame:
+    """Pack the weekly spreadsheet files per supplier, and tell what became of each file."""
+    store = SupplierPacks(spark, output_dir or new_folder(spark, "packs"))
+    return store.pack_workbooks(_files(spark, data_dir, drop_folder))
 
 
 def purchasing_config_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +256,19 @@ def order_checklist(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def checklist_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[Mapping[str, str]] = SAVED_SEARCHES
+) -> DataFrame:
+    """The checklist rows that each search by keyword, scope, supplier and outlet finds."""
+    sheets, settings = packs.weekly_forms(_cells(spark, data_dir)), _settings(spark, data_dir)
+    rows = stage(checklist.build_checklist(sheets, _outlets(spark, data_dir), settings))
+    hits = (
+        checklist.search_checklist(rows, **search).withColumn("search_no", F.lit(number))
+        for number, search in enumerate(searches, 1)
+    )
+    return stacked(hits).select("search_no", *ORDER, *SHEET, "status", "remark")
+
+
 def unknown_outlet_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names typed on packed sheets that match no outlet, for keeping the outlet list."""
     return checklist.unknown_names(
@@ -249,17 +298,45 @@ def supplier_dispatch_manifest(
     return purchasing.export_manifest(sheets, _settings(spark, data_dir), root)
 
 
+def _weekly_run(
+    messages: DataFrame, data_dir: str, root: str, week: date | None = None
+) -> purchasing.WeeklyRun:
+    spark = messages.sparkSession
+    tables = _cells(spark, data_dir), _outlets(spark, data_dir), _settings(spark, data_dir)
+    return purchasing.run_weekly_purchasing(messages, *tables, root, week=week)
+
+
 def weekly_purchasing_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, week: date | None = None
 ) -> DataFrame:
-    """Run the weekly cycle from the mailbox on, and return each supplier's demand."""
-    return purchasing.run_weekly_purchasing(
-        read_table(spark, data_dir, "mail_messages"),
-        _cells(spark, data_dir),
-        _outlets(spark, data_dir),
-        _settings(spark, data_dir),
-        output_dir or new_folder(spark, "purchasing"),
-    ).demand
+    """Run the cycle from the mailbox on, for one week or all, and return each supplier's demand."""
+    root = output_dir or new_folder(spark, "purchasing")
+    return _weekly_run(read_table(spark, data_dir, "mail_messages"), data_dir, root, week).demand
+
+
+def purchasing_week_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_day: date = date(2024, 12, 26),
+    first_run: datetime = datetime(2024, 12, 22),
+) -> DataFrame:
+    """Bring the week after ``run_day`` up to date with new mail, and show which orders changed.
+
+    A new store starts with all weeks as they stood at ``first_run``.
+    """
+    root = output_dir or new_folder(spark, "purchasing")
+    messages = read_table(spark, data_dir, "mail_messages")
+    orders = purchasing.weekly_table(spark, root, "orders")
+    if not orders.exists():
+        _weekly_run(messages.where(F.col("received") < local_time(first_run)), data_dir, root)
+    before, (week, _) = stage(orders.read()), date_presets(run_day)["next_week"]
+    _weekly_run(messages, data_dir, root, week)
+    kind = F.when(F.col("week_start") == week, F.col("change_kind")).otherwise("untouched")
+    return packs.order_changes(before, orders.read()).select(
+        "week_start", "supplier", F.col("outlet").alias("outlet_code"), kind.alias("change_kind"),
+        "old_file", "new_file", "old_qty", "new_qty",
+    )
 
 
 def supplies_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ import pytest
 
 from tallyhouse.jobs.intake import IntakeLedger
 from tallyhouse.jobs.packs import AmendmentPacks, OutletPacks, SupplierPacks
-from tallyhouse.jobs.purchasing import run_monthly_supplies, run_weekly_purchasing
+from tallyhouse.jobs.purchasing import run_monthly_supplies, run_weekly_purchasing, weekly_table
 from tallyhouse.operators.mail.intake import AMENDMENT
 from tallyhouse.operators.purchasing import config
 from tallyhouse.operators.purchasing.checklist import search_checklist
 from tallyhouse.operators.purchasing.outlets import match_pattern
-from tests.helpers import NOON, data_files, frame, mail, rows_of
+from tallyhouse.plans.mail.queries import weekly_order_intake
+from tests.helpers import NOON, data_files, frame, mail, rows_of, write_tables
+from tests.order_forms import WEEK, form, sheet
 
-WEEK = date(2025, 1, 6)
 SETTINGS = [
     (1, "Suppliers", "Acme", "TO", "orders@acme.example"),
     (2, "Suppliers", "Bo", "TO", None),
@@ -36,26 +37,6 @@ def settings(spark):
     return frame(spark, "supplier_config", SETTINGS)
 
 
-def sheet(path, name, grid, fill=None, saved_at=NOON):
-    file = (path, path, path.split("/")[0], WEEK, saved_at)
-    return [
-        (*file, name, 1, True, *at, *((value, None) if isinstance(value, str) else (None, value)))
-        + (None, fill)
-        for at, value in grid.items()
-    ]
-
-
-def form(path, supplier="Acme", products=("Rice",), outlet="Diner North", fill=None):
-    """An order of two of each product for the week's Monday."""
-    grid = {(5, 6): outlet, (6, 6): "1 High St", (8, 6): "2025-01-06"}
-    grid |= {
-        (10, 6): "Mon", (10, 7): "Tue", (10, 8): "Wed", (11, 2): "Description", (11, 6): "6-Jan"
-    }
-    for row_no, product in enumerate(products, 12):
-        grid |= {(row_no, 2): product, (row_no, 6): 2.0}
-    return sheet(path, supplier, grid, fill)
-
-
 def cells(spark, *sheets):
     return frame(spark, "form_cells", [cell for one in sheets for cell in one])
 
@@ -155,15 +136,50 @@ def test_the_weekly_run_follows_a_resent_workbook(spark, outlets, settings, tmp_
     assert rows_of(store.sheets(), "supplier", "file_path") == [("Acme", second), ("Zed", second)]
     assert set(rows_of(store.summaries.read(), "supplier")) == {("Acme",), ("Zed",)}
     statuses = [("Acme", "AB1", "covered"), ("Acme", "CD2", "missing"), ("Bo", "-", "no_file")]
-    assert report(spark, tmp_path / "checklist", "supplier", "outlet", "status") == statuses
-    assert report(spark, tmp_path / "unknown_outlet_names", "typed_name") == [("Dinner Nrth",)]
-    assert rows_of(search_checklist(run.checklist, "c-d 2", ("outlet",)), "status") == [
-        ("missing",)
-    ]
+    checklist, unknown = (
+        weekly_table(spark, str(tmp_path), name).read()
+        for name in ("checklist", "unknown_outlet_names")
+    )
+    assert rows_of(checklist, "supplier", "outlet", "status") == statuses
+    assert rows_of(unknown, "typed_name") == [("Dinner Nrth",)]
+    assert rows_of(search_checklist(run.checklist, "c-d 2", "outlet"), "status") == [("missing",)]
     assert rows_of(run.manifest, "attachment", "subject") == [("Acme_Week_2", "January - Week 1")]
     assert rows_of(run.missing_workbooks, "outlet_code") == [("CD2",)]
 
 
+def test_a_run_for_one_week_leaves_the_files_of_other_weeks(spark, outlets, settings, tmp_path):
+    next_week, later = WEEK + timedelta(days=7), NOON + timedelta(days=7)
+    weeks = {"a": WEEK, "b": next_week, "c": WEEK, "d": next_week}
+    forms = cells(spark, *(form(f"weekly/{n}.xlsx", n, week=week) for n, week in weeks.items()))
+    inbox = [
+        mail(number, f"weekly/{name}.xlsx", NOON if week == WEEK else later)
+        for number, (name, week) in enumerate(weeks.items())
+    ]
+
+    def run(messages, week=None):
+        tables = frame(spark, "mail_messages", messages), forms, outlets, settings
+        run_weekly_purchasing(*tables, str(tmp_path), week=week)
+        return {name for name in data_files(tmp_path) if f"week_start={WEEK}" in name}
+
+    assert run(inbox[:2]) == run(inbox, next_week) != set()
+    stored = [weekly_table(spark, str(tmp_path), name) for name in ("orders", "supplier_demand")]
+    store = SupplierPacks(spark, str(tmp_path))
+    for table in (*stored, store.cells, store.summaries):
+        assert set(rows_of(table.read(), "week_start", "supplier")) == {
+            (WEEK, "a"), (next_week, "d")
+        }
+    with pytest.raises(ValueError, match="Tuesday"):
+        run(inbox, date(2025, 1, 7))
+
+
+def test_a_kept_ledger_shows_one_pick_per_sender_after_newer_mail(spark, tmp_path):
+    listed, inbox = [(1, "AB1", None, "north@shop.example")], [mail(1, "a.xlsx"), mail(2, "b.xlsx")]
+    for count in (1, 2):
+        folder = write_tables(tmp_path, {"outlets": listed, "mail_messages": inbox[:count]})
+        picks = weekly_order_intake(spark, folder, str(tmp_path / "kept"), runs=1)
+        assert rows_of(picks, "message_id") == [(count,)]
+
+
 def test_a_supplies_run_replaces_its_month_and_keeps_the_others(spark, tmp_path):
     def district(row_no, saved_at):
         listed = {(2, 2): "Kiosk", (2, 3): "Quay", (2, 4): "AB1", (2, 7): "Mon/Wed"}

@@ -1,13 +1,28 @@
 from datetime import date, datetime
 
+import pytest
+
+from tallyhouse.jobs.masters import MasterData, UnreadableWorkbook
 from tallyhouse.operators.purchasing import config
-from tallyhouse.plans.purchasing.queries import workbook_cell_extract, workbook_order_lines
-from tallyhouse.sources.workbooks import BATCH_CELLS, extract_cells
+from tallyhouse.plans.purchasing.queries import (
+    workbook_cell_extract,
+    workbook_order_lines,
+    workbook_supplier_packs,
+)
+from tallyhouse.sources.workbooks import BATCH_CELLS, extract_cells, read_drop_folder
 from tallyhouse.sources.xlsx import read_cells
 from tests.helpers import NOON, frame, rows_of, write_tables
+from tests.order_forms import form_workbook
 from tests.workbook_builder import CUSTOM_DATE, QUOTED_LETTERS, YELLOW, sheet_of, workbook
 
 
+def write_files(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def test_every_kind_of_cell():
     cells = f"""<row r="7">
         <c r="A7" t="s"><v>0</v></c>
@@ -61,6 +76,24 @@ def test_a_drop_folder_is_read_past_its_broken_files(spark, tmp_path):
     assert [error.split(":")[0] for _, error in errors] == ["BadZipFile", "ParseError"]
 
 
+def test_a_folder_and_a_table_give_the_same_rows_whatever_a_files_size_or_name(spark, tmp_path):
+    names = ["ok.xlsx", "_AB1.xlsx", ".dot.xlsx", "_old/a.xlsx", "_a=b.xlsx", "x+y/海 [1].xlsx"]
+    files = {name: workbook({"One": sheet_of([[name]])}) for name in names}
+    files |= {"empty.xlsx": b"", "_old/_empty.xlsx": b""}
+    table = frame(spark, "workbook_files", [(name, NOON, data) for name, data in files.items()])
+    folder = read_drop_folder(spark, write_files(tmp_path / "drop [1]", files))
+    from_folder = rows_of(extract_cells(folder).drop("saved_at"))
+    assert from_folder == rows_of(extract_cells(table).drop("saved_at"))
+    assert [row[0] for row in from_folder] == sorted(files)
+
+
+def test_a_long_file_that_breaks_at_its_end_gives_only_its_error(spark):
+    # The damage is made up for the test.
+    content = workbook({"Long": sheet_of([[1, 2]] * BATCH_CELLS), "Broken": "<row>"})
+    cells = extract_cells(frame(spark, "workbook_files", [("a.xlsx", NOON, content)]))
+    assert rows_of(cells.selectExpr("row_no", "error LIKE 'ParseError%'")) == [(None, True)]
+
+
 def test_a_long_sheet_survives_the_round_trip(spark):
     rows = [[f"row {n}", n / 8] for n in range(BATCH_CELLS)]
     files = frame(spark, "workbook_files", [("long.xlsx", NOON, workbook({"One": sheet_of(rows)}))])
@@ -77,7 +110,13 @@ def test_order_lines_come_straight_from_filed_workbooks(spark, tmp_path):
         {"file_path": path, "saved_at": NOON, "content": workbook({"Acme": sheet_of(form)})}
         for path in ("weekly/2025-01-13/AB1.xlsx", "weekly/2025-01-20/AB1.xlsx", "weekly/AB1.xlsx")
     ]
-    lines = workbook_order_lines(spark, write_tables(tmp_path, {"workbook_files": files}))
+    files.append({"file_path": "late/2025-01-13/CD2.xlsx", "saved_at": NOON, "content": b""})
+    folder = write_tables(tmp_path, {"workbook_files": files})
+    lines = workbook_order_lines(spark, folder, str(tmp_path / "out"))
+    skipped = spark.read.csv(str(tmp_path / "out" / "skipped_files"), header=True)
+    assert rows_of(skipped, "file_path", "status") == [
+        ("late/2025-01-13/CD2.xlsx", "unreadable"), ("weekly/AB1.xlsx", "misfiled")
+    ]
     assert rows_of(lines, "file_path", "product_alt", "delivery_date", "qty") == [
         ("weekly/2025-01-13/AB1.xlsx", "米", date(2025, 1, 13), 2),
         ("weekly/2025-01-13/AB1.xlsx", "米", date(2025, 1, 14), 0),
@@ -90,3 +129,44 @@ def test_settings_are_read_from_their_workbook(spark):
     cells = extract_cells(frame(spark, "workbook_files", [("settings.xlsx", NOON, content)]))
     required = config.required_outlets(config.settings_from_cells(cells))
     assert rows_of(required, "supplier_key", "outlet_code") == [("ACME", "313")]
+
+
+def test_packing_a_drop_folder_accounts_for_every_weekly_file(spark, tmp_path):
+    order = form_workbook({"Rice": 2, "Oil": 3, "Salt": 0})
+    outcomes = {
+        "2025-01-06/AB1_1.xlsx": (order, "superseded"),
+        "2025-01-06/AB1_2.xlsx": (order, "packed"),
+        "2025-01-06/CD2.xlsx": (form_workbook({"Rice": 0}), "no_order"),
+        "2025-01-06/_blank.xlsx": (workbook({"Acme": ""}), "no_order"),
+        "2025-01-06/deeper/AB1.xlsx": (order, "misfiled"),
+        "2025-01-06/empty.xlsx": (b"", "unreadable"),
+        "2025-01-07/empty.xlsx": (b"", "misfiled"),
+        "~$AB1.xlsx": (order, "ignored"),
+    }
+    files = {f"weekly/{name}": content for name, (content, _) in outcomes.items()}
+    drop = write_files(tmp_path / "drop", {**files, "late/2025-01-06/AB1.xlsx": order})
+    result = workbook_supplier_packs(spark, "", str(tmp_path / "packs"), drop)
+    assert rows_of(result, "file_path", "status", "pack_name", "ordered_lines", "qty") == [
+        (f"weekly/{name}", status, *(("Acme_Week_2", 2, 5) if status == "packed" else [None] * 3))
+        for name, (_, status) in outcomes.items()
+    ]
+
+
+def test_lookups_are_loaded_from_their_workbooks_and_survive_damaged_ones(spark, tmp_path, caplog):
+    settings = {
+        "Outlets": sheet_of([["Code"], [], ["ab1", "Diner North"]]),
+        "Suppliers": sheet_of([["Supplier"], ["Acme", None, "Orders@Acme.example"]]),
+    }
+    stock = [["Stock", "Dept", "AC_GROUP"], ["007", "海\n鮮", "takeaway"], ["007", "Later"]]
+    files = {"settings.xlsx": workbook(settings), "stock.xlsx": workbook({"A": sheet_of(stock)})}
+    folder = write_files(tmp_path, {**files, "cut.xlsx": b"damage made up for the test"})
+    masters = MasterData(spark, f"{folder}/lookups")
+    masters.load(f"{folder}/settings.xlsx", f"{folder}/stock.xlsx")
+    with pytest.raises(UnreadableWorkbook, match="cut.xlsx cannot be read: BadZipFile"):
+        masters.load(f"{folder}/cut.xlsx", f"{folder}/missing.xlsx")
+    assert rows_of(masters.config().listing().withColumn("row_id", config.sheet_row())) == [
+        ("contact", 2, "TO", "Acme", "orders@acme.example"), ("outlet", 3, "Dine-In", "AB1", "")
+    ]
+    assert rows_of(masters.stock()) == [("007", "海\n鮮", "takeaway", "", "TAKEAWAY", 2)]
+    masters.load(f"{folder}/settings.xlsx", f"{folder}/cut.xlsx")
+    assert masters.stock().isEmpty() and "cut.xlsx cannot be read" in caplog.text
