@@ -13,16 +13,20 @@ from tallyhouse.jobs.exports import EXPORTED_REPORTS, export_reports
 from tallyhouse.jobs.facts import FactStore
 from tallyhouse.jobs.journal import JournalStore
 from tallyhouse.jobs.lake import Lake
-from tallyhouse.operators.journal.stock import stock_master
+from tallyhouse.jobs.maintenance import maintain_lake
+from tallyhouse.jobs.masters import MasterData, usable_stock
+from tallyhouse.jobs.monthly import MonthlyStore
+from tallyhouse.jobs.sync import SalesStores, folder_sources
 from tallyhouse.operators.sales.bundle import DisplayOptions, ReportBundle
 from tallyhouse.operators.sales.display import LAYOUTS
 from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.periods import PERIOD_MODES
 from tallyhouse.plans.catalog import all_queries, keeps_tables
+from tallyhouse.plans.purchasing.queries import weekly_purchasing_run
 from tallyhouse.plans.reports.queries import all_sources
 from tallyhouse.session import session_builder
 from tallyhouse.sources.exports import export
-from tallyhouse.sources.inputs import read_table, read_till_table
+from tallyhouse.sources.inputs import read_till_table
 from tallyhouse.sources.schemas import DATE_COLUMNS, RECEIPT_TABLES
 from tallyhouse.sources.workbooks import read_drop_folder
 from tallyhouse.streaming.facts import maintain_facts
@@ -34,6 +38,7 @@ FOLDERS = {
     "data": "folder of input tables, each named <table>.parquet",
     "lake": "folder of the lake",
     "store": "folder for the tables and reports that the job keeps",
+    "masters": "folder of the lookups that the command masters has loaded",
     "inbox": "folder in which new files arrive",
     "to": "folder to write the result into",
 }
@@ -56,6 +61,20 @@ def run_sync(spark: SparkSession, args: Arguments) -> None:
     Lake(spark, args.lake).sync_all(sources)
 
 
+def run_sales(spark: SparkSession, args: Arguments) -> None:
+    """Sync every source, then update the facts, the months and the combined copy."""
+    sources = folder_sources(spark, args.data, args.sources)
+    report = SalesStores(spark, args.store).sync(sources, args.date_from, args.date_to)
+    if report.failed:
+        raise SystemExit("\n".join(f"{name}: {error}" for name, error in report.failed.items()))
+
+
+def run_maintain(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the lake's damaged days from the point-of-sale tables, and merge small files."""
+    sources = {name: read_till_table(spark, args.data, name) for name in DATE_COLUMNS}
+    maintain_lake(Lake(spark, args.lake), sources)
+
+
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a range of lake days from the point-of-sale tables."""
     for name in args.tables:
@@ -77,19 +96,34 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def run_masters(spark: SparkSession, args: Arguments) -> None:
+    """Load the purchasing settings and the stock list from their workbooks."""
+    MasterData(spark, args.store).load(args.settings, args.stock)
+
+
+def run_purchasing(spark: SparkSession, args: Arguments) -> None:
+    """Take new order forms from the mail, and write the packs and reports of one week or all."""
+    weekly_purchasing_run(spark, args.data, args.store, args.week)
+
+
 def run_journals(spark: SparkSession, args: Arguments) -> None:
     """Import a folder of till journal spreadsheets."""
-    stock = stock_master(read_table(spark, args.data, "stock_sheet")) if args.data else None
+    if args.masters:
+        stock = MasterData(spark, args.masters).stock()
+    else:
+        stock = usable_stock(spark, args.data) if args.data else None
     JournalStore(spark, args.store).import_workbooks(read_drop_folder(spark, args.inbox), stock)
 
 
 def run_reports(spark: SparkSession, args: Arguments) -> None:
-    """Export filtered sales reports, from the lake or from raw tills and journals."""
+    """Export filtered sales reports, from raw tills and journals, the lake, or its months."""
     selection, options = (
         kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
         for kind in (SalesFilter, DisplayOptions)
     )
-    if args.lake:
+    if args.lake and args.store:
+        bundle = MonthlyStore(spark, args.store).reports(Lake(spark, args.lake).tills(), selection)
+    elif args.lake:
         bundle = ReportBundle([Lake(spark, args.lake).tills().within(selection).feed()], selection)
     else:
         bundle = all_sources(spark, args.data, selection)
@@ -108,6 +142,7 @@ def _add_dates(parser: argparse.ArgumentParser, required: bool) -> None:
 
 def _add_report_options(parser: argparse.ArgumentParser) -> None:
     _add_folders(parser.add_mutually_exclusive_group(required=True), "data", "lake", required=False)
+    parser.add_argument("--store", metavar="FOLDER", help="monthly store to serve --lake from")
     _add_dates(parser, required=False)
     for field in fields(SalesFilter):
         if field.default == ():
@@ -140,6 +175,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_folders(query, "store", "to", required=False)
 
     command("sync", run_sync, "data", "lake")
+    sales = command("sales", run_sales, "data", "store")
+    sales.add_argument("--sources", nargs="+", required=True)
+    _add_dates(sales, required=False)
+
+    command("maintain", run_maintain, "data", "lake")
     backfill = command("backfill", run_backfill, "data", "lake")
     backfill.add_argument("--tables", nargs="+", choices=DATE_COLUMNS, default=RECEIPT_TABLES)
     _add_dates(backfill, required=True)
@@ -148,7 +188,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream, "inbox", "lake", "store")
     stream.add_argument("--every", help='keep running, with a batch e.g. every "5 minutes"')
 
-    _add_folders(command("journals", run_journals, "inbox", "store"), "data", required=False)
+    masters = command("masters", run_masters, "store")
+    for flag in ("--settings", "--stock"):
+        masters.add_argument(flag, required=True, metavar="XLSX")
+    purchasing = command("purchasing", run_purchasing, "data", "store")
+    purchasing.add_argument("--week", type=date.fromisoformat, metavar="MONDAY")
+
+    journals = command("journals", run_journals, "inbox", "store")
+    _add_folders(journals.add_mutually_exclusive_group(), "data", "masters", required=False)
     _add_report_options(command("reports", run_reports, "to"))
     return parser
 
