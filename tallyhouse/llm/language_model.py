@@ -40,6 +40,7 @@ from tallyhouse.llm.tasks import (
     share,
 )
 from tallyhouse.operators.keyed import lookup, stacked
+from tallyhouse.sources.workspace import passing_stage
 
 # The end of a text is counted as the one spelling that no word has.
 END_TOKEN = ""
@@ -84,7 +85,7 @@ class LanguageModel:
         blocks = materialize(_blocks(docs, self.alphabet))
         rare = blocks.select("block", F.inline(F.arrays_zip("place", "word")))
         log_count = F.log10(F.col("count") + 1)
-        rare_sums = (
+        rare_sums = materialize(
             lookup(rare, self.vocabulary, ["word"], "inner")
             .groupBy("block", "place")
             .agg(F.count("*").alias("rare_known"), F.sum(log_count).alias("rare_log"))
@@ -194,15 +195,9 @@ def fit_language_model(
 
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), 4 * tasks)
-    blocks = materialize(_blocks(docs, alphabet).select("block", "symbols"))
-    levels = [materialize(_count_transitions(blocks, tree, n_shards))]
-    while len(levels) < max_depth:
-        longer = levels[-1].where(is_frequent & (F.col("symbol") != END)).drop("shard").toArrow()
-        if not longer.num_rows:
-            break
-        tree = tree.deepened(*(longer[name].to_numpy() for name in ("context", "symbol", "count")))
-        levels.append(materialize(_count_transitions(blocks, tree, n_shards)))
-    transitions = stacked(levels)
+    with passing_stage(docs.sparkSession) as for_now:
+        blocks = materialize(_blocks(docs, alphabet).select("block", "symbols"), for_now)
+        tree, transitions = _grow(tree, blocks, is_frequent, max_depth, n_shards)
 
     own_counts = _per_node(tree, transitions, F.col("count") - 1)
     tree = replace(tree, backoff=1 - own_counts / (tree.count + strength))
@@ -265,6 +260,20 @@ def _blocks(docs: DataFrame, alphabet: pa.Array) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def _grow(
+    tree: SuffixTree, blocks: DataFrame, is_frequent: Column, max_depth: int, n_shards: int
+) -> tuple[SuffixTree, DataFrame]:
+    """The tree of all candidates, and its transitions. A level's frequent ones make the next."""
+    levels = [materialize(_count_transitions(blocks, tree, n_shards))]
+    while len(levels) < max_depth:
+        longer = levels[-1].where(is_frequent & (F.col("symbol") != END)).drop("shard").toArrow()
+        if not longer.num_rows:
+            break
+        tree = tree.deepened(*(longer[name].to_numpy() for name in ("context", "symbol", "count")))
+        levels.append(materialize(_count_transitions(blocks, tree, n_shards)))
+    return tree, stacked(levels)
+
+
 def _count_transitions(blocks: DataFrame, tree: SuffixTree, n_shards: int) -> DataFrame:
     """What follows the deepest contexts of the tree more than once, and how often."""
     shared = share(blocks.sparkSession, tree)

@@ -1,5 +1,7 @@
 """Intermediate tables for jobs of many steps, each of which may shuffle as much as the corpus."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.workspace import stage
@@ -10,7 +12,7 @@ WHILE_WRITING = {
 }
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
     """Write a result to the cluster's shared folder, and return the stored copy.
 
     Nothing needs the shuffle files that led to it again, not even after the loss of an executor,
@@ -21,7 +23,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     try:
         for name, value in WHILE_WRITING.items():
             settings.set(name, value)
-        return stage(rows)
+        return store(rows)
     finally:
         for name, value in before.items():
             settings.set(name, value)
