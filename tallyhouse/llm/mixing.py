@@ -107,7 +107,7 @@ def _unit(doc: Column, source: Column) -> Column:
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
-    """Share the volume by weight, up to each source's limit, without going round by round.
+    """Share the volume by weight, up to each source's limit, without iterating.
 
     Sources fill up in the order of their limit per weight. Supposing the first few of them full
     gives a level, in words per weight, for the rest. No such level is above the true one, and the
