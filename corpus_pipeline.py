@@ -3,18 +3,23 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, and pass extra ones through. An empty table stays
 empty, and null ids, languages and sources are values like any other.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.line_dedup import remove_repeated_chunks
 from tallyhouse.llm.mixing import apply_mix
-from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.quality_rules import keep_good_documents
 from tallyhouse.llm.queries import read_documents, standard_mix
 from tallyhouse.llm.staging import materialize
+from tallyhouse.session import session_builder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = materialize(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a data folder's documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    pieces = run(session_builder(args.local).getOrCreate(), args.data)
+    assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
