@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import WORD, keyed_rows, let
 from tallyhouse.llm.staging import materialize
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, never_broadcast
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, cut_one_in: int = 2) -> DataFrame:
@@ -86,7 +86,7 @@ def _cleaned(docs: DataFrame, window: int, cut_one_in: int) -> DataFrame:
     text = F.when(F.size(removed) == 0, F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     n_removed = F.aggregate(removed["length"], F.lit(0).cast("long"), lambda a, b: a + b)
     return (
-        lookup(rows, repeats, ["doc"])
+        lookup(rows, never_broadcast(repeats), ["doc"])
         .withColumns({"lines": _lines("row.text"), "removed": F.coalesce(removed, F.array())})
         .withColumns({"text": text, "n_lines": F.size(lines).cast("long"), "n_removed": n_removed})
     )
