@@ -58,7 +58,7 @@ def drop_near_duplicates(
     Rows equal in id and text leave one row even if they have no words.
     """
     linked = _linked(docs, width, threshold, block_shingles)
-    duplicates = materialize(linked.where("doc != first").select("doc").distinct())
+    duplicates = never_broadcast(materialize(linked.where("doc != first").select("doc").distinct()))
     return once_per_key(keyed_rows(docs)).join(duplicates, "doc", "left_anti").select("row.*")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import first_match
 from tallyhouse.llm.documents import WORD, document_key, keyed_rows, let, text_of
 from tallyhouse.llm.staging import materialize
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.keyed import lookup, never_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -161,7 +161,7 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`judge_quality` keeps."""
     verdicts = judge_quality(docs, rules, min_probability)
-    rejected = verdicts.where("NOT kept").select("doc").distinct()
+    rejected = never_broadcast(verdicts.where("NOT kept").select("doc").distinct())
     return lookup(keyed_rows(docs), rejected, ["doc"], "left_anti").select("row.*")
 
 
