@@ -112,7 +112,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def passing_stage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A :func:`stage` whose copies go when the block ends, for jobs that never do."""
+    """A :func:`stage` whose copies go when the block ends, instead of with the application."""
     folder = new_folder(spark, "stage")
     try:
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 from tallyhouse.cli import main
 from tallyhouse.jobs.facts import FactStore
 from tallyhouse.jobs.journal import JournalStore
@@ -33,6 +35,17 @@ def test_from_raw_tables_through_the_lake_to_facts_and_reports(spark, tmp_path):
     assert rows_of(report, "period", "outlet", "gross_sales") == [("2025-01", "alpha All", "5.0")]
 
 
+def test_a_run_over_some_days_feeds_the_reports_from_the_monthly_store(spark, tmp_path):
+    sales = [till_row(item_name="Tea", c_date=datetime(2025, 1, day)) for day in (1, 2, 3)]
+    write_tables(tmp_path, {"pos_lines": [*sales, till_row(source_database="beta")]})
+    store, days = tmp_path / "sales", "--date-from 2025-01-02 --date-to 2025-01-02"
+    main(f"sales --data {tmp_path} --store {store} --sources alpha {days}".split())
+    stores = f"--lake {store}/lake --store {store}/monthly"
+    main(f"reports {stores} --to {tmp_path}/out --reports detail".split())
+    report = spark.read.csv(f"{tmp_path}/out/detail", header=True)
+    assert rows_of(report, "source_database", "business_date") == [("alpha", "2025-01-02")]
+
+
 def test_the_stream_catches_up_and_ends(spark, tmp_path):
     for name, rows in zip(RECEIPT_TABLES, ([till_row(sub_total=5)], [], [])):
         frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}")

@@ -19,14 +19,19 @@ DAY = timedelta(days=1)
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add rows to the tables' inboxes, and run a job from its checkpoint until it catches up."""
+    """Add rows to the tables' inboxes, and run a job from its checkpoint until it catches up.
+
+    Gives the rows that Spark read from the inboxes, which count again whenever a job rereads them.
+    """
 
     def run(job, **tables):
         for name, rows in tables.items():
             frame(spark, name, rows).write.parquet(str(tmp_path / name), mode="append")
         streams = (read_inbox(spark, str(tmp_path / name), name) for name in tables)
         writer = job(*streams, checkpoint=str(tmp_path / "checkpoint"))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sum(batch.numInputRows for batch in query.recentProgress)
 
     return run
 
@@ -55,7 +60,7 @@ def test_facts_follow_cancellations_that_come_early_or_late(spark, deliver, tmp_
     deliver(job, pos_lines=[kept, retracted], pos_tenders=[], pos_cancellations=[stillborn])
     assert rows_of(facts.read().summary(), "net_sales") == [(1,), (2,)]
     untouched = {name for name in data_files(facts.root) if "2025-01-03" in name}
-    deliver(job, pos_lines=[stillborn], pos_tenders=[], pos_cancellations=[retracted])
+    assert deliver(job, pos_lines=[stillborn], pos_tenders=[], pos_cancellations=[retracted]) == 2
     assert rows_of(facts.read().summary(), "net_sales", "allocated_amt", "item_net") == [(1, 1, 1)]
     assert data_files(facts.root) == untouched
 
