@@ -95,6 +95,13 @@ def plan_mix(
     )
 
 
+def plan_per_row(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The plan made for ``docs`` with a row for each of theirs, ``taken`` being that row's own."""
+    rows = docs.select(_unit(document_key(), F.col("source")))
+    planned = lookup(rows, plan.drop("n_rows"), ["unit"], "inner")
+    return planned.withColumn("taken", F.col("copies") * F.col("size")).drop("unit")
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs``, unchanged, as many times as the plan made for them says."""
     rows = keyed_rows(docs).select(_unit(F.col("doc"), F.col("row.source")), "row")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.jaccard_join import jaccard_components
 from tallyhouse.llm.language_model import fit_language_model
 from tallyhouse.llm.line_dedup import dedup_lines
-from tallyhouse.llm.mixing import cyclic_weights, plan_mix
+from tallyhouse.llm.mixing import cyclic_weights, plan_mix, plan_per_row
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality_classifier import fit_quality_model, text_features
 from tallyhouse.llm.quality_rules import judge_quality
@@ -44,7 +44,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
-    plan = standard_mix(read_documents(spark, data_dir))
+    docs = read_documents(spark, data_dir)
+    plan = plan_per_row(docs, standard_mix(docs))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import apply_mix, named_weights, plan_mix
 from tallyhouse.llm.prefix_sums import with_sums_before
-from tallyhouse.llm.queries import standard_mix
+from tallyhouse.llm.queries import source_mix, standard_mix
 from tests.helpers import frame, rows_of, settings
 from tests.llm.brute_force import mix_targets, words
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -59,3 +59,11 @@ def test_the_mix_emits_unchanged_rows_and_keeps_repeated_ones_together(spark):
     mixed = apply_mix(docs, plan_mix(docs, named_weights({"listed": 1, "wordless": 5}), volume=9))
     assert mixed.dtypes == docs.dtypes
     assert rows_of(mixed, "doc_id", "copies") == [(None, "extra")] * 2 + [(1, "extra")] * 4
+
+
+def test_each_of_repeated_rows_is_reported_with_its_own_words(spark, tmp_path):
+    rows = [(1, "a b", None, "small")] * 3 + [(None, "c " * 30, None, None), (2, None, None, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = source_mix(spark, str(tmp_path))
+    assert mix.count() == len(rows)
+    assert rows_of(mix.where("doc_id = 1"), "size", "source_size", "taken") == [(2, 6, 4)] * 3
