@@ -4,13 +4,14 @@
 2. A class is set aside if it has too many shingles that no other document has.
 3. The rest are dealt to *groups*, such that any two similar classes meet in at least one.
 4. A large group is cut into blocks. Each task builds signature trees over one or two blocks and
-   walks them together (:mod:`tallyhouse.llm.signature_tree`). It returns each class's number of
-   links and a forest that connects the same classes, never the pairs themselves.
+   walks them together (:mod:`tallyhouse.llm.group_join`). It returns each class's number of links
+   and a forest that connects the same classes, never the pairs themselves.
 5. The forests are joined into connected components.
 
 No step drops a link. Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -19,17 +20,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, shingle_sets, word_hashes
+from tallyhouse.llm.arrays import shingle_sets, word_hashes
 from tallyhouse.llm.documents import doc_id, document_key, keyed_rows, once_per_key, text_of
-from tallyhouse.llm.signature_tree import Sets, similar_pairs
+from tallyhouse.llm.group_join import BLOCK_SHINGLES, counting_forests, roots_of, spanning_forests
 from tallyhouse.llm.staging import materialize
-from tallyhouse.llm.tasks import Columns, map_batches, map_groups
-from tallyhouse.operators.components import connected_components
+from tallyhouse.llm.tasks import Columns, map_batches
 from tallyhouse.operators.keyed import lookup, never_broadcast
 
-BLOCK_SHINGLES = 1 << 19
-# What a set adds to a block besides its shingles, which limits a block of tiny sets as well.
-SET_OVERHEAD = 128
 # Step 2 looks at this many times the share of a set that may be missing from a similar one.
 PROBE_MARGIN = 1.6
 
@@ -45,7 +42,7 @@ def jaccard_components(
     to nothing. The component is named by the least id that links lead to. ``block_shingles``
     bounds the memory of a task, and changes no result.
     """
-    return _linked(docs, width, threshold, block_shingles).select(
+    return _linked(docs, width, threshold, block_shingles, counting_forests).select(
         "doc.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
@@ -55,29 +52,35 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the :func:`jaccard_components`: that with the least id.
 
-    Rows equal in id and text leave one row even if they have no words.
+    Rows equal in id and text leave one row even if they have no words. Links are not counted, so
+    near copies that are known to be connected are not compared with each other.
     """
-    linked = _linked(docs, width, threshold, block_shingles)
+    linked = _linked(docs, width, threshold, block_shingles, spanning_forests)
     duplicates = never_broadcast(materialize(linked.where("doc != first").select("doc").distinct()))
     return once_per_key(keyed_rows(docs)).join(duplicates, "doc", "left_anti").select("row.*")
 
 
-def _linked(docs: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
-    """Every row's key ``doc``, ``n_shingles``, ``n_links``, and its component's ``first`` key."""
+def _linked(
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    block_shingles: int,
+    join_groups: Callable[[DataFrame, DataFrame, Fraction, int], DataFrame],
+) -> DataFrame:
+    """Each row's key ``doc``, ``n_shingles``, ``n_links`` found, and its component's ``first``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     profiles = materialize(_profiles(docs, width, least))
     classes = materialize(_classes(profiles, least))
     sets = materialize(_sets(docs, classes.where("may_link"), width))
-    forests = materialize(_join_groups(sets, _groups(sets, least), least, block_shingles))
+    forests = join_groups(sets, _group_members(sets, least), least, block_shingles)
 
-    roots = connected_components(forests.selectExpr("set_id AS a", "tree AS b"))
     links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
     members = materialize(
         classes.join(links, "set_id", "left")
         .where("copies > 1 OR links > 0")
-        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .join(roots_of(forests), "set_id", "left")
         .withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)"))
         .select("digest", "doc", F.coalesce("root", "set_id").alias("root"), "n_links")
     )
@@ -157,8 +160,8 @@ def _sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     return map_batches(chosen, shingle, schema)
 
 
-def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sorted ``groups`` of each set that has any.
+def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each set and each ``group`` that it is in, with its ``earlier_groups``.
 
     With all shingles ordered rarest first, two similar sets share one among the first few of each:
     their prefixes. A shingle's group is named after the least set with it in its prefix, so the
@@ -173,84 +176,17 @@ def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
         lookup(shingles, shared, ["shingle"], "inner")
         .groupBy("set_id", "n_shingles")
         .agg(F.slice(rarest_first, 1, prefix_length.cast("int")).alias("prefix"))
-        .select("set_id", F.explode("prefix").alias("shingle"))
+        .select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
     )
     named = prefixes.groupBy("shingle").agg(F.min("set_id").alias("group"), holders)
-    return materialize(
+    grouped = materialize(
         lookup(prefixes, named.where("holders > 1"), ["shingle"], "inner")
-        .groupBy("set_id")
+        .groupBy("set_id", "n_shingles")
         .agg(F.sort_array(F.collect_set("group")).alias("groups"))
     )
-
-
-def _join_groups(
-    sets: DataFrame, groups: DataFrame, threshold: Fraction, block_shingles: int
-) -> DataFrame:
-    """Join each group with itself, in one task for each of its blocks and each two of them."""
-    members = sets.join(never_broadcast(groups), "set_id").select(
-        *sets.columns, "groups", F.posexplode("groups").alias("n_earlier", "group")
-    )
-    n_blocks = F.ceil(F.sum(F.col("n_shingles") + SET_OVERHEAD) / block_shingles)
-    sizes = members.groupBy("group").agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
-    block, other = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")), F.col("other")
-    tiles = (
-        lookup(members, sizes, ["group"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            "group",
-            F.least(block, other).alias("left_block"),
-            F.greatest(block, other).alias("right_block"),
-            (block <= other).alias("is_left"),
-            "set_id",
-            "copies",
-            "shingles",
-            F.slice("groups", 1, F.col("n_earlier")).alias("earlier_groups"),
-        )
-        .groupBy("group", "left_block", "right_block")
-    )
-    schema = "set_id long, tree long, links long"
-    return map_groups(tiles, lambda tile: _join_tile(tile, threshold), schema)
-
-
-def _join_tile(tile: pa.Table, threshold: Fraction) -> Columns:
-    """Each linked set of a tile, with the documents that it links to and the root of its tree.
-
-    Two sets may meet in several groups. Their link counts in the first of these.
-    """
-    shingles, bounds = _flat_lists(tile["shingles"])
-    sets, earlier_groups = Sets(shingles, bounds), Sets(*_flat_lists(tile["earlier_groups"]))
-    # Similar sets tend to have the same least shingle, and so become neighbours in the trees.
-    order = np.lexsort((sets.sizes, shingles[bounds[:-1]]))
-    is_left = tile["is_left"].to_numpy()[order]
-    left = order[is_left]
-    right = left if tile["left_block"][0] == tile["right_block"][0] else order[~is_left]
-
-    ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for ours, theirs in similar_pairs(sets, left, right, threshold):
-        is_new = earlier_groups.overlaps(ours, theirs) == 0
-        ours, theirs = ours[is_new], theirs[is_new]
-        np.add.at(links, ours, copies[theirs])
-        np.add.at(links, theirs, copies[ours])
-        roots = _united(roots, ours, theirs)
-    trees = ids.copy()
-    np.minimum.at(trees, roots, ids)
-    return {"set_id": ids[links > 0], "tree": trees[roots][links > 0], "links": links[links > 0]}
-
-
-def _united(roots: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """Every node's root once these pairs are connected as well."""
-    while (apart := roots[ours] != roots[theirs]).any():
-        ours, theirs = roots[ours[apart]], roots[theirs[apart]]
-        np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
-def _flat_lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    lists = column.combine_chunks()
-    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+    members = grouped.select("*", F.posexplode("groups").alias("n_earlier", "group"))
+    earlier_groups = F.slice("groups", 1, F.col("n_earlier")).alias("earlier_groups")
+    return members.select("set_id", "n_shingles", "group", earlier_groups)
 
 
 def _least_overlap(threshold: Fraction) -> Column:

@@ -5,7 +5,7 @@ their range of sizes. From these follows the most that any two sets under a pair
 in common, and a pair of nodes is only opened if that could be enough.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -70,14 +70,22 @@ class Level(NamedTuple):
 
 
 def similar_pairs(
-    sets: Sets, left: np.ndarray, right: np.ndarray, threshold: Fraction
+    sets: Sets,
+    left: np.ndarray,
+    right: np.ndarray,
+    threshold: Fraction,
+    is_wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of a ``left`` and a ``right`` set with that Jaccard similarity or more, in runs.
 
     Each side lists set numbers, best with similar sets side by side. If both are the same object,
-    every pair of different sets comes once.
+    every pair of different sets comes once. ``is_wanted`` picks, run by run, the candidates that
+    are worth comparing.
     """
     for ours, theirs in candidate_pairs(sets, left, right, threshold):
+        if is_wanted:
+            wanted = is_wanted(ours, theirs)
+            ours, theirs = ours[wanted], theirs[wanted]
         both = sets.sizes[ours] + sets.sizes[theirs]
         similar = _is_enough(sets.overlaps(ours, theirs), both, threshold)
         yield ours[similar], theirs[similar]
