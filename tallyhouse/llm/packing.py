@@ -26,6 +26,8 @@ PIECE_TYPES = {
 ID_TYPE = np.dtype("<u4")
 TOKENS_PER_BATCH = 1 << 20
 SEQUENCES_PER_PARTITION = 1 << 36
+# Beyond this many groups per task, tasks are added, however few shuffle partitions are set.
+GROUPS_PER_TASK = 64
 
 
 def pack_documents(
@@ -62,7 +64,8 @@ def pack_documents(
 
     # Dealing in turn spreads equal rows too, and a retried task deals the same way.
     groups = docs.count() // group_size + 1
-    partitions = min(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(min(groups, configured), groups // GROUPS_PER_TASK)
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     dealt = texts.withColumn("lot", lot).repartition(partitions).sortWithinPartitions("lot")
     schema = ", ".join(f"{name} {kind}" for name, kind in PIECE_TYPES.items())

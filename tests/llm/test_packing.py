@@ -58,3 +58,10 @@ def test_repeated_rows_are_all_packed_and_spread_over_groups(spark):
     assert len(set(pieces)) == 301
     assert max(Counter(number for _, number, _ in pieces).values()) <= 100
     assert pack_documents(documents(spark, {})).isEmpty()
+
+
+def test_tasks_are_added_as_the_corpus_grows(spark):
+    docs = documents(spark, dict.fromkeys(range(640), "word"))
+    pieces = pack_documents(docs, group_size=2).selectExpr("doc_id", "spark_partition_id() AS task")
+    ids, tasks = zip(*rows_of(pieces))
+    assert sorted(ids) == list(range(640)) and len(set(tasks)) == 5
