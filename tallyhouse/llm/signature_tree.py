@@ -2,7 +2,8 @@
 
 A leaf is a set, with a bitmap of its tokens. An inner node holds the OR of the bitmaps below it and
 their range of sizes. From these follows the most that any two sets under a pair of nodes can have
-in common, and a pair of nodes is only opened if that could be enough.
+in common, and a pair of nodes is only opened if that could be enough. Two leaves that remain are
+compared token by token, unless they have enough in common among the most widespread tokens alone.
 """
 
 from collections.abc import Callable, Iterator
@@ -49,6 +50,19 @@ class Sets:
             is_own[own] = False
         return sizes
 
+    def widespread_bitmaps(self) -> np.ndarray:
+        """Each set's bitmap of the tokens that most sets have, about twice as many as one holds.
+
+        No two tokens share a bit here, so common bits are a lower bound of an intersection.
+        """
+        n_bits = 64 * (2 * len(self.tokens) // max(len(self.sizes), 1) // 64 + 1)
+        ranks = np.empty(self.n_tokens, np.int64)
+        ranks[np.argsort(-np.bincount(self.tokens))] = np.arange(self.n_tokens)
+        places = ranks[self.tokens]
+        bits = np.zeros((len(self.sizes), n_bits), bool)
+        bits[owners_of(self.bounds)[places < n_bits], places[places < n_bits]] = True
+        return np.packbits(bits, axis=1).view(np.uint64)
+
 
 class Level(NamedTuple):
     """The nodes of one level. ``hidden`` is the most tokens of one set that fell on a used bit."""
@@ -82,12 +96,16 @@ def similar_pairs(
     every pair of different sets comes once. ``is_wanted`` picks, run by run, the candidates that
     are worth comparing.
     """
+    widespread = sets.widespread_bitmaps()
     for ours, theirs in candidate_pairs(sets, left, right, threshold):
         if is_wanted:
             wanted = is_wanted(ours, theirs)
             ours, theirs = ours[wanted], theirs[wanted]
         both = sets.sizes[ours] + sets.sizes[theirs]
-        similar = _is_enough(sets.overlaps(ours, theirs), both, threshold)
+        similar = _is_enough(_common_bits(widespread[ours], widespread[theirs]), both, threshold)
+        unsure = np.flatnonzero(~similar)
+        overlaps = sets.overlaps(ours[unsure], theirs[unsure])
+        similar[unsure] = _is_enough(overlaps, both[unsure], threshold)
         yield ours[similar], theirs[similar]
 
 
@@ -132,11 +150,14 @@ def _leaves(sets: Sets) -> Level:
 
 
 def _could_link(ours: Level, theirs: Level, threshold: Fraction) -> np.ndarray:
-    common_bits = np.bitwise_count(ours.bitmap & theirs.bitmap).sum(axis=1, dtype=np.int64)
-    by_bits = common_bits + np.minimum(ours.hidden, theirs.hidden)
+    by_bits = _common_bits(ours.bitmap, theirs.bitmap) + np.minimum(ours.hidden, theirs.hidden)
     by_size = np.minimum(ours.largest, theirs.largest)
     return _is_enough(np.minimum(by_bits, by_size), ours.smallest + theirs.smallest, threshold)
 
 
+def _common_bits(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(ours & theirs).sum(axis=1, dtype=np.int64)
+
+
 def _is_enough(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
