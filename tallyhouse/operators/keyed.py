@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def splits_any_join(spark: SparkSession) -> bool:
+    """Whether a session splits a join's hot keys even if later steps must then shuffle again."""
+    switches = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in switches)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 

@@ -27,11 +27,6 @@ def _if_unpadded(name: str) -> Column:
     return F.expr(f"if({ends}, {name}, NULL)")
 
 
-def clean(rows: DataFrame) -> DataFrame:
-    """Trim all text and keep equal rows once. Both versions of an edited row stay."""
-    return trim_text(rows).distinct()
-
-
 def with_business_date(rows: DataFrame) -> DataFrame:
     """Complete the receipt key with the day on which the receipt closed."""
     return rows.withColumn("business_date", F.col("c_date").cast("date"))
@@ -47,6 +42,18 @@ def drop_cancelled_receipts(lines: DataFrame, cancellations: DataFrame) -> DataF
     return lookup(lines, cancellations.select(*RECEIPT_KEY).distinct(), RECEIPT_KEY, "left_anti")
 
 
+def distinct_live_lines(lines: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """:func:`drop_cancelled_receipts` for trimmed lines, keeping equal ones once.
+
+    The lines are shuffled once, by receipt, for the join, the removal of repeats and every later
+    step within a receipt. Both sides go straight from their shuffles into the join, so a session
+    that :func:`~tallyhouse.operators.keyed.splits_any_join` spreads a hot receipt over tasks, and
+    adds the later shuffles only then. A task holds just its cancelled receipts' keys in memory.
+    """
+    cancelled = cancellations.select(*RECEIPT_KEY).hint("shuffle_hash")
+    return lines.join(cancelled, list(RECEIPT_KEY), "left_anti").distinct()
+
+
 def uncancelled(receipts: DataFrame, cancellations: DataFrame) -> DataFrame:
     """:func:`drop_cancelled_receipts` for rows that were just aggregated to one per receipt.
 

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.conditions import any_of
+from tallyhouse.operators.keyed import splits_any_join
 from tallyhouse.operators.sales import cleaning, detail, warehouse
 from tallyhouse.operators.sales.bundle import Feed
 from tallyhouse.operators.sales.filters import SalesFilter
@@ -18,25 +19,27 @@ from tallyhouse.sources.schemas import RECEIPT_TABLES
 
 @dataclass(frozen=True)
 class Tills:
-    """Lazy views over the clean, keyed tables that ``read`` returns by name.
+    """Lazy views over the trimmed, keyed tables that ``read`` returns by name.
 
     A table is only read, and a join only planned, by the views that need it. A store that knows
-    its sources and days without reading any line offers them as ``listed_days``.
+    its sources and days without reading any line offers them as ``listed_days``. If rows
+    ``may_repeat``, the views keep equal ones once.
     """
 
     read: Callable[[str], DataFrame]
     rules: SalesRules = SALES_RULES
     listed_days: Callable[[], Collection[tuple[str, date | None]]] | None = None
+    may_repeat: bool = False
 
     @classmethod
     def from_raw(cls, read: Callable[[str], DataFrame], rules: SalesRules = SALES_RULES) -> "Tills":
         """Views over tables as the tills deliver them, with stray white space and repeated rows."""
 
-        def read_clean(name: str) -> DataFrame:
-            rows = cleaning.clean(read(name))
+        def read_trimmed(name: str) -> DataFrame:
+            rows = cleaning.trim_text(read(name))
             return cleaning.with_business_date(rows) if name in RECEIPT_TABLES else rows
 
-        return cls(read_clean, rules)
+        return cls(read_trimmed, rules, may_repeat=True)
 
     @classmethod
     def in_folder(
@@ -57,7 +60,11 @@ class Tills:
             rows = self.read(name)
             return choose(rows) if name in RECEIPT_TABLES else rows
 
-        return Tills(read_chosen, self.rules)
+        return Tills(read_chosen, self.rules, may_repeat=self.may_repeat)
+
+    def table(self, name: str) -> DataFrame:
+        """A table with equal rows kept once. Both versions of an edited row stay."""
+        return self.read(name).distinct() if self.may_repeat else self.read(name)
 
     def feed(self) -> Feed:
         """The detail and tenders as input for reports."""
@@ -66,26 +73,28 @@ class Tills:
     @cached_property
     def lines(self) -> DataFrame:
         """Clean sales lines, cancelled or not."""
-        return self.read("pos_lines")
+        return self.table("pos_lines")
 
     @cached_property
     def tenders(self) -> DataFrame:
         """Clean tenders, with or without a receipt."""
-        return self.read("pos_tenders")
+        return self.table("pos_tenders")
 
     @cached_property
     def cancellations(self) -> DataFrame:
         """Clean cancellations."""
-        return self.read("pos_cancellations")
+        return self.table("pos_cancellations")
 
     @cached_property
     def items(self) -> DataFrame:
         """Clean versions of the item master."""
-        return self.read("item_master")
+        return self.table("item_master")
 
     @cached_property
     def live_lines(self) -> DataFrame:
         """Clean lines without cancelled receipts."""
+        if self._cleans_by_receipt:
+            return cleaning.distinct_live_lines(*map(self.read, ("pos_lines", "pos_cancellations")))
         return cleaning.drop_cancelled_receipts(self.lines, self.cancellations)
 
     def live_values(self, *columns: str) -> DataFrame:
@@ -97,6 +106,8 @@ class Tills:
     @cached_property
     def receipt_facts(self) -> DataFrame:
         """The warehouse totals of each live receipt."""
+        if self._cleans_by_receipt:
+            return warehouse.receipt_facts(self.live_lines, self.rules)
         receipts = warehouse.receipt_facts(self.lines, self.rules)
         return cleaning.uncancelled(receipts, self.cancellations)
 
@@ -120,3 +131,8 @@ class Tills:
         """The full sales detail: report lines with category and payment methods."""
         lines = detail.with_payment_methods(self.categorised_lines, self.tenders)
         return lines.select(*detail.DETAIL_COLUMNS)
+
+    @cached_property
+    def _cleans_by_receipt(self) -> bool:
+        """Whether the lines need a shuffle anyway, and one by receipt cannot leave a hot task."""
+        return self.may_repeat and splits_any_join(self.lines.sparkSession)

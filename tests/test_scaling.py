@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.lake import Lake
 from tallyhouse.operators.keyed import lookup
+from tallyhouse.operators.sales.cleaning import RECEIPT_KEY
 from tallyhouse.operators.sales.filters import SalesFilter
 from tallyhouse.operators.sales.tills import Tills
 from tallyhouse.plans.catalog import all_queries
@@ -44,6 +45,35 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, how):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("splits_any_join", [True, False])
+def test_a_receipt_with_a_third_of_all_lines_is_split_while_cleaning(spark, splits_any_join):
+    rows = spark.range(30_000, numPartitions=4).selectExpr(
+        "'alpha' AS source_database",
+        "'QUAY' AS store_name",
+        "string(if(id % 3 = 0, 0, id)) AS sales_no",
+        "timestamp_ntz'2025-01-01 12:00' AS c_date",
+        "md5(string(id)) AS item_name",
+    )
+    tables = {
+        "pos_lines": rows.union(rows.withColumn("sales_no", F.rpad("sales_no", 9, " "))),
+        "pos_cancellations": rows.where("sales_no IN ('1', '2')"),
+    }
+    with settings(
+        spark,
+        shuffle_partitions=50,
+        autoBroadcastJoinThreshold=-1,
+        adaptive_forceOptimizeSkewedJoin=splits_any_join,
+        adaptive_advisoryPartitionSizeInBytes="100k",
+        adaptive_skewJoin_skewedPartitionThresholdInBytes="100k",
+    ):
+        receipts = Tills.from_raw(tables.get).live_lines.groupBy(*RECEIPT_KEY)
+        # Spark sees skew in bytes, and without their items the equal keys compress to nothing.
+        named = F.count_if(F.col("item_name") != "").alias("lines")
+        sizes = receipts.agg(named).groupBy("lines").count()
+        assert dict(sizes.collect()) == {10_000: 1, 1: 19_998}
+        assert "skew=true" in plan_of(sizes)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -96,10 +126,14 @@ def shuffle_keys(plan):
 @pytest.mark.parametrize(
     ("name", "line_scans", "shuffles"),
     [
-        ("daily_store_sales", 1, 4),
+        ("daily_store_sales", 1, 3),
+        ("item_net_allocation", 1, 2),
         ("campaign_performance", 0, 7),
         ("detail_sorted_preview", 0, 3),
-        ("discount_report_averages", 1, 14),
+        ("discount_report_averages", 1, 10),
+        # Store rows and totals each list the steps below them, which Spark runs only once.
+        ("product_report", 2, 24),
+        ("promotion_report", 2, 12),
     ],
 )
 def test_scans_and_shuffles_when_nothing_is_small_enough_to_broadcast(
