@@ -1,7 +1,8 @@
-"""Removing repeated runs of lines by content-defined chunking, in built-in functions only.
+"""Removing repeated runs of lines by overlapping chunks, in built-in functions only.
 
-A text is cut where a rolling hash over its lines' hashes says so. The cuts depend only on the lines
-nearby, so a shared run of lines is cut alike wherever it stands and whatever precedes it.
+A chunk reaches from each line that has a word to the next such line. Its bounds depend only on its
+content, so a shared run of lines is covered by the same chunks wherever it stands and however short
+it is. Chunks are found by hash, compared byte for byte, and extended over the blank lines around.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,71 +10,60 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import WORD, keyed_rows, let
 from tallyhouse.llm.staging import materialize
-from tallyhouse.operators.keyed import lookup, never_broadcast
+from tallyhouse.operators.keyed import lookup, never_broadcast, stacked
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, cut_one_in: int = 2) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, and their texts as :func:`dedup_lines` leaves them.
 
     A document that loses all of its lines is left out.
     """
-    cleaned = _cleaned(docs, window, cut_one_in).where("n_removed < n_lines")
+    cleaned = _cleaned(docs).where("n_removed < n_lines")
     return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
-def dedup_lines(docs: DataFrame, window: int = 2, cut_one_in: int = 2) -> DataFrame:
-    """Remove each chunk of lines that has occurred before, byte for byte, anywhere in the corpus.
+def dedup_lines(docs: DataFrame) -> DataFrame:
+    """Remove every run of lines that has occurred before, byte for byte, anywhere in the corpus.
 
-    Lines end at line feeds. One in ``cut_one_in`` of the hashes over ``window`` lines marks its
-    last line, and a chunk ends after the first of a run of marked lines. No chunk is a single line,
-    unless that is the whole text. Only chunks in which two or more lines have a word are removed.
-    The occurrence with the least ``doc_id`` stays, and within a document the first.
+    Lines end at line feeds. Only runs in which two or more lines have a word are removed. A run has
+    occurred before if it stands in a document with a lesser ``doc_id``, or wholly above itself in
+    its own. Runs are compared in the texts as given, and a line goes if any such run holds it.
 
     The result has a row per input row: ``doc_id``, the remaining ``text``, ``n_lines``,
-    ``n_removed`` lines, and the ``removed`` chunks as ``first`` line, from 0, and ``length``. A
-    null text stays null and, like an empty one, counts as one line. Rows with equal id and text
-    are one document, and all get its result.
+    ``n_removed`` lines, and the unbroken stretches of ``removed`` lines as ``first`` line, from 0,
+    and ``length``. A null text stays null and, like an empty one, counts as one line. Rows with
+    equal id and text are one document, and all get its result.
     """
-    cleaned = _cleaned(docs, window, cut_one_in)
-    return cleaned.select("doc.doc_id", "text", "n_lines", "n_removed", "removed")
+    return _cleaned(docs).select("doc.doc_id", "text", "n_lines", "n_removed", "removed")
 
 
-def line_chunks(lines: Column, window: int, cut_one_in: int) -> Column:
-    """The chunks of a non-empty array of lines, as structs of ``first`` and ``length``."""
-    count = F.size(lines)
+def line_chunks(lines: Column) -> Column:
+    """The chunks of an array of lines, as structs.
 
-    def marked(hashes: Column) -> Column:
-        def rolling(_: Column, at: Column) -> Column:
-            length = F.least(at + 1, F.lit(window))
-            covered = F.slice(hashes, at + 2 - length, length)
-            return F.pmod(F.xxhash64(covered), cut_one_in) == 0
-
-        return F.transform(hashes, rolling)
-
-    def firsts(marks: Column) -> Column:
-        def begins(at: Column) -> Column:
-            inside = at.between(2, count - 2)
-            return (at == 0) | inside & F.get(marks, at - 1) & ~F.get(marks, at - 2)
-
-        return F.filter(F.sequence(F.lit(0), count - 1), begins)
+    Each has its ``first`` line, its ``length``, and how many blank lines are ``above`` and
+    ``below`` it.
+    """
 
-    def chunks(starts: Column) -> Column:
+    def chunks(worded: Column) -> Column:
         def chunk(first: Column, at: Column) -> Column:
-            end = F.coalesce(F.get(starts, at + 1), count)
-            return F.struct(first.alias("first"), (end - first).alias("length"))
+            end = F.get(worded, at + 1) + 1
+            return F.struct(
+                first.alias("first"),
+                (end - first).alias("length"),
+                (first - F.coalesce(F.get(worded, at - 1) + 1, F.lit(0))).alias("above"),
+                (F.coalesce(F.get(worded, at + 2), F.size(lines)) - end).alias("below"),
+            )
 
-        return F.transform(starts, chunk)
+        return F.transform(F.slice(worded, 1, F.greatest(F.size(worded) - 1, F.lit(0))), chunk)
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return let(let(let(hashes, marked), firsts), chunks)
+    numbers = F.transform(lines, lambda line, at: F.when(line.rlike(WORD), at))
+    return let(F.filter(numbers, lambda at: at.isNotNull()), chunks)
 
 
-def _cleaned(docs: DataFrame, window: int, cut_one_in: int) -> DataFrame:
-    if window < 1 or cut_one_in < 2:
-        raise ValueError("The window must be at least 1, and cut_one_in at least 2")
+def _cleaned(docs: DataFrame) -> DataFrame:
     rows = keyed_rows(docs)
     texts = rows.select("doc", "row.text")
-    repeats = materialize(_repeats(texts, _suspects(texts, window, cut_one_in)))
+    repeats = materialize(_repeats(texts, _suspects(texts)))
     lines, removed = F.col("lines"), F.col("removed")
 
     def gap_before(at: Column) -> Column:
@@ -92,18 +82,15 @@ def _cleaned(docs: DataFrame, window: int, cut_one_in: int) -> DataFrame:
     )
 
 
-def _suspects(texts: DataFrame, window: int, cut_one_in: int) -> DataFrame:
+def _suspects(texts: DataFrame) -> DataFrame:
     """Per document, the ``chunks`` whose hash occurs more than once. No text is shuffled."""
-    lines = F.col("lines")
 
     def hashed(chunk: Column) -> Column:
-        own = _lines_of(chunk)
-        has_words = F.size(F.filter(own, lambda line: line.rlike(WORD))) >= 2
-        return F.struct(chunk.alias("chunk"), F.when(has_words, F.xxhash64(own)).alias("hash"))
+        return F.struct(chunk.alias("chunk"), F.xxhash64(_lines_of(chunk)).alias("hash"))
 
     chunks = materialize(
         texts.select("doc", _lines("text").alias("lines"))
-        .select("doc", F.inline_outer(F.transform(line_chunks(lines, window, cut_one_in), hashed)))
+        .select("doc", F.inline_outer(F.transform(line_chunks(F.col("lines")), hashed)))
         .where(F.isnotnull("hash"))
     )
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
@@ -112,21 +99,68 @@ def _suspects(texts: DataFrame, window: int, cut_one_in: int) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Per document, the suspect chunks whose bytes also occur earlier, as ``removed``."""
+    """Per document, the stretches of lines in runs whose bytes occur earlier, as ``removed``."""
 
     def spelled_out(chunk: Column) -> Column:
-        return F.struct(chunk.alias("chunk"), F.array_join(_lines_of(chunk), "\n").alias("content"))
+        first, length, above = chunk["first"], chunk["length"], chunk["above"]
+        return F.struct(
+            F.array_join(_lines_of(chunk), "\n").alias("content"),
+            F.struct("doc", first.alias("first")).alias("place"),
+            length.alias("length"),
+            F.slice("lines", first - above + 1, above).alias("above"),
+            F.slice("lines", first + length + 1, chunk["below"]).alias("below"),
+        )
 
     occurrences = materialize(
         lookup(texts, suspects, ["doc"], "inner")
         .select("doc", "chunks", _lines("text").alias("lines"))
-        .select("doc", F.inline_outer(F.transform("chunks", spelled_out)))
-        .select("content", F.struct("doc", "chunk").alias("place"))
+        .select(F.inline_outer(F.transform("chunks", spelled_out)))
+    )
+    chunks = materialize(_with_earliest(occurrences))
+    first, length = F.col("place.first"), F.col("length")
+    inner = chunks.withColumn("line", F.explode(F.sequence(first, first + length - 1)))
+    return (
+        stacked([inner, _with_earliest(_extended(chunks))])
+        .where("place.doc != earliest.doc OR place.first >= earliest.first + length")
+        .groupBy(F.col("place.doc").alias("doc"))
+        .agg(let(F.sort_array(F.collect_set("line")), _stretches).alias("removed"))
+    )
+
+
+def _with_earliest(runs: DataFrame) -> DataFrame:
+    """The runs, each with the ``earliest`` place of its ``content`` instead of that content."""
+    earliest = runs.groupBy("content").agg(F.min("place").alias("earliest"))
+    return lookup(runs, earliest, ["content"], "inner").drop("content")
+
+
+def _extended(chunks: DataFrame) -> DataFrame:
+    """For each blank ``line`` around a chunk, the run that reaches from the chunk to that line.
+
+    In its ``content``, the chunk's earliest place stands for the chunk's bytes.
+    """
+    reach, first, length = F.col("reach"), F.col("place.first"), F.col("length")
+    added = F.when(reach < 0, F.slice("above", reach, -reach)).otherwise(F.slice("below", 1, reach))
+    return (
+        chunks.withColumn("reach", F.explode(F.sequence(-F.size("above"), F.size("below"))))
+        .where(reach != 0)
+        .select(
+            F.struct("earliest", reach, F.array_join(added, "\n").alias("added")).alias("content"),
+            F.col("place").withField("first", first + F.least(reach, F.lit(0))).alias("place"),
+            (length + F.abs(reach)).alias("length"),
+            (F.when(reach < 0, first).otherwise(first + length - 1) + reach).alias("line"),
+        )
     )
-    earliest = occurrences.groupBy("content").agg(F.min("place").alias("earliest"))
-    later = lookup(occurrences, earliest, ["content"], "inner").where("place > earliest")
-    removed = F.sort_array(F.collect_set("place.chunk"))
-    return later.groupBy(F.col("place.doc").alias("doc")).agg(removed.alias("removed"))
+
+
+def _stretches(numbers: Column) -> Column:
+    """Ascending line numbers as structs of ``first`` and ``length``, one per unbroken stretch."""
+    firsts = F.filter(numbers, lambda line, at: ~F.get(numbers, at - 1).eqNullSafe(line - 1))
+    lasts = F.filter(numbers, lambda line, at: ~F.get(numbers, at + 1).eqNullSafe(line + 1))
+
+    def stretch(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), (last - first + 1).alias("length"))
+
+    return F.zip_with(firsts, lasts, stretch)
 
 
 def _lines(text: str) -> Column:

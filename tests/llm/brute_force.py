@@ -88,6 +88,31 @@ def substring_dedup(texts: Texts, window: int) -> dict[int, tuple[list, bytes]]:
     return results
 
 
+def line_dedup(texts: Texts) -> dict[int, tuple[str | None, list]]:
+    """The kept text and the removed stretches of each document, trying runs of every length."""
+    lines = {key: (texts[key] or "").split("\n") for key in sorted(texts)}
+    gone = {key: bytearray(len(own)) for key, own in lines.items()}
+    starts = defaultdict(list)
+    for key, own in lines.items():
+        for at, line in enumerate(own):
+            for other, start in starts[line]:
+                room = min(len(own) - at, (at if other == key else len(lines[other])) - start)
+                continues = at and start and own[at - 1] == lines[other][start - 1]
+                if continues and (other != key or len(own) - at < at - start):
+                    continue
+                n = next((n for n in range(room) if own[at + n] != lines[other][start + n]), room)
+                if sum(bool(words(each)) for each in own[at : at + n]) >= 2:
+                    gone[key][at : at + n] = b"x" * n
+            starts[line].append((key, at))
+    return {
+        key: (
+            texts[key] and "\n".join(line for line, mark in zip(own, gone[key]) if not mark),
+            [(run.start(), len(run[0])) for run in re.finditer(b"x+", gone[key])],
+        )
+        for key, own in lines.items()
+    }
+
+
 def mix_targets(sizes: dict, weights: dict, volume: float, max_copies: int) -> dict:
     """Share by weight, and share again what is above a limit, until nothing is."""
     full = {}

@@ -1,30 +1,59 @@
+from itertools import pairwise
 from random import Random
 
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.line_dedup import dedup_lines, line_chunks, remove_repeated_chunks
 from tests.helpers import rows_of
-from tests.llm.brute_force import words
+from tests.llm.brute_force import line_dedup
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
 def chunks_of(spark, texts):
     lines = documents(spark, texts).select("doc_id", F.split("text", "\n").alias("lines")).dropna()
-    chunked = lines.select("*", line_chunks(F.col("lines"), window=2, cut_one_in=2))
+    chunked = lines.select("*", line_chunks(F.col("lines")))
     return {
-        key: [tuple(own[first : first + length]) for first, length in chunks]
+        key: [tuple(own[first : first + length]) for first, length, *_ in chunks]
         for key, own, chunks in rows_of(chunked)
     }
 
 
+def results_of(spark, texts):
+    rows = dedup_lines(documents(spark, texts)).collect()
+    return {row.doc_id: (row.text, list(map(tuple, row.removed))) for row in rows}
+
+
 def test_chunks_cover_their_text_and_survive_a_shift(spark):
     random = Random(1)
     passage = prose(random, 1000, 5)
     texts = {shift: prose(random, 5 * shift, 5) + "\n" + passage for shift in (1, 2, 5)}
     chunks = chunks_of(spark, texts)
     for key, own in chunks.items():
-        assert "\n".join(sum(own, ())) == texts[key] and min(map(len, own)) >= 2
-    assert sum(map(len, set.intersection(*map(set, chunks.values())))) >= 190
+        joined = sum((chunk[1:] for chunk in own), own[0][:1])
+        assert "\n".join(joined) == texts[key] and min(map(len, own)) >= 2
+    assert set.intersection(*map(set, chunks.values())) == set(pairwise(passage.split("\n")))
+
+
+def test_every_short_passage_goes_whatever_surrounds_it(spark):
+    random, texts, planted = Random(3), {}, {}
+    for key in range(140):
+        length, first = 2 + key % 7, random.randint(1, 5)
+        passage = prose(random, 6 * length, 6)
+        texts[key] = "\n".join([prose(random, 18, 6), passage, prose(random, 12, 6)])
+        texts[1000 + key] = "\n".join([prose(random, 6 * first, 6), passage, prose(random, 12, 6)])
+        planted |= {key: [], 1000 + key: [(first, length)]}
+    found = results_of(spark, texts)
+    assert {key: removed for key, (_, removed) in found.items()} == planted
+    assert found == line_dedup(texts)
+
+
+def test_blank_lines_and_overlapping_runs_go_only_where_they_repeat(spark):
+    random, lines = Random(4), [*"abcdefgh", "", "", "", " ", "\r"]
+    texts = {key: "\n".join(random.choices(lines, k=random.randint(1, 14))) for key in range(300)}
+    texts |= {300: "x\nx\nx", 301: "y\ny\ny\ny\ny", 302: "\np\n\nq\n", 303: "\np\n\nq\n"}
+    found = results_of(spark, texts)
+    assert [found[key][1] for key in range(300, 304)] == [[], [(2, 3)], [], [(0, 5)]]
+    assert found == line_dedup(texts)
 
 
 def test_all_but_the_first_occurrence_of_a_chunk_go(spark):
@@ -35,16 +64,9 @@ def test_all_but_the_first_occurrence_of_a_chunk_go(spark):
         for _ in range(40)
     ]
     texts = dict(enumerate([*ODD_TEXTS, *mixed, *ODD_TEXTS, prose(random, 40_000, 2) * 2]))
-    expected, seen = dict(texts), set()
-    for key, chunks in chunks_of(spark, texts).items():
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        expected[key] = "\n".join(kept)
-    assert dict(rows_of(dedup_lines(documents(spark, texts)), "doc_id", "text")) == expected
-    assert sum(expected[key] != texts[key] for key in texts) > 30
+    expected = line_dedup(texts)
+    assert results_of(spark, texts) == expected
+    assert sum(expected[key][0] != texts[key] for key in texts) > 30
 
 
 def test_chunks_with_equal_hashes_but_different_bytes_stay(spark, monkeypatch):
