@@ -1,78 +1,72 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The model is from Ron, Singer and Tishby, "The Power of Amnesia" (1996). Contexts of any length up
-to a maximum are candidates if they are probable enough. A candidate is retained if what follows it
+to a maximum are candidates if they occur often enough. A candidate is retained if what follows it
 diverges from what follows its suffix. Each token is predicted from its longest retained context.
 
-The vocabulary and the counts of what follows each context grow with the corpus, and stay in Spark
-tables. Only the candidates are broadcast: at most ``1 / min_probability`` of each length. Texts
-travel as *blocks* of symbols, and a block sends each distinct transition once, so frequent words
-and phrases make no hot keys.
+Words, contexts and transitions all grow with the corpus, and all stay in Spark tables. A gram (see
+:mod:`tallyhouse.llm.suffix_tree`) has the columns ``s0``, ``s1`` and so on. Texts travel as
+*blocks*, and a block sends each distinct word or gram once, however often it holds it.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+import zstandard
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import (
-    compress,
-    decompress,
-    owners_of,
-    run_starts,
-    sorted_distinct,
-    split_words,
-)
+from tallyhouse.llm.arrays import compress, decompress, run_starts, split_words
 from tallyhouse.llm.documents import ids_and_texts
 from tallyhouse.llm.staging import materialize
-from tallyhouse.llm.suffix_tree import END, FIRST_WORD, RARE, Distributions, SuffixTree
-from tallyhouse.llm.tasks import (
-    Columns,
-    map_batches,
-    map_cogroups,
-    map_groups,
-    map_partitions,
-    share,
+from tallyhouse.llm.suffix_tree import (
+    END,
+    FIRST_WORD,
+    NONE,
+    RARE,
+    Weights,
+    count_transitions,
+    distinct,
+    grams_of,
+    weigh_transitions,
 )
-from tallyhouse.operators.keyed import lookup, stacked
+from tallyhouse.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_partitions
+from tallyhouse.operators.keyed import lookup, never_broadcast, stacked
 from tallyhouse.sources.workspace import passing_stage
 
 # The end of a text is counted as the one spelling that no word has.
 END_TOKEN = ""
-# Longer words are rare words however often they occur, which bounds the size of the alphabet.
+# Longer words are rare words however often they occur.
 MAX_SYMBOL_BYTES = 64
 TOKENS_PER_SHARD = 2_000_000
 
-BLOCK_SCHEMA = """
-    n_symbols long, symbols binary, doc_ids array<long>, place array<int>, word array<string>
-"""
-SUMS_SCHEMA = """
-    block long, place int, doc_id long, n_tokens long, known long, log_counts double, lift double
+SPELLED_SCHEMA = """
+    n_symbols long, numbers binary, doc_ids array<long>, word array<string>, count array<long>
 """
+SUMS_SCHEMA = "doc_id long, n_tokens long, n_known long, log_counts double, lift double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model. Its tables last as long as the Spark application.
 
-    ``vocabulary`` has the ``count`` of each ``word``, and ``transitions`` the ``count`` of each
-    ``symbol`` after each ``context`` of the tree, by ``shard``. The ``alphabet`` lists the words
-    that are symbols.
+    ``vocabulary`` has the ``count`` and ``symbol`` of each ``word``, and that symbol's ``weight``
+    as a context; that of the rare words is ``rare_weight``. ``grams`` has the ``weight`` of all
+    longer retained contexts and of the transitions, by ``shard``.
     """
 
     n_tokens: int
     n_types: int
     vocabulary: DataFrame
-    alphabet: pa.Array
-    tree: SuffixTree
-    transitions: DataFrame
+    rare_weight: float
+    grams: DataFrame
+    gram_length: int
     n_shards: int
-    strength: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
@@ -82,88 +76,94 @@ class LanguageModel:
         ``score`` by the tree, ``base_score`` by its root alone, which gives a token seen ``c``
         times ``(c + 1) / (n_tokens + n_types + 1)`` and takes all unknown words for one.
         """
-        blocks = materialize(_blocks(docs, self.alphabet))
-        rare = blocks.select("block", F.inline(F.arrays_zip("place", "word")))
-        log_count = F.log10(F.col("count") + 1)
-        rare_sums = materialize(
-            lookup(rare, self.vocabulary, ["word"], "inner")
-            .groupBy("block", "place")
-            .agg(F.count("*").alias("rare_known"), F.sum(log_count).alias("rare_log"))
-        )
-        log_counts = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
-        base = log_counts - F.col("n_tokens") * math.log10(self.n_tokens + self.n_types + 1)
-        return (
-            self._symbol_sums(blocks.drop("place", "word"))
-            .join(rare_sums, ["block", "place"], "left")
-            .select(
-                "doc_id",
-                "n_tokens",
-                (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                base.alias("base_score"),
-                (base + F.col("lift")).alias("score"),
-            )
+        with passing_stage(docs.sparkSession) as for_now:
+            blocks = materialize(self._encoded(materialize(_spelled_blocks(docs), for_now)))
+        log_total = math.log10(self.n_tokens + self.n_types + 1)
+        base = F.col("log_counts") - F.col("n_tokens") * log_total
+        return self._sums(blocks).select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            base.alias("base_score"),
+            (base + F.col("lift")).alias("score"),
         )
 
-    def _symbol_sums(self, blocks: DataFrame) -> DataFrame:
-        """Per text, sums over its symbols. ``lift`` is what contexts add to the base score.
+    def _encoded(self, spelled: DataFrame) -> DataFrame:
+        """Each block's ``symbols``, and for each of its texts the sums over single words."""
+        rare_weight = self.rare_weight
 
-        A block asks the shards for its distinct transitions, and meets their answers again.
+        def encode(block: pa.Table, entries: pa.Table) -> Columns:
+            symbols, counts, weights = _per_token(
+                block, entries, symbol=np.int64, count=np.int64, weight=np.float64
+            )
+            weights[symbols == RARE] = rare_weight
+            starts = _text_starts(symbols)
+            return {
+                "block": block["block"],
+                "n_symbols": [len(symbols)],
+                "symbols": [compress(symbols)],
+                "doc_ids": block["doc_ids"],
+                "n_known": [np.add.reduceat(counts > 0, starts)],
+                "log_counts": [np.add.reduceat(np.log10(counts + 1), starts)],
+                "lift": [np.add.reduceat(weights, starts)],
+            }
+
+        schema = """
+            block long, n_symbols long, symbols binary, doc_ids array<long>, n_known array<long>,
+            log_counts array<double>, lift array<double>
         """
-        shared = share(blocks.sparkSession, self.tree)
-        n_shards, strength = self.n_shards, self.strength
+        n_shards = max(self.n_shards, math.ceil(_n_symbols(spelled) / TOKENS_PER_SHARD))
+        if_unknown = {"symbol": RARE, "count": 0, "weight": 0.0}
+        groups = _beside_entries(spelled, self.vocabulary, n_shards, **if_unknown)
+        return map_cogroups(groups, encode, schema)
 
-        def from_states(symbols: np.ndarray) -> np.ndarray:
-            tree = shared.value
-            return tree.transition(tree.state[tree.longest_contexts(symbols)], symbols)
+    def _sums(self, blocks: DataFrame) -> DataFrame:
+        """Per text, sums over its tokens. ``lift`` is what contexts add to the base score.
+
+        A block asks the shards for its distinct grams, and meets their answers again.
+        """
+        length, n_shards = self.gram_length, self.n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block, symbols in _each_block(batches):
-                wanted = sorted_distinct(from_states(symbols))
-                shards, parts = _by_shard(shared.value, wanted, n_shards)
-                asked = [_pack_sorted(wanted[part]) for part in parts]
+                grams, _, shards, cuts = _dealt(symbols, length, n_shards, age=0)
+                asked = list(map(_pack, np.split(grams, cuts, axis=1)))
                 yield {"block": [block] * len(shards), "shard": shards, "asked": asked}
 
-        def answer(questions: pa.Table, seen: pa.Table) -> Columns:
-            tree, lifts = shared.value, []
-            distributions = _distributions(tree, strength, seen)
-            for asked in questions["asked"]:
-                contexts, symbols = tree.parts(_unpack_sorted(asked.as_py()))
-                probability = distributions.probability(contexts, symbols)
-                lift = np.log10(probability / tree.root_probability[symbols])
-                lifts.append(compress(lift.astype(np.float32)))
+        def answer(questions: pa.Table, stored: pa.Table) -> Columns:
+            weights = Weights(_grams_in(stored, length), stored["weight"].to_numpy())
+            lifts = [
+                compress(weights.of_suffixes(_unpack(asked, length)).astype(np.float32))
+                for asked in questions["asked"]
+            ]
             return {"block": questions["block"], "shard": questions["shard"], "lifts": lifts}
 
         def add_up(block: pa.Table, answers: pa.Table) -> Columns:
-            tree, symbols = shared.value, decompress(block["symbols"][0].as_py(), np.int32)
-            wanted, uses = np.unique(from_states(symbols), return_inverse=True)
-            lifts = np.empty(len(wanted))
-            _, parts = _by_shard(tree, wanted, n_shards)
-            for part, packed in zip(parts, answers.sort_by("shard")["lifts"], strict=True):
-                lifts[part] = decompress(packed.as_py(), np.float32)
-            counts = np.where(symbols == RARE, 0, tree.count[1 + symbols])
-            starts = np.append(0, np.flatnonzero(symbols == END)[:-1] + 1)
+            symbols = decompress(block["symbols"][0].as_py(), np.int64)
+            _, uses, _, _ = _dealt(symbols, length, n_shards, age=0)
+            parts = answers.sort_by("shard")["lifts"].to_pylist()
+            lifts = np.concatenate([decompress(part, np.float32) for part in parts], dtype=float)
+            starts = _text_starts(symbols)
             return {
-                "block": [block["block"][0].as_py()] * len(starts),
-                "place": np.arange(len(starts)),
                 "doc_id": block["doc_ids"][0].values,
                 "n_tokens": np.diff(starts, append=len(symbols)),
-                "known": np.add.reduceat(counts > 0, starts),
-                "log_counts": np.add.reduceat(np.log10(counts + 1), starts),
-                "lift": np.add.reduceat(lifts[uses], starts),
+                "n_known": block["n_known"][0].values,
+                "log_counts": block["log_counts"][0].values,
+                "lift": block["lift"][0].values.to_numpy() + np.add.reduceat(lifts[uses], starts),
             }
 
         schema = "block long, shard long, asked binary"
-        questions = self._beside_shards(map_partitions(blocks.drop("doc_ids"), ask, schema), blocks)
+        asked = map_partitions(blocks.select("block", "symbols"), ask, schema)
+        questions = self._beside_shards(asked, blocks)
         answers = map_cogroups(questions, answer, "block long, shard long, lifts binary")
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        answered = blocks.groupBy("block").cogroup(materialize(answers).groupBy("block"))
         return map_cogroups(answered, add_up, SUMS_SCHEMA)
 
     def _beside_shards(self, questions: DataFrame, blocks: DataFrame) -> PandasCogroupedOps:
         """Pair questions with their shard. More text than the model saw is shared among copies."""
-        (n_tokens,) = blocks.agg(F.coalesce(F.sum("n_symbols"), F.lit(1))).first()
-        n_copies = math.ceil(n_tokens / (2 * TOKENS_PER_SHARD * self.n_shards))
+        n_copies = math.ceil(_n_symbols(blocks) / (2 * TOKENS_PER_SHARD * self.n_shards))
         copies = F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1))
-        shards = self.transitions.withColumn("copy", F.explode(copies))
+        shards = self.grams.withColumn("copy", F.explode(copies))
         questions = questions.withColumn("copy", F.pmod(F.xxhash64("block"), n_copies))
         return questions.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
 
@@ -171,191 +171,289 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     max_depth: int = 3,
-    min_probability: float = 1e-6,
+    *,
     min_count: int = 5,
     min_divergence: float = 1.0,
     strength: float = 30.0,
 ) -> LanguageModel:
     """Learn a suffix tree from all words of all rows, with A-Z lowered. Repeated rows all count.
 
-    A context of up to ``max_depth`` symbols is a candidate if its share of all tokens is at least
-    ``min_probability`` and it occurs ``min_count`` times. Words that are no candidates are one
-    symbol, within which each has the probability that the root gives it. A candidate is retained if
-    its count times the Kullback-Leibler divergence of its distribution from its parent's reaches
+    A context of up to ``max_depth`` symbols is a candidate if it occurs ``min_count`` times,
+    however large the corpus is. Words that are no candidates are one symbol, within which each has
+    the probability that the root gives it. A candidate is retained, with its suffixes, if its count
+    times the Kullback-Leibler divergence of its distribution from its parent's reaches
     ``min_divergence`` nats. The greater ``strength``, the closer each stays to its parent's.
 
     Without any rows nothing is learned, and every text gets the scores 0.
     """
-    if max_depth < 1 or min_probability <= 0 or min_count < 2:
-        raise ValueError("Needed: max_depth >= 1, min_probability > 0 and min_count >= 2")
-    vocabulary = materialize(_word_counts(docs))
-    n_tokens, n_types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_probability * n_tokens))
-    alphabet, tree = _symbols(vocabulary, is_frequent, n_tokens, n_types)
-
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), 4 * tasks)
-    with passing_stage(docs.sparkSession) as for_now:
-        blocks = materialize(_blocks(docs, alphabet).select("block", "symbols"), for_now)
-        tree, transitions = _grow(tree, blocks, is_frequent, max_depth, n_shards)
-
-    own_counts = _per_node(tree, transitions, F.col("count") - 1)
-    tree = replace(tree, backoff=1 - own_counts / (tree.count + strength))
-    passed = tree.count * _divergences(tree, transitions, strength) >= min_divergence
-    tree = tree.pruned(passed)
-    return LanguageModel(
-        n_tokens, n_types, vocabulary, alphabet, tree, transitions, n_shards, strength
-    )
-
-
-def _word_counts(docs: DataFrame) -> DataFrame:
-    def tally(batch: pa.RecordBatch) -> Columns:
-        words, numbers, _ = split_words(batch["text"])
-        return {
-            "word": pa.concat_arrays([words, pa.array([END_TOKEN], words.type)]),
-            "count": np.append(np.bincount(numbers), batch.num_rows),
-        }
-
-    tallies = map_batches(ids_and_texts(docs).select("text"), tally, "word string, count long")
-    return tallies.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def _symbols(
-    vocabulary: DataFrame, is_frequent: Column, n_tokens: int, n_types: int
-) -> tuple[pa.Array, SuffixTree]:
-    """The words that are symbols, and the tree of depth 1."""
-    is_symbol = is_frequent & F.octet_length("word").between(1, MAX_SYMBOL_BYTES)
-    words = vocabulary.where(is_symbol).toArrow().sort_by("word")
-    ends = sum(row["count"] for row in vocabulary.where(F.col("word") == END_TOKEN).collect())
-    counts = np.append([ends, 0], words["count"].to_numpy())
-    counts[RARE] = n_tokens - counts.sum()
-    # Every type counts once more, and the rare ones are joined by the unknown word.
-    smoothed = counts + 1
-    smoothed[RARE] += n_types - len(words) - (ends > 0)
-    tree = SuffixTree.of_symbols(smoothed / (n_tokens + n_types + 1), counts)
-    return words["word"].combine_chunks(), tree
-
-
-def _blocks(docs: DataFrame, alphabet: pa.Array) -> DataFrame:
-    """A row per batch of texts: their symbols, and each rare ``word`` with its text's ``place``."""
-    shared = share(docs.sparkSession, alphabet)
-
-    def encode(batch: pa.RecordBatch) -> Columns:
+    if max_depth < 1 or min_count < 2:
+        raise ValueError("Needed: max_depth >= 1 and min_count >= 2")
+    spark, length = docs.sparkSession, max(max_depth, 2) + 1
+    with passing_stage(spark) as while_fitting:
+        with passing_stage(spark) as for_now:
+            spelled = materialize(_spelled_blocks(docs), for_now)
+            tallies = spelled.select(F.inline(F.arrays_zip("word", "count"))).groupBy("word")
+            counts = materialize(tallies.agg(F.sum("count").alias("count")), for_now)
+            n_tokens, n_types = counts.agg(F.nvl(F.sum("count"), F.lit(0)), F.count("*")).first()
+            tasks = spark.sparkContext.defaultParallelism
+            n_shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), 4 * tasks)
+            words = materialize(_with_symbols(counts, min_count, n_shards), while_fitting)
+            blocks = materialize(_symbol_blocks(spelled, words, n_shards), for_now)
+            counted = _count_transitions(blocks, length, max_depth, min_count, n_shards)
+            transitions = materialize(counted, while_fitting)
+
+        is_pair = F.col("s2") == NONE
+        symbols = materialize(_symbol_counts(words, n_tokens + n_types + 1), while_fitting)
+        pairs = _smoothed_pairs(transitions.where(is_pair), symbols, strength)
+        pairs = materialize(pairs, while_fitting)
+        shallow = pairs.select("s0", "s1", "probability")
+        longer = lookup(transitions.where(~is_pair), shallow, ["s0", "s1"], "inner")
+        deep = _deep_weights(longer, length, n_shards, strength, min_divergence)
+        deep = materialize(deep, while_fitting)
+        retained = materialize(_retained_symbols(pairs, deep, min_divergence), while_fitting)
+
+        kept = lookup(pairs.select("s0", "s1", "weight"), retained.select("s1"), ["s1"], "inner")
+        grams = stacked([deep.drop("is_context"), kept]).fillna(NONE)
+        grams = materialize(grams.withColumn("shard", _shard(F.col("s0"), F.col("s1"), n_shards)))
+        weights, is_rare = retained.withColumnRenamed("s1", "symbol"), F.col("symbol") == RARE
+        weighted = lookup(words.where(~is_rare), never_broadcast(weights), ["symbol"])
+        vocabulary = materialize(stacked([weighted, words.where(is_rare)]).fillna(0, "weight"))
+        rare_weight = sum(row["weight"] for row in weights.where(is_rare).collect())
+    return LanguageModel(n_tokens, n_types, vocabulary, rare_weight, grams, length, n_shards)
+
+
+def _spelled_blocks(docs: DataFrame) -> DataFrame:
+    """A row per batch of texts: each distinct ``word``, its ``count``, the tokens' ``numbers``."""
+
+    def spell(batch: pa.RecordBatch) -> Columns:
         words, numbers, bounds = split_words(batch["text"])
-        listed = pc.index_in(words, shared.value).fill_null(RARE - FIRST_WORD).to_numpy()
-        symbols = (listed + FIRST_WORD)[numbers]
-        rare = np.flatnonzero(symbols == RARE)
+        numbers = np.insert(numbers, bounds[1:], len(words))
         lists = {
             "doc_ids": batch["doc_id"],
-            "place": owners_of(bounds)[rare],
-            "word": words.take(numbers[rare]),
+            "word": pa.concat_arrays([words, pa.array([END_TOKEN], words.type)]),
+            "count": np.bincount(numbers),
         }
         return {
-            "n_symbols": [len(symbols) + batch.num_rows],
-            "symbols": [compress(np.insert(symbols, bounds[1:], END))],
+            "n_symbols": [len(numbers)],
+            "numbers": [compress(numbers)],
             **{name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()},
         }
 
-    blocks = map_batches(ids_and_texts(docs), encode, BLOCK_SCHEMA)
+    blocks = map_batches(ids_and_texts(docs), spell, SPELLED_SCHEMA)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _grow(
-    tree: SuffixTree, blocks: DataFrame, is_frequent: Column, max_depth: int, n_shards: int
-) -> tuple[SuffixTree, DataFrame]:
-    """The tree of all candidates, and its transitions. A level's frequent ones make the next."""
-    levels = [materialize(_count_transitions(blocks, tree, n_shards))]
-    while len(levels) < max_depth:
-        longer = levels[-1].where(is_frequent & (F.col("symbol") != END)).drop("shard").toArrow()
-        if not longer.num_rows:
-            break
-        tree = tree.deepened(*(longer[name].to_numpy() for name in ("context", "symbol", "count")))
-        levels.append(materialize(_count_transitions(blocks, tree, n_shards)))
-    return tree, stacked(levels)
-
-
-def _count_transitions(blocks: DataFrame, tree: SuffixTree, n_shards: int) -> DataFrame:
-    """What follows the deepest contexts of the tree more than once, and how often."""
-    shared = share(blocks.sparkSession, tree)
+def _with_symbols(counts: DataFrame, min_count: int, n_shards: int) -> DataFrame:
+    """The words with their ``symbol``. Frequent ones get small numbers, which compress well."""
+    is_symbol = (F.col("count") >= min_count) & F.octet_length("word").between(1, MAX_SYMBOL_BYTES)
+    shard = F.pmod(F.xxhash64("word"), n_shards)
+    rank = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("count"), "word"))
+    own = FIRST_WORD + (rank.cast("long") - 1) * n_shards + shard
+    shared = F.when(F.col("word") == END_TOKEN, END).otherwise(RARE)
+    return counts.withColumn("symbol", F.when(is_symbol, own).otherwise(shared))
+
+
+def _beside_entries(
+    spelled: DataFrame, vocabulary: DataFrame, n_shards: int, **if_unknown: float
+) -> PandasCogroupedOps:
+    """Pair each block with the named columns of the vocabulary for its words, packed by shard."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for block, listed in zip(batch["block"], batch["word"]):
+                words = listed.values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+                shards = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % n_shards
+                order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+                firsts = run_starts(shards[order])
+                parts = np.split(order, firsts[1:])
+                yield {
+                    "block": [block.as_py()] * len(parts),
+                    "shard": shards[order[firsts]],
+                    "steps": [compress(np.diff(part, prepend=0)) for part in parts],
+                    "asked": [zstandard.compress(b" ".join(words[part]), 1) for part in parts],
+                }
+
+    def answer(questions: pa.Table, entries: pa.Table) -> Columns:
+        joined = map(zstandard.decompress, questions["asked"].to_pylist())
+        asked = pc.split_pattern(pa.array(list(joined), pa.large_binary()), " ")
+        found = pc.index_in(asked.values, entries["word"].cast(pa.large_binary()).combine_chunks())
+        answers = {"block": questions["block"], "steps": questions["steps"]}
+        for name, default in if_unknown.items():
+            values = entries[name].combine_chunks().take(found).fill_null(default).to_numpy()
+            answers[name] = list(map(compress, np.split(values, asked.offsets.to_numpy())[1:-1]))
+        return answers
+
+    schema = "block long, shard long, steps binary, asked binary"
+    questions = map_partitions(spelled.select("block", "word"), ask, schema).groupBy("shard")
+    shard = (F.crc32(F.col("word").cast("binary")) % n_shards).alias("shard")
+    shards = vocabulary.select(shard, "word", *if_unknown).groupBy("shard")
+    schema = ", ".join(["block long", *(f"{name} binary" for name in ("steps", *if_unknown))])
+    answers = map_cogroups(questions.cogroup(shards), answer, schema)
+    return spelled.drop("word", "count").groupBy("block").cogroup(answers.groupBy("block"))
+
+
+def _per_token(block: pa.Table, entries: pa.Table, **dtypes: type) -> Iterator[np.ndarray]:
+    """The named columns of the entries, with a value for each token of the block."""
+    parts = [np.cumsum(decompress(part, np.int64)) for part in entries["steps"].to_pylist()]
+    places = np.argsort(np.hstack(parts))[decompress(block["numbers"][0].as_py(), np.int32)]
+    for name, dtype in dtypes.items():
+        yield np.hstack([decompress(part, dtype) for part in entries[name].to_pylist()])[places]
+
+
+def _symbol_blocks(spelled: DataFrame, words: DataFrame, n_shards: int) -> DataFrame:
+    def encode(block: pa.Table, entries: pa.Table) -> Columns:
+        (symbols,) = _per_token(block, entries, symbol=np.int64)
+        return {"block": block["block"], "symbols": [compress(symbols)]}
+
+    groups = _beside_entries(spelled, words, n_shards, symbol=RARE)
+    return map_cogroups(groups, encode, "block long, symbols binary")
+
+
+def _count_transitions(
+    blocks: DataFrame, length: int, max_depth: int, min_count: int, n_shards: int
+) -> DataFrame:
+    """The ``count`` of what follows candidates more than once, and the candidates' ``total``."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tree = shared.value
         for _, symbols in _each_block(batches):
-            contexts = tree.longest_contexts(symbols)
-            deepest = tree.transition(contexts, symbols)[tree.depth[contexts] == tree.depth[-1]]
-            seen, counts = np.unique(deepest, return_counts=True)
-            shards, parts = _by_shard(tree, seen, n_shards)
+            grams, uses, shards, cuts = _dealt(symbols, length, n_shards, age=1)
             yield {
                 "shard": shards,
-                "seen": [_pack_sorted(seen[part]) for part in parts],
-                "counts": [compress(counts[part]) for part in parts],
+                "seen": list(map(_pack, np.split(grams, cuts, axis=1))),
+                "counts": list(map(compress, np.split(np.bincount(uses), cuts))),
             }
 
     def merge_counts(parts: pa.Table) -> Columns:
-        seen = np.concatenate([_unpack_sorted(part.as_py()) for part in parts["seen"]])
-        counts = np.concatenate([decompress(part.as_py(), np.int64) for part in parts["counts"]])
-        order = np.argsort(seen, kind="stable")
-        firsts = run_starts(seen[order])
-        totals = np.add.reduceat(counts[order], firsts)
-        contexts, symbols = shared.value.parts(seen[order[firsts[totals > 1]]])
-        shard = np.full(len(contexts), parts["shard"][0].as_py())
-        return {"shard": shard, "context": contexts, "symbol": symbols, "count": totals[totals > 1]}
+        levels = count_transitions(
+            np.hstack([_narrowed(_unpack(part, length)) for part in parts["seen"]]),
+            np.hstack([_narrowed(decompress(part.as_py(), np.int64)) for part in parts["counts"]]),
+            max_depth,
+            min_count,
+        )
+        return _gram_columns(levels, length, "count", "total")
 
     parts = map_partitions(blocks, count_blocks, "shard long, seen binary, counts binary")
-    schema = "shard long, context long, symbol long, count long"
+    schema = f"{_gram_schema(length)}, count long, total long"
     return map_groups(parts.groupBy("shard"), merge_counts, schema)
 
 
-def _divergences(tree: SuffixTree, transitions: DataFrame, strength: float) -> np.ndarray:
-    """The divergence of each node's distribution from its parent's.
+def _symbol_counts(words: DataFrame, smoothed_total: int) -> DataFrame:
+    """Each symbol's ``total`` count and its probability at the ``root``."""
+    # Every type counts once more, and the rare ones are joined by the unknown word.
+    smoothed = F.sum(F.col("count") + 1) + (F.col("symbol") == RARE).cast("long")
+    root = (smoothed / smoothed_total).alias("root")
+    return words.groupBy("symbol").agg(F.sum("count").alias("total"), root)
 
-    Were all symbols scaled by the backoff ``b``, it would be ``b * log(b)``. The stored transitions
-    are the exceptions, and each adds its difference.
+
+def _smoothed_pairs(pairs: DataFrame, symbols: DataFrame, strength: float) -> DataFrame:
+    """The transitions of depth 1, smoothed as in :func:`weigh_transitions`.
+
+    These are joins, because what follows one frequent word can be too much for a task.
     """
-    shared = share(transitions.sparkSession, tree)
+    size, own = F.col("total") + strength, F.col("count") - 1
+    totals = symbols.select(F.col("symbol").alias("s1"), "total")
+    contexts = lookup(pairs.groupBy("s1").agg(F.sum(own).alias("own")), totals, ["s1"], "inner")
+    contexts = contexts.select("s1", "total", (1 - F.col("own") / size).alias("backoff"))
+    roots = symbols.select(F.col("symbol").alias("s0"), "root")
+    rooted = lookup(pairs.select("s0", "s1", "count"), roots, ["s0"], "inner")
+    inherited = F.col("backoff") * F.col("root")
+    return (
+        lookup(rooted, contexts, ["s1"], "inner")
+        .withColumn("probability", own / size + inherited)
+        .withColumn("weight", F.log10(F.col("probability") / inherited))
+    )
 
-    def differences(seen: pa.Table) -> Columns:
-        tree = shared.value
-        contexts, symbols = seen["context"].to_numpy(), seen["symbol"].to_numpy()
-        distributions, backoff = _distributions(tree, strength, seen), tree.backoff[contexts]
-        own = distributions.probability(contexts, symbols)
-        inherited = distributions.probability(tree.parent[contexts], symbols)
-        extra = own * np.log(own / inherited) - inherited * backoff * np.log(backoff)
-        return {"context": contexts, "extra": extra}
 
-    extras = map_groups(transitions.groupBy("shard"), differences, "context long, extra double")
-    return tree.backoff * np.log(tree.backoff) + _per_node(tree, extras, F.col("extra"))
+def _deep_weights(
+    transitions: DataFrame, length: int, n_shards: int, strength: float, min_divergence: float
+) -> DataFrame:
+    """The ``weight`` of the retained contexts below depth 1, and of their transitions."""
+
+    def weigh(seen: pa.Table) -> Columns:
+        columns = (seen[name].to_numpy() for name in ("count", "total", "probability"))
+        parts = weigh_transitions(_grams_in(seen, length), *columns, strength, min_divergence)
+        return _gram_columns(parts, length, "weight", "is_context")
+
+    shards = transitions.withColumn("shard", _shard(F.col("s1"), F.col("s2"), n_shards))
+    schema = f"{_gram_schema(length)}, weight double, is_context boolean"
+    return map_groups(shards.groupBy("shard"), weigh, schema)
+
+
+def _retained_symbols(pairs: DataFrame, deep: DataFrame, min_divergence: float) -> DataFrame:
+    """The ``weight`` of each context ``s1`` that diverges enough or ends a retained longer one."""
+    probability, root, backoff = F.col("probability"), F.col("root"), F.col("backoff")
+    scaled = backoff * F.log(backoff)
+    extra = F.sum(probability * F.log(probability / root) - root * scaled).alias("extra")
+    contexts = pairs.groupBy("s1", "total", "backoff").agg(extra)
+    suffixes = deep.where("is_context").groupBy(F.col("s0").alias("s1")).count()
+    passed = F.col("total") * (scaled + F.col("extra")) >= min_divergence
+    return (
+        lookup(contexts, never_broadcast(suffixes), ["s1"])
+        .where(passed | F.isnotnull("count"))
+        .select("s1", F.log10(backoff).alias("weight"))
+    )
+
 
+def _shard(
+    newer: Column | np.ndarray, older: Column | np.ndarray, n_shards: int
+) -> Column | np.ndarray:
+    """The shard of a pair of symbols, alike for columns and arrays, and without overflow."""
+    prime = (1 << 31) - 1
+    return (newer % prime * 1_103_515_245 + older % prime * 742_938_285) % prime % n_shards
 
-def _per_node(tree: SuffixTree, rows: DataFrame, value: Column) -> np.ndarray:
-    sums = rows.groupBy("context").agg(F.sum(value).alias("total")).toArrow()
-    return np.bincount(sums["context"].to_numpy(), sums["total"].to_numpy(), len(tree.count))
 
+def _dealt(symbols: np.ndarray, length: int, n_shards: int, age: int) -> tuple[np.ndarray, ...]:
+    """A block's distinct grams by shard, each token's gram, the shards, and the cuts between them.
 
-def _distributions(tree: SuffixTree, strength: float, seen: pa.Table) -> Distributions:
-    transitions = tree.transition(seen["context"].to_numpy(), seen["symbol"].to_numpy())
-    return Distributions(tree, strength, transitions, seen["count"].to_numpy())
+    A gram's shard is that of its symbol of this ``age`` and the one before. That spreads a frequent
+    word over all shards, and keeps grams (age 0) or contexts (age 1) together with their suffixes.
+    """
+    grams = grams_of(symbols, length)
+    shards = _shard(grams[age], grams[age + 1], n_shards)
+    ones, uses = distinct([shards, *grams[age:], *grams[:age]])
+    firsts = run_starts(shards[ones])
+    return grams.take(ones, axis=1), uses, shards[ones[firsts]], firsts[1:]
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for block, symbols in zip(batch["block"], batch["symbols"]):
-            yield block.as_py(), decompress(symbols.as_py(), np.int32)
+            yield block.as_py(), decompress(symbols.as_py(), np.int64)
+
+
+def _n_symbols(blocks: DataFrame) -> int:
+    return blocks.agg(F.coalesce(F.sum("n_symbols"), F.lit(1))).first()[0]
+
+
+def _text_starts(symbols: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(symbols == END)[:-1] + 1)
+
+
+def _gram_schema(length: int) -> str:
+    return ", ".join(f"s{age} long" for age in range(length))
+
+
+def _grams_in(table: pa.Table, length: int) -> np.ndarray:
+    return np.stack([table[f"s{age}"].to_numpy() for age in range(length)])
+
+
+def _gram_columns(parts: Iterator[tuple], length: int, *names: str) -> Columns:
+    """Parts, each of grams and their named values, as the columns of one table."""
+    filled = [
+        np.broadcast_arrays(*grams, *[NONE] * (length - len(grams)), *values)
+        for grams, *values in parts
+    ]
+    names = (*(f"s{age}" for age in range(length)), *names)
+    return dict(zip(names, map(np.concatenate, zip(*filled)), strict=True))
 
 
-def _by_shard(
-    tree: SuffixTree, transitions: np.ndarray, n_shards: int
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The shards that these transitions belong to, ascending, and the positions of each one's."""
-    shards = tree.shard(transitions, n_shards)
-    order = np.argsort(shards, kind="stable")
-    firsts = run_starts(shards[order])
-    return shards[order[firsts]], np.split(order, firsts)[1:]
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.int32) if values.max() < 1 << 31 else values
 
 
-def _pack_sorted(values: np.ndarray) -> bytes:
-    return compress(np.diff(values, prepend=0))
+def _pack(grams: np.ndarray) -> bytes:
+    return compress(grams.ravel())
 
 
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(decompress(packed, np.int64))
+def _unpack(packed: pa.BinaryScalar, length: int) -> np.ndarray:
+    return decompress(packed.as_py(), np.int64).reshape(length, -1)

@@ -1,129 +1,132 @@
-"""The contexts of a probabilistic suffix tree, as arrays that tasks look up many tokens in at once.
+"""One shard of a probabilistic suffix tree, as arrays that a task works on at once.
 
 The tree's symbols are the frequent words, ``RARE`` for any other word, and ``END``, which closes a
-text and is the context of its first word. What follows each context is not held here, but in a
-table; see :mod:`tallyhouse.llm.language_model`.
+text and is the context of its first word. A *gram* is a run of symbols, newest first and filled up
+with ``NONE``; an array of grams has one in each column. A *transition* is a gram read as a symbol
+and its context. A context's *parent* is the same without its oldest symbol.
+
+No process holds the whole tree; see :mod:`tallyhouse.llm.language_model`.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 
-from tallyhouse.llm.arrays import scramble
+NONE, END, RARE, FIRST_WORD = 0, 1, 2, 3
 
-END, RARE, FIRST_WORD = 0, 1, 2
-ROOT = 0
 
+def grams_of(symbols: np.ndarray, length: int) -> np.ndarray:
+    """The gram that ends at each symbol of texts laid end to end, in a ring."""
+    return np.stack([np.roll(symbols, age) for age in range(length)])
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """An entry per node in each array but ``root_probability``, shorter contexts first.
 
-    A context followed by a symbol is a *transition*, written as one integer. Each node is named by
-    the transition that spells it, and its ``parent`` is the same without its oldest symbol.
-    ``backoff`` is the share of probability that a node leaves to its parent's distribution, and
-    ``state`` its longest suffix that passed the divergence test, which may be itself.
-    """
+def distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct tuple of ``keys``, in their order, and each position's rank."""
+    joined, span = np.zeros(len(keys[0]), np.int64), 1
+    for key in keys:
+        width = int(key.max(initial=0)) + 1
+        if span * width >= 1 << 63:
+            values, joined = np.unique(joined, return_inverse=True)
+            span = len(values)
+        joined, span = joined * width + key, span * width
+    values, ranks = np.unique(joined, return_inverse=True)
+    positions = np.empty(len(values), np.int64)
+    positions[ranks] = np.arange(len(ranks))
+    return positions, ranks
+
 
-    root_probability: np.ndarray
-    names: pd.Index
-    parent: np.ndarray
-    depth: np.ndarray
-    count: np.ndarray
-    backoff: np.ndarray | None = None
-    state: np.ndarray | None = None
-
-    @classmethod
-    def of_symbols(cls, probability: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The root, and below it every symbol as a context."""
-        symbols = np.arange(len(counts))
-        return cls(
-            root_probability=probability,
-            names=pd.Index(np.append(-1, symbols)),
-            parent=np.full(len(counts) + 1, ROOT),
-            depth=np.append(0, np.ones_like(symbols)).astype(np.int8),
-            count=np.append(counts.sum(), counts),
-        )
-
-    def deepened(
-        self, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray
-    ) -> "SuffixTree":
-        """The tree with one more level: these transitions from its deepest nodes, as contexts."""
-        names = self.transition(contexts, symbols)
-        parents = self.names.get_indexer(self.transition(self.parent[contexts], symbols))
-        order = np.argsort(names)
-        return replace(
-            self,
-            names=self.names.append(pd.Index(names[order])),
-            parent=np.append(self.parent, parents[order]),
-            depth=np.append(self.depth, self.depth[contexts[order]] + 1),
-            count=np.append(self.count, counts[order]),
-        )
-
-    def pruned(self, passed: np.ndarray) -> "SuffixTree":
-        """The tree whose states are the root, the nodes that ``passed``, and their suffixes."""
-        retained = passed.copy()
-        for _ in range(self.depth[-1]):
-            retained[self.parent[retained]] = True
-        state = np.arange(len(retained))
-        for _ in range(self.depth[-1]):
-            state = np.where(retained[state], state, self.parent[state])
-        return replace(self, state=state)
-
-    def transition(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Contexts and the symbols after them as single integers."""
-        return contexts.astype(np.int64) * len(self.root_probability) + symbols
-
-    def parts(self, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inverse of :meth:`transition`."""
-        return np.divmod(transitions, len(self.root_probability))
-
-    def longest_contexts(self, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol of texts laid end to end, the deepest node that spells what precedes."""
-        nodes = 1 + np.append(END, symbols[:-1])
-        growing = np.arange(len(symbols))
-        for _ in range(1, self.depth[-1]):
-            growing = growing[symbols[growing] != END]
-            longer = self.names.get_indexer(self.transition(nodes[growing], symbols[growing]))
-            growing = growing[longer >= 0] + 1
-            nodes[growing] = longer[longer >= 0]
-        return nodes
-
-    def shard(self, transitions: np.ndarray, n_shards: int) -> np.ndarray:
-        """Where transitions are kept: by their last two symbols.
-
-        That spreads a frequent word over all shards, and keeps a transition together with those
-        from the shorter contexts that it is smoothed with.
-        """
-        contexts, symbols = self.parts(transitions)
-        _, previous = self.parts(self.names.to_numpy()[contexts])
-        shards = scramble(self.transition(previous, symbols)) % n_shards
-        return shards.astype(np.min_scalar_type(n_shards))
-
-
-class Distributions:
-    """The smoothed next-symbol distributions, as far as one shard of transitions tells them.
-
-    A transition seen ``c`` times from a context seen ``n`` times has the probability
-    ``(c - 1) / (n + strength)`` of its own, and all that is left is shared as in the parent.
-    Transitions seen once therefore need not be stored.
+def count_transitions(
+    grams: np.ndarray, counts: np.ndarray, max_depth: int, min_count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per depth, the transitions seen more than once, their counts, and their contexts' counts.
+
+    ``grams`` must be all those whose context ends in certain pairs of symbols. These pairs are the
+    transitions of depth 1, whose contexts span shards and get the count 0 here.
+    """
+    ones, nodes = distinct(grams[1:3])
+    totals = _sums(nodes, counts)
+    repeated = totals > 1
+    yield grams[1:3, ones[repeated]], totals[repeated], np.zeros(repeated.sum(), np.int64)
+    for depth in range(2, max_depth + 1):
+        if depth > 2:
+            _, nodes = distinct([nodes, grams[depth]])
+            totals = _sums(nodes, counts)
+        candidate = (totals[nodes] >= min_count) & (grams[depth - 1] != END)
+        grams, counts, nodes = grams[:, candidate], counts[candidate], nodes[candidate]
+        ones, steps = distinct([nodes, grams[0]])
+        seen = _sums(steps, counts)
+        ones = ones[seen > 1]
+        yield grams[: depth + 1, ones], seen[seen > 1], totals[nodes[ones]]
+
+
+def weigh_transitions(
+    grams: np.ndarray,
+    counts: np.ndarray,
+    totals: np.ndarray,
+    shallow: np.ndarray,
+    strength: float,
+    min_divergence: float,
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """What is retained below depth 1: grams, their :class:`Weights`, and if they are contexts.
+
+    The input is whole subtrees of :func:`count_transitions`, and the ``shallow`` probability of
+    each transition at depth 1. A transition seen ``c`` times from a context seen ``n`` times has
+    the probability ``(c - 1) / (n + strength)`` of its own. What is left, the *backoff* ``b``, is
+    shared as in the parent. Were all symbols only scaled by it, the divergence would be
+    ``b * log(b)``. The stored transitions are the exceptions, and each adds its difference.
+    """
+    depths, probability = (grams != NONE).sum(axis=0) - 1, shallow.copy()
+    passed, levels = np.zeros(len(counts), bool), []
+    for depth in range(2, depths.max() + 1):
+        below = np.flatnonzero(depths >= depth)
+        _, nodes = distinct(grams[1 : depth + 1, below])
+        _, steps = distinct([nodes, grams[0, below]])
+        on_level = depths[below] == depth
+        here, contexts = below[on_level], nodes[on_level]
+        own, inherited = (counts[here] - 1) / (totals[here] + strength), probability[here]
+        backoff = 1 - np.bincount(contexts, own)[contexts]
+        mixed, scaled = own + backoff * inherited, backoff * np.log(backoff)
+        extra = np.bincount(contexts, mixed * np.log(mixed / inherited) - inherited * scaled)
+        passed[here] = totals[here] * (scaled + extra[contexts]) >= min_divergence
+        probability[below] = np.bincount(steps[on_level], mixed)[steps]
+        levels.append((below, nodes, here, contexts, backoff, mixed / (backoff * inherited)))
+    for below, nodes, here, contexts, backoff, gain in levels:
+        retained = np.flatnonzero(np.bincount(nodes, passed[below])[contexts])
+        yield grams[:, here[retained]], np.log10(gain[retained]), False
+        ones = retained[distinct([contexts[retained]])[0]]
+        yield grams[1:, here[ones]], np.log10(backoff[ones]), True
+
+
+class Weights:
+    """A shard's grams, whose weights add up to what contexts add to a text's log10 probability.
+
+    A retained context weighs the logarithm of its backoff, as it scales whatever follows by that.
+    A stored transition from it weighs the logarithm of the factor by which it does better.
     """
 
-    def __init__(self, tree: SuffixTree, strength: float, seen: np.ndarray, counts: np.ndarray):
-        self._tree = tree
-        self._seen = pd.Index(seen)
-        contexts, _ = tree.parts(seen)
-        self._own = np.append((counts - 1) / (tree.count[contexts] + strength), 0)
-
-    def probability(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol after its context."""
-        tree = self._tree
-        result = tree.root_probability[symbols]
-        deeper = np.flatnonzero(contexts != ROOT)
-        if len(deeper):
-            contexts, symbols = contexts[deeper], symbols[deeper]
-            own = self._own[self._seen.get_indexer(tree.transition(contexts, symbols))]
-            inherited = self.probability(tree.parent[contexts], symbols)
-            result[deeper] = own + tree.backoff[contexts] * inherited
-        return result
+    def __init__(self, grams: np.ndarray, weights: np.ndarray):
+        self._unknown = int(grams.max(initial=0)) + 1
+        self._levels = []
+        lengths, nodes = (grams != NONE).sum(axis=0), grams[0]
+        for age in range(1, len(grams)):
+            nodes, names = pd.factorize(self._names(nodes, grams[age]))
+            sums = np.bincount(nodes, weights * (lengths == age + 1))
+            self._levels.append((pd.Index(names), sums))
+
+    def of_suffixes(self, grams: np.ndarray) -> np.ndarray:
+        """For each gram, the total weight of its suffixes of two or more symbols."""
+        grams = np.minimum(grams, self._unknown)
+        totals, found, nodes = np.zeros(grams.shape[1]), np.arange(grams.shape[1]), grams[0]
+        for age, (names, sums) in enumerate(self._levels, 1):
+            nodes = names.get_indexer(self._names(nodes, grams[age, found]))
+            found, nodes = found[nodes >= 0], nodes[nodes >= 0]
+            totals[found] += sums[nodes]
+        return totals
+
+    def _names(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return nodes * (self._unknown + 1) + symbols
+
+
+def _sums(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(groups, counts).astype(np.int64)

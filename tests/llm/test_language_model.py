@@ -1,3 +1,4 @@
+import math
 from random import Random
 
 import pytest
@@ -37,6 +38,29 @@ def test_scores_equal_those_of_a_tree_held_in_dictionaries(spark, monkeypatch):
         assert found[4] == pytest.approx(plain.score(text), rel=1e-6)
 
 
+@pytest.mark.parametrize("depth", [1, 4])
+def test_other_depths_equal_the_tree_in_dictionaries_too(spark, depth):
+    random = Random(2)
+    texts = [*ODD_TEXTS * 6, *(phrases(random, n % 30) for n in range(150))]
+    model = fit_language_model(documents(spark, enumerate(texts[:-20])), max_depth=depth)
+    plain = SuffixTreeModel(texts[:-20], depth, min_count=5, divergence=1, strength=30)
+    found = dict(rows_of(model.score(documents(spark, enumerate(texts))), "doc_id", "score"))
+    assert found == pytest.approx(dict(enumerate(map(plain.score, texts))), rel=1e-6)
+
+
+def test_words_and_contexts_seen_five_times_are_learned_among_millions_of_tokens(spark):
+    training = ["a b " * 5000] * 520 + ["kalo miren", "shavo berda", "b b b a"] * 5
+    model = fit_language_model(documents(spark, enumerate(training)))
+    texts = ["kalo miren", "kalo berda", "b b b a"]
+    found = dict(rows_of(model.score(documents(spark, enumerate(texts))), "doc_id", "score"))
+    # After "kalo", "miren" has 4/35 of its own; both words get their root's share of the rest.
+    root = 6 / (model.n_tokens + model.n_types + 1)
+    assert found[0] - found[1] == pytest.approx(math.log10(1 + 4 / (31 * root)))
+    plain = SuffixTreeModel(training, depth=3, min_count=5, divergence=1, strength=30)
+    assert model.n_tokens > 5_000_000 and (plain.END, "b") in plain.states
+    assert found == pytest.approx(dict(enumerate(map(plain.score, texts))), rel=1e-6)
+
+
 def test_a_model_of_nothing_scores_everything_zero(spark):
     model = fit_language_model(documents(spark, {}))
     assert rows_of(model.score(documents(spark, {1: "a b"}))) == [(1, 3, 0, 0, 0)]
