@@ -132,8 +132,8 @@ def shuffle_keys(plan):
         ("detail_sorted_preview", 0, 3),
         ("discount_report_averages", 1, 10),
         # Store rows and totals each list the steps below them, which Spark runs only once.
-        ("product_report", 2, 24),
-        ("promotion_report", 2, 12),
+        ("product_report", 2, 22),
+        ("promotion_report", 2, 9),
     ],
 )
 def test_scans_and_shuffles_when_nothing_is_small_enough_to_broadcast(
