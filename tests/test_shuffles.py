@@ -58,3 +58,8 @@ def test_an_export_keeps_only_one_reports_shuffle_files_at_a_time(spark, tmp_pat
     assert list(files) == ["detail", "discount"]
     assert order == [("discount", "true"), ("detail", "true")]
     assert spark.conf.get(session.RELEASE_SHUFFLES) == "false"
+
+
+def test_a_bundle_keeps_no_shuffle_files_of_the_rows_that_it_stored(spark, writes):
+    ReportBundle([tills_of(spark, [TEA], [TEA]).feed()])
+    assert [is_released for *_, is_released in writes] == [True, True]
