@@ -91,19 +91,23 @@ class FactStore:
         self, tills: Tills, store_days: DataFrame, days: Collection[Partition]
     ) -> None:
         """Compute only some stores' facts again, on ``days``. Other stores keep theirs."""
-        chosen = tills.narrowed(lambda rows: matching(rows, store_days, STORE_DAY))
         upsert = partial(ParquetTable.upsert, keys=STORE_DAY, replaced=store_days, touched=days)
-        self._write(chosen, upsert)
+        with passing_stage(self.spark) as stage:
+            chosen = tills.narrowed(lambda rows: stage(matching(rows, store_days, STORE_DAY)))
+            self._write(chosen, upsert)
 
-    def _write(self, tills: Tills, store: Callable[[ParquetTable, DataFrame], None]) -> None:
-        """Live lines and receipts are computed once for all three tables."""
+    def _write(self, tills: Tills, store: Callable[..., None]) -> None:
+        """Receipts and items come out day by day. Only payments are gathered for writing."""
         with passing_stage(self.spark) as stage:
-            lines = stage(tills.live_lines.drop("item_no", "c_date", "uploaded_at"))
+            lines = tills.live_lines_by_day
             receipts = stage(warehouse.receipt_facts(lines, tills.rules))
             facts = {
                 "receipts": receipts,
-                "payments": warehouse.payment_facts(receipts, tills.tenders),
+                "payments": warehouse.payment_facts(receipts, tills.tenders_by_receipt),
                 "items": warehouse.item_facts(lines, tills.rules),
             }
-            writes = (partial(store, self.table(name), rows) for name, rows in facts.items())
+            writes = (
+                partial(store, self.table(name), rows, gathered=name != "payments")
+                for name, rows in facts.items()
+            )
             run_together(self.spark, *writes)

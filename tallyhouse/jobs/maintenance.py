@@ -101,4 +101,5 @@ def _replace_days(
     keyed = rows.withColumn("day", F.struct(*LAKE_DAY))
     sizes = keyed.groupBy("day").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
     file_no = F.pmod(F.xxhash64(*rows.columns), F.col("files"))
-    table.replace_partitions(lookup(keyed, sizes, ["day"]), days, file_no)
+    filled = lookup(keyed, sizes, ["day"]).repartition(*LAKE_DAY, file_no)
+    table.replace_partitions(filled, days, gathered=True)

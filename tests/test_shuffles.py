@@ -1,13 +1,16 @@
 """Wide rows cross the network as seldom as possible, also in a session that nobody has tuned."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse import session
 from tallyhouse.jobs import exports
+from tallyhouse.jobs.facts import FactStore
 from tallyhouse.operators.sales.bundle import ReportBundle
+from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.plans.catalog import all_queries
 from tests.helpers import NOON, frame, plan_of, rows_of, till_row, tills_of
 
@@ -41,6 +44,11 @@ def shuffles(plan):
     return re.findall(r"Exchange \w+partitioning\((.*), \d+\),", re.sub(r"#\d+L?", "", plan))
 
 
+def shuffles_into(writes, table):
+    """The number of shuffles in each write to a table."""
+    return [len(shuffles(plan)) for path, plan, _ in writes if path == table.path]
+
+
 def test_payment_methods_join_the_lines_where_cleaning_left_them(untuned, awkward_dir):
     keys = shuffles(plan_of(all_queries()["sales_detail"](untuned, awkward_dir)))
     by_receipt = [key for key in keys if "sales_no" in key]
@@ -63,3 +71,14 @@ def test_an_export_keeps_only_one_reports_shuffle_files_at_a_time(spark, tmp_pat
 def test_a_bundle_keeps_no_shuffle_files_of_the_rows_that_it_stored(spark, writes):
     ReportBundle([tills_of(spark, [TEA], [TEA]).feed()])
     assert [is_released for *_, is_released in writes] == [True, True]
+
+
+def test_kept_and_rebuilt_item_facts_are_each_shuffled_once(spark, tmp_path, writes):
+    facts, day = FactStore(spark, str(tmp_path)), NOON + timedelta(days=1)
+    lines = [{**TEA, "store_name": name, "c_date": day} for name in ("Pier", "Quay")]
+    facts.build(tills_of(spark, lines))
+    later = tills_of(spark, [{**lines[0], "sub_total": 25}])
+    facts.rebuild_store_days(later, later.lines.select(*STORE_DAY), {("alpha", day.date())})
+    *_, plan = (plan for path, plan, _ in writes if path == facts.table("items").path)
+    assert plan.count("Exchange rangepartitioning") == 2 and "REBALANCE" not in plan
+    assert rows_of(facts.read().items, "store_name", "item_net") == [("Pier", 25), ("Quay", 10)]
