@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse import session
 from tallyhouse.jobs import exports
 from tallyhouse.jobs.facts import FactStore
+from tallyhouse.jobs.monthly import MonthlyStore
 from tallyhouse.operators.sales.bundle import ReportBundle
 from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.plans.catalog import all_queries
@@ -82,3 +83,11 @@ def test_kept_and_rebuilt_item_facts_are_each_shuffled_once(spark, tmp_path, wri
     *_, plan = (plan for path, plan, _ in writes if path == facts.table("items").path)
     assert plan.count("Exchange rangepartitioning") == 2 and "REBALANCE" not in plan
     assert rows_of(facts.read().items, "store_name", "item_net") == [("Pier", 25), ("Quay", 10)]
+
+
+def test_a_month_of_detail_is_written_where_it_was_joined(spark, tmp_path, writes):
+    store = MonthlyStore(spark, str(tmp_path))
+    store.build(tills_of(spark, [TEA], [TEA]), {("alpha", "2025-01")})
+    (plan,) = (plan for path, plan, _ in writes if path == store.detail.path)
+    assert "REBALANCE" not in plan
+    assert rows_of(store.detail.read(), "net_sales") == [(10,)]
