@@ -147,7 +147,8 @@ class SalesStores:
 
     def _update_combined(self, versions: DataFrame) -> None:
         def copy(name: str, days: Collection[Partition]) -> None:
-            self.combined.table(name).replace_partitions(self.lake.table(name).read(days), days)
+            rows = self.lake.table(name).read(days)
+            self.combined.table(name).replace_partitions(rows, days, gathered=True)
 
         with self._catching_up("combined", versions) as changes:
             copies = (partial(copy, name, days) for name, days in changes.items() if days)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse import session
 from tallyhouse.jobs import exports
 from tallyhouse.jobs.facts import FactStore
+from tallyhouse.jobs.lake import Lake, lake_rows
 from tallyhouse.jobs.monthly import MonthlyStore
+from tallyhouse.jobs.sync import SalesStores
 from tallyhouse.operators.sales.bundle import ReportBundle
 from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.plans.catalog import all_queries
@@ -91,3 +93,12 @@ def test_a_month_of_detail_is_written_where_it_was_joined(spark, tmp_path, write
     (plan,) = (plan for path, plan, _ in writes if path == store.detail.path)
     assert "REBALANCE" not in plan
     assert rows_of(store.detail.read(), "net_sales") == [(10,)]
+
+
+def test_the_combined_copy_takes_no_shuffle(spark, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr(SalesStores, "_update_sales", lambda *_: None)
+    stores = SalesStores(spark, str(tmp_path))
+    sources = {"alpha": lambda name: frame(spark, name, [TEA] if name == "pos_lines" else [])}
+    stores.sync(sources, NOON.date(), NOON.date())
+    assert shuffles_into(writes, stores.combined.table("pos_lines")) == [0]
+    assert rows_of(stores.combined.tills().lines, "item_name") == [("Tea",)]
