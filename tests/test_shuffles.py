@@ -102,3 +102,14 @@ def test_the_combined_copy_takes_no_shuffle(spark, tmp_path, writes, monkeypatch
     stores.sync(sources, NOON.date(), NOON.date())
     assert shuffles_into(writes, stores.combined.table("pos_lines")) == [0]
     assert rows_of(stores.combined.tills().lines, "item_name") == [("Tea",)]
+
+
+def test_one_shuffle_finds_repeats_and_stored_rows_with_or_without_times(spark, tmp_path):
+    lake, hour = Lake(spark, str(tmp_path)), timedelta(hours=1)
+    stored = [till_row(order_datetime=at) for at in (None, NOON - hour, NOON, NOON + hour)]
+    lake.merge("pos_lines", frame(spark, "pos_lines", stored))
+    for repeated in (stored[:1], stored[:3]):
+        arrived = lake_rows("pos_lines", frame(spark, "pos_lines", [*repeated, TEA, TEA]))
+        missing = lake.table("pos_lines").not_stored(arrived)
+        assert len(shuffles(plan_of(missing))) == 1
+        assert rows_of(missing, "item_name") == [("Tea",)]
