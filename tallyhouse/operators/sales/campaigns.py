@@ -137,23 +137,23 @@ def campaign_lines(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Campaigns are spelled out over the stores and days with sales, and over the entries of their
     most selective list. A line therefore only meets campaigns that run where and when it was sold
-    and that name its product, discount or category, or none of these.
+    and that name its product, discount or category, or none of these. It is shuffled once, to its
+    store and day, and looks all of those up there.
     """
     sold = stage(lines.select(*RECEIPT_KEY, *LINE_LISTS.values(), "sub_total", "qty"))
     store_days = stage(sold.select(*STORE_DAY).distinct())
     lowered = {name: F.transform(name, lambda value: F.lower(value)) for name in LINE_LISTS}
     hooked = campaigns.withColumns(lowered).withColumn("hooks", _campaign_hooks())
-    running = _running_campaigns(hooked, store_days).select(
-        *STORE_DAY, "campaign_id", *LINE_LISTS, F.explode("hooks").alias("hook")
-    )
+    running = _by_hook(_running_campaigns(hooked, store_days))
     hooks = (_hook(name, F.lower(column)) for name, column in LINE_LISTS.items())
-    offered = sold.withColumn("hook", F.explode(F.array(F.lit(ANY_LINE), *hooks)))
+    met = (F.nvl(F.col("by_hook")[hook], F.array()) for hook in (F.lit(ANY_LINE), *hooks))
 
     chosen = all_of(_allows(name, F.lower(column)) for name, column in LINE_LISTS.items())
     by_discount = (F.size("discounts") > 0) & (F.size("products") == 0)
     label = F.when(by_discount, F.col("disc_name")).otherwise(F.col("item_name"))
     return (
-        lookup(offered, running, [*STORE_DAY, "hook"], "inner")
+        lookup(sold, running, STORE_DAY, "inner")
+        .select(*sold.columns, F.inline(F.concat(*met)))
         .where(chosen & (label != ""))
         .select(
             "campaign_id",
@@ -169,7 +169,9 @@ def campaign_lines(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
 def campaign_results(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every campaign's sales per store and label, each with its share of the store's."""
     store = ("campaign_id", "source_database", "store_name")
-    results = campaign_lines(lines, campaigns).groupBy(*store, "label").agg(
+    # Hardly any lines share a receipt number and a label, so summing before the shuffle is futile.
+    chosen = campaign_lines(lines, campaigns).repartition(*store, "label")
+    results = chosen.groupBy(*store, "label").agg(
         money_sum("sub_total").alias("gross_sales"),
         F.count_distinct("sales_no").alias("transactions"),
         money_sum("qty").alias("quantity"),
@@ -212,6 +214,24 @@ def _campaign_hooks() -> Column:
     return first_match(map(case, LINE_LISTS), F.lit([ANY_LINE]))
 
 
+def _by_hook(running: DataFrame) -> DataFrame:
+    """Each store and day's campaigns, in a map ``by_hook`` whose keys the menu bounds."""
+    hook, prefix = F.col("hook"), "products:"
+    # Under one product's hook, the rest of a long product list is of no use.
+    own_product = F.array(F.substr(hook, F.lit(len(prefix) + 1)))
+    products = F.when(hook.startswith(prefix), own_product).otherwise(F.col("products"))
+    return (
+        running.withColumn("hook", F.explode("hooks"))
+        .where(hook.isNotNull())
+        .withColumn("products", products)
+        .repartition(*STORE_DAY)
+        .groupBy(*STORE_DAY, "hook")
+        .agg(F.collect_list(F.struct("campaign_id", *LINE_LISTS)).alias("campaigns"))
+        .groupBy(*STORE_DAY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("hook", "campaigns"))).alias("by_hook"))
+    )
+
+
 def _running_campaigns(campaigns: DataFrame, store_days: DataFrame) -> DataFrame:
     """A row for each trading day and store, named or covered by brand, on which a campaign runs.
 

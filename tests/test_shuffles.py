@@ -113,3 +113,14 @@ def test_one_shuffle_finds_repeats_and_stored_rows_with_or_without_times(spark,
         missing = lake.table("pos_lines").not_stored(arrived)
         assert len(shuffles(plan_of(missing))) == 1
         assert rows_of(missing, "item_name") == [("Tea",)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "campaign_performance",
+    ],
+)
+def test_a_line_is_not_shuffled_once_for_each_way_to_choose_it(untuned, awkward_dir, name):
+    keys = shuffles(plan_of(all_queries()[name](untuned, awkward_dir)))
+    assert keys and not [key for key in keys if "hook" in key]
