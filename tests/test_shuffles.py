@@ -124,3 +124,25 @@ def test_one_shuffle_finds_repeats_and_stored_rows_with_or_without_times(spark,
 def test_a_line_is_not_shuffled_once_for_each_way_to_choose_it(untuned, awkward_dir, name):
     keys = shuffles(plan_of(all_queries()[name](untuned, awkward_dir)))
     assert keys and not [key for key in keys if "hook" in key]
+
+
+def assert_lines_go_straight_into_a_shuffle_by_receipt(plan):
+    """No task holds its share of the raw lines in memory on the way there."""
+    *paths, _ = plan.split("/pos_lines.parquet")
+    assert paths
+    for path in paths:
+        first_steps = path[path.rindex("Exchange ") :]
+        assert shuffles(first_steps) == ["source_database, store_name, sales_no, business_date"]
+        assert "Aggregate" not in first_steps
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "product_report",
+    ],
+)
+def test_raw_lines_are_cleaned_in_the_shuffle_by_receipt(untuned, awkward_dir, name):
+    untuned.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plan = plan_of(all_queries()[name](untuned, awkward_dir))
+    assert_lines_go_straight_into_a_shuffle_by_receipt(plan)
