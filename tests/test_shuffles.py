@@ -146,3 +146,12 @@ def test_raw_lines_are_cleaned_in_the_shuffle_by_receipt(untuned, awkward_dir, n
     untuned.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     plan = plan_of(all_queries()[name](untuned, awkward_dir))
     assert_lines_go_straight_into_a_shuffle_by_receipt(plan)
+
+
+def test_facts_are_written_where_they_were_computed(spark, tmp_path, writes):
+    facts = FactStore(spark, str(tmp_path))
+    cancelled, unnumbered = ({**TEA, "sales_no": number} for number in ("2", None))
+    facts.build(tills_of(spark, [TEA, TEA, cancelled, unnumbered], [], [cancelled, unnumbered]))
+    counts = [shuffles_into(writes, facts.table(name)) for name in ("receipts", "items")]
+    assert counts == [[0], [1]]
+    assert rows_of(facts.read().receipts, "sales_no", "net_sales") == [(None, 10), ("1", 10)]
