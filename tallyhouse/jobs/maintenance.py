@@ -68,9 +68,8 @@ def _maintain(lake: Lake, name: str, source: DataFrame, rows_per_file: int) -> D
         _quarantine(lake, name, files.where("is_damaged"))
         fetched = lake_rows(name, source).where(_on_dates(damaged) & table.is_in(damaged))
         rows = table.read(due - damaged).unionByName(fetched)
-        saved.append(rows.withColumn("copy_of", F.lit(name)))
-        complete = saved.read().drop("copy_of").distinct()
-        _replace_days(lake.writable(name), complete, due, rows_per_file)
+        saved.append(rows.withColumn("copy_of", F.lit(name)), gathered=True)
+        _replace_days(lake.writable(name), saved.read().drop("copy_of"), due, rows_per_file)
         saved.overwrite(saved.read().limit(0))
     return days.drop("files_needed")
 
@@ -98,8 +97,12 @@ def _quarantine(lake: Lake, name: str, files: DataFrame) -> None:
 def _replace_days(
     table: ParquetTable, rows: DataFrame, days: Collection[Partition], rows_per_file: int
 ) -> None:
-    keyed = rows.withColumn("day", F.struct(*LAKE_DAY))
-    sizes = keyed.groupBy("day").agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
-    file_no = F.pmod(F.xxhash64(*rows.columns), F.col("files"))
-    filled = lookup(keyed, sizes, ["day"]).repartition(*LAKE_DAY, file_no)
+    """Equal rows get the same file, so one shuffle both fills the files and drops repeats."""
+    keyed, row_hash = rows.withColumn("day", F.struct(*LAKE_DAY)), F.xxhash64(*rows.columns)
+    files = F.ceil(F.count_distinct(row_hash) / rows_per_file)
+    # The sources and the calendar bound the sizes.
+    sizes = F.broadcast(stage(keyed.groupBy("day").agg(files.alias("files"))))
+    file_no = F.pmod(row_hash, F.col("files")).alias("file_no")
+    dealt = lookup(keyed, sizes, ["day"]).select(*rows.columns, file_no)
+    filled = dealt.repartition(*LAKE_DAY, "file_no").distinct()
     table.replace_partitions(filled, days, gathered=True)

@@ -10,6 +10,7 @@ from tallyhouse import session
 from tallyhouse.jobs import exports
 from tallyhouse.jobs.facts import FactStore
 from tallyhouse.jobs.lake import Lake, lake_rows
+from tallyhouse.jobs.maintenance import maintain_lake
 from tallyhouse.jobs.monthly import MonthlyStore
 from tallyhouse.jobs.sync import SalesStores
 from tallyhouse.operators.sales.bundle import ReportBundle
@@ -126,6 +127,18 @@ def test_a_line_is_not_shuffled_once_for_each_way_to_choose_it(untuned, awkward_
     assert keys and not [key for key in keys if "hook" in key]
 
 
+def test_maintenance_shuffles_whole_rows_once(spark, tmp_path, writes):
+    lake = Lake(spark, str(tmp_path))
+    table, source = lake.table("pos_lines"), frame(spark, "pos_lines", [TEA])
+    for _ in range(2):
+        table.append(lake_rows("pos_lines", source))
+    writes.clear()
+    maintain_lake(lake, {"pos_lines": source})
+    saving, *_ = (plan for path, plan, _ in writes if path.endswith("maintenance/pos_lines"))
+    assert (shuffles(saving), shuffles_into(writes, table)) == ([], [1])
+    assert rows_of(table.read(), "item_name") == [("Tea",)]
+
+
 def assert_lines_go_straight_into_a_shuffle_by_receipt(plan):
     """No task holds its share of the raw lines in memory on the way there."""
     *paths, _ = plan.split("/pos_lines.parquet")
