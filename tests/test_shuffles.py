@@ -120,6 +120,7 @@ def test_one_shuffle_finds_repeats_and_stored_rows_with_or_without_times(spark,
     "name",
     [
         "campaign_performance",
+        "campaign_period_report",
     ],
 )
 def test_a_line_is_not_shuffled_once_for_each_way_to_choose_it(untuned, awkward_dir, name):
