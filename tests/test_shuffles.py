@@ -154,6 +154,7 @@ def assert_lines_go_straight_into_a_shuffle_by_receipt(plan):
     "name",
     [
         "product_report",
+        "report_footer_totals",
     ],
 )
 def test_raw_lines_are_cleaned_in_the_shuffle_by_receipt(untuned, awkward_dir, name):
