@@ -156,6 +156,7 @@ def assert_lines_go_straight_into_a_shuffle_by_receipt(plan):
         "product_report",
         "report_footer_totals",
         "product_report_averages",
+        "promotion_report",
     ],
 )
 def test_raw_lines_are_cleaned_in_the_shuffle_by_receipt(untuned, awkward_dir, name):
