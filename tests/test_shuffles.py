@@ -172,3 +172,11 @@ def test_facts_are_written_where_they_were_computed(spark, tmp_path, writes):
     counts = [shuffles_into(writes, facts.table(name)) for name in ("receipts", "items")]
     assert counts == [[0], [1]]
     assert rows_of(facts.read().receipts, "sales_no", "net_sales") == [(None, 10), ("1", 10)]
+
+
+def test_a_later_batch_is_merged_and_written_in_one_shuffle(spark, tmp_path, writes):
+    lake = Lake(spark, str(tmp_path))
+    for batch in ([TEA], [TEA, till_row()]):
+        lake.merge("pos_lines", frame(spark, "pos_lines", batch))
+    assert shuffles_into(writes, lake.table("pos_lines")) == [1, 1]
+    assert rows_of(lake.table("pos_lines").read(), "item_name") == [(None,), ("Tea",)]
