@@ -180,3 +180,11 @@ def test_a_later_batch_is_merged_and_written_in_one_shuffle(spark, tmp_path, wri
         lake.merge("pos_lines", frame(spark, "pos_lines", batch))
     assert shuffles_into(writes, lake.table("pos_lines")) == [1, 1]
     assert rows_of(lake.table("pos_lines").read(), "item_name") == [(None,), ("Tea",)]
+
+
+def test_monthly_tenders_are_cleaned_in_the_shuffle_by_receipt(spark, tmp_path, writes):
+    store = MonthlyStore(spark, str(tmp_path))
+    store.refresh(tills_of(spark, [TEA], [TEA, TEA]))
+    (plan,) = (plan for path, plan, _ in writes if path == store.tenders.path)
+    assert set(shuffles(plan)) == {"source_database, store_name, sales_no, business_date"}
+    assert rows_of(store.tenders.read(), "tender_amt") == [(10,)]
