@@ -189,3 +189,10 @@ def test_monthly_tenders_are_cleaned_in_the_shuffle_by_receipt(spark, tmp_path,
     (plan,) = (plan for path, plan, _ in writes if path == store.tenders.path)
     assert set(shuffles(plan)) == {"source_database, store_name, sales_no, business_date"}
     assert rows_of(store.tenders.read(), "tender_amt") == [(10,)]
+
+
+def test_a_first_load_drops_repeats_in_the_shuffle_that_gathers_days(spark, tmp_path, writes):
+    lake = Lake(spark, str(tmp_path))
+    lake.merge_all({"pos_tenders": frame(spark, "pos_tenders", [TEA, TEA])})
+    assert shuffles_into(writes, lake.table("pos_tenders")) == [1]
+    assert lake.table("pos_tenders").read().count() == 1
