@@ -16,6 +16,7 @@ from tallyhouse.jobs.sync import SalesStores
 from tallyhouse.operators.sales.bundle import ReportBundle
 from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.plans.catalog import all_queries
+from tallyhouse.sources.inputs import read_table
 from tests.helpers import NOON, frame, plan_of, rows_of, till_row, tills_of
 
 TEA = till_row(item_name="Tea", sub_total=10, tender_amt=10)
@@ -158,6 +159,7 @@ def assert_lines_go_straight_into_a_shuffle_by_receipt(plan):
         "product_report_averages",
         "promotion_report",
         "item_net_allocation",
+        "daily_store_sales",
     ],
 )
 def test_raw_lines_are_cleaned_in_the_shuffle_by_receipt(untuned, awkward_dir, name):
@@ -196,3 +198,19 @@ def test_a_first_load_drops_repeats_in_the_shuffle_that_gathers_days(spark, tmp_
     lake.merge_all({"pos_tenders": frame(spark, "pos_tenders", [TEA, TEA])})
     assert shuffles_into(writes, lake.table("pos_tenders")) == [1]
     assert lake.table("pos_tenders").read().count() == 1
+
+
+def test_shuffles_get_more_partitions_as_the_files_grow(untuned, awkward_dir, monkeypatch):
+    def partitions():
+        plan = plan_of(all_queries()["daily_store_sales"](untuned, awkward_dir))
+        return min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\),", plan)))
+
+    usual = partitions()
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 100)
+    assert partitions() > 10 * usual
+
+
+def test_a_session_that_refuses_to_split_any_join_keeps_its_choice(untuned, awkward_dir):
+    untuned.conf.set(session.SPLIT_ANY_JOIN, False)
+    read_table(untuned, awkward_dir, "pos_lines")
+    assert untuned.conf.get(session.SPLIT_ANY_JOIN) == "false"
