@@ -160,6 +160,7 @@ def assert_lines_go_straight_into_a_shuffle_by_receipt(plan):
         "promotion_report",
         "item_net_allocation",
         "daily_store_sales",
+        "daily_item_sales",
     ],
 )
 def test_raw_lines_are_cleaned_in_the_shuffle_by_receipt(untuned, awkward_dir, name):
