@@ -215,3 +215,16 @@ def test_a_session_that_refuses_to_split_any_join_keeps_its_choice(untuned, awkw
     untuned.conf.set(session.SPLIT_ANY_JOIN, False)
     read_table(untuned, awkward_dir, "pos_lines")
     assert untuned.conf.get(session.SPLIT_ANY_JOIN) == "false"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_item_receipt_counts",
+    ],
+)
+def test_stored_summaries_clean_lines_in_the_shuffle_by_receipt(untuned, awkward_dir, writes, name):
+    untuned.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    all_queries()[name](untuned, awkward_dir)
+    ((_, plan, _),) = writes
+    assert_lines_go_straight_into_a_shuffle_by_receipt(plan)
