@@ -221,6 +221,7 @@ def test_a_session_that_refuses_to_split_any_join_keeps_its_choice(untuned, awkw
     "name",
     [
         "approx_item_receipt_counts",
+        "detail_sorted_preview",
     ],
 )
 def test_stored_summaries_clean_lines_in_the_shuffle_by_receipt(untuned, awkward_dir, writes, name):
