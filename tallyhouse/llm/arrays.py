@@ -116,11 +116,20 @@ def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int) -> list[np.n
 
 
 def compress(values: np.ndarray) -> bytes:
-    """Numbers as few bytes. Bytes of like significance go together, so small numbers shrink."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    """Numbers as few bytes. Bytes of like significance go together, so small numbers shrink.
+
+    High bytes that no number uses are left out, and the first byte says how many are kept.
+    """
+    greatest = int(values.view(f"<u{values.itemsize}").max(initial=1))
+    width = (greatest.bit_length() + 7) // 8
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width]
+    return bytes([width]) + zstandard.compress(planes.copy().tobytes(), 1)
 
 
 def decompress(data: bytes, dtype) -> np.ndarray:
     """The inverse of :func:`compress`."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    values = np.zeros(planes.shape[1], dtype)
+    for significance, plane in enumerate(planes):
+        values.view(np.uint8)[significance :: values.itemsize] = plane
+    return values

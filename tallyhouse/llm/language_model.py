@@ -45,9 +45,8 @@ END_TOKEN = ""
 MAX_SYMBOL_BYTES = 64
 TOKENS_PER_SHARD = 2_000_000
 
-SPELLED_SCHEMA = """
-    n_symbols long, numbers binary, doc_ids array<long>, word array<string>, count array<long>
-"""
+SPELLED_SCHEMA = "n_symbols long, numbers binary, doc_ids array<long>, words binary"
+TALLY_SCHEMA = "word array<string>, count array<long>"
 SUMS_SCHEMA = "doc_id long, n_tokens long, n_known long, log_counts double, lift double"
 
 
@@ -191,7 +190,7 @@ def fit_language_model(
     spark, length = docs.sparkSession, max(max_depth, 2) + 1
     with passing_stage(spark) as while_fitting:
         with passing_stage(spark) as for_now:
-            spelled = materialize(_spelled_blocks(docs), for_now)
+            spelled = materialize(_spelled_blocks(docs, tallied=True), for_now)
             tallies = spelled.select(F.inline(F.arrays_zip("word", "count"))).groupBy("word")
             counts = materialize(tallies.agg(F.sum("count").alias("count")), for_now)
             n_tokens, n_types = counts.agg(F.nvl(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -222,24 +221,26 @@ def fit_language_model(
     return LanguageModel(n_tokens, n_types, vocabulary, rare_weight, grams, length, n_shards)
 
 
-def _spelled_blocks(docs: DataFrame) -> DataFrame:
-    """A row per batch of texts: each distinct ``word``, its ``count``, the tokens' ``numbers``."""
+def _spelled_blocks(docs: DataFrame, tallied: bool = False) -> DataFrame:
+    """A row per batch of texts: its distinct ``words`` between spaces, and the tokens' ``numbers``.
+
+    Spark handles lists entry by entry, so only ``tallied`` blocks list each ``word`` and ``count``.
+    """
 
     def spell(batch: pa.RecordBatch) -> Columns:
         words, numbers, bounds = split_words(batch["text"])
         numbers = np.insert(numbers, bounds[1:], len(words))
-        lists = {
-            "doc_ids": batch["doc_id"],
-            "word": pa.concat_arrays([words, pa.array([END_TOKEN], words.type)]),
-            "count": np.bincount(numbers),
-        }
+        listed = _one_list(pa.concat_arrays([words, pa.array([END_TOKEN], words.type)]))
         return {
             "n_symbols": [len(numbers)],
             "numbers": [compress(numbers)],
-            **{name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()},
+            "doc_ids": _one_list(batch["doc_id"]),
+            "words": pc.binary_join(listed.cast(pa.list_(pa.binary())), b" "),
+            **({"word": listed, "count": _one_list(np.bincount(numbers))} if tallied else {}),
         }
 
-    blocks = map_batches(ids_and_texts(docs), spell, SPELLED_SCHEMA)
+    schema = f"{SPELLED_SCHEMA}, {TALLY_SCHEMA}" if tallied else SPELLED_SCHEMA
+    blocks = map_batches(ids_and_texts(docs), spell, schema)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
@@ -260,8 +261,8 @@ def _beside_entries(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for block, listed in zip(batch["block"], batch["word"]):
-                words = listed.values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            for block, joined in zip(batch["block"], batch["words"]):
+                words = np.fromiter(joined.as_py().split(b" "), object)
                 shards = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % n_shards
                 order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
                 firsts = run_starts(shards[order])
@@ -284,18 +285,21 @@ def _beside_entries(
         return answers
 
     schema = "block long, shard long, steps binary, asked binary"
-    questions = map_partitions(spelled.select("block", "word"), ask, schema).groupBy("shard")
+    questions = map_partitions(spelled.select("block", "words"), ask, schema).groupBy("shard")
     shard = (F.crc32(F.col("word").cast("binary")) % n_shards).alias("shard")
     shards = vocabulary.select(shard, "word", *if_unknown).groupBy("shard")
     schema = ", ".join(["block long", *(f"{name} binary" for name in ("steps", *if_unknown))])
     answers = map_cogroups(questions.cogroup(shards), answer, schema)
-    return spelled.drop("word", "count").groupBy("block").cogroup(answers.groupBy("block"))
+    blocks = spelled.drop("words", "word", "count")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block"))
 
 
 def _per_token(block: pa.Table, entries: pa.Table, **dtypes: type) -> Iterator[np.ndarray]:
     """The named columns of the entries, with a value for each token of the block."""
     parts = [np.cumsum(decompress(part, np.int64)) for part in entries["steps"].to_pylist()]
-    places = np.argsort(np.hstack(parts))[decompress(block["numbers"][0].as_py(), np.int32)]
+    word_places = np.empty(sum(map(len, parts)), np.int64)
+    word_places[np.hstack(parts)] = np.arange(len(word_places))
+    places = word_places[decompress(block["numbers"][0].as_py(), np.int32)]
     for name, dtype in dtypes.items():
         yield np.hstack([decompress(part, dtype) for part in entries[name].to_pylist()])[places]
 
@@ -421,6 +425,10 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.nda
             yield block.as_py(), decompress(symbols.as_py(), np.int64)
 
 
+def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _n_symbols(blocks: DataFrame) -> int:
     return blocks.agg(F.coalesce(F.sum("n_symbols"), F.lit(1))).first()[0]
 

@@ -22,18 +22,24 @@ def grams_of(symbols: np.ndarray, length: int) -> np.ndarray:
 
 
 def distinct(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct tuple of ``keys``, in their order, and each position's rank."""
-    joined, span = np.zeros(len(keys[0]), np.int64), 1
-    for key in keys:
-        width = int(key.max(initial=0)) + 1
-        if span * width >= 1 << 63:
-            values, joined = np.unique(joined, return_inverse=True)
-            span = len(values)
-        joined, span = joined * width + key, span * width
-    values, ranks = np.unique(joined, return_inverse=True)
-    positions = np.empty(len(values), np.int64)
-    positions[ranks] = np.arange(len(ranks))
-    return positions, ranks
+    """A position of each distinct tuple of ``keys``, in their order, and each position's rank.
+
+    Each pass sorts some bits of the tuples with their places in the low bits, which keeps ties in
+    order and is several times faster than an indirect sort.
+    """
+    size = len(keys[0])
+    place_bits = size.bit_length()
+    digits = list(_digits(keys, 63 - place_bits))
+    order = places = np.arange(size)
+    for digit in digits:
+        order = order[np.sort(digit[order] << place_bits | places) & ((1 << place_bits) - 1)]
+    is_last = places == size - 1
+    for digit in digits:
+        ordered = digit[order]
+        is_last[:-1] |= ordered[:-1] != ordered[1:]
+    ranks = np.empty(size, np.int64)
+    ranks[order] = np.cumsum(is_last) - is_last
+    return order[is_last], ranks
 
 
 def count_transitions(
@@ -128,5 +134,18 @@ class Weights:
         return nodes * (self._unknown + 1) + symbols
 
 
+def _digits(keys: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits of non-negative keys end to end, in pieces of ``width``, least significant first."""
+    digit, free = 0, width
+    for key in keys[::-1]:
+        key = key.astype(np.int64, copy=False)
+        bits = int(key.max(initial=0)).bit_length()
+        while bits > free:
+            yield digit | (key & ((1 << free) - 1)) << (width - free)
+            key, bits, digit, free = key >> free, bits - free, 0, width
+        digit, free = digit | key << (width - free), free - bits
+    yield digit
+
+
 def _sums(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(groups, counts).astype(np.int64)
