@@ -17,7 +17,8 @@ from tallyhouse.operators.sales.bundle import ReportBundle
 from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.sources.inputs import read_table
-from tests.helpers import NOON, frame, plan_of, rows_of, till_row, tills_of
+from tallyhouse.sources.tables import ParquetTable
+from tests.helpers import NOON, frame, plan_of, rows_of, till_row, tills_of, write_tables
 
 TEA = till_row(item_name="Tea", sub_total=10, tender_amt=10)
 
@@ -229,3 +230,20 @@ def test_stored_summaries_clean_lines_in_the_shuffle_by_receipt(untuned, awkward
     all_queries()[name](untuned, awkward_dir)
     ((_, plan, _),) = writes
     assert_lines_go_straight_into_a_shuffle_by_receipt(plan)
+
+
+def test_rows_that_a_sync_fetched_are_not_compared_again(spark, tmp_path, monkeypatch):
+    day, compared, not_stored = timedelta(days=1), [], ParquetTable.not_stored
+    old, new = (till_row(c_date=NOON + days * day) for days in (-5, 20))
+    late, undated = (till_row(c_date=at, uploaded_at=new["c_date"]) for at in (old["c_date"], None))
+
+    def counted(table, rows, keys=None):
+        if table.path.endswith("pos_lines"):
+            compared.append(rows.count())
+        return not_stored(table, rows, keys)
+
+    monkeypatch.setattr(ParquetTable, "not_stored", counted)
+    folder = write_tables(tmp_path, {"pos_lines": [old, TEA, new, late, late, undated]})
+    synced = all_queries()["lake_incremental_sync"](spark, folder)
+    assert rows_of(synced, "rows_before", "rows_after", "rows_missed") == [(2, 3, 2)]
+    assert compared == [2, 2, 3]
