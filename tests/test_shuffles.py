@@ -247,3 +247,14 @@ def test_rows_that_a_sync_fetched_are_not_compared_again(spark, tmp_path, monkey
     synced = all_queries()["lake_incremental_sync"](spark, folder)
     assert rows_of(synced, "rows_before", "rows_after", "rows_missed") == [(2, 3, 2)]
     assert compared == [2, 2, 3]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "campaign_period_report",
+    ],
+)
+def test_daily_sums_are_sorted_by_store_and_label_before_their_shuffle(untuned, awkward_dir, name):
+    plan = re.sub(r"#\d+L?", "", plan_of(all_queries()[name](untuned, awkward_dir)))
+    assert re.search(r"store_name, 42\).*xxhash64\((label|item_name).*xxhash64\(sales_no", plan)
