@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.jobs.concurrency import run_together
-from tallyhouse.operators.keyed import matching, side_by_side
+from tallyhouse.operators.keyed import matching, side_by_side, stacked
 from tallyhouse.operators.sales import warehouse
-from tallyhouse.operators.sales.cleaning import STORE_DAY
+from tallyhouse.operators.sales.cleaning import STORE_DAY, fully_keyed
 from tallyhouse.operators.sales.tills import Tills
 from tallyhouse.sources.tables import ParquetTable, Partition
 from tallyhouse.sources.workspace import passing_stage
@@ -99,15 +99,35 @@ class FactStore:
     def _write(self, tills: Tills, store: Callable[..., None]) -> None:
         """Receipts and items come out day by day. Only payments are gathered for writing."""
         with passing_stage(self.spark) as stage:
-            lines = tills.live_lines_by_day
-            receipts = stage(warehouse.receipt_facts(lines, tills.rules))
+            receipts, items = _receipts_and_items(tills, stage)
             facts = {
                 "receipts": receipts,
                 "payments": warehouse.payment_facts(receipts, tills.tenders_by_receipt),
-                "items": warehouse.item_facts(lines, tills.rules),
+                "items": items,
             }
             writes = (
                 partial(store, self.table(name), rows, gathered=name != "payments")
                 for name, rows in facts.items()
             )
             run_together(self.spark, *writes)
+
+
+def _receipts_and_items(
+    tills: Tills, stage: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The receipt facts, staged because payments need them too, and the item facts.
+
+    Lines that may repeat travel whole, so both kinds of facts are staged by one query, in which
+    they share that shuffle. A filter on either would reach the scan and give each its own. Of
+    clean lines, each kind shuffles just the columns that it needs.
+    """
+    lines = tills.live_lines_by_day
+    receipts = warehouse.receipt_facts(lines, tills.rules)
+    if not tills.may_repeat:
+        return stage(receipts), warehouse.item_facts(lines, tills.rules)
+    items, is_item = warehouse.item_facts(lines, tills.rules, keep_unkeyed=True), F.col("is_item")
+    both = stage(stacked([receipts, items.withColumn("is_item", F.lit(True))]))
+    return (
+        both.where(is_item.isNull()).select(*receipts.columns),
+        fully_keyed(both.where(is_item)).select(*items.columns),
+    )

@@ -86,7 +86,7 @@ def test_kept_and_rebuilt_item_facts_are_each_shuffled_once(spark, tmp_path, wri
     later = tills_of(spark, [{**lines[0], "sub_total": 25}])
     facts.rebuild_store_days(later, later.lines.select(*STORE_DAY), {("alpha", day.date())})
     *_, plan = (plan for path, plan, _ in writes if path == facts.table("items").path)
-    assert plan.count("Exchange rangepartitioning") == 2 and "REBALANCE" not in plan
+    assert plan.count("Exchange rangepartitioning") == 1 and "REBALANCE" not in plan
     assert rows_of(facts.read().items, "store_name", "item_net") == [("Pier", 25), ("Quay", 10)]
 
 
@@ -175,7 +175,7 @@ def test_facts_are_written_where_they_were_computed(spark, tmp_path, writes):
     cancelled, unnumbered = ({**TEA, "sales_no": number} for number in ("2", None))
     facts.build(tills_of(spark, [TEA, TEA, cancelled, unnumbered], [], [cancelled, unnumbered]))
     counts = [shuffles_into(writes, facts.table(name)) for name in ("receipts", "items")]
-    assert counts == [[0], [1]]
+    assert counts == [[0], [0]]
     assert rows_of(facts.read().receipts, "sales_no", "net_sales") == [(None, 10), ("1", 10)]
 
 
@@ -258,3 +258,19 @@ def test_rows_that_a_sync_fetched_are_not_compared_again(spark, tmp_path, monkey
 def test_daily_sums_are_sorted_by_store_and_label_before_their_shuffle(untuned, awkward_dir, name):
     plan = re.sub(r"#\d+L?", "", plan_of(all_queries()[name](untuned, awkward_dir)))
     assert re.search(r"store_name, 42\).*xxhash64\((label|item_name).*xxhash64\(sales_no", plan)
+
+
+def test_receipt_and_item_facts_share_one_shuffle_of_raw_lines(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    by_day, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        writer._df.collect()
+        final_plan, *_ = plan_of(writer._df).split("== Initial Plan ==")
+        by_day.extend(re.findall("- Exchange rangepartitioning", final_plan))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    all_queries()["daily_facts_build"](spark, awkward_dir, str(tmp_path))
+    assert len(by_day) == 1
