@@ -15,6 +15,8 @@ from tallyhouse.jobs.monthly import MonthlyStore
 from tallyhouse.jobs.sync import SalesStores
 from tallyhouse.operators.sales.bundle import ReportBundle
 from tallyhouse.operators.sales.cleaning import STORE_DAY
+from tallyhouse.operators.sales.periods import common_start
+from tallyhouse.operators.sales.products import promotion_report
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.tables import ParquetTable
@@ -276,3 +278,15 @@ def test_receipt_and_item_facts_share_one_shuffle_of_raw_lines(
     monkeypatch.setattr(DataFrameWriter, "parquet", counted)
     all_queries()["daily_facts_build"](spark, awkward_dir, str(tmp_path))
     assert len(by_day) == 1
+
+
+def test_a_report_of_the_whole_period_shuffles_no_sums_per_day(spark):
+    lines = [{**TEA, "c_date": NOON + timedelta(days=days)} for days in range(40)]
+    sold = tills_of(spark, lines).report_lines
+    starts = {("Period",): 1, ("Monthly", "Period"): 2, ("Weekly", "Monthly"): 8, ("Daily",): 40}
+    for modes, count in starts.items():
+        assert sold.select(common_start("business_date", modes)).distinct().count() == count
+    whole = rows_of(promotion_report(sold))
+    for modes in list(starts)[:-1]:
+        expected = [row for row in whole if row[1] in modes]
+        assert rows_of(promotion_report(sold, modes=modes)) == expected != []
