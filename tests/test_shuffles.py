@@ -257,6 +257,7 @@ def test_rows_that_a_sync_fetched_are_not_compared_again(spark, tmp_path, monkey
         "campaign_period_report",
         "product_report",
         "report_footer_totals",
+        "promotion_report",
     ],
 )
 def test_daily_sums_are_sorted_by_store_and_label_before_their_shuffle(untuned, awkward_dir, name):
