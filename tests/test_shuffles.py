@@ -291,3 +291,28 @@ def test_a_report_of_the_whole_period_shuffles_no_sums_per_day(spark):
     for modes in list(starts)[:-1]:
         expected = [row for row in whole if row[1] in modes]
         assert rows_of(promotion_report(sold, modes=modes)) == expected != []
+
+
+@pytest.fixture
+def one_receipt_dir(tmp_path):
+    """A data folder with one line and its tender."""
+    return write_tables(tmp_path, {"pos_lines": [TEA], "pos_tenders": [TEA]})
+
+
+def test_a_session_that_has_chosen_its_task_sizes_keeps_them(untuned, one_receipt_dir):
+    for name in session.TASK_SIZES:
+        untuned.conf.set(name, "100m")
+    read_table(untuned, one_receipt_dir, "pos_lines")
+    assert set(map(untuned.conf.get, session.TASK_SIZES)) == {"100m"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_detail_refresh",
+    ],
+)
+def test_small_partitions_are_not_merged_into_large_tasks(untuned, one_receipt_dir, name):
+    assert not all_queries()[name](untuned, one_receipt_dir).isEmpty()
+    sizes = ("adaptive.advisoryPartitionSizeInBytes", "files.maxPartitionBytes")
+    assert [untuned.conf.get(f"spark.sql.{size}") for size in sizes] == ["16m", "32m"]
