@@ -313,6 +313,7 @@ def test_a_session_that_has_chosen_its_task_sizes_keeps_them(untuned, one_receip
         "item_net_allocation",
         "lake_initial_load",
         "daily_store_sales",
+        "daily_item_sales",
     ],
 )
 def test_small_partitions_are_not_merged_into_large_tasks(untuned, one_receipt_dir, name):
