@@ -16,7 +16,7 @@ from tallyhouse.jobs.sync import SalesStores
 from tallyhouse.operators.sales.bundle import ReportBundle
 from tallyhouse.operators.sales.cleaning import STORE_DAY
 from tallyhouse.operators.sales.periods import common_start
-from tallyhouse.operators.sales.products import promotion_report
+from tallyhouse.operators.sales.products import product_report, promotion_report
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.tables import ParquetTable
@@ -322,3 +322,12 @@ def test_small_partitions_are_not_merged_into_large_tasks(untuned, one_receipt_d
     assert not all_queries()[name](untuned, one_receipt_dir).isEmpty()
     sizes = ("adaptive.advisoryPartitionSizeInBytes", "files.maxPartitionBytes")
     assert [untuned.conf.get(f"spark.sql.{size}") for size in sizes] == ["16m", "32m"]
+
+
+def test_the_daily_sums_of_many_stores_are_not_merged_into_one_task(untuned):
+    untuned.conf.set(session.FIRST_PARTITIONS, 7)
+    tills = tills_of(untuned, [{**TEA, "store_name": f"Pier {n}"} for n in range(100)])
+    report = product_report(tills.categorised_lines, tills.tenders)
+    stores = report.where("row_level = 'store'").selectExpr("spark_partition_id()")
+    tasks = rows_of(stores)
+    assert (len(tasks), len(set(tasks))) == (4 * 100, 7)
