@@ -331,3 +331,16 @@ def test_the_daily_sums_of_many_stores_are_not_merged_into_one_task(untuned):
     stores = report.where("row_level = 'store'").selectExpr("spark_partition_id()")
     tasks = rows_of(stores)
     assert (len(tasks), len(set(tasks))) == (4 * 100, 7)
+
+
+def test_brand_sums_are_shuffled_before_they_are_copied_per_mode(spark):
+    days = (NOON, NOON + timedelta(days=1))
+    lines = [{**TEA, "store_name": name, "c_date": at} for name in ("Pier", "Quay") for at in days]
+    tills = tills_of(spark, lines)
+    brands = product_report(tills.categorised_lines, tills.tenders).where("row_level = 'brand'")
+    keys = shuffles(plan_of(brands))
+    assert keys and not [key for key in keys if "period_mode" in key]
+    assert rows_of(brands, "period_mode", "transactions", "gross_sales", "bill_sales") == [
+        *[("Daily", 2, 20, 20)] * 2,
+        *((mode, 2, 40, 40) for mode in ("Monthly", "Period", "Weekly")),
+    ]
