@@ -344,3 +344,19 @@ def test_brand_sums_are_shuffled_before_they_are_copied_per_mode(spark):
         *[("Daily", 2, 20, 20)] * 2,
         *((mode, 2, 40, 40) for mode in ("Monthly", "Period", "Weekly")),
     ]
+
+
+def shuffled_columns(rows, capsys):
+    """The columns that go into each shuffle, in their order, from the first shuffle on."""
+    rows.explain("formatted")
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    return [names.split(", ") for names in re.findall(r"\) Exchange\nInput .*: \[(.*)\]", plan)]
+
+
+def test_sales_are_shuffled_with_their_uneven_texts_last(spark, one_receipt_dir, capsys):
+    report = all_queries()["promotion_report"](spark, one_receipt_dir)
+    sales, *_ = (names for names in shuffled_columns(report, capsys) if "label" in names)
+    assert sales == [
+        "grouped_by", "source_database", "sales_no", "business_date", "gross_sales", "label",
+        "quantity", "store_name",
+    ]
