@@ -360,3 +360,17 @@ def test_sales_are_shuffled_with_their_uneven_texts_last(spark, one_receipt_dir,
         "grouped_by", "source_database", "sales_no", "business_date", "gross_sales", "label",
         "quantity", "store_name",
     ]
+
+
+def test_batches_are_shuffled_with_receipt_columns_together(spark, tmp_path, capsys, monkeypatch):
+    lake, leading, append = Lake(spark, str(tmp_path)), [], ParquetTable.append
+
+    def recorded(table, rows, gathered):
+        leading.extend(names[:5] for names in shuffled_columns(rows, capsys))
+        append(table, rows, gathered)
+
+    monkeypatch.setattr(ParquetTable, "append", recorded)
+    for _ in range(2):
+        lake.merge("pos_lines", frame(spark, "pos_lines", [TEA]))
+    assert leading == [["c_date", "store_name", "uploaded_at", "source_database", "sales_no"]] * 2
+    assert rows_of(lake.table("pos_lines").read(), "store_name", "item_name") == [("Quay", "Tea")]
