@@ -20,7 +20,16 @@ from tallyhouse.operators.sales.products import product_report, promotion_report
 from tallyhouse.plans.catalog import all_queries
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.tables import ParquetTable
-from tests.helpers import NOON, frame, plan_of, rows_of, till_row, tills_of, write_tables
+from tests.helpers import (
+    NOON,
+    data_files,
+    frame,
+    plan_of,
+    rows_of,
+    till_row,
+    tills_of,
+    write_tables,
+)
 
 TEA = till_row(item_name="Tea", sub_total=10, tender_amt=10)
 
@@ -381,3 +390,11 @@ def test_lines_are_shuffled_with_receipt_columns_together(spark, one_receipt_dir
     lines, *_ = shuffled_columns(all_queries()[name](spark, one_receipt_dir), capsys)
     assert lines[:5] == ["c_date", "store_name", "uploaded_at", "source_database", "sales_no"]
     assert set(lines) == {*read_table(spark, one_receipt_dir, "pos_lines").columns, "business_date"}
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "zstd"), ("snappy", "snappy")])
+def test_tables_are_stored_with_zstd_unless_the_session_chooses(untuned, tmp_path, chosen, codec):
+    if chosen:
+        untuned.conf.set("spark.sql.parquet.compression.codec", chosen)
+    Lake(untuned, str(tmp_path)).merge("pos_lines", frame(untuned, "pos_lines", [TEA]))
+    assert [name.split(".")[-2] for name in data_files(tmp_path)] == [codec]
