@@ -385,7 +385,7 @@ def test_batches_are_shuffled_with_receipt_columns_together(spark, tmp_path, cap
     assert rows_of(lake.table("pos_lines").read(), "store_name", "item_name") == [("Quay", "Tea")]
 
 
-@pytest.mark.parametrize("name", ["item_net_allocation"])
+@pytest.mark.parametrize("name", ["item_net_allocation", "daily_item_sales"])
 def test_lines_are_shuffled_with_receipt_columns_together(spark, one_receipt_dir, capsys, name):
     lines, *_ = shuffled_columns(all_queries()[name](spark, one_receipt_dir), capsys)
     assert lines[:5] == ["c_date", "store_name", "uploaded_at", "source_database", "sales_no"]
