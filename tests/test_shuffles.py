@@ -15,6 +15,7 @@ from tallyhouse.jobs.monthly import MonthlyStore
 from tallyhouse.jobs.sync import SalesStores
 from tallyhouse.operators.sales.bundle import ReportBundle
 from tallyhouse.operators.sales.cleaning import STORE_DAY
+from tallyhouse.operators.sales.detail import with_category
 from tallyhouse.operators.sales.periods import common_start
 from tallyhouse.operators.sales.products import product_report, promotion_report
 from tallyhouse.plans.catalog import all_queries
@@ -333,6 +334,23 @@ def test_small_partitions_are_not_merged_into_large_tasks(untuned, one_receipt_d
     assert [untuned.conf.get(f"spark.sql.{size}") for size in sizes] == ["16m", "32m"]
 
 
+def test_a_best_sellers_lines_get_their_category_in_several_tasks(untuned, one_receipt_dir):
+    untuned.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    untuned.conf.set(session.FIRST_PARTITIONS, 7)
+    read_table(untuned, one_receipt_dir, "pos_lines")
+    lines = untuned.range(800_000, numPartitions=8).selectExpr(
+        "'alpha' AS source_database",
+        "if(id = 0, 'Cake', 'Tea') AS item_name",
+        "sha2(string(id), 256) AS sales_no",
+    )
+    items = frame(untuned, "item_master", [("alpha", "Tea", "DRINKS")])
+    placed = with_category(lines, items).selectExpr("*", "spark_partition_id() AS task")
+    counts = rows_of(placed.groupBy("category_code", "task").agg({"sales_no": "count"}))
+    teas = [count for category, _, count in counts if category == "DRINKS"]
+    assert sum(teas) == 799_999
+    assert max(teas) <= 300_000
+
+
 def test_the_daily_sums_of_many_stores_are_not_merged_into_one_task(untuned):
     untuned.conf.set(session.FIRST_PARTITIONS, 7)
     tills = tills_of(untuned, [{**TEA, "store_name": f"Pier {n}"} for n in range(100)])
